@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfare.plans import feeds as fd
 from wayfare.plans import flights as fl
 from wayfare.plans import trips as tr
+from wayfare.sources import feeds as sf
 from wayfare.sources import lookups as lk
 from wayfare.sources.tables import read_table
 
@@ -257,3 +259,41 @@ def bike_relocations(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_trips_per_rider_type(spark: SparkSession, root: str) -> DataFrame:
     return tr.sample_trips_per_rider_type(_trips(spark, root))
+
+
+# --- delivered feeds ------------------------------------------------------------------
+
+def ingest_flight_feed(spark: SparkSession, root: str) -> DataFrame:
+    return sf.ingest_flight_lines(read_table(spark, root, "flight_feed"))
+
+
+def quarantine_flight_lines(spark: SparkSession, root: str) -> DataFrame:
+    return fd.quarantine_flight_lines(read_table(spark, root, "flight_feed"))
+
+
+def ingest_trip_feed(spark: SparkSession, root: str) -> DataFrame:
+    return sf.ingest_trip_lines(read_table(spark, root, "trip_feed"))
+
+
+def quarantine_trip_lines(spark: SparkSession, root: str) -> DataFrame:
+    return fd.quarantine_trip_lines(read_table(spark, root, "trip_feed"))
+
+
+def flight_feed_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    return fd.flight_feed_file_audit(read_table(spark, root, "flight_feed"))
+
+
+def compact_flight_extracts(spark: SparkSession, root: str) -> DataFrame:
+    return fd.compact_flight_extracts(read_table(spark, root, "flight_feed"))
+
+
+def upsert_trip_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return fd.upsert_trip_corrections(read_table(spark, root, "trip_feed"))
+
+
+def trip_correction_audit(spark: SparkSession, root: str) -> DataFrame:
+    return fd.trip_correction_audit(read_table(spark, root, "trip_feed"))
+
+
+def unknown_carrier_codes(spark: SparkSession, root: str) -> DataFrame:
+    return fd.unknown_carrier_codes(read_table(spark, root, "flight_feed"), read_table(spark, root, "carrier_codes"))

@@ -52,7 +52,8 @@ def best_per_label(df: DataFrame, labels: Sequence[str], score: str) -> DataFram
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    values: Sequence[str]) -> DataFrame:
     """Per key, the ``values`` of the row greatest by ``order`` (compared left to right)."""
-    pick = F.max(F.struct(*[F.col(c) for c in order], *[F.col(v) for v in values])).alias("_top")
+    ranked = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
+    pick = F.max(F.struct(*ranked, *[F.col(v) for v in values])).alias("_top")
     return df.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"_top.{v}").alias(v) for v in values])
 
 

@@ -1,7 +1,8 @@
 """Every analysis as ``job(spark, tables_dir) -> DataFrame`` over a folder of Parquet tables.
 
 ``tables_dir`` holds ``flight_records.parquet``, ``bike_trips.parquet`` and the other
-tables named in ``wayfare.schemas``. Each job reads only the tables it needs, with
+tables named in ``wayfare.schemas``; a ``wayfare.sources.tables.Catalog`` may stand in
+for it, to replace tables with rows parsed from delivered files. Each job reads only the tables it needs, with
 their declared schemas, and returns a lazy DataFrame; nothing runs until the caller
 writes or collects it.
 """
@@ -15,30 +16,32 @@ from wayfare.plans import flights as fl
 from wayfare.plans import trips as tr
 from wayfare.sources import feeds as sf
 from wayfare.sources import lookups as lk
-from wayfare.sources.tables import read_table
+from wayfare.sinks import reports as rp
+from wayfare.session import scratch_path
+from wayfare.sources.tables import load
 
 
 def _flights(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "flight_records")
+    return load(spark, root, "flight_records")
 
 
 def _trips(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "bike_trips")
+    return load(spark, root, "bike_trips")
 
 
 # --- flights --------------------------------------------------------------------------
 
 def flights_per_carrier(spark: SparkSession, root: str) -> DataFrame:
-    return fl.flights_per_carrier(_flights(spark, root), read_table(spark, root, "carrier_codes"))
+    return fl.flights_per_carrier(_flights(spark, root), load(spark, root, "carrier_codes"))
 
 
 def flights_per_carrier_keep_unknown(spark: SparkSession, root: str) -> DataFrame:
-    return fl.flights_per_carrier(_flights(spark, root), read_table(spark, root, "carrier_codes"),
+    return fl.flights_per_carrier(_flights(spark, root), load(spark, root, "carrier_codes"),
                                   keep_unknown=True)
 
 
 def carrier_performance_summary(spark: SparkSession, root: str) -> DataFrame:
-    return fl.carrier_performance_summary(_flights(spark, root), read_table(spark, root, "carrier_codes"))
+    return fl.carrier_performance_summary(_flights(spark, root), load(spark, root, "carrier_codes"))
 
 
 def cancellation_rate_by_carrier_month(spark: SparkSession, root: str) -> DataFrame:
@@ -126,11 +129,11 @@ def city_month_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cancelled_flights_with_reason(spark: SparkSession, root: str) -> DataFrame:
-    return fl.cancelled_flights_with_reason(_flights(spark, root), read_table(spark, root, "cancel_reasons"))
+    return fl.cancelled_flights_with_reason(_flights(spark, root), load(spark, root, "cancel_reasons"))
 
 
 def cancellations_per_reason(spark: SparkSession, root: str) -> DataFrame:
-    return fl.cancellations_per_reason(_flights(spark, root), read_table(spark, root, "cancel_reasons"))
+    return fl.cancellations_per_reason(_flights(spark, root), load(spark, root, "cancel_reasons"))
 
 
 def dedupe_flight_records(spark: SparkSession, root: str) -> DataFrame:
@@ -140,19 +143,19 @@ def dedupe_flight_records(spark: SparkSession, root: str) -> DataFrame:
 # --- lookups --------------------------------------------------------------------------
 
 def load_carrier_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return lk.carrier_lookup(read_table(spark, root, "carrier_codes"))
+    return lk.carrier_lookup(load(spark, root, "carrier_codes"))
 
 
 def load_station_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return lk.station_lookup(read_table(spark, root, "bike_stations"))
+    return lk.station_lookup(load(spark, root, "bike_stations"))
 
 
 def station_lookup_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return lk.station_lookup_conflicts(read_table(spark, root, "bike_stations"))
+    return lk.station_lookup_conflicts(load(spark, root, "bike_stations"))
 
 
 def carrier_name_collisions(spark: SparkSession, root: str) -> DataFrame:
-    return lk.carrier_name_collisions(read_table(spark, root, "carrier_codes"))
+    return lk.carrier_name_collisions(load(spark, root, "carrier_codes"))
 
 
 # --- trips ----------------------------------------------------------------------------
@@ -198,11 +201,11 @@ def trips_per_station(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trips_per_station_city(spark: SparkSession, root: str) -> DataFrame:
-    return tr.trips_per_station_city(_trips(spark, root), read_table(spark, root, "bike_stations"))
+    return tr.trips_per_station_city(_trips(spark, root), load(spark, root, "bike_stations"))
 
 
 def trips_per_city(spark: SparkSession, root: str) -> DataFrame:
-    return tr.trips_per_city(_trips(spark, root), read_table(spark, root, "bike_stations"))
+    return tr.trips_per_city(_trips(spark, root), load(spark, root, "bike_stations"))
 
 
 def station_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -264,36 +267,49 @@ def sample_trips_per_rider_type(spark: SparkSession, root: str) -> DataFrame:
 # --- delivered feeds ------------------------------------------------------------------
 
 def ingest_flight_feed(spark: SparkSession, root: str) -> DataFrame:
-    return sf.ingest_flight_lines(read_table(spark, root, "flight_feed"))
+    return sf.ingest_flight_lines(load(spark, root, "flight_feed"))
 
 
 def quarantine_flight_lines(spark: SparkSession, root: str) -> DataFrame:
-    return fd.quarantine_flight_lines(read_table(spark, root, "flight_feed"))
+    return fd.quarantine_flight_lines(load(spark, root, "flight_feed"))
 
 
 def ingest_trip_feed(spark: SparkSession, root: str) -> DataFrame:
-    return sf.ingest_trip_lines(read_table(spark, root, "trip_feed"))
+    return sf.ingest_trip_lines(load(spark, root, "trip_feed"))
 
 
 def quarantine_trip_lines(spark: SparkSession, root: str) -> DataFrame:
-    return fd.quarantine_trip_lines(read_table(spark, root, "trip_feed"))
+    return fd.quarantine_trip_lines(load(spark, root, "trip_feed"))
 
 
 def flight_feed_file_audit(spark: SparkSession, root: str) -> DataFrame:
-    return fd.flight_feed_file_audit(read_table(spark, root, "flight_feed"))
+    return fd.flight_feed_file_audit(load(spark, root, "flight_feed"))
 
 
 def compact_flight_extracts(spark: SparkSession, root: str) -> DataFrame:
-    return fd.compact_flight_extracts(read_table(spark, root, "flight_feed"))
+    return fd.compact_flight_extracts(load(spark, root, "flight_feed"))
 
 
 def upsert_trip_corrections(spark: SparkSession, root: str) -> DataFrame:
-    return fd.upsert_trip_corrections(read_table(spark, root, "trip_feed"))
+    return fd.upsert_trip_corrections(load(spark, root, "trip_feed"))
 
 
 def trip_correction_audit(spark: SparkSession, root: str) -> DataFrame:
-    return fd.trip_correction_audit(read_table(spark, root, "trip_feed"))
+    return fd.trip_correction_audit(load(spark, root, "trip_feed"))
 
 
 def unknown_carrier_codes(spark: SparkSession, root: str) -> DataFrame:
-    return fd.unknown_carrier_codes(read_table(spark, root, "flight_feed"), read_table(spark, root, "carrier_codes"))
+    return fd.unknown_carrier_codes(load(spark, root, "flight_feed"), load(spark, root, "carrier_codes"))
+
+
+# --- reports --------------------------------------------------------------------------
+
+def station_hourly_report_lines(spark: SparkSession, root: str) -> DataFrame:
+    return rp.report_lines(tr.station_hourly_traffic(_trips(spark, root)), "station_hourly_traffic")
+
+
+def delay_report_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the delay counts as report text under the shared folder, then reads them back."""
+    path = scratch_path(spark, "delay-report")
+    rp.write_report(fl.delays_per_airport_month(_flights(spark, root)), path, "delays_per_airport_month")
+    return rp.read_report(spark, path, "delays_per_airport_month")

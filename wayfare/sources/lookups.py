@@ -6,12 +6,31 @@ key replaces an earlier one, and a blank value is still a value, not a miss.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wayfare.functions.columns import csv_fields, parse_field
 from wayfare.operators.aggregates import latest_per_key
 
 
+def read_lookup_file(spark: SparkSession, path: str, names: list[str],
+                     types: dict[str, str] | None = None) -> DataFrame:
+    """A lookup file as ``line_no`` plus named fields, in the shape of the lookup tables.
+
+    Lookup files are small and fixed, so their lines are numbered in file order over
+    one ordered window. Empty fields stay empty strings (a blank name is a value).
+    """
+    lines = spark.read.text(path).withColumn("_pos", F.monotonically_increasing_id())
+    numbered = lines.withColumn("line_no", F.row_number().over(Window.orderBy("_pos")).cast("bigint"))
+    fields = numbered.withColumn("_f", csv_fields("value"))
+    cols = []
+    for i, name in enumerate(names):
+        raw = F.get(F.col("_f"), i)
+        kind = (types or {}).get(name, "string")
+        cols.append((F.coalesce(raw, F.lit("")) if kind == "string" else parse_field(raw, kind, "")).alias(name))
+    return fields.select("line_no", *cols)
+
+
 def carrier_lookup(carrier_codes: DataFrame) -> DataFrame:
     """carrier -> carrier_name; line 1 is the header, the greatest line_no wins per code."""
     lines = carrier_codes.where(F.col("line_no") != 1)

@@ -20,14 +20,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
-class Tables:
-    """Lazy access to the tables of one folder."""
+class Catalog:
+    """Tables of one folder, with some replaced by other DataFrames (such as typed rows
+    parsed from delivered CSV files)."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, root: str | None = None, overrides: dict[str, DataFrame] | None = None):
         self.root = root
+        self.overrides = dict(overrides or {})
 
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
+        if self.root is None:
+            raise KeyError(f"no source for table {name}")
+        return read_table(spark, self.root, name)
+
+
+def load(spark: SparkSession, source: "str | Catalog", name: str) -> DataFrame:
+    """Table ``name`` from a folder path or a ``Catalog``."""
+    if isinstance(source, Catalog):
+        return source.table(spark, name)
+    return read_table(spark, source, name)

@@ -18,7 +18,9 @@ from wayfare.sources import feeds as sf
 from wayfare.sources import lookups as lk
 from wayfare.sinks import reports as rp
 from wayfare.session import scratch_path
-from wayfare.sources.tables import load
+from wayfare.sources.tables import Catalog, load, table_path
+from wayfare.streaming import feeds as st
+from wayfare.streaming import sessions as ss
 
 
 def _flights(spark: SparkSession, root: str) -> DataFrame:
@@ -313,3 +315,41 @@ def delay_report_round_trip(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "delay-report")
     rp.write_report(fl.delays_per_airport_month(_flights(spark, root)), path, "delays_per_airport_month")
     return rp.read_report(spark, path, "delays_per_airport_month")
+
+
+# --- continuous jobs ------------------------------------------------------------------
+# Each run replays the delivered files one per step with its own state folder under
+# the shared checkpoint folder, and returns the final state.
+
+def resume_trip_ingest_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Ingests the trip files, stopping midway and restarting from the checkpoint."""
+    return st.resume_trip_ingest(spark, load(spark, root, "trip_feed"),
+                                 scratch_path(spark, "resume-trip-ingest"), stop_midway=True)
+
+
+def streaming_station_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    run = st.WatermarkedTrips(spark, load(spark, root, "trip_feed"), scratch_path(spark, "station-hourly"))
+    return run.station_hourly_counts()
+
+
+def streaming_late_trips_per_file(spark: SparkSession, root: str) -> DataFrame:
+    run = st.WatermarkedTrips(spark, load(spark, root, "trip_feed"), scratch_path(spark, "late-trips"))
+    return run.late_trips_per_file()
+
+
+def streaming_dedup_trip_counts(spark: SparkSession, root: str) -> DataFrame:
+    return st.dedup_trip_counts(spark, load(spark, root, "trip_feed"), scratch_path(spark, "dedup-trips"))
+
+
+def streaming_flight_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    return st.streaming_flight_daily_counts(spark, load(spark, root, "flight_feed"),
+                                            scratch_path(spark, "flight-daily"))
+
+
+def streaming_peak_hours(spark: SparkSession, root: str) -> DataFrame:
+    return st.streaming_peak_hours(spark, load(spark, root, "trip_feed"), scratch_path(spark, "peak-hours"))
+
+
+def streaming_bike_sessions(spark: SparkSession, root: str) -> DataFrame:
+    folder = root.root if isinstance(root, Catalog) else root
+    return ss.streaming_bike_sessions(spark, table_path(folder, "bike_trips"), scratch_path(spark, "bike-sessions"))

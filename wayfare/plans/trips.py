@@ -202,6 +202,12 @@ FROM bike_trips WHERE start_ts IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+STATION_HOURLY_REPORT_LINES_SQL = f"""
+SELECT station || '   ' || station_id || '   ' || hour || chr(9) || n AS line
+FROM ({STATION_HOURLY_TRAFFIC_SQL})
+"""
+
+
 def station_daily_departures(trips: DataFrame) -> DataFrame:
     """Departures per start station and wall-clock calendar day."""
     return count_by(_started(trips, "start_station"), F.col("start_station").alias("station"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.plans import feeds as fd
 from wayfare.plans import flights as fl
+from wayfare.plans import graphs as gr
 from wayfare.plans import trips as tr
 from wayfare.sources import feeds as sf
 from wayfare.sources import lookups as lk
@@ -353,3 +354,21 @@ def streaming_peak_hours(spark: SparkSession, root: str) -> DataFrame:
 def streaming_bike_sessions(spark: SparkSession, root: str) -> DataFrame:
     folder = root.root if isinstance(root, Catalog) else root
     return ss.streaming_bike_sessions(spark, table_path(folder, "bike_trips"), scratch_path(spark, "bike-sessions"))
+
+
+# --- networks -------------------------------------------------------------------------
+
+def airport_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return gr.airport_pagerank(_flights(spark, root))
+
+
+def route_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    return gr.route_graph_components(_flights(spark, root))
+
+
+def hops_from_hub(spark: SparkSession, root: str) -> DataFrame:
+    return gr.hops_from_hub(_flights(spark, root))
+
+
+def station_flow_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return gr.station_flow_pagerank(_trips(spark, root))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfare.plans import feeds as fd
 from wayfare.plans import flights as fl
 from wayfare.plans import graphs as gr
+from wayfare.plans import models as md
 from wayfare.plans import trips as tr
 from wayfare.sources import feeds as sf
 from wayfare.sources import lookups as lk
@@ -372,3 +373,21 @@ def hops_from_hub(spark: SparkSession, root: str) -> DataFrame:
 
 def station_flow_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return gr.station_flow_pagerank(_trips(spark, root))
+
+
+# --- models and forecasts -------------------------------------------------------------
+
+def flight_delay_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return md.flight_delay_classifier(_flights(spark, root))
+
+
+def trip_duration_regressor(spark: SparkSession, root: str) -> DataFrame:
+    return md.trip_duration_regressor(_trips(spark, root))
+
+
+def station_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return md.station_demand_forecast(_trips(spark, root))
+
+
+def station_location_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return md.station_location_clusters(load(spark, root, "bike_stations"), _trips(spark, root))

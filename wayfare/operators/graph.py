@@ -24,46 +24,72 @@ def _cut(spark: SparkSession, df: DataFrame, round_no: int) -> DataFrame:
     return df.cache()
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 2000,
+             rounds_per_pass: int = CHECKPOINT_EVERY) -> DataFrame:
     """PageRank over weighted directed edges ``(src, dst, weight)``: ``(node, rank)``.
 
     The fixed point of r(v) = (1-d)/N + d * (sum over u->v of r(u) w(u,v) / W(u)
-    + sum over nodes u without out-edges of r(u)/N), ranks summing to 1. Rounds
-    stop when the L1 change falls below ``tol``.
+    + sum over nodes u without out-edges of r(u)/N), ranks summing to 1.
+
+    The mass of nodes without out-edges is routed through one extra "spread" node:
+    each such node passes its whole rank to it, and it passes d/N of what it holds
+    to every node in the next round. Every round is then one join of per-edge
+    factors with the ranks and one sum per destination, with no value fetched by
+    the driver, so ``rounds_per_pass`` rounds run as one job; the driver only sees
+    the L1 change of each pass's last round, and stops when it falls below ``tol``
+    (which bounds every rank's error by about ``tol * d / (1 - d)``). The same fixed
+    point holds because at rest the spread node holds exactly the missing mass.
+
+    Rounds join on the edge source with a shuffle: broadcasting each round's ranks
+    would start one extra job per round inside the chained pass.
     """
     spark = edges.sparkSession
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     shared_dir(spark)
-    nodes = nodes.checkpoint(eager=True)
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("rank", F.lit(0.0))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    moves = (edges.groupBy("src", "dst").agg(F.sum("weight").alias("_e"))
-             .join(out_w, "src").select("src", "dst", (F.col("_e") / F.col("_w")).alias("_p")))
-    moves = moves.checkpoint(eager=True)
-    sinks = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").withColumn("_sink", F.lit(True))
-    marked = nodes.join(sinks, "node", "left").select("node", F.coalesce("_sink", F.lit(False)).alias("_sink"))
-    marked = marked.checkpoint(eager=True)
-    ranks = marked.withColumn("rank", F.lit(1.0 / n))
-    ranks = ranks.checkpoint(eager=True)
-    sink_mass = ranks.where("_sink").agg(F.sum("rank")).collect()[0][0] or 0.0
-    base = (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
-        flow = (moves.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("_p")).alias("_in")))
-        new = (marked.join(flow, "node", "left")
-               .select("node", "_sink", (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0))
-                                                                         + F.lit(sink_mass / n))).alias("rank")))
-        new = _cut(spark, new, round_no)
-        stats = (new.join(ranks.select("node", F.col("rank").alias("_old")), "node")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-                      F.sum(F.when(F.col("_sink"), F.col("rank")).otherwise(0.0)).alias("sink")).collect()[0])
-        ranks.unpersist()
-        ranks, sink_mass = new, stats["sink"] or 0.0
-        if stats["delta"] < tol:
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    marked = (nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_sink")), "node", "left")
+              .select(F.lit(0).alias("_k"), "node", F.coalesce("_sink", F.lit(True)).alias("_sink"))
+              .checkpoint(eager=True))
+    n = marked.count()
+    if n == 0:
+        return marked.select("node", F.lit(0.0).alias("rank"))
+    # The spread node is keyed (1, some real node) so keys never collide with real ones.
+    anchor = marked.agg(F.min("node")).collect()[0][0]
+    spread_key = [F.lit(1).alias("_k"), F.lit(anchor).alias("node")]
+    follow = (edges.groupBy("src", "dst").agg(F.sum("weight").alias("_e")).join(out_w, "src")
+              .select(F.lit(0).alias("_sk"), "src", F.lit(0).alias("_dk"), "dst",
+                      (F.lit(damping) * F.col("_e") / F.col("_w")).alias("_q")))
+    into_spread = marked.where("_sink").select(F.lit(0).alias("_sk"), F.col("node").alias("src"),
+                                               F.lit(1).alias("_dk"), F.lit(anchor).alias("dst"), F.lit(1.0).alias("_q"))
+    from_spread = marked.select(F.lit(1).alias("_sk"), F.lit(anchor).alias("src"), F.lit(0).alias("_dk"),
+                                F.col("node").alias("dst"), F.lit(damping / n).alias("_q"))
+    moves = follow.unionByName(into_spread).unionByName(from_spread).checkpoint(eager=True)
+    keys = marked.select("_k", "node", F.lit((1.0 - damping) / n).alias("_base")).unionByName(
+        spark.range(1).select(*spread_key, F.lit(0.0).alias("_base"))).checkpoint(eager=True)
+    ranks = keys.select("_k", "node", F.when(F.col("_k") == 0, F.lit(1.0 / n)).otherwise(0.0).alias("rank"))
+
+    def step(current: DataFrame, keep_old: bool = False) -> DataFrame:
+        held = current.select(F.col("_k").alias("_sk"), F.col("node").alias("src"), "rank")
+        flow = (moves.join(held, ["_sk", "src"])
+                .groupBy(F.col("_dk").alias("_k"), F.col("dst").alias("node"))
+                .agg(F.sum(F.col("rank") * F.col("_q")).alias("_in")))
+        base = current.join(keys, ["_k", "node"]) if keep_old else keys
+        out = base.join(flow, ["_k", "node"], "left").withColumn(
+            "_new", F.col("_base") + F.coalesce("_in", F.lit(0.0)))
+        cols = ["_k", "node", F.col("_new").alias("rank")]
+        return out.select(*cols, F.col("rank").alias("_old")) if keep_old else out.select(*cols)
+
+    done = 0
+    while done < max_rounds:
+        for _ in range(rounds_per_pass - 1):
+            ranks = step(ranks)
+        last = step(ranks, keep_old=True).checkpoint(eager=True)
+        done += rounds_per_pass
+        delta = last.where(F.col("_k") == 0).agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).collect()[0][0]
+        ranks = last.drop("_old")
+        if delta < tol:
             break
-    return ranks.select("node", "rank")
+    return ranks.where(F.col("_k") == 0).select("node", "rank")
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayfare.operators.aggregates import latest_per_key
 from wayfare.operators.joins import broadcast_if_small
 from wayfare.schemas import FLIGHT_LINE, TRIP_COLUMNS, TRIP_LINE
-from wayfare.sources.feeds import BAD, GOOD, HEADER, classify_lines, good_rows, rejects
+from wayfare.sources.feeds import BAD, GOOD, HEADER, classify_lines, good_rows, is_header_line, rejects
 from wayfare.sources.lookups import carrier_lookup
 
 TRIP_FIELDS = [name for name, _ in TRIP_COLUMNS]
@@ -68,8 +68,8 @@ def enforce_bad_share(audit: DataFrame, max_share: float) -> None:
 
 def compact_flight_extracts(flight_feed: DataFrame) -> DataFrame:
     """All non-header lines, malformed ones and repeats included, unchanged."""
-    classified = classify_lines(flight_feed.select("line_id", "feed_file", "line_no", "line"), FLIGHT_LINE)
-    return classified.where(F.col("kind") != HEADER).select("line_id", "feed_file", "line_no", "line")
+    lines = flight_feed.select("line_id", "feed_file", "line_no", "line")
+    return lines.where(~is_header_line(F.col("line"), FLIGHT_LINE))
 
 
 def write_compacted(lines: DataFrame, path: str, n_files: int, fmt: str = "parquet") -> None:

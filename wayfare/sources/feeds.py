@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.functions.columns import csv_fields, parse_field
@@ -30,19 +30,32 @@ HEADER, GOOD, BAD = "header", "good", "bad"
 
 
 def classify_lines(feed: DataFrame, layout: LineLayout) -> DataFrame:
-    """Feed rows plus ``kind`` (header/good/bad), ``reason`` and the typed fields."""
-    split = feed.withColumn("_fields", csv_fields("line"))
+    """Feed rows plus ``kind`` (header/good/bad), ``reason`` and the typed fields.
+
+    The line is split once and each field parsed once. Both steps sit behind a
+    one-element generator (``explode`` / ``inline``), which filters on the result
+    cannot be pushed through; otherwise the optimizer would substitute the whole
+    split-and-parse expression into every later filter and run it once per use.
+    """
+    split = feed.select(*feed.columns, F.explode(F.array(csv_fields("line"))).alias("_fields"))
     raw = [F.get(F.col("_fields"), i) for i in range(layout.width)]
-    typed = [parse_field(r, kind, layout.datetime).alias(name)
-             for r, (name, kind) in zip(raw, layout.columns)]
-    invalid = [r.isNotNull() & parse_field(r, kind, layout.datetime).isNull()
-               for r, (name, kind) in zip(raw, layout.columns) if kind != "string"]
-    too_few = F.size("_fields") < layout.width
+    typed = F.struct(F.size("_fields").alias("_width"),
+                     *[parse_field(r, kind, layout.datetime).alias(name) for r, (name, kind) in zip(raw, layout.columns)])
+    parsed = split.select("*", F.inline(F.array(typed)))
+    invalid = [F.get(F.col("_fields"), i).isNotNull() & F.col(name).isNull()
+               for i, (name, kind) in enumerate(layout.columns) if kind != "string"]
+    too_few = F.col("_width") < layout.width
     bad_value = reduce(lambda a, b: a | b, invalid)
-    header = is_header(raw[0], layout.header_marker)
+    header = is_header(F.get(F.col("_fields"), 0), layout.header_marker)
     kind = F.when(header, HEADER).when(too_few | bad_value, BAD).otherwise(GOOD)
     reason = F.when(header, None).when(too_few, "too_few_fields").when(bad_value, "bad_value")
-    return split.select(*feed.columns, kind.alias("kind"), reason.alias("reason"), *typed)
+    names = [name for name, _ in layout.columns]
+    return parsed.select(*feed.columns, kind.alias("kind"), reason.alias("reason"), *names)
+
+
+def is_header_line(line: Column, layout: LineLayout) -> Column:
+    """True for a header line: only field 0 is looked at."""
+    return is_header(F.get(csv_fields(line), 0), layout.header_marker)
 
 
 def good_rows(classified: DataFrame) -> DataFrame:

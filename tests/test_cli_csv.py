@@ -149,3 +149,18 @@ def read_lines(folder):
         if name.startswith("part-"):
             lines += (folder / name).read_text().splitlines()
     return lines
+
+
+def test_compact_and_positional_read(spark, delivered, tmp_path):
+    from wayfare.plans.feeds import compact_files
+    from wayfare.schemas import FLIGHT_LINE
+    from wayfare.sources.feeds import read_positional_csv
+    from wayfare.sources.lookups import read_lookup
+    out = tmp_path / "compact"
+    compact_files(spark, str(delivered / "flights"), str(out), FLIGHT_LINE, 2)
+    lines = read_lines(out)
+    assert len(lines) == len(FLIGHTS) and not any(line.lower().startswith('"year"') for line in lines)
+    typed = read_positional_csv(spark, str(out), FLIGHT_LINE)
+    assert typed.count() == len(FLIGHTS)
+    lookup = dict(tuple(r) for r in read_lookup(spark, str(delivered / "reasons.csv"), "code", "reason").collect())
+    assert lookup == {"A": "Crew", "B": "Fog", "E": "Other"}

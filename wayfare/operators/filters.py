@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def require_all(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop a row if any of ``columns`` is null."""
-    return df.dropna(how="any", subset=list(columns))
+    """Drop a row if any of ``columns`` is null.
+
+    Written as ``IS NOT NULL`` conjuncts, which reach the Parquet scan as pushed
+    filters (``dropna`` would not).
+    """
+    return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]))
 
 
 def require_any(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop a row only if all of ``columns`` are null."""
-    return df.dropna(how="all", subset=list(columns))
+    return df.where(reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in columns]))
 
 
 def filter_above(df: DataFrame, column: str, threshold: float = 0) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.operators.aggregates import latest_per_key
 from wayfare.operators.joins import broadcast_if_small
-from wayfare.schemas import FLIGHT_LINE, TRIP_COLUMNS, TRIP_LINE
-from wayfare.sources.feeds import BAD, GOOD, HEADER, classify_lines, good_rows, is_header_line, rejects
+from wayfare.schemas import FLIGHT_LINE, TRIP_COLUMNS, TRIP_LINE, LineLayout
+from wayfare.sources.feeds import (BAD, GOOD, HEADER, classify_lines, good_rows, is_header_line, read_delivered_files,
+                                   rejects)
 from wayfare.sources.lookups import carrier_lookup
 
 TRIP_FIELDS = [name for name, _ in TRIP_COLUMNS]
@@ -85,6 +86,17 @@ def write_compacted(lines: DataFrame, path: str, n_files: int, fmt: str = "parqu
         ordered.write.mode("errorifexists").parquet(path)
 
 
+def compact_files(spark: SparkSession, src: str | list[str], dst: str, layout: LineLayout, n_files: int,
+                  fmt: str = "text") -> None:
+    """Merge a folder of delivered extracts into ``n_files`` files without header lines.
+
+    Malformed lines and repeats are kept; only headers, wherever they occur, go.
+    """
+    feed = read_delivered_files(spark, src)
+    lines = feed.where(~is_header_line(F.col("line"), layout))
+    write_compacted(lines, dst, n_files, fmt)
+
+
 def trip_versions(trip_feed: DataFrame) -> DataFrame:
     """Well-formed trip rows with a trip_id and the columns that order their deliveries."""
     rows = good_rows(classify_lines(trip_feed, TRIP_LINE)).where(F.col("trip_id").isNotNull())

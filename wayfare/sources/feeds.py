@@ -93,3 +93,17 @@ def read_delivered_files(spark: SparkSession, paths: str | list[str]) -> DataFra
         F.lit(None).cast("int").alias("line_no"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("value").alias("line"))
+
+
+def split_malformed(feed: DataFrame, layout: LineLayout) -> tuple[DataFrame, DataFrame]:
+    """(typed well-formed rows, rejected lines with reason); header lines are in neither."""
+    classified = classify_lines(feed, layout)
+    typed = good_rows(classified).select("line_id", *[name for name, _ in layout.columns])
+    return typed, rejects(classified)
+
+
+def read_positional_csv(spark: SparkSession, paths: str | list[str], layout: LineLayout) -> DataFrame:
+    """Typed rows of delivered CSV files (files or folders, read as one input), with
+    headers dropped wherever they occur and malformed lines left out."""
+    typed, _ = split_malformed(read_delivered_files(spark, paths), layout)
+    return typed.drop("line_id")

@@ -31,6 +31,17 @@ def read_lookup_file(spark: SparkSession, path: str, names: list[str],
     return fields.select("line_no", *cols)
 
 
+def read_lookup(spark: SparkSession, path: str, key: str, value: str, header: bool = True) -> DataFrame:
+    """A two-column lookup from a CSV file: ``key -> value``, the last line winning per key.
+
+    With ``header`` the first line is skipped. Blank values stay empty strings.
+    """
+    lines = read_lookup_file(spark, path, [key, value])
+    if header:
+        lines = lines.where(F.col("line_no") != 1)
+    return latest_per_key(lines, [key], ["line_no"], [value])
+
+
 def carrier_lookup(carrier_codes: DataFrame) -> DataFrame:
     """carrier -> carrier_name; line 1 is the header, the greatest line_no wins per code."""
     lines = carrier_codes.where(F.col("line_no") != 1)

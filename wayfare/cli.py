@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _typed_input(spark: SparkSession, paths: list[str], layout, table: str, args) -> DataFrame:
     feed = sf.read_delivered_files(spark, paths)
-    classified = sf.classify_lines(feed, layout).cache()
+    classified = sf.classify_lines(feed, layout)
     if args.max_bad_share is not None:
         audit = classified.groupBy("feed_file").agg(
             F.count(F.lit(1)).alias("lines"), F.count_if(F.col("kind") == sf.BAD).alias("bad_n"))

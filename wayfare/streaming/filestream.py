@@ -34,13 +34,17 @@ class _Stop(Exception):
 
 def stage_by_arrival(feed: DataFrame, path: str) -> int:
     """Write ``feed`` into ``path`` as one partition per delivered file, numbered in arrival
-    order; returns the number of files. The numbering runs over one row per file."""
+    order; returns the number of files.
+
+    The numbering sorts one row per delivered file. Lines are written from whatever
+    tasks read them, so a large file is spread over many tasks and files.
+    """
     files = (feed.groupBy("feed_file").agg(F.min("received_at").alias("_arrived"))
              .withColumn("step", (F.row_number().over(Window.orderBy("_arrived", "feed_file")) - 1).cast("int")))
     files = files.select("feed_file", "step").cache()
     n = files.count()
     staged = feed.join(broadcast_if_small(files), "feed_file")
-    staged.repartition("step").write.mode("errorifexists").partitionBy("step").parquet(path)
+    staged.write.mode("errorifexists").partitionBy("step").parquet(path)
     files.unpersist()
     return n
 

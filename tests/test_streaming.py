@@ -100,14 +100,16 @@ def test_restart_neither_loses_nor_repeats(spark):
     state = scratch_path(spark, "t-resume")
     job = st.FileStreamJob(spark, feed, state)
     assert job.run(st.ingest_trip_step(job), stop_after=2) == 2
-    partial = job.read("trips", st.TRIP_OUT_SCHEMA).count()
+    partial = st.ingested_trips(job).count()
     job.run(st.ingest_trip_step(job))
     job.run(st.ingest_trip_step(job))
-    resumed = job.read("trips", st.TRIP_OUT_SCHEMA)
+    resumed = st.ingested_trips(job)
     once = jobs.ingest_trip_feed(spark, root)
     assert 0 < partial < once.count()
     assert resumed.count() == once.count() == resumed.select("line_id").distinct().count()
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, once.collect()))
+    rejected = {r.line_id: r.reason for r in st.quarantined_lines(job).collect()}
+    assert rejected == {r.line_id: r.reason for r in jobs.quarantine_trip_lines(spark, root).collect()}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

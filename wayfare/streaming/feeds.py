@@ -1,31 +1,35 @@
 """Continuous jobs over delivered trip and on-time files, one file per step.
 
-Every job keeps its state as small Parquet outputs per step under its state folder
-(``name/step=k``) and reads back only what the previous step left, so a stop and
-restart neither loses nor repeats a file. Event-time rules follow the files'
-arrival: the watermark before a file is the latest start time of all earlier
-files' well-formed rows minus the allowed delay, and a row is late when its start
-time is missing or earlier than that watermark.
+Each step writes all it produces in one write: ``out/step=k/kind=.../``, where
+``kind`` names the part (typed rows, rejects, window counts, the file's audit
+row, ...). A rerun of a step replaces its folder, and later steps read only what
+earlier steps wrote, so a stop and restart neither loses nor repeats a file.
+Running values that a step needs from the previous one (such as the latest start
+time seen) are carried in the job between steps and read back from the last
+written step after a restart.
+
+Event-time rules follow the files' arrival: the watermark before a file is the
+latest start time among all earlier files' well-formed rows minus the allowed
+delay, and a row is late when its start time is missing or earlier than that.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wayfare.operators.ranking import top_k
 from wayfare.schemas import FLIGHT_LINE, TRIP_LINE, struct
-from wayfare.session import scratch_path
-from wayfare.sources.feeds import BAD, GOOD, HEADER, classify_lines, good_rows, rejects
-from wayfare.streaming.filestream import previous_scalar, read_steps, run_file_stream, stage_by_arrival, step_path
+from wayfare.sources.feeds import BAD, GOOD, HEADER, classify_lines
+from wayfare.streaming.filestream import run_file_stream, stage_by_arrival, step_path
 
-TRIP_OUT = ["line_id", "received_at"] + [name for name, _ in TRIP_LINE.columns]
+TRIP_FIELDS = [name for name, _ in TRIP_LINE.columns]
+TRIP_OUT = ["line_id", "received_at"] + TRIP_FIELDS
 TRIP_OUT_SCHEMA = struct([("line_id", "bigint"), ("received_at", "timestamp_ntz")] + list(TRIP_LINE.columns))
-QUARANTINE_SCHEMA = struct([("line_id", "bigint"), ("feed_file", "string"), ("line_no", "int"),
-                            ("line", "string"), ("reason", "string")])
+REJECT_COLUMNS = ["line_id", "feed_file", "line_no", "line", "reason"]
 
 
 def wall_clock(value: dt.datetime):
@@ -33,11 +37,6 @@ def wall_clock(value: dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _put(df: DataFrame, state: str, name: str, step: int) -> None:
-    """Replace the output of ``step`` under ``name``; rerunning a step overwrites it."""
-    df.write.mode("overwrite").parquet(step_path(state, name, step))
-
-
 class FileStreamJob:
     """A feed staged by arrival plus a state folder; ``run`` processes the files not yet done."""
 
@@ -50,24 +49,40 @@ class FileStreamJob:
     def run(self, step_fn, stop_after: int | None = None) -> int:
         return run_file_stream(self.spark, self.staged, self.n_steps, self.state, step_fn, stop_after)
 
-    def read(self, name: str, schema) -> DataFrame:
-        return read_steps(self.spark, self.state, name, schema)
+    def put(self, df: DataFrame, step: int) -> None:
+        """The one write of ``step``: its parts, by ``kind``; replaces an earlier run of the step."""
+        df.write.mode("overwrite").partitionBy("kind").parquet(step_path(self.state, "out", step))
+
+    def part(self, kind: str, step: int | None = None, before: int | None = None) -> DataFrame | None:
+        """Rows of part ``kind``: of one step, of all steps before ``before``, or of all steps."""
+        try:
+            if step is not None:
+                return self.spark.read.parquet(f"{step_path(self.state, 'out', step)}/kind={kind}")
+            rows = self.spark.read.parquet(f"{self.state}/out").where(F.col("kind") == kind)
+        except AnalysisException:
+            return None
+        if before is not None:
+            rows = rows.where(F.col("step") < before)
+        return rows.drop("kind", "step")
+
+    def rows(self, kind: str, schema) -> DataFrame:
+        found = self.part(kind)
+        return found if found is not None else self.spark.createDataFrame([], schema)
 
 
 # --- ingestion that survives restarts --------------------------------------------------
 
 def ingest_trip_step(job: FileStreamJob):
+    """Per file: its typed rows (``good``) and malformed lines (``bad``) in one write."""
     def step_fn(step: int, lines: DataFrame) -> None:
-        classified = classify_lines(lines, TRIP_LINE).cache()
-        _put(good_rows(classified).select(*TRIP_OUT), job.state, "trips", step)
-        _put(rejects(classified), job.state, "quarantine", step)
-        classified.unpersist()
+        classified = classify_lines(lines, TRIP_LINE).where(F.col("kind") != HEADER)
+        job.put(classified.select("kind", *TRIP_OUT, *[c for c in REJECT_COLUMNS if c not in TRIP_OUT]), step)
     return step_fn
 
 
 def resume_trip_ingest(spark: SparkSession, trip_feed: DataFrame, state_dir: str,
                        stop_after: int | None = None, stop_midway: bool = False) -> DataFrame:
-    """Ingest trip files in arrival order into ``trips`` (and rejects into ``quarantine``).
+    """Ingest trip files in arrival order: typed rows and quarantined lines per file.
 
     With ``stop_after`` (or ``stop_midway``, half the files) the run is stopped before
     that file and then restarted from its checkpoint, as after an operator's stop;
@@ -79,57 +94,79 @@ def resume_trip_ingest(spark: SparkSession, trip_feed: DataFrame, state_dir: str
     if stop_after is not None:
         job.run(ingest_trip_step(job), stop_after=stop_after)
     job.run(ingest_trip_step(job))
-    return job.read("trips", TRIP_OUT_SCHEMA)
+    return ingested_trips(job)
+
+
+def ingested_trips(job: FileStreamJob) -> DataFrame:
+    return job.rows(GOOD, TRIP_OUT_SCHEMA).select(*TRIP_OUT)
+
+
+def quarantined_lines(job: FileStreamJob) -> DataFrame:
+    schema = struct([("line_id", "bigint"), ("feed_file", "string"), ("line_no", "int"), ("line", "string"),
+                     ("reason", "string")])
+    return job.rows(BAD, schema).select(*REJECT_COLUMNS)
 
 
 # --- event-time windows with a watermark ----------------------------------------------
 
 COUNT_SCHEMA = struct([("window_start", "timestamp_ntz"), ("station", "string"), ("n", "bigint")])
-AUDIT_SCHEMA = struct([("feed_file", "string"), ("lines", "bigint"), ("bad_n", "bigint"), ("late_n", "bigint")])
-PROGRESS_SCHEMA = T.StructType([T.StructField("max_start", T.TimestampNTZType(), True)])
+AUDIT_SCHEMA = struct([("feed_file", "string"), ("lines", "bigint"), ("bad_n", "bigint"), ("late_n", "bigint"),
+                       ("latest_start", "timestamp_ntz")])
 
 
 def watermarked_trip_step(job: FileStreamJob, delay: dt.timedelta, window: dt.timedelta):
-    """Per file: audit its lines, drop late rows, add the rest to hourly windows, and
-    emit the windows the new watermark has passed.
+    """Per file: audit its lines, drop late rows, add the rest to the open windows, and
+    close the windows the new watermark has passed.
 
-    State per step: ``progress`` (latest start time so far), ``open`` (counts of
-    windows not yet passed), ``emitted`` (windows closed at this step) and ``audit``.
+    Parts per step: ``audit`` (the file's line counts and the latest start time so
+    far), ``emitted`` (windows closed at this step) and ``open`` (windows still open).
     """
     spark = job.spark
     window_s = int(window.total_seconds())
+    carried = {"step": None, "latest": None}
+
+    def latest_before(step: int):
+        if step == 0:
+            return None
+        if carried["step"] == step - 1:
+            return carried["latest"]
+        audit = job.part("audit", step=step - 1)
+        return audit.select("latest_start").collect()[0][0] if audit is not None else None
 
     def step_fn(step: int, lines: DataFrame) -> None:
-        latest = previous_scalar(spark, job.state, "progress", step, "max_start")
+        latest = latest_before(step)
         mark = latest - delay if latest is not None else None
         classified = classify_lines(lines, TRIP_LINE).where(F.col("kind") != HEADER).cache()
-        good = good_rows(classified)
         late = F.col("start_ts").isNull()
         if mark is not None:
             late = late | (F.col("start_ts") < wall_clock(mark))
+        good = F.col("kind") == GOOD
         audit = classified.groupBy("feed_file").agg(
             F.count(F.lit(1)).alias("lines"), F.count_if(F.col("kind") == BAD).alias("bad_n"),
-            F.count_if((F.col("kind") == GOOD) & late).alias("late_n"))
-        _put(audit, job.state, "audit", step)
+            F.count_if(good & late).alias("late_n"), F.max(F.when(good, F.col("start_ts"))).alias("_step_max"))
+        facts = audit.collect()
+        step_max = max([r["_step_max"] for r in facts if r["_step_max"] is not None], default=None)
+        new_latest = max([t for t in (latest, step_max) if t is not None], default=None)
         start = F.window("start_ts", f"{window_s} seconds").start
-        fresh = (good.where(~late).groupBy(start.alias("window_start"), F.col("start_station").alias("station"))
+        fresh = (classified.where(good & ~late)
+                 .groupBy(start.alias("window_start"), F.col("start_station").alias("station"))
                  .agg(F.count(F.lit(1)).alias("n")))
-        step_max = good.agg(F.max("start_ts")).collect()[0][0]
-        new_latest = max([t for t in (latest, step_max) if t is not None], default=None)
-        _put(spark.createDataFrame([(new_latest,)], PROGRESS_SCHEMA), job.state, "progress", step)
-        before = (spark.read.parquet(step_path(job.state, "open", step - 1)) if step > 0
-                  else spark.createDataFrame([], COUNT_SCHEMA))
-        totals = before.unionByName(fresh).groupBy("window_start", "station").agg(
-            F.sum("n").cast("bigint").alias("n")).cache()
+        before = job.part("open", step=step - 1) if step > 0 else None
+        if before is not None:
+            fresh = before.select("window_start", "station", "n").unionByName(fresh)
+        totals = fresh.groupBy("window_start", "station").agg(F.sum("n").cast("bigint").alias("n"))
         new_mark = new_latest - delay if new_latest is not None else None
         if new_mark is None:
             closed = F.lit(False)
         else:
             closed = (F.col("window_start") + F.make_dt_interval(secs=F.lit(window_s))) <= wall_clock(new_mark)
-        _put(totals.where(closed), job.state, "emitted", step)
-        _put(totals.where(~closed), job.state, "open", step)
-        totals.unpersist()
+        windows = totals.select(F.when(closed, "emitted").otherwise("open").alias("kind"), "*")
+        audit_rows = spark.createDataFrame(
+            [("audit", r["feed_file"], r["lines"], r["bad_n"], r["late_n"], new_latest) for r in facts],
+            "kind string, feed_file string, lines bigint, bad_n bigint, late_n bigint, latest_start timestamp_ntz")
+        job.put(windows.unionByName(audit_rows, allowMissingColumns=True), step)
         classified.unpersist()
+        carried.update(step=step, latest=new_latest)
     return step_fn
 
 
@@ -142,39 +179,37 @@ class WatermarkedTrips:
         self.job.run(watermarked_trip_step(self.job, delay, window))
 
     def station_hourly_counts(self) -> DataFrame:
-        """Final state: emitted windows plus those still open after the last file."""
+        """Final state: every emitted window plus those still open after the last file."""
+        emitted = self.job.rows("emitted", COUNT_SCHEMA).select("window_start", "station", "n")
         last = self.job.n_steps - 1
-        emitted = self.job.read("emitted", COUNT_SCHEMA)
-        if last < 0:
+        still_open = self.job.part("open", step=last) if last >= 0 else None
+        if still_open is None:
             return emitted
-        still_open = self.job.spark.read.parquet(step_path(self.job.state, "open", last))
-        return emitted.unionByName(still_open).select("window_start", "station", "n")
+        return emitted.unionByName(still_open.select("window_start", "station", "n"))
 
     def late_trips_per_file(self) -> DataFrame:
-        return self.job.read("audit", AUDIT_SCHEMA).select("feed_file", "lines", "bad_n", "late_n")
+        return self.job.rows("audit", AUDIT_SCHEMA).select("feed_file", "lines", "bad_n", "late_n")
 
 
 # --- de-duplication across files ------------------------------------------------------
 
-SEEN_SCHEMA = struct([("trip_id", "bigint")])
 DAY_COUNT_SCHEMA = struct([("day", "date"), ("n", "bigint")])
 
 
 def dedup_trip_step(job: FileStreamJob):
-    """Per file: keep each trip id's first line unless an earlier file had the id; count
-    kept trips per start day; remember the new ids."""
-    spark = job.spark
-
+    """Per file: keep each trip id's first line unless an earlier file had the id; write the
+    new ids (``seen``) and the kept trips per start day (``days``) together."""
     def step_fn(step: int, lines: DataFrame) -> None:
-        good = good_rows(classify_lines(lines, TRIP_LINE)).where(F.col("trip_id").isNotNull())
+        good = classify_lines(lines, TRIP_LINE).where((F.col("kind") == GOOD) & F.col("trip_id").isNotNull())
         first = (good.groupBy("trip_id").agg(F.min(F.struct("line_no", "start_ts")).alias("_f"))
                  .select("trip_id", F.col("_f.start_ts").alias("start_ts")))
-        seen = spark.read.parquet(f"{job.state}/seen").where(F.col("step") < step) if step > 0 else None
+        seen = job.part("seen", before=step) if step > 0 else None
         kept = first.join(seen.select("trip_id"), "trip_id", "left_anti") if seen is not None else first
         kept = kept.cache()
-        _put(kept.select("trip_id"), job.state, "seen", step)
-        _put(kept.where(F.col("start_ts").isNotNull()).groupBy(F.to_date("start_ts").alias("day"))
-             .agg(F.count(F.lit(1)).alias("n")), job.state, "day_counts", step)
+        ids = kept.select(F.lit("seen").alias("kind"), "trip_id")
+        days = (kept.where(F.col("start_ts").isNotNull()).groupBy(F.to_date("start_ts").alias("day"))
+                .agg(F.count(F.lit(1)).alias("n")).select(F.lit("days").alias("kind"), "day", "n"))
+        job.put(ids.unionByName(days, allowMissingColumns=True), step)
         kept.unpersist()
     return step_fn
 
@@ -182,7 +217,8 @@ def dedup_trip_step(job: FileStreamJob):
 def dedup_trip_counts(spark: SparkSession, trip_feed: DataFrame, state_dir: str) -> DataFrame:
     job = FileStreamJob(spark, trip_feed, state_dir)
     job.run(dedup_trip_step(job))
-    return job.read("day_counts", DAY_COUNT_SCHEMA).groupBy("day").agg(F.sum("n").cast("bigint").alias("n"))
+    return (job.rows("days", DAY_COUNT_SCHEMA).groupBy("day")
+            .agg(F.sum("n").cast("bigint").alias("n")))
 
 
 # --- running rankings and counts ------------------------------------------------------
@@ -192,17 +228,21 @@ RANK_SCHEMA = struct([("rank", "int"), ("hour", "int"), ("n", "bigint")])
 
 
 def peak_hour_step(job: FileStreamJob, k: int):
-    """Per file: add its starts to the per-hour totals and write the current top k."""
+    """Per file: add its starts to the per-hour totals (``hours``) and write the current
+    top k (``ranking``)."""
     spark = job.spark
 
     def step_fn(step: int, lines: DataFrame) -> None:
-        good = good_rows(classify_lines(lines, TRIP_LINE)).where(F.col("start_ts").isNotNull())
+        good = classify_lines(lines, TRIP_LINE).where((F.col("kind") == GOOD) & F.col("start_ts").isNotNull())
         fresh = good.groupBy(F.hour("start_ts").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
-        before = (spark.read.parquet(step_path(job.state, "hours", step - 1)) if step > 0
-                  else spark.createDataFrame([], HOUR_COUNT_SCHEMA))
-        totals = before.unionByName(fresh).groupBy("hour").agg(F.sum("n").cast("bigint").alias("n")).cache()
-        _put(totals, job.state, "hours", step)
-        _put(top_k(totals, [F.col("n").desc(), F.col("hour")], k), job.state, "ranking", step)
+        before = job.part("hours", step=step - 1) if step > 0 else None
+        if before is None:
+            before = spark.createDataFrame([], HOUR_COUNT_SCHEMA)
+        totals = before.select("hour", "n").unionByName(fresh).groupBy("hour").agg(
+            F.sum("n").cast("bigint").alias("n")).cache()
+        ranking = top_k(totals, [F.col("n").desc(), F.col("hour")], k)
+        job.put(totals.select(F.lit("hours").alias("kind"), "hour", "n").unionByName(
+            ranking.select(F.lit("ranking").alias("kind"), "rank", "hour", "n"), allowMissingColumns=True), step)
         totals.unpersist()
     return step_fn
 
@@ -210,33 +250,30 @@ def peak_hour_step(job: FileStreamJob, k: int):
 def streaming_peak_hours(spark: SparkSession, trip_feed: DataFrame, state_dir: str, k: int = 5) -> DataFrame:
     job = FileStreamJob(spark, trip_feed, state_dir)
     job.run(peak_hour_step(job, k))
-    if job.n_steps == 0:
+    last = job.part("ranking", step=job.n_steps - 1) if job.n_steps else None
+    if last is None:
         return spark.createDataFrame([], RANK_SCHEMA)
-    return spark.read.parquet(step_path(job.state, "ranking", job.n_steps - 1)).select("rank", "hour", "n")
+    return last.select(F.col("rank").cast("int").alias("rank"), "hour", "n")
 
 
 FLIGHT_DAY_SCHEMA = struct([("fl_date", "date"), ("carrier", "string"), ("n", "bigint")])
 
 
 def flight_daily_step(job: FileStreamJob):
-    """Per on-time file: count well-formed rows per flight date and carrier; quarantine the rest."""
+    """Per on-time file: well-formed rows per flight date and carrier (``days``) and the
+    malformed lines (``bad``), in one write."""
     def step_fn(step: int, lines: DataFrame) -> None:
-        classified = classify_lines(lines, FLIGHT_LINE).cache()
-        counts = (good_rows(classified).where(F.col("fl_date").isNotNull())
-                  .groupBy("fl_date", "carrier").agg(F.count(F.lit(1)).alias("n")))
-        _put(counts, job.state, "day_counts", step)
-        _put(rejects(classified), job.state, "quarantine", step)
-        classified.unpersist()
+        classified = classify_lines(lines, FLIGHT_LINE)
+        counts = (classified.where((F.col("kind") == GOOD) & F.col("fl_date").isNotNull())
+                  .groupBy("fl_date", "carrier").agg(F.count(F.lit(1)).alias("n"))
+                  .select(F.lit("days").alias("kind"), "fl_date", "carrier", "n"))
+        bad = classified.where(F.col("kind") == BAD).select("kind", *REJECT_COLUMNS)
+        job.put(counts.unionByName(bad, allowMissingColumns=True), step)
     return step_fn
 
 
 def streaming_flight_daily_counts(spark: SparkSession, flight_feed: DataFrame, state_dir: str) -> DataFrame:
     job = FileStreamJob(spark, flight_feed, state_dir)
     job.run(flight_daily_step(job))
-    return (job.read("day_counts", FLIGHT_DAY_SCHEMA).groupBy("fl_date", "carrier")
+    return (job.rows("days", FLIGHT_DAY_SCHEMA).groupBy("fl_date", "carrier")
             .agg(F.sum("n").cast("bigint").alias("n")))
-
-
-def new_state_dir(spark: SparkSession, name: str) -> str:
-    """A fresh state folder under the shared checkpoint folder."""
-    return scratch_path(spark, name)

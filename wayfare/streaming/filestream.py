@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -88,19 +88,3 @@ def run_file_stream(spark: SparkSession, staged_path: str, n_steps: int, state_d
         if STOP_MARK not in str(err):
             raise
     return max(done["next"], limit)
-
-
-def previous_scalar(spark: SparkSession, base: str, name: str, step: int, column: str):
-    """The single value written by step ``step - 1`` under ``name``, or None before step 0."""
-    if step == 0:
-        return None
-    rows = spark.read.parquet(step_path(base, name, step - 1)).select(column).collect()
-    return rows[0][0] if rows else None
-
-
-def read_steps(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
-    """All step outputs under ``name`` (without the step column), or an empty frame with ``schema``."""
-    try:
-        return spark.read.parquet(f"{base.rstrip('/')}/{name}").drop("step")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)

@@ -116,3 +116,19 @@ def test_compacted_files(spark, tmp_out):
     assert sorted((r.line_id, r.line) for r in back.collect()) == want
     with pytest.raises(Exception):
         fd.write_compacted(compacted, out, 3)
+
+
+def test_merge_into_versioned_table(spark, tmp_out):
+    feed = read_table(spark, data_dir("odd"), "trip_feed")
+    versions = fd.trip_versions(feed)
+    target = os.path.join(tmp_out, "trips")
+    first_files = versions.where(versions.feed_file <= "trips_042_000_00001.csv")
+    assert fd.merge_into_trips_table(spark, target, first_files) == 1
+    assert fd.merge_into_trips_table(spark, target, versions) == 2
+    assert fd.merge_into_trips_table(spark, target, versions) == 3
+    v2 = sorted(map(tuple, spark.read.parquet(f"{target}/version=2").collect()))
+    v3 = sorted(map(tuple, spark.read.parquet(f"{target}/version=3").collect()))
+    assert v2 == v3
+    latest = spark.read.parquet(f"{target}/version=3").select(*fd.TRIP_FIELDS)
+    assert sorted(map(tuple, latest.collect())) == sorted(
+        map(tuple, jobs.upsert_trip_corrections(spark, data_dir("odd")).collect()))

@@ -13,7 +13,8 @@ The result is written to ``--output`` as report text when the analysis has a rep
 layout, else as Parquet (``--format`` overrides). The output path must not exist.
 Chained analyses also write their intermediate result to ``--intermediate`` and
 compute the final answer from what was written; ``flights_per_month_city`` can also
-write one folder per month to ``--bins``.
+write one folder per month to ``--bins``; ``upsert_trip_corrections --target`` merges
+the delivered trip lines into a versioned trips table instead of writing ``--output``.
 """
 
 from __future__ import annotations
@@ -58,12 +59,13 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--carriers-csv", help="carrier lookup file (Code, Description)")
     p.add_argument("--reasons-csv", help="cancellation reason file (Code, Description)")
     p.add_argument("--stations-csv", help="station file (id, name, lat, long, docks, city, installed)")
-    p.add_argument("--output", required=True, help="output path; must not exist")
+    p.add_argument("--output", help="output path; must not exist")
     p.add_argument("--format", choices=["report", "parquet"], help="output format")
     p.add_argument("--intermediate", help="where chained analyses write their intermediate result")
     p.add_argument("--bins", help="flights_per_month_city: also write one folder per month here")
     p.add_argument("--quarantine", help="write malformed delivered lines here")
     p.add_argument("--max-bad-share", type=float, help="fail when a file's malformed share exceeds this")
+    p.add_argument("--target", help="upsert_trip_corrections: versioned trips table to merge the deliveries into")
     p.add_argument("--master", help="Spark master, when not set by spark-submit")
     return p
 
@@ -111,6 +113,12 @@ def run(spark: SparkSession, args) -> None:
         unknown = fl.unknown_carriers(catalog.table(spark, "flight_records"), catalog.table(spark, "carrier_codes"))
         for row in unknown.collect():
             print(f"unknown carrier code {row.carrier!r}: {row.n} flights", file=sys.stderr)
+    if name == "upsert_trip_corrections" and args.target:
+        feed = (sf.read_delivered_files(spark, args.trips_csv) if args.trips_csv
+                else catalog.table(spark, "trip_feed"))
+        version = fd.merge_into_trips_table(spark, args.target, fd.trip_versions(feed))
+        print(f"trips table {args.target} is now at version {version}", file=sys.stderr)
+        return
     if name in CHAINS:
         first, step = CHAINS[name]
         if not args.intermediate:
@@ -124,6 +132,8 @@ def run(spark: SparkSession, args) -> None:
     if name == "flights_per_month_city" and args.bins:
         for row in rp.write_binned(result, args.bins, "month", name).orderBy("month").collect():
             print(f"bin month={row.month}: {row.n} rows", file=sys.stderr)
+    if not args.output:
+        raise SystemExit("--output is required")
     _write(result, args.output, name, args.format)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -126,6 +127,31 @@ def merge_trip_versions(target: DataFrame | None, deliveries: DataFrame) -> Data
     return latest_trip_versions(both).select(*VERSION_ORDER, *TRIP_FIELDS)
 
 
+def latest_table_version(spark: SparkSession, target: str) -> tuple[int, DataFrame | None]:
+    """(newest version number, its rows) of a table kept as ``target/version=N`` folders."""
+    try:
+        versions = spark.read.parquet(target).select("version").distinct()
+    except AnalysisException:
+        return 0, None
+    top = versions.agg(F.max("version")).collect()[0][0]
+    if top is None:
+        return 0, None
+    return int(top), spark.read.parquet(f"{target.rstrip('/')}/version={top}")
+
+
+def merge_into_trips_table(spark: SparkSession, target: str, deliveries: DataFrame) -> int:
+    """Merge delivered trip versions into the trips table at ``target``; returns the new version.
+
+    The table keeps each trip's delivery order columns, so the merge is order-free and
+    a re-run with the same deliveries writes an identical version. Each merge writes
+    a new ``version=N+1`` folder and never touches older ones; readers take the newest.
+    """
+    version, current = latest_table_version(spark, target)
+    merged = merge_trip_versions(current, deliveries)
+    merged.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/version={version + 1}")
+    return version + 1
+
+
 def upsert_trip_corrections(trip_feed: DataFrame) -> DataFrame:
     """The latest version of every delivered trip, as the 11 trip columns."""
     return merge_trip_versions(None, trip_versions(trip_feed)).select(*TRIP_FIELDS)

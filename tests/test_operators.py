@@ -12,6 +12,7 @@ from wayfare.operators.aggregates import argmin_by, latest_per_key, lower_median
 from wayfare.operators.filters import drop_header_rows, require_all, require_any
 from wayfare.operators.joins import join_inner, lookup_left, lookup_strict
 from wayfare.operators.ranking import top_k, top_k_distinct_scores, top_k_per_group
+from wayfare.operators.sets import drop_exact_repeats, union_extracts
 
 
 def test_csv_fields(spark):
@@ -104,3 +105,13 @@ def test_rankings(spark):
     got = sorted(tuple(r) for r in top_k_per_group(grouped, ["m"], [F.col("n").desc(), F.col("c")], 2)
                  .select("m", "rank", "c").collect())
     assert got == [(1, 1, "x"), (1, 2, "y"), (2, 1, "x")]
+
+
+def test_union_and_repeats(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (None, None)], "k int, v string")
+    b = spark.createDataFrame([("x", 1), (None, None)], "v string, k int")
+    both = union_extracts(a, b)
+    assert both.count() == 5
+    assert sorted(map(tuple, drop_exact_repeats(both).collect()), key=repr) == sorted([(1, "x"), (None, None)], key=repr)
+    with pytest.raises(ValueError):
+        union_extracts()

@@ -21,6 +21,7 @@ from wayfare.operators.aggregates import argmin_by, best_per_label, count_by, me
 from wayfare.operators.filters import filter_above, filter_in, require_all, require_any
 from wayfare.operators.joins import broadcast_if_small, join_inner, lookup_left, lookup_strict
 from wayfare.operators.ranking import top_k, top_k_distinct_scores, top_k_per_group
+from wayfare.operators.sets import drop_exact_repeats
 from wayfare.sources.lookups import cancel_reason_lines, carrier_lookup
 
 
@@ -484,7 +485,7 @@ SELECT reason, count(*)::BIGINT AS n FROM ({CANCELLED_FLIGHTS_WITH_REASON_SQL})
 
 def dedupe_flight_records(flights: DataFrame) -> DataFrame:
     """One row per distinct flight row over all 31 columns, nulls equal to nulls."""
-    return flights.dropDuplicates()
+    return drop_exact_repeats(flights)
 
 
 DEDUPE_FLIGHT_RECORDS_SQL = "SELECT DISTINCT * FROM flight_records"

@@ -132,3 +132,32 @@ def test_merge_into_versioned_table(spark, tmp_out):
     latest = spark.read.parquet(f"{target}/version=3").select(*fd.TRIP_FIELDS)
     assert sorted(map(tuple, latest.collect())) == sorted(
         map(tuple, jobs.upsert_trip_corrections(spark, data_dir("odd")).collect()))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_trip_feed_file_audit(spark, folder):
+    feed = sorted(lines(folder, "trip_feed"), key=lambda r: (r["received_at"], r["feed_file"], r["line_no"]))
+    first, want = {}, defaultdict(lambda: {"lines": 0, "headers": 0, "good_n": 0, "bad_n": 0, "redelivered_n": 0,
+                                           "corrected_n": 0})
+    for r in feed:
+        w = want[r["feed_file"]]
+        kind, values = expected(r["line"], TRIP_LINE)
+        w["lines"] += 1
+        if kind == "header":
+            w["headers"] += 1
+            continue
+        if kind != "good":
+            w["bad_n"] += 1
+            continue
+        w["good_n"] += 1
+        if values[0] is None:
+            continue
+        if values[0] in first:
+            w["redelivered_n"] += 1
+            w["corrected_n"] += values != first[values[0]]
+        else:
+            first[values[0]] = values
+    got = {r.feed_file: r.asDict() for r in jobs.trip_feed_file_audit(spark, data_dir(folder)).collect()}
+    assert set(got) == set(want)
+    for f, w in want.items():
+        assert {k: got[f][k] for k in w} == w

@@ -65,6 +65,7 @@ CASES = {
     "bike_relocations": tr.BIKE_RELOCATIONS_SQL,
     "station_hourly_report_lines": tr.STATION_HOURLY_REPORT_LINES_SQL,
     "delay_report_round_trip": fl.DELAYS_PER_AIRPORT_MONTH_SQL,
+    "carrier_on_time_share_by_hour": fl.CARRIER_ON_TIME_SHARE_BY_HOUR_SQL,
 }
 
 

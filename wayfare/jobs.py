@@ -302,6 +302,14 @@ def trip_correction_audit(spark: SparkSession, root: str) -> DataFrame:
     return fd.trip_correction_audit(load(spark, root, "trip_feed"))
 
 
+def trip_feed_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    return fd.trip_feed_file_audit(load(spark, root, "trip_feed"))
+
+
+def carrier_on_time_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return fl.carrier_on_time_share_by_hour(_flights(spark, root))
+
+
 def unknown_carrier_codes(spark: SparkSession, root: str) -> DataFrame:
     return fd.unknown_carrier_codes(load(spark, root, "flight_feed"), load(spark, root, "carrier_codes"))
 

@@ -172,6 +172,36 @@ def trip_correction_audit(trip_feed: DataFrame) -> DataFrame:
         (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("changed"))
 
 
+def trip_feed_file_audit(trip_feed: DataFrame) -> DataFrame:
+    """Per delivered trip file: lines, headers, good and bad lines, re-deliveries, corrections.
+
+    A re-delivery is a well-formed line whose trip id already came in an earlier line
+    (by received_at, feed_file, line_no); it is a correction when its 11 trip values
+    differ from the trip's first delivery (nulls equal to nulls). The first delivery
+    of each trip is an aggregate, so a trip delivered many times costs one row there,
+    and the join back to every delivery is a many-to-one join on trip id.
+    """
+    classified = classify_lines(trip_feed, TRIP_LINE)
+    per_file = classified.groupBy("feed_file").agg(
+        F.max("received_at").alias("received_at"), F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("kind") == HEADER).alias("headers"),
+        F.count_if(F.col("kind") == GOOD).alias("good_n"), F.count_if(F.col("kind") == BAD).alias("bad_n"))
+    values = F.struct(*[F.col(c) for c in TRIP_FIELDS])
+    order = F.struct("received_at", "feed_file", "line_no")
+    versions = (good_rows(classified).where(F.col("trip_id").isNotNull())
+                .select("feed_file", "trip_id", order.alias("_order"), values.alias("_values")))
+    first = versions.groupBy("trip_id").agg(F.min(F.struct("_order", "_values")).alias("_first"))
+    again = (versions.join(first, "trip_id")
+             .where(~F.col("_order").eqNullSafe(F.col("_first._order")))
+             .groupBy("feed_file").agg(
+                 F.count(F.lit(1)).alias("redelivered_n"),
+                 F.count_if(~F.col("_values").eqNullSafe(F.col("_first._values"))).alias("corrected_n")))
+    return (per_file.join(again, "feed_file", "left")
+            .select("feed_file", "received_at", "lines", "headers", "good_n", "bad_n",
+                    F.coalesce("redelivered_n", F.lit(0)).cast("bigint").alias("redelivered_n"),
+                    F.coalesce("corrected_n", F.lit(0)).cast("bigint").alias("corrected_n")))
+
+
 def unknown_carrier_codes(flight_feed: DataFrame, carrier_codes: DataFrame) -> DataFrame:
     """Carrier codes of well-formed delivered lines that the carrier lookup lacks, with row counts."""
     rows = good_rows(classify_lines(flight_feed, FLIGHT_LINE)).where(F.col("carrier").isNotNull())

@@ -310,6 +310,27 @@ GROUP BY origin, year, month
 """
 
 
+def carrier_on_time_share_by_hour(flights: DataFrame, on_time_min: float = 15.0) -> DataFrame:
+    """Per carrier code and scheduled departure hour: flights with a known delay, those
+    leaving within ``on_time_min`` minutes, and their share."""
+    rows = (flights.select("carrier", "crs_dep_time", "dep_delay_new")
+            .where(F.col("dep_delay_new").isNotNull() & F.col("crs_dep_time").rlike("^[0-9]{4}$"))
+            .select("carrier", F.substring("crs_dep_time", 1, 2).cast("int").alias("hour"), "dep_delay_new"))
+    agg = rows.groupBy("carrier", "hour").agg(
+        n_rows(), F.count_if(F.col("dep_delay_new") <= on_time_min).alias("on_time_n"))
+    return agg.withColumn("share", safe_ratio(F.col("on_time_n"), F.col("n")))
+
+
+CARRIER_ON_TIME_SHARE_BY_HOUR_SQL = """
+SELECT carrier, substr(crs_dep_time, 1, 2)::INT AS hour, count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE dep_delay_new <= 15)::BIGINT AS on_time_n,
+       (count(*) FILTER (WHERE dep_delay_new <= 15))::DOUBLE / count(*) AS share
+FROM flight_records
+WHERE dep_delay_new IS NOT NULL AND regexp_full_match(crs_dep_time, '[0-9]{4}')
+GROUP BY 1, 2
+"""
+
+
 def departure_hour_delay_profile(flights: DataFrame) -> DataFrame:
     """Per scheduled departure hour (HH of a four-digit HHMM): count, mean delay, share over 15."""
     rows = (flights.select("crs_dep_time", "dep_delay_new")

@@ -12,13 +12,27 @@ from wayfare.plans import models as md
 from wayfare.sources.tables import read_table
 
 
-def test_delay_classifier_beats_nothing(spark):
-    scored = jobs.flight_delay_classifier(spark, data_dir("sf0.01")).cache()
-    r = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc"),
-                   F.avg("label").alias("pos"), F.count(F.lit(1)).alias("n"),
-                   F.min("probability").alias("lo"), F.max("probability").alias("hi")).collect()[0]
+def test_delay_classifier_holds_to_the_base_rate(spark):
+    # Late departures in the test tables barely depend on carrier, airport, month,
+    # weekday or hour (no group is near half late), so the classifier is held to the
+    # majority class in accuracy and to a constant rate, fitted on the training
+    # flights, in log loss.
+    root = data_dir("sf0.01")
+    flights = read_table(spark, root, "flight_records").where(
+        F.col("dep_delay_new").isNotNull() & F.col("crs_dep_time").rlike("^[0-9]{4}$"))
+    train = flights.where(~md.held_out("fl_date", "carrier", "fl_num", "crs_dep_time", "tail_num"))
+    rate = train.agg(F.avg((F.col("dep_delay_new") > 15).cast("double"))).collect()[0][0]
+    scored = jobs.flight_delay_classifier(spark, root).cache()
+    p = F.least(F.greatest(F.col("probability"), F.lit(1e-12)), F.lit(1 - 1e-12))
+    y = F.col("label")
+    r = scored.agg(F.avg((y == F.col("prediction")).cast("double")).alias("acc"), F.avg(y).alias("pos"),
+                   F.count(F.lit(1)).alias("n"), F.min("probability").alias("lo"), F.max("probability").alias("hi"),
+                   F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("model_loss"),
+                   F.avg(-(y * F.lit(math.log(rate)) + (1 - y) * F.lit(math.log(1 - rate)))).alias("base_loss")
+                   ).collect()[0]
     assert r.n > 0 and 0.0 <= r.lo <= r.hi <= 1.0
     assert r.acc >= max(r.pos, 1 - r.pos) - 0.01
+    assert r.model_loss <= r.base_loss * 1.02
 
 
 def test_duration_regressor_holds_to_the_training_mean(spark):

@@ -33,7 +33,7 @@ def _categorical(names: list[str]) -> list:
     return stages
 
 
-def flight_delay_classifier(flights: DataFrame, threshold_min: float = 15.0) -> DataFrame:
+def flight_delay_classifier(flights: DataFrame, threshold_min: float = 15.0, reg_param: float = 0.1) -> DataFrame:
     """Logistic regression for "departs more than ``threshold_min`` minutes late".
 
     Features: carrier, origin, destination, month, weekday and scheduled hour. Trained
@@ -50,7 +50,7 @@ def flight_delay_classifier(flights: DataFrame, threshold_min: float = 15.0) ->
     cats = ["carrier", "origin", "dest", "month_s", "dow_s", "hour_s"]
     pipeline = Pipeline(stages=_categorical(cats) + [
         VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg_param)])
     model = pipeline.fit(rows.where(~test))
     scored = model.transform(rows.where(test))
     return scored.select("fl_date", "carrier", "fl_num", "origin", "dest", "label",

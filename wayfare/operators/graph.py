@@ -12,15 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.session import shared_dir
+from wayfare.session import cut_lineage, shared_dir
 
 CHECKPOINT_EVERY = 8
 
 
 def _cut(spark: SparkSession, df: DataFrame, round_no: int) -> DataFrame:
     if round_no % CHECKPOINT_EVERY == 0:
-        shared_dir(spark)
-        return df.checkpoint(eager=True)
+        return cut_lineage(df)
     return df.cache()
 
 
@@ -47,9 +46,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     shared_dir(spark)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    marked = (nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_sink")), "node", "left")
-              .select(F.lit(0).alias("_k"), "node", F.coalesce("_sink", F.lit(True)).alias("_sink"))
-              .checkpoint(eager=True))
+    marked = cut_lineage(
+        nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_sink")), "node", "left")
+        .select(F.lit(0).alias("_k"), "node", F.coalesce("_sink", F.lit(True)).alias("_sink")))
     n = marked.count()
     if n == 0:
         return marked.select("node", F.lit(0.0).alias("rank"))
@@ -63,9 +62,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
                                                F.lit(1).alias("_dk"), F.lit(anchor).alias("dst"), F.lit(1.0).alias("_q"))
     from_spread = marked.select(F.lit(1).alias("_sk"), F.lit(anchor).alias("src"), F.lit(0).alias("_dk"),
                                 F.col("node").alias("dst"), F.lit(damping / n).alias("_q"))
-    moves = follow.unionByName(into_spread).unionByName(from_spread).checkpoint(eager=True)
-    keys = marked.select("_k", "node", F.lit((1.0 - damping) / n).alias("_base")).unionByName(
-        spark.range(1).select(*spread_key, F.lit(0.0).alias("_base"))).checkpoint(eager=True)
+    moves = cut_lineage(follow.unionByName(into_spread).unionByName(from_spread))
+    keys = cut_lineage(marked.select("_k", "node", F.lit((1.0 - damping) / n).alias("_base")).unionByName(
+        spark.range(1).select(*spread_key, F.lit(0.0).alias("_base"))))
     ranks = keys.select("_k", "node", F.when(F.col("_k") == 0, F.lit(1.0 / n)).otherwise(0.0).alias("rank"))
 
     def step(current: DataFrame, keep_old: bool = False) -> DataFrame:
@@ -83,7 +82,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     while done < max_rounds:
         for _ in range(rounds_per_pass - 1):
             ranks = step(ranks)
-        last = step(ranks, keep_old=True).checkpoint(eager=True)
+        last = cut_lineage(step(ranks, keep_old=True))
         done += rounds_per_pass
         delta = last.where(F.col("_k") == 0).agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).collect()[0][0]
         ranks = last.drop("_old")
@@ -98,10 +97,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     spark = edges.sparkSession
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     shared_dir(spark)
-    both = both.distinct().checkpoint(eager=True)
+    both = cut_lineage(both.distinct())
     labels = both.groupBy(F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = labels.checkpoint(eager=True)
+    labels = cut_lineage(labels)
     for round_no in range(1, max_rounds + 1):
         offered = (both.join(labels.select(F.col("node").alias("src"), "label"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offer")))
@@ -122,15 +121,15 @@ def hops_from(edges: DataFrame, source, max_rounds: int = 10_000) -> DataFrame:
     spark = edges.sparkSession
     links = edges.select("src", "dst").distinct()
     shared_dir(spark)
-    links = links.checkpoint(eager=True)
+    links = cut_lineage(links)
     start = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node")))
     reached = start.where(F.col("node") == F.lit(source)).distinct().withColumn("hops", F.lit(0))
-    reached = reached.checkpoint(eager=True)
+    reached = cut_lineage(reached)
     frontier = reached
     for round_no in range(1, max_rounds + 1):
         nxt = (links.join(frontier.select(F.col("node").alias("src")), "src").select(F.col("dst").alias("node"))
                .distinct().join(reached.select("node"), "node", "left_anti").withColumn("hops", F.lit(round_no)))
-        nxt = nxt.checkpoint(eager=True)
+        nxt = cut_lineage(nxt)
         if nxt.limit(1).count() == 0:
             break
         reached = reached.unionByName(nxt)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every wayfare session wants: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time, and splits skewed join keys.
@@ -48,6 +48,19 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, with its lineage cut.
+
+    The rows are kept in memory while the checkpoint is written, so the plan runs
+    once; a bare eager checkpoint runs it once to count and again to write.
+    """
+    shared_dir(df.sparkSession)
+    kept = df.persist()
+    cut = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return cut
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/wayfare/{purpose}-{uuid.uuid4().hex[:12]}"

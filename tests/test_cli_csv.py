@@ -164,3 +164,16 @@ def test_compact_and_positional_read(spark, delivered, tmp_path):
     assert typed.count() == len(FLIGHTS)
     lookup = dict(tuple(r) for r in read_lookup(spark, str(delivered / "reasons.csv"), "code", "reason").collect())
     assert lookup == {"A": "Crew", "B": "Fog", "E": "Other"}
+
+
+def test_ingest_appends_to_trips_table(spark, tmp_path):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    table = tmp_path / "trips"
+    for _ in range(2):
+        cli.run(spark, cli._parser().parse_args(["ingest_trip_feed", "--tables", root, "--output", str(table),
+                                                  "--append"]))
+    once = jobs.ingest_trip_feed(spark, root).count()
+    assert spark.read.parquet(str(table)).count() == 2 * once
+    with pytest.raises(SystemExit):
+        cli.run(spark, cli._parser().parse_args(["trips_per_station", "--tables", root, "--output",
+                                                  str(tmp_path / "r"), "--append", "--format", "report"]))

@@ -10,7 +10,9 @@ Malformed delivered lines go to ``--quarantine`` when given; ``--max-bad-share``
 fails the load when a file has more malformed lines than that share.
 
 The result is written to ``--output`` as report text when the analysis has a report
-layout, else as Parquet (``--format`` overrides). The output path must not exist.
+layout, else as Parquet (``--format`` overrides). The output path must not exist,
+except that ``--append`` adds Parquet rows to an existing table (such as the trips
+table fed by ``ingest_trip_feed``).
 Chained analyses also write their intermediate result to ``--intermediate`` and
 compute the final answer from what was written; ``flights_per_month_city`` can also
 write one folder per month to ``--bins``; ``upsert_trip_corrections --target`` merges
@@ -61,6 +63,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--stations-csv", help="station file (id, name, lat, long, docks, city, installed)")
     p.add_argument("--output", help="output path; must not exist")
     p.add_argument("--format", choices=["report", "parquet"], help="output format")
+    p.add_argument("--append", action="store_true",
+                   help="add Parquet rows to an existing table at --output (such as ingested trips)")
     p.add_argument("--intermediate", help="where chained analyses write their intermediate result")
     p.add_argument("--bins", help="flights_per_month_city: also write one folder per month here")
     p.add_argument("--quarantine", help="write malformed delivered lines here")
@@ -99,11 +103,13 @@ def build_catalog(spark: SparkSession, args) -> Catalog:
     return Catalog(args.tables, overrides)
 
 
-def _write(df: DataFrame, path: str, name: str, fmt: str | None) -> None:
-    if (fmt or ("report" if name in rp.LAYOUTS else "parquet")) == "report":
+def _write(df: DataFrame, path: str, name: str, fmt: str | None, append: bool = False) -> None:
+    if (fmt or ("parquet" if append or name not in rp.LAYOUTS else "report")) == "report":
+        if append:
+            raise SystemExit("reports are never appended to; write them to a new path")
         rp.write_report(df, path, name)
     else:
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("append" if append else "errorifexists").parquet(path)
 
 
 def run(spark: SparkSession, args) -> None:
@@ -134,7 +140,7 @@ def run(spark: SparkSession, args) -> None:
             print(f"bin month={row.month}: {row.n} rows", file=sys.stderr)
     if not args.output:
         raise SystemExit("--output is required")
-    _write(result, args.output, name, args.format)
+    _write(result, args.output, name, args.format, args.append)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -30,29 +30,26 @@ def flight_feed_file_audit(flight_feed: DataFrame) -> DataFrame:
     """Per delivered file: lines, headers, good and bad lines, and repeats of earlier lines.
 
     A repeat is a non-header line whose exact text occurs in an earlier line of the
-    feed, ordered by (received_at, feed_file, line_no). Lines are first counted per
-    (text, file), so a text delivered millions of times is one row per file before
-    the first delivery of each text is found.
+    feed, ordered by (received_at, feed_file, line_no). Lines are parsed once and
+    counted per (file, text, kind), so a text delivered millions of times is one row
+    per file; the first delivery of each text is found over those rows, and one
+    aggregate per file gives every count. (Equal texts always have the same kind.)
     """
-    classified = classify_lines(flight_feed, FLIGHT_LINE).select(
-        "feed_file", "line_no", "received_at", "line", "kind")
-    per_file = classified.groupBy("feed_file").agg(
-        F.max("received_at").alias("received_at"), F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("kind") == HEADER).alias("headers"),
-        F.count_if(F.col("kind") == GOOD).alias("good_n"),
-        F.count_if(F.col("kind") == BAD).alias("bad_n"))
-    text_file = (classified.where(F.col("kind") != HEADER)
-                 .groupBy("line", "feed_file")
-                 .agg(F.count(F.lit(1)).alias("_n"),
-                      F.min(F.struct("received_at", "feed_file", "line_no")).alias("_first_here")))
+    classified = classify_lines(flight_feed, FLIGHT_LINE)
+    counted = classified.groupBy("feed_file", "line", "kind").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("received_at").alias("_received"),
+        F.min(F.struct("received_at", "feed_file", "line_no")).alias("_first_here"))
     first_anywhere = F.min("_first_here").over(Window.partitionBy("line"))
-    repeats = (text_file.withColumn("_first", first_anywhere)
-               .select("feed_file", (F.col("_n") - F.col("_first_here").eqNullSafe(F.col("_first")).cast("bigint"))
-                       .alias("_repeats"))
-               .groupBy("feed_file").agg(F.sum("_repeats").cast("bigint").alias("repeat_n")))
-    return (per_file.join(repeats, "feed_file", "left")
-            .select("feed_file", "received_at", "lines", "headers", "good_n", "bad_n",
-                    F.coalesce("repeat_n", F.lit(0)).cast("bigint").alias("repeat_n")))
+    later = F.col("_n") - F.col("_first_here").eqNullSafe(F.col("_first")).cast("bigint")
+
+    def of_kind(kind: str):
+        return F.sum(F.when(F.col("kind") == kind, F.col("_n")).otherwise(0)).cast("bigint")
+
+    return (counted.withColumn("_first", first_anywhere)
+            .groupBy("feed_file").agg(
+                F.max("_received").alias("received_at"), F.sum("_n").cast("bigint").alias("lines"),
+                of_kind(HEADER).alias("headers"), of_kind(GOOD).alias("good_n"), of_kind(BAD).alias("bad_n"),
+                F.sum(F.when(F.col("kind") != HEADER, later).otherwise(0)).cast("bigint").alias("repeat_n")))
 
 
 def files_over_bad_share(audit: DataFrame, max_share: float) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 from test_feeds import expected
@@ -119,3 +120,21 @@ def test_bike_sessions(spark, folder):
     df = jobs.streaming_bike_sessions(spark, root)
     assert df.columns == cols
     assert_same_rows(rows_of_spark(df), want)
+
+
+def test_bike_sessions_merge_across_batches(spark, tmp_out):
+    import os
+
+    from wayfare.streaming.sessions import streaming_bike_sessions
+    root = data_dir("odd")
+    trips = read_table(spark, root, "bike_trips")
+    folder = os.path.join(tmp_out, "trips")
+    # Three files whose start times interleave, so sessions span batches and must merge.
+    for part in range(3):
+        rows = trips.where((F.minute("start_ts") % 3 == part) | (F.col("start_ts").isNull() & F.lit(part == 0)))
+        rows.coalesce(1).write.mode("append").parquet(folder)
+    state = scratch_path(spark, "t-sessions")
+    got = streaming_bike_sessions(spark, folder, state, max_files_per_trigger=1)
+    assert spark.read.parquet(f"{state}/state").select("step").distinct().count() == 3
+    cols, want = rows_of_duck(duck(root), BIKE_SESSIONS_SQL)
+    assert_same_rows(rows_of_spark(got), want)

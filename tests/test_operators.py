@@ -115,3 +115,41 @@ def test_union_and_repeats(spark):
     assert sorted(map(tuple, drop_exact_repeats(both).collect()), key=repr) == sorted([(1, "x"), (None, None)], key=repr)
     with pytest.raises(ValueError):
         union_extracts()
+
+
+def _trips(spark, rows):
+    cols = "trip_id bigint, start_ts timestamp_ntz, start_terminal int, end_terminal int, bike_id int"
+    return spark.createDataFrame(rows, cols)
+
+
+def test_relocations_across_midnight(spark):
+    from wayfare.plans.trips import bike_relocations
+    t = dt.datetime
+    rows = [
+        (1, t(2022, 1, 1, 23, 50), 1, 2, 7),   # ends at 2
+        (2, t(2022, 1, 2, 0, 10), 3, 3, 7),    # starts at 3 after midnight: moved
+        (3, t(2022, 1, 2, 8, 0), 3, None, 7),  # starts where the last ended: stayed
+        (4, t(2022, 1, 3, 9, 0), 5, 1, 7),     # previous end unknown: not a move
+        (6, t(2022, 1, 3, 9, 30), 1, 1, 7),    # tie on start time with trip 5, ordered by id
+        (5, t(2022, 1, 3, 9, 30), 2, 1, 7),    # after trip 4 (end 1): moved
+        (5, t(2022, 1, 3, 9, 30), 2, 1, 7),    # a copy of trip 5 counts once
+        (9, None, 4, 4, 7),                    # no start time: left out
+        (8, t(2022, 1, 5, 6, 0), 1, 1, 8),
+    ]
+    got = {r.bike_id: (r.trips, r.relocations) for r in bike_relocations(_trips(spark, rows)).collect()}
+    assert got == {7: (6, 2), 8: (1, 0)}
+
+
+def test_sessions_gap_rule(spark):
+    from wayfare.streaming.sessions import bike_sessions
+    t = dt.datetime
+    starts = [t(2022, 1, 1, 23, 40), t(2022, 1, 2, 0, 5), t(2022, 1, 2, 0, 34, 59), t(2022, 1, 2, 1, 4, 59),
+              t(2022, 1, 2, 1, 4, 59), t(2022, 1, 2, 3, 0)]
+    rows = [(i, s, 1, 1, 3) for i, s in enumerate(starts)]
+    got = sorted(tuple(r) for r in bike_sessions(_trips(spark, rows)).collect())
+    # Gaps of 25 min and 29:59 keep a session (across midnight); exactly 30:00 starts a new one.
+    assert got == [
+        (3, t(2022, 1, 1, 23, 40), t(2022, 1, 2, 1, 4, 59), 3),
+        (3, t(2022, 1, 2, 1, 4, 59), t(2022, 1, 2, 1, 34, 59), 2),
+        (3, t(2022, 1, 2, 3, 0), t(2022, 1, 2, 3, 30), 1),
+    ]

@@ -177,3 +177,11 @@ def test_ingest_appends_to_trips_table(spark, tmp_path):
     with pytest.raises(SystemExit):
         cli.run(spark, cli._parser().parse_args(["trips_per_station", "--tables", root, "--output",
                                                   str(tmp_path / "r"), "--append", "--format", "report"]))
+
+
+def test_byte_order_mark_before_header(spark, tmp_path):
+    from wayfare.schemas import TRIP_LINE
+    from wayfare.sources.feeds import read_positional_csv
+    (tmp_path / "t.csv").write_text("\ufeff" + TRIP_HEADER + "\n" + TRIPS[0] + "\n", encoding="utf-8")
+    rows = read_positional_csv(spark, str(tmp_path / "t.csv"), TRIP_LINE).collect()
+    assert [r.trip_id for r in rows] == [1]

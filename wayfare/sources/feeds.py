@@ -84,7 +84,8 @@ def read_delivered_files(spark: SparkSession, paths: str | list[str]) -> DataFra
 
     ``feed_file`` is the file's name and ``received_at`` its modification time;
     ``line_id`` is unique but not dense. ``line_no`` is not known without reading
-    each file in one task, so it is left null.
+    each file in one task, so it is left null. A byte-order mark opening a file is
+    removed, so the header behind it is still recognised.
     """
     lines = spark.read.text(paths if isinstance(paths, list) else [paths])
     return lines.select(
@@ -92,7 +93,7 @@ def read_delivered_files(spark: SparkSession, paths: str | list[str]) -> DataFra
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("feed_file"),
         F.lit(None).cast("int").alias("line_no"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.col("value").alias("line"))
+        F.regexp_replace("value", "^\ufeff", "").alias("line"))
 
 
 def split_malformed(feed: DataFrame, layout: LineLayout) -> tuple[DataFrame, DataFrame]:

@@ -22,7 +22,10 @@ def test_delay_classifier_holds_to_the_base_rate(spark):
         F.col("dep_delay_new").isNotNull() & F.col("crs_dep_time").rlike("^[0-9]{4}$"))
     train = flights.where(~md.held_out("fl_date", "carrier", "fl_num", "crs_dep_time", "tail_num"))
     rate = train.agg(F.avg((F.col("dep_delay_new") > 15).cast("double"))).collect()[0][0]
-    scored = jobs.flight_delay_classifier(spark, root).cache()
+    every = jobs.flight_delay_classifier(spark, root).cache()
+    assert every.count() == read_table(spark, root, "flight_records").where(
+        F.col("crs_dep_time").rlike("^[0-9]{4}$")).count()
+    scored = every.where("held_out AND label IS NOT NULL")
     p = F.least(F.greatest(F.col("probability"), F.lit(1e-12)), F.lit(1 - 1e-12))
     y = F.col("label")
     r = scored.agg(F.avg((y == F.col("prediction")).cast("double")).alias("acc"), F.avg(y).alias("pos"),
@@ -44,7 +47,10 @@ def test_duration_regressor_holds_to_the_training_mean(spark):
                          & F.col("end_terminal").isNotNull()).dropDuplicates(["trip_id"])
              .where(~md.held_out("trip_id")))
     mean_log = train.agg(F.avg(F.log("duration_s"))).collect()[0][0]
-    scored = jobs.trip_duration_regressor(spark, data_dir("sf0.01")).cache()
+    every = jobs.trip_duration_regressor(spark, data_dir("sf0.01")).cache()
+    assert every.count() == trips.where(F.col("start_ts").isNotNull() & F.col("end_terminal").isNotNull()).select(
+        "trip_id").distinct().count()
+    scored = every.where(F.col("held_out") & F.col("duration_s").between(1, 86400))
     r = scored.agg(F.sqrt(F.avg((F.log("duration_s") - F.log("predicted_s")) ** 2)).alias("model"),
                    F.sqrt(F.avg((F.log("duration_s") - F.lit(mean_log)) ** 2)).alias("base"),
                    F.min("predicted_s").alias("lo")).collect()[0]

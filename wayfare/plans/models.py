@@ -1,14 +1,15 @@
 """Learned and forecast views: delay classifier, duration regressor, demand forecast, clusters.
 
-Models are Spark MLlib pipelines, trained and applied on the executors. Rows are
-split into training and held-out sets by a hash of stable row fields, so the split
-does not depend on partitioning and reruns give the same sets. Each function
-returns the held-out rows with their predictions, which is what the model is for
-and what its quality is judged on.
+Models are Spark MLlib pipelines, trained and applied on the executors. Every row
+with usable features is scored; a ``held_out`` column marks the rows kept out of
+training, chosen by a hash of stable row fields (so the split does not depend on
+partitioning and reruns give the same sets), which is where the model is judged.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -37,76 +38,80 @@ def flight_delay_classifier(flights: DataFrame, threshold_min: float = 15.0, reg
     """Logistic regression for "departs more than ``threshold_min`` minutes late".
 
     Features: carrier, origin, destination, month, weekday and scheduled hour. Trained
-    on flights with a known delay outside the held-out share; returns held-out
-    flights with label, probability and prediction.
+    on flights with a known delay outside the held-out share; returns every flight
+    with a scheduled time, its label (null when the delay is unknown), probability,
+    prediction and whether it was held out.
     """
-    rows = (flights.where(F.col("dep_delay_new").isNotNull() & F.col("crs_dep_time").rlike("^[0-9]{4}$"))
+    rows = (flights.where(F.col("crs_dep_time").rlike("^[0-9]{4}$"))
             .select("fl_date", "carrier", "fl_num", "tail_num", "crs_dep_time",
                     F.coalesce("origin", F.lit("?")).alias("origin"), F.coalesce("dest", F.lit("?")).alias("dest"),
                     F.col("month").cast("string").alias("month_s"), F.col("day_of_week").cast("string").alias("dow_s"),
                     F.substring("crs_dep_time", 1, 2).alias("hour_s"),
                     (F.col("dep_delay_new") > threshold_min).cast("double").alias("label")))
-    test = held_out("fl_date", "carrier", "fl_num", "crs_dep_time", "tail_num")
+    rows = rows.withColumn("held_out", held_out("fl_date", "carrier", "fl_num", "crs_dep_time", "tail_num"))
     cats = ["carrier", "origin", "dest", "month_s", "dow_s", "hour_s"]
     pipeline = Pipeline(stages=_categorical(cats) + [
         VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg_param)])
-    model = pipeline.fit(rows.where(~test))
-    scored = model.transform(rows.where(test))
+    model = pipeline.fit(rows.where(~F.col("held_out") & F.col("label").isNotNull()))
+    scored = model.transform(rows)
     return scored.select("fl_date", "carrier", "fl_num", "origin", "dest", "label",
-                         vector_to_array("probability")[1].alias("probability"), "prediction")
+                         vector_to_array("probability")[1].alias("probability"), "prediction", "held_out")
 
 
 def trip_duration_regressor(trips: DataFrame) -> DataFrame:
     """Gradient-boosted trees for log trip duration from station pair, hour, weekday and rider type.
 
-    Trips of one to 86,400 seconds train the model; returns held-out trips with the
-    actual and predicted duration in seconds.
+    Trips of one to 86,400 seconds outside the held-out share train the model; every
+    trip with a start time and an end station is scored, with its actual duration
+    (which may be missing), the predicted seconds and whether it was held out.
     """
-    rows = (trips.where(F.col("start_ts").isNotNull() & F.col("duration_s").between(1, 86400)
-                        & F.col("end_terminal").isNotNull())
+    rows = (trips.where(F.col("start_ts").isNotNull() & F.col("end_terminal").isNotNull())
             .select("trip_id", "start_terminal", "end_terminal", "duration_s",
                     F.hour("start_ts").alias("hour"), F.dayofweek("start_ts").alias("dow"),
                     F.coalesce("rider_type", F.lit("?")).alias("rider_type"),
                     (F.col("start_terminal") == F.col("end_terminal")).cast("double").alias("round_trip"),
-                    F.log("duration_s").alias("label"))
-            .dropDuplicates(["trip_id"]))
-    test = held_out("trip_id")
+                    F.when(F.col("duration_s").between(1, 86400), F.log("duration_s")).alias("label"))
+            .dropDuplicates(["trip_id"])
+            .withColumn("held_out", held_out("trip_id")))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="rider_type", outputCol="rider_ix", handleInvalid="keep"),
         VectorAssembler(inputCols=["start_terminal", "end_terminal", "hour", "dow", "rider_ix", "round_trip"],
                         outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=3, stepSize=0.05,
                      minInstancesPerNode=50, subsamplingRate=0.8, maxBins=128, seed=7)])
-    model = pipeline.fit(rows.where(~test))
-    scored = model.transform(rows.where(test))
+    model = pipeline.fit(rows.where(~F.col("held_out") & F.col("label").isNotNull()))
+    scored = model.transform(rows)
     return scored.select("trip_id", "start_terminal", "end_terminal", "hour", "dow", "rider_type", "duration_s",
-                         F.exp("prediction").alias("predicted_s"))
+                         F.exp("prediction").alias("predicted_s"), "held_out")
 
 
-def station_demand_forecast(trips: DataFrame, history_days: int = 28) -> DataFrame:
+def station_demand_forecast(trips: DataFrame, recent_days: int = 28) -> DataFrame:
     """Departures per start station and hour expected on the day after the last trip day.
 
-    The forecast is the mean over the last ``history_days`` days of that station and
-    hour, with days without departures counted as zero, and the same-weekday mean
-    given equal weight when the history has that weekday.
+    The forecast blends, half and half, the station-hour mean over the last
+    ``recent_days`` days and its mean over every earlier day of the same weekday
+    as the forecast day; days without departures count as zero. The first and
+    last trip days are the only values brought to the driver.
     """
     started = trips.where(F.col("start_ts").isNotNull()).select(
         F.col("start_station").alias("station"), F.to_date("start_ts").alias("day"), F.hour("start_ts").alias("hour"))
-    last = started.agg(F.max("day")).collect()[0][0]
+    first, last = started.agg(F.min("day"), F.max("day")).collect()[0]
     if last is None:
         return started.select("station", "day", "hour", F.lit(0.0).alias("expected_n")).limit(0)
-    last_day = F.lit(last.isoformat()).cast("date")
-    counts = started.where(F.col("day") > F.date_sub(last_day, history_days)).groupBy("station", "day", "hour").agg(
-        F.count(F.lit(1)).alias("n"))
-    forecast_day = F.date_add(last_day, 1)
+    target = last + dt.timedelta(days=1)
+    span = (last - first).days + 1
+    recent = min(recent_days, span)
+    same_weekdays = sum(1 for i in range(span) if (first + dt.timedelta(days=i)).weekday() == target.weekday())
+    cutoff = F.lit((last - dt.timedelta(days=recent)).isoformat()).cast("date")
+    counts = started.groupBy("station", "day", "hour").agg(F.count(F.lit(1)).alias("n"))
+    same_day = F.dayofweek("day") == F.dayofweek(F.lit(target.isoformat()).cast("date"))
     agg = counts.groupBy("station", "hour").agg(
-        F.sum("n").alias("_all"),
-        F.sum(F.when(F.dayofweek("day") == F.dayofweek(forecast_day), F.col("n")).otherwise(0)).alias("_same"))
-    same_days = F.lit(history_days // 7 + (1 if history_days % 7 else 0))
-    return agg.select(
-        "station", forecast_day.alias("day"), "hour",
-        (0.5 * F.col("_all") / F.lit(history_days) + 0.5 * F.col("_same") / same_days).alias("expected_n"))
+        F.sum(F.when(F.col("day") > cutoff, F.col("n")).otherwise(0)).alias("_recent"),
+        F.sum(F.when(same_day, F.col("n")).otherwise(0)).alias("_same"))
+    same_mean = F.col("_same") / F.lit(same_weekdays) if same_weekdays else F.col("_recent") / F.lit(recent)
+    return agg.select("station", F.lit(target.isoformat()).cast("date").alias("day"), "hour",
+                      (0.5 * F.col("_recent") / F.lit(recent) + 0.5 * same_mean).alias("expected_n"))
 
 
 def station_location_clusters(bike_stations: DataFrame, trips: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:

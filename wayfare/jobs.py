@@ -1,10 +1,12 @@
 """Every analysis as ``job(spark, tables_dir) -> DataFrame`` over a folder of Parquet tables.
 
 ``tables_dir`` holds ``flight_records.parquet``, ``bike_trips.parquet`` and the other
-tables named in ``wayfare.schemas``; a ``wayfare.sources.tables.Catalog`` may stand in
-for it, to replace tables with rows parsed from delivered files. Each job reads only the tables it needs, with
-their declared schemas, and returns a lazy DataFrame; nothing runs until the caller
-writes or collects it.
+tables named in ``wayfare.schemas``; a ``wayfare.sources.tables.Catalog`` may stand
+in for it, to replace tables with rows parsed from delivered files. Each job reads
+only the tables it needs, with their declared schemas. Batch analyses return a lazy
+DataFrame that runs when the caller writes or collects it; jobs that must write or
+iterate first (file-by-file streams, graph rounds, model fitting, report round
+trips) do that work when called and return a DataFrame over the result.
 """
 
 from __future__ import annotations
@@ -16,10 +18,10 @@ from wayfare.plans import flights as fl
 from wayfare.plans import graphs as gr
 from wayfare.plans import models as md
 from wayfare.plans import trips as tr
+from wayfare.session import scratch_path
+from wayfare.sinks import reports as rp
 from wayfare.sources import feeds as sf
 from wayfare.sources import lookups as lk
-from wayfare.sinks import reports as rp
-from wayfare.session import scratch_path
 from wayfare.sources.tables import Catalog, load, table_path
 from wayfare.streaming import feeds as st
 from wayfare.streaming import sessions as ss

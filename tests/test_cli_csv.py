@@ -185,3 +185,18 @@ def test_byte_order_mark_before_header(spark, tmp_path):
     (tmp_path / "t.csv").write_text("\ufeff" + TRIP_HEADER + "\n" + TRIPS[0] + "\n", encoding="utf-8")
     rows = read_positional_csv(spark, str(tmp_path / "t.csv"), TRIP_LINE).collect()
     assert [r.trip_id for r in rows] == [1]
+
+
+def test_quarantine_and_bad_share(spark, tmp_path):
+    # A made-up delivery with one line cut short and one with a non-numeric duration.
+    (tmp_path / "trips.csv").write_text("\n".join([TRIP_HEADER, TRIPS[0], "7,abc,8/29/2013 8:05,Elm,1,,,1,,Subscriber,",
+                                                   "8,60,8/29/2013", TRIPS[1]]) + "\n")
+    base = ["trips_per_station", "--trips-csv", str(tmp_path / "trips.csv")]
+    cli.run(spark, cli._parser().parse_args(base + ["--output", str(tmp_path / "out"),
+                                                    "--quarantine", str(tmp_path / "q")]))
+    assert read_lines(tmp_path / "out") == ["Elm\t2"]
+    rejected = {r.line: r.reason for r in spark.read.parquet(str(tmp_path / "q" / "bike_trips")).collect()}
+    assert rejected == {"7,abc,8/29/2013 8:05,Elm,1,,,1,,Subscriber,": "bad_value", "8,60,8/29/2013": "too_few_fields"}
+    with pytest.raises(ValueError, match="malformed lines exceed"):
+        cli.run(spark, cli._parser().parse_args(base + ["--output", str(tmp_path / "out2"), "--max-bad-share", "0.3"]))
+    cli.run(spark, cli._parser().parse_args(base + ["--output", str(tmp_path / "out3"), "--max-bad-share", "0.5"]))

@@ -1,4 +1,4 @@
-"""Models and forecasts judged on held-out rows against simple baselines."""
+"""Models and forecasts evaluated on held-out rows against simple baselines."""
 
 from __future__ import annotations
 

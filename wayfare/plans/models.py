@@ -3,7 +3,7 @@
 Models are Spark MLlib pipelines, trained and applied on the executors. Every row
 with usable features is scored; a ``held_out`` column marks the rows kept out of
 training, chosen by a hash of stable row fields (so the split does not depend on
-partitioning and reruns give the same sets), which is where the model is judged.
+partitioning and reruns give the same sets), which is where the model is evaluated.
 """
 
 from __future__ import annotations

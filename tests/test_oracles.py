@@ -77,3 +77,22 @@ def test_matches_sql(spark, name, folder):
     cols, expected = rows_of_duck(duck(root), CASES[name])
     assert df.columns == cols
     assert_same_rows(rows_of_spark(df), expected)
+
+
+ZONE_FREE = ["trips_per_hour", "station_hourly_traffic", "station_daily_departures", "weekday_weekend_trips",
+             "bike_relocations", "station_net_flow_daily", "station_hourly_report_lines", "departure_hour_delay_profile"]
+
+
+@pytest.mark.parametrize("name", ZONE_FREE)
+def test_answers_ignore_session_zone_and_ansi(spark, name):
+    root = data_dir("odd")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = rows_of_spark(getattr(jobs, name)(spark, root))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    _, expected = rows_of_duck(duck(root), CASES[name])
+    assert_same_rows(got, expected)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 from wayfare import jobs
@@ -96,3 +97,23 @@ def test_answers_ignore_session_zone_and_ansi(spark, name):
             spark.conf.set(k, v)
     _, expected = rows_of_duck(duck(root), CASES[name])
     assert_same_rows(got, expected)
+
+
+def test_answers_ignore_row_order_and_partitions(spark):
+    from wayfare.plans.feeds import upsert_trip_corrections
+    from wayfare.sources.tables import read_table
+    root = data_dir("odd")
+    flights, trips = read_table(spark, root, "flight_records"), read_table(spark, root, "bike_trips")
+    feed = read_table(spark, root, "trip_feed")
+    checks = [
+        (fl.fastest_carrier_per_route_month, flights),
+        (fl.longest_routes_distinct_scores, flights),
+        (lambda f: fl.top_destination_cities(fl.flights_per_month_city(f)), flights),
+        (tr.bike_relocations, trips),
+        (tr.dedupe_bike_trips, trips),
+        (tr.median_duration_per_station, trips),
+        (upsert_trip_corrections, feed),
+    ]
+    for fn, table in checks:
+        shuffled = table.repartition(7).sortWithinPartitions(F.rand(3))
+        assert sorted(rows_of_spark(fn(table)), key=repr) == sorted(rows_of_spark(fn(shuffled)), key=repr)

@@ -91,29 +91,34 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     return ranks.where(F.col("_k") == 0).select("node", "rank")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Undirected components of ``(src, dst)``: ``(node, component)``, the component being
-    its smallest node. Labels spread to neighbours until no label changes."""
-    spark = edges.sparkSession
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    shared_dir(spark)
-    both = cut_lineage(both.distinct())
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = cut_lineage(labels)
-    for round_no in range(1, max_rounds + 1):
-        offered = (both.join(labels.select(F.col("node").alias("src"), "label"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offer")))
-        new = (labels.join(offered, "node", "left")
-               .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                       (F.col("_offer") < F.col("label")).alias("_changed")))
-        new = _cut(spark, new, round_no)
-        changed = new.where("_changed").limit(1).count()
-        labels.unpersist()
-        labels = new.select("node", "label")
-        if changed == 0:
+    its smallest node.
+
+    Rounds rewire the links until every node hangs directly on its component's smallest
+    node: first each node hands its larger neighbours to the smallest node it knows, then
+    its smaller ones. Distances shrink by a constant factor or more each round, so a long
+    chain takes few rounds, and a node with very many links is only ever grouped by
+    partial aggregation or joined. Runs until nothing changes.
+    """
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    links = cut_lineage(edges.where("src <> dst")
+                        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low")).distinct())
+    state = None
+    while True:
+        found = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).collect()[0]
+        if found == state:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        state = found
+        both = links.union(links.select("low", "node"))
+        lowest = both.groupBy("node").agg(F.min("low").alias("min")).select("node", F.least("node", "min").alias("min"))
+        larger = (both.where(F.col("low") > F.col("node")).join(lowest, "node")
+                  .select(F.col("low").alias("node"), F.col("min").alias("low")).distinct())
+        larger = cut_lineage(larger)
+        roots = larger.groupBy("node").agg(F.min("low").alias("min"))
+        smaller = larger.join(roots, "node").where("low <> min").select(F.col("low").alias("node"), "min")
+        links = cut_lineage(smaller.union(roots.select("node", "min")).toDF("node", "low").distinct())
+    return nodes.join(links, "node", "left").select("node", F.coalesce("low", "node").alias("component"))
 
 
 def hops_from(edges: DataFrame, source, max_rounds: int = 10_000) -> DataFrame:

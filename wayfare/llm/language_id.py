@@ -135,6 +135,21 @@ class LanguageModel:
     pieces: Pieces
     probs: np.ndarray
 
+    def __post_init__(self):
+        self.memo, self.generation = WordMemo(), 0
+        self.scores = np.zeros((0, len(self.languages)))
+
+    def score_texts(self, words: Words) -> np.ndarray:
+        """Log probability of each text in each language. The model remembers the words it
+        has scored, and a worker keeps the model from task to task."""
+        hashes, first, of = np.unique(words.hashes, return_index=True, return_inverse=True)
+        slots, new = self.memo.slots(hashes)
+        if self.generation != self.memo.generation:
+            self.generation, self.scores = self.memo.generation, self.scores[:0]
+        self.scores = np.concatenate([self.scores, word_scores(words, first[new], self.pieces, self.probs)])
+        sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(self.scores[slots[of]], axis=0)])
+        return sums[words.bounds[1:]] - sums[words.bounds[:-1]] + np.log(self.priors)
+
 
 def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     """For each language, the labelled rows whose id hashes are smallest."""
@@ -240,8 +255,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        memo, table = WordMemo(), np.zeros((0, len(own.languages)))
-        generation = 0
         for batch in batches:
             for part in small_slices(batch, text_col):
                 texts = part.column(text_col)
@@ -249,13 +262,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                 known = _has_letter(words, texts)
                 best, sure = np.zeros(len(part), np.int64), np.zeros(len(part))
                 if own.languages:
-                    hashes, first, of = np.unique(words.hashes, return_index=True, return_inverse=True)
-                    slots, new = memo.slots(hashes)
-                    if generation != memo.generation:
-                        generation, table = memo.generation, table[:0]
-                    table = np.concatenate([table, word_scores(words, first[new], own.pieces, own.probs)])
-                    sums = np.concatenate([np.zeros((1, table.shape[1])), np.cumsum(table[slots[of]], axis=0)])
-                    total = sums[words.bounds[1:]] - sums[words.bounds[:-1]] + np.log(own.priors)
+                    total = own.score_texts(words)
                     best = total.argmax(axis=1)
                     sure = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
                 else:

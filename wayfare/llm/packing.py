@@ -17,6 +17,7 @@ from __future__ import annotations
 import bisect
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -176,7 +177,10 @@ class Packer:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
 
-_tokenizers: dict[str, WordTokenizer] = {}
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per worker process, which keeps the words it has seen from task to task."""
+    return WordTokenizer(path)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -195,8 +199,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizers.setdefault(tokenizer_file, None) or WordTokenizer(tokenizer_file)
-        _tokenizers[tokenizer_file] = tokenizer
+        tokenizer = worker_tokenizer(tokenizer_file)
         packer = Packer(tiers, step_tokens, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for part in small_slices(batch, "text"):

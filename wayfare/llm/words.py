@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_BREAK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _SAME = np.arange(256, dtype=np.uint8)
 _LOWER = _SAME.copy()
 _LOWER[65:91] += 32
@@ -73,8 +74,11 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
-def find_words(texts: pa.Array, lower: bool = True) -> Words:
-    """All words of an Arrow string array; a null counts as an empty text."""
+def find_words(texts: pa.Array, lower: bool = True, letters_only: bool = False) -> Words:
+    """All words of an Arrow string array; a null counts as an empty text.
+
+    With ``letters_only`` every ASCII character but letters and digits separates words.
+    """
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
@@ -82,7 +86,7 @@ def find_words(texts: pa.Array, lower: bool = True) -> Words:
     data = np.frombuffer(raw, dtype=np.uint8)[first:last] if raw is not None else np.zeros(0, np.uint8)
     data = (_LOWER if lower else _SAME)[data]
     offsets = offsets - first if len(texts) else np.zeros(1, np.int64)
-    inside = ~_SPACE[data]
+    inside = ~(_BREAK if letters_only else _SPACE)[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     begins = inside.copy()

@@ -56,3 +56,10 @@ def test_trip_times_match_calendar(spark):
            .select("i", parse_mdy_hm(F.col("text")).alias("t")).collect()}
     for i, expected in enumerate(want):
         assert got[i] == expected, rows[i][1]
+
+
+def test_fields_of_any_length(spark):
+    """A made-up quoted field of 100,000 characters with commas and doubled quotes."""
+    field = 'ab,""' * 20_000
+    line = spark.createDataFrame([(f'1,"{field}",x',)], "line string")
+    assert line.select(csv_fields("line").alias("f")).collect()[0].f == ["1", field.replace('""', '"'), "x"]

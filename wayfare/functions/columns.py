@@ -46,8 +46,9 @@ def label_equality(a: Column | str, b: Column | str, same: str, different: str)
 
 
 # One CSV field after a separator: a double-quoted field ("" stands for a quote) that
-# is followed by a separator or the end, or else any run of non-separators.
-_FIELD_PATTERN = ',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# is followed by a separator or the end, or else any run of non-separators. The
+# possessive quantifiers keep the matcher from recursing, so fields may be of any length.
+_FIELD_PATTERN = ',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 
 
 def csv_fields(line: Column | str) -> Column:

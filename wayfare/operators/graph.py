@@ -9,6 +9,8 @@ with ``checkpoint()``, which writes to the shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def _cut(spark: SparkSession, df: DataFrame, round_no: int) -> DataFrame:
     return df.cache()
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 2000,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
              rounds_per_pass: int = CHECKPOINT_EVERY) -> DataFrame:
     """PageRank over weighted directed edges ``(src, dst, weight)``: ``(node, rank)``.
 
@@ -78,12 +80,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
         cols = ["_k", "node", F.col("_new").alias("rank")]
         return out.select(*cols, F.col("rank").alias("_old")) if keep_old else out.select(*cols)
 
-    done = 0
-    while done < max_rounds:
+    while True:
         for _ in range(rounds_per_pass - 1):
             ranks = step(ranks)
         last = cut_lineage(step(ranks, keep_old=True))
-        done += rounds_per_pass
         delta = last.where(F.col("_k") == 0).agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).collect()[0][0]
         ranks = last.drop("_old")
         if delta < tol:
@@ -121,7 +121,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return nodes.join(links, "node", "left").select("node", F.coalesce("low", "node").alias("component"))
 
 
-def hops_from(edges: DataFrame, source, max_rounds: int = 10_000) -> DataFrame:
+def hops_from(edges: DataFrame, source) -> DataFrame:
     """Fewest directed edges from ``source`` to each reachable node: ``(node, hops)``."""
     spark = edges.sparkSession
     links = edges.select("src", "dst").distinct()
@@ -131,7 +131,7 @@ def hops_from(edges: DataFrame, source, max_rounds: int = 10_000) -> DataFrame:
     reached = start.where(F.col("node") == F.lit(source)).distinct().withColumn("hops", F.lit(0))
     reached = cut_lineage(reached)
     frontier = reached
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         nxt = (links.join(frontier.select(F.col("node").alias("src")), "src").select(F.col("dst").alias("node"))
                .distinct().join(reached.select("node"), "node", "left_anti").withColumn("hops", F.lit(round_no)))
         nxt = cut_lineage(nxt)

@@ -1,9 +1,7 @@
 """Lookups and equi-joins.
 
-A side is broadcast only after a bounded check of its size: ``limit(max_rows + 1)``
-counts at most ``max_rows + 1`` rows of the lookup, never the fact table. Beyond the
-bound the join is left to the planner, which shuffles both sides (sort-merge join,
-with adaptive execution splitting skewed keys).
+No side is marked for broadcast here: Spark broadcasts one that is small by its size in
+bytes, and shuffles both otherwise, with adaptive execution splitting skewed keys.
 """
 
 from __future__ import annotations
@@ -13,31 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups larger than this are joined by shuffling instead of being broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def _key_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def lookup_left(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup_left(fact: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Left outer many-to-one lookup; unmatched fact rows keep nulls. ``dim`` keys are unique."""
-    return fact.join(broadcast_if_small(dim, max_rows), _key_list(on), "left")
+    return fact.join(dim, _key_list(on), "left")
 
 
 MATCHED = "_wayfare_matched"
 
 
-def lookup_strict(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], what: str = "key",
-                  max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup_strict(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], what: str = "key") -> DataFrame:
     """Many-to-one lookup where a fact key missing from ``dim`` fails the job.
 
     The check is a filter, which the optimizer never prunes away, so the job raises
@@ -45,17 +32,16 @@ def lookup_strict(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], what
     """
     keys = _key_list(on)
     marked = dim.withColumn(MATCHED, F.lit(True))
-    joined = fact.join(broadcast_if_small(marked, max_rows), keys, "left")
+    joined = fact.join(marked, keys, "left")
     message = F.concat(F.lit(f"unknown {what}: "), F.coalesce(*[F.col(k).cast("string") for k in keys],
                                                               F.lit("null")))
     checked = joined.where(F.when(F.col(MATCHED).isNull(), F.raise_error(message)).otherwise(F.lit(True)))
     return checked.drop(MATCHED)
 
 
-def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str],
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Many-to-many inner equi-join: every matching pair, duplicates kept.
 
-    The right side is broadcast when it is small; otherwise both sides shuffle on the key.
+    Spark broadcasts a side that is small by its size; otherwise both shuffle on the key.
     """
-    return left.join(broadcast_if_small(right, max_rows), _key_list(on), "inner")
+    return left.join(right, _key_list(on), "inner")

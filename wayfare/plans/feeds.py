@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.operators.aggregates import latest_per_key
-from wayfare.operators.joins import broadcast_if_small
 from wayfare.schemas import FLIGHT_LINE, TRIP_COLUMNS, TRIP_LINE, LineLayout
 from wayfare.sources.feeds import (BAD, GOOD, HEADER, classify_lines, good_rows, is_header_line, read_delivered_files,
                                    rejects)
@@ -203,5 +202,5 @@ def unknown_carrier_codes(flight_feed: DataFrame, carrier_codes: DataFrame) -> D
     """Carrier codes of well-formed delivered lines that the carrier lookup lacks, with row counts."""
     rows = good_rows(classify_lines(flight_feed, FLIGHT_LINE)).where(F.col("carrier").isNotNull())
     per_code = rows.groupBy("carrier").agg(F.count(F.lit(1)).alias("n"))
-    known = broadcast_if_small(carrier_lookup(carrier_codes).select("carrier"))
+    known = carrier_lookup(carrier_codes).select("carrier")
     return per_code.join(known, "carrier", "left_anti")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.columns import safe_ratio, season_of_month
 from wayfare.operators.aggregates import argmin_by, best_per_label, count_by, mean_count_per_period, n_rows
 from wayfare.operators.filters import filter_above, filter_in, require_all, require_any
-from wayfare.operators.joins import broadcast_if_small, join_inner, lookup_left, lookup_strict
+from wayfare.operators.joins import join_inner, lookup_left, lookup_strict
 from wayfare.operators.ranking import top_k, top_k_distinct_scores, top_k_per_group
 from wayfare.operators.sets import drop_exact_repeats
 from wayfare.sources.lookups import cancel_reason_lines, carrier_lookup
@@ -46,7 +46,7 @@ def flights_per_carrier(flights: DataFrame, carrier_codes: DataFrame, keep_unkno
 def unknown_carriers(flights: DataFrame, carrier_codes: DataFrame) -> DataFrame:
     """Carrier codes of flights that the lookup lacks, with their flight counts."""
     per_code = count_by(flights.select("carrier").where(F.col("carrier").isNotNull()), "carrier")
-    known = broadcast_if_small(carrier_lookup(carrier_codes).select("carrier"))
+    known = carrier_lookup(carrier_codes).select("carrier")
     return per_code.join(known, "carrier", "left_anti")
 
 

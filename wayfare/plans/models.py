@@ -39,14 +39,15 @@ def flight_delay_classifier(flights: DataFrame, threshold_min: float = 15.0, reg
 
     Features: carrier, origin, destination, month, weekday and scheduled hour. Trained
     on flights with a known delay outside the held-out share; returns every flight
-    with a scheduled time, its label (null when the delay is unknown), probability,
+    (one without a scheduled hour has an hour class of its own), its label (null when the delay is unknown), probability,
     prediction and whether it was held out.
     """
-    rows = (flights.where(F.col("crs_dep_time").rlike("^[0-9]{4}$"))
+    hour = F.when(F.col("crs_dep_time").rlike("^[0-9]{4}$"), F.substring("crs_dep_time", 1, 2)).otherwise("?")
+    rows = (flights
             .select("fl_date", "carrier", "fl_num", "tail_num", "crs_dep_time",
                     F.coalesce("origin", F.lit("?")).alias("origin"), F.coalesce("dest", F.lit("?")).alias("dest"),
                     F.col("month").cast("string").alias("month_s"), F.col("day_of_week").cast("string").alias("dow_s"),
-                    F.substring("crs_dep_time", 1, 2).alias("hour_s"),
+                    hour.alias("hour_s"),
                     (F.col("dep_delay_new") > threshold_min).cast("double").alias("label")))
     rows = rows.withColumn("held_out", held_out("fl_date", "carrier", "fl_num", "crs_dep_time", "tail_num"))
     cats = ["carrier", "origin", "dest", "month_s", "dow_s", "hour_s"]
@@ -62,7 +63,7 @@ def flight_delay_classifier(flights: DataFrame, threshold_min: float = 15.0, reg
 def trip_duration_regressor(trips: DataFrame) -> DataFrame:
     """Gradient-boosted trees for log trip duration from station pair, hour, weekday and rider type.
 
-    Trips of one to 86,400 seconds outside the held-out share train the model; every
+    Trips of a positive duration outside the held-out share train the model; every
     trip with a start time and an end station is scored, with its actual duration
     (which may be missing), the predicted seconds and whether it was held out.
     """
@@ -71,7 +72,7 @@ def trip_duration_regressor(trips: DataFrame) -> DataFrame:
                     F.hour("start_ts").alias("hour"), F.dayofweek("start_ts").alias("dow"),
                     F.coalesce("rider_type", F.lit("?")).alias("rider_type"),
                     (F.col("start_terminal") == F.col("end_terminal")).cast("double").alias("round_trip"),
-                    F.when(F.col("duration_s").between(1, 86400), F.log("duration_s")).alias("label"))
+                    F.when(F.col("duration_s") > 0, F.log("duration_s")).alias("label"))
             .dropDuplicates(["trip_id"])
             .withColumn("held_out", held_out("trip_id")))
     pipeline = Pipeline(stages=[

@@ -138,20 +138,16 @@ def _split_tab(col: str = "value") -> tuple[Column, Column]:
     return key, value
 
 
-def _empty_null(c: Column) -> Column:
-    return F.when(c != "", c)
-
-
 def parse_report(lines: DataFrame, name: str) -> DataFrame:
     """Typed rows from report lines (a ``value`` column) of the keyed layouts."""
     key, value = _split_tab()
     if name == "delays_per_airport_month":
-        return lines.select(_empty_null(F.regexp_extract(key, r"^(.*),([^,]*)$", 1)).alias("origin"),
+        return lines.select(F.regexp_extract(key, r"^(.*),([^,]*)$", 1).alias("origin"),
                             F.regexp_extract(key, r"^(.*),([^,]*)$", 2).try_cast("int").alias("month"),
                             value.try_cast("bigint").alias("n"))
     if name == "flights_per_month_city":
         return lines.select(F.regexp_extract(key, r"^([^:]*):(.*)$", 1).try_cast("int").alias("month"),
-                            _empty_null(F.regexp_extract(key, r"^([^:]*):(.*)$", 2)).alias("dest_city"),
+                            F.regexp_extract(key, r"^([^:]*):(.*)$", 2).alias("dest_city"),
                             value.try_cast("bigint").alias("n"))
     if name == "trips_per_year_month":
         return lines.select(F.regexp_extract(key, r"^(\S*) (\S*)$", 2).try_cast("int").alias("year"),

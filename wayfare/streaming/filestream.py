@@ -23,7 +23,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfare.operators.joins import broadcast_if_small
 
 STOP_MARK = "wayfare-file-stream-stop"
 
@@ -43,7 +42,7 @@ def stage_by_arrival(feed: DataFrame, path: str) -> int:
              .withColumn("step", (F.row_number().over(Window.orderBy("_arrived", "feed_file")) - 1).cast("int")))
     files = files.select("feed_file", "step").cache()
     n = files.count()
-    staged = feed.join(broadcast_if_small(files), "feed_file")
+    staged = feed.join(files, "feed_file")
     staged.write.mode("errorifexists").partitionBy("step").parquet(path)
     files.unpersist()
     return n
@@ -54,8 +53,7 @@ def step_path(base: str, name: str, step: int) -> str:
 
 
 def run_file_stream(spark: SparkSession, staged_path: str, n_steps: int, state_dir: str,
-                    step_fn: Callable[[int, DataFrame], None], stop_after: int | None = None,
-                    timeout_s: float = 3600.0) -> int:
+                    step_fn: Callable[[int, DataFrame], None], stop_after: int | None = None) -> int:
     """Run ``step_fn(step, lines)`` for each staged file not yet committed, in order.
 
     ``stop_after`` stops the query before that step, as an operator would stop it;
@@ -80,10 +78,7 @@ def run_file_stream(spark: SparkSession, staged_path: str, n_steps: int, state_d
              .option("checkpointLocation", f"{state_dir.rstrip('/')}/_progress")
              .trigger(processingTime="0 seconds").start())
     try:
-        finished = query.awaitTermination(timeout_s)
-        if finished is False:
-            query.stop()
-            raise TimeoutError(f"file stream did not finish within {timeout_s} s")
+        query.awaitTermination()
     except StreamingQueryException as err:
         if STOP_MARK not in str(err):
             raise

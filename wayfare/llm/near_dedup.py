@@ -8,9 +8,10 @@ square root of the min-hashes that as many separate tables would need.
 Within a table key only links that matter for the groups are confirmed. Every member is
 first compared with the key's most central member, the one that shares most keys with
 others; as a rule that joins all real copies. Where a key still holds several groups,
-members outside its largest group are compared with the rest, except for pairs that
-cannot reach the threshold because too many of their shingles occur nowhere else. No
-link between different groups is skipped, and no key is capped.
+members outside its largest group are compared with the rest, each pair once however many
+keys it shares. Finer sketches of these few documents, of 1024 bits, first set aside pairs
+that are clearly not similar enough; a true link is lost there with a chance of about one
+in 100,000, less than in the banding itself. No key is capped.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 BANDS = 10
 BAND_ROWS = 2
+_WORDS_OF_BITS = 16
 _SEED = 20_240_229
 _NONE = np.uint64(0x5851F42D4C957F2D)
 
@@ -99,15 +101,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in small_slices(batch, "text_1"):
-                ones = shingle_sets(part.column("text_1"), shingle_words)
+            for part in small_slices(batch, "text_1", "text_2"):
                 keep = []
-                for other in small_slices(part.append_column("_row", pa.array(range(len(part)))), "text_2"):
-                    for i, two in zip(other.column("_row").to_pylist(),
-                                      shingle_sets(other.column("text_2"), shingle_words)):
-                        shared = len(np.intersect1d(ones[i], two, assume_unique=True))
-                        if 100 * shared >= percent * (len(ones[i]) + len(two) - shared):
-                            keep.append(i)
+                for i, (one, two) in enumerate(zip(*(shingle_sets(part.column(c), shingle_words)
+                                                     for c in ("text_1", "text_2")))):
+                    shared = len(np.intersect1d(one, two, assume_unique=True))
+                    if 100 * shared >= percent * (len(one) + len(two) - shared):
+                        keep.append(i)
                 yield part.select(["src", "dst"]).take(pa.array(keep, pa.int64()))
 
     return (pairs.join(texts.select(F.col("doc_id").alias("src"), F.col("text").alias("text_1")), "src")
@@ -119,26 +119,36 @@ def _ordered(one: str, two: str) -> list:
     return [F.least(one, two).alias("src"), F.greatest(one, two).alias("dst")]
 
 
-def _shared_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Per document, its shingles (``size``) and those that another of the documents has too (``common``)."""
+def _fine_sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Per document, 1024 lowest bits of as many min-hashes, in the columns ``bits_0`` to ``bits_15``."""
+    rng = np.random.default_rng(_SEED + 1)
+    factors = rng.integers(1, 2**63, (_WORDS_OF_BITS, 64), dtype=np.uint64) | np.uint64(1)
+    names = [f"bits_{i}" for i in range(_WORDS_OF_BITS)]
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_slices(batch, "text"):
-                sets = shingle_sets(part.column("text"), shingle_words)
-                ids = np.repeat(np.asarray(part.column("doc_id")), [len(s) for s in sets])
-                yield pa.RecordBatch.from_arrays([pa.array(ids), _signed(np.concatenate(sets))],
-                                                 names=["doc_id", "shingle"])
+                found, bounds = shingles(part.column("text"), shingle_words)
+                columns = []
+                for own in factors:
+                    word = np.zeros(len(part), np.uint64)
+                    for place, factor in enumerate(own):
+                        lowest = mix(np.minimum.reduceat((found ^ factor) * factor, bounds[:-1]))
+                        word |= (lowest & np.uint64(1)) << np.uint64(place)
+                    columns.append(_signed(word))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", *names])
+
+    return texts.select("doc_id", "text").mapInArrow(sketch, ", ".join(["doc_id long", *[f"{n} long" for n in names]]))
+
 
-    rows = texts.select("doc_id", "text").mapInArrow(list_shingles, "doc_id long, shingle long")
-    lone = (rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-            .groupBy("doc_id").agg(F.count("*").alias("lone")))
-    return (rows.groupBy("doc_id").agg(F.count("*").alias("size")).join(lone, "doc_id", "left")
-            .select("doc_id", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common")))
+def _least_equal_bits(percent: int) -> int:
+    """Bits that two sketches share at ``percent`` similarity, less 4.5 standard deviations."""
+    bits, equal = 64 * _WORDS_OF_BITS, (1 + percent / 100) / 2
+    return int(bits * equal - 4.5 * (bits * equal * (1 - equal)) ** 0.5)
 
 
-def _links(tables: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Confirmed links that join all documents that share a key in ``tables (key, doc_id, members)``."""
+def _links(tables: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Confirmed links that join all documents that share a key in ``tables (key, i, j, doc_id, members)``."""
     central = tables.groupBy("doc_id").agg(F.sum("members").alias("weight"))
     centres = (tables.join(central, "doc_id").groupBy("key")
                .agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("rank"))).alias("best"))
@@ -148,7 +158,7 @@ def _links(tables: DataFrame, texts: DataFrame, shingle_words: int, percent: int
 
     groups = connected_components(links)
     placed = (tables.where("members > 2").join(groups, tables["doc_id"] == groups["node"], "left")
-              .select("key", "doc_id", F.coalesce("component", "doc_id").alias("part")))
+              .select("key", "i", "j", "doc_id", F.coalesce("component", "doc_id").alias("part")))
     parts = placed.groupBy("key", "part").agg(F.count("*").alias("n"))
     main = (parts.groupBy("key").agg(F.max(F.struct("n", "part")).alias("largest"), F.count("*").alias("groups"))
             .where("groups > 1").select("key", F.col("largest.part").alias("main")))
@@ -156,15 +166,21 @@ def _links(tables: DataFrame, texts: DataFrame, shingle_words: int, percent: int
     if still_open.isEmpty():
         return links
     inside = still_open.select("doc_id").distinct()
-    counts = cut_lineage(_shared_counts(texts.join(inside, "doc_id", "left_semi"), shingle_words))
-    # A link needs percent / (100 + percent) of both sizes in common shingles.
-    able = (still_open.join(counts, "doc_id")
-            .where((100 + percent) * F.col("common") >= percent * (F.col("common") + F.col("size"))))
-    others = able.select("key", *[F.col(c).alias(f"{c}_2") for c in ("doc_id", "part", "size", "common")])
-    enough = ((100 + percent) * F.least("common", "common_2") >= percent * (F.col("size") + F.col("size_2")))
-    rest = (able.where("part <> main").join(others, "key")
-            .where((F.col("part") != F.col("part_2")) & enough).select(*_ordered("doc_id", "doc_id_2")).distinct()
-            .join(stars, ["src", "dst"], "left_anti"))
+    fine = _fine_sketches(texts.join(inside, "doc_id", "left_semi"), shingle_words)
+    members = still_open.join(cut_lineage(fine.join(sets.select("doc_id", "left", "right"), "doc_id")), "doc_id")
+    others = members.select("key", *[F.col(c).alias(f"{c}_2") for c in members.columns if c not in ("key", "i", "j", "main")])
+    differing = sum((F.bit_count(F.col(f"bits_{k}").bitwiseXOR(F.col(f"bits_{k}_2"))) for k in range(_WORDS_OF_BITS)),
+                    F.lit(0))
+
+    def first_equal(side: str):
+        return F.array_position(F.zip_with(side, f"{side}_2", lambda a, b: a == b), F.lit(True)) - 1
+
+    rest = (members.where("part <> main").join(
+        others, (members["key"] == others["key"]) & (F.col("part") != F.col("part_2"))
+        & ((F.col("part_2") == F.col("main")) | (F.col("doc_id") < F.col("doc_id_2")))
+        & (differing <= 64 * _WORDS_OF_BITS - _least_equal_bits(percent))
+        & (first_equal("left") == F.col("i")) & (first_equal("right") == F.col("j")))
+        .select(*_ordered("doc_id", "doc_id_2")).distinct().join(stars, ["src", "dst"], "left_anti"))
     return links.union(cut_lineage(_confirmed(rest, texts, shingle_words, percent)))
 
 
@@ -189,11 +205,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                   .select(*same, "first.*"), "distinct-sets")
     keys = (sets.select("doc_id", "right", F.posexplode("left").alias("i", "a"))
             .select("doc_id", "i", "a", F.posexplode("right").alias("j", "b"))
-            .select(F.xxhash64("i", "j", "a", "b").alias("key"), "doc_id"))
+            .select(F.xxhash64("i", "j", "a", "b").alias("key"), "i", "j", "doc_id"))
     crowded = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     tables = stored(keys.join(crowded, "key"), "table-keys")
     texts = stored(rows.join(tables.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
-    groups = connected_components(_links(tables, texts, shingle_words, percent))
+    groups = connected_components(_links(tables, sets, texts, shingle_words, percent))
     placed = (sets.join(groups, sets["doc_id"] == groups["node"], "left")
               .select(*same, F.coalesce("component", "doc_id").alias("component")))
     linked = F.coalesce("component", "doc_id")

@@ -165,12 +165,14 @@ def sum_values(rows: DataFrame, values: DataFrame, column: str, items: Callable,
                 at = np.searchsorted(own, keys)
                 at[at == len(own)] = 0
                 found = own[at] == keys if len(own) else np.zeros(len(keys), bool)
-                picked = np.where(found[:, None], table[at] if len(own) else 0.0, 0.0)
-                sums = np.concatenate([np.zeros((1, len(names))), np.cumsum(picked, axis=0)])
-                sums = sums[bounds[1:]] - sums[bounds[:-1]]
+                sums = []
+                for column_values in table.T:  # one column at a time, to bound memory
+                    picked = np.where(found, column_values[at], 0.0) if len(own) else np.zeros(len(keys))
+                    total = np.concatenate([[0.0], np.cumsum(picked)])
+                    sums.append(pa.array(total[bounds[1:]] - total[bounds[:-1]]))
                 missing = np.concatenate([[0], np.cumsum(~found)])[bounds].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), pa.array(np.diff(bounds)), *(pa.array(s) for s in sums.T),
+                    [part.column("row"), pa.array(np.diff(bounds)), *sums,
                      pa.ListArray.from_arrays(missing, pa.array(keys[~found]))],
                     names=["row", "items", *names, "others"])
 

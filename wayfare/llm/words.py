@@ -26,7 +26,7 @@ _C1 = np.uint64(0x9E3779B97F4A7C15)
 _C2 = np.uint64(0xBF58476D1CE4E5B9)
 _C3 = np.uint64(0x94D049BB133111EB)
 _LONG_WORD = 256
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -97,14 +97,13 @@ def find_words(texts: pa.Array, lower: bool = True, letters_only: bool = False)
     return Words(data, starts, ends, _hash_spans(data, starts, ends), np.searchsorted(starts, offsets))
 
 
-def small_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of whole rows with about 8 MB of ``column`` each, to bound memory."""
-    texts = batch.column(column)
-    if not len(texts):
+def small_slices(batch: pa.RecordBatch, *columns: str) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of whole rows with about 4 MB of text in ``columns`` each, to bound memory."""
+    if not len(batch):
         return
-    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0)).astype(np.int64)
+    sizes = sum(np.asarray(pc.fill_null(pc.binary_length(batch.column(c)), 0)).astype(np.int64) for c in columns)
     group = np.cumsum(sizes) // _SLICE_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
 

@@ -50,6 +50,15 @@ def _segment(code: Column, part: Column) -> Column:
     return F.call_function("shiftright", code, part * SEGMENT_BITS).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
 
 
+def _nearest_so_far(found: DataFrame, k: int) -> DataFrame:
+    """``found`` without codes farther from their query than ``k`` others already are."""
+    nearer = Window.partitionBy("query").orderBy("distance")
+    enough = (found.groupBy("query", "distance").agg(F.sum("n").alias("n"))
+              .withColumn("before", F.sum("n").over(nearer) - F.col("n"))
+              .where(F.col("before") <= k).groupBy("query").agg(F.max("distance").alias("farthest")))
+    return found.join(enough, "query").where("distance <= farthest").select("query", "code", "n", "distance")
+
+
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The ``k`` nearest other rows of each query, by Hamming distance, smaller ids first.
 
@@ -74,10 +83,10 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
         flips = [sum(1 << b for b in bits) for bits in combinations(range(SEGMENT_BITS), radius)]
         probes = (active.withColumn("part", F.explode(parts)).withColumn("mask", F.explode(F.lit(flips)))
                   .withColumn("value", _segment(F.col("query"), F.col("part")).bitwiseXOR(F.col("mask"))))
-        new = (probes.join(index, ["part", "value"]).select("query", "code", "n").distinct()
+        new = (probes.join(index.hint("merge"), ["part", "value"]).select("query", "code", "n").distinct()
                .withColumn("distance", F.bit_count(F.col("query").bitwiseXOR(F.col("code")))))
         known = new if found is None else new.union(found.join(active, "query", "left_semi")).distinct()
-        found = cut_lineage(known)
+        found = cut_lineage(_nearest_so_far(known, k))
         covered = SEGMENTS * (radius + 1) - 1
         within = found.where(F.col("distance") <= covered)
         done = cut_lineage(within.groupBy("query").agg(F.sum("n").alias("n"))

@@ -4,6 +4,7 @@ A 64-bit code is cut into four segments of 16 bits, each with its own index. If
 differ in at most 4 r + 3 bits, some segment differs in at most r. The search therefore
 looks up all segment values within a radius that grows by one bit per round, and a query
 is finished as soon as enough codes are found within the distance that the radius covers.
+Codes farther away than the nearest ones known so far are passed over while looking up.
 
 Equal codes are searched once, however many rows share them.
 """
@@ -11,6 +12,7 @@ Equal codes are searched once, however many rows share them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -50,13 +52,26 @@ def _segment(code: Column, part: Column) -> Column:
     return F.call_function("shiftright", code, part * SEGMENT_BITS).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
 
 
-def _nearest_so_far(found: DataFrame, k: int) -> DataFrame:
-    """``found`` without codes farther from their query than ``k`` others already are."""
+def _nearest_so_far(found: DataFrame, wanted: int) -> DataFrame:
+    """``found`` without codes that ``wanted`` others are nearer than, and the distance ``within``
+    which a query's answer lies for sure (64 while fewer are known)."""
     nearer = Window.partitionBy("query").orderBy("distance")
     enough = (found.groupBy("query", "distance").agg(F.sum("n").alias("n"))
-              .withColumn("before", F.sum("n").over(nearer) - F.col("n"))
-              .where(F.col("before") <= k).groupBy("query").agg(F.max("distance").alias("farthest")))
-    return found.join(enough, "query").where("distance <= farthest").select("query", "code", "n", "distance")
+              .withColumn("before", F.sum("n").over(nearer) - F.col("n")).where(F.col("before") < wanted)
+              .groupBy("query").agg(F.when(F.sum("n") >= wanted, F.max("distance")).otherwise(64).alias("within")))
+    return (found.join(enough, "query").where("distance <= within")
+            .select("query", "code", "n", "distance", "within"))
+
+
+def _met_first(radius: int, part: Column) -> Column:
+    """Whether ``part`` is the first segment in which ``query`` and ``code`` differ least, in ``radius`` bits.
+
+    Two codes often meet in several segments and rounds; this holds in exactly one of them.
+    """
+    apart = F.col("query").bitwiseXOR(F.col("code"))
+    differing = [F.bit_count(_segment(apart, F.lit(place))) for place in range(SEGMENTS)]
+    return reduce(lambda a, b: a & b, [(bits > radius) | (part <= place) & (bits == radius)
+                                       for place, bits in enumerate(differing)])
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -76,23 +91,24 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
                         .withColumn("value", _segment(F.col("code"), F.col("part"))))
     active = cut_lineage(queries.select(F.col("code").alias("query")).distinct())
     total = members.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0))).collect()[0][0]
-    found, finished = None, []
+    wanted = min(k + 1, total)
+    active, found, finished = active.withColumn("within", F.lit(64)), None, []
     for radius in range(SEGMENT_BITS + 1):
         if active.isEmpty():
             break
         flips = [sum(1 << b for b in bits) for bits in combinations(range(SEGMENT_BITS), radius)]
         probes = (active.withColumn("part", F.explode(parts)).withColumn("mask", F.explode(F.lit(flips)))
-                  .withColumn("value", _segment(F.col("query"), F.col("part")).bitwiseXOR(F.col("mask"))))
-        new = (probes.join(index.hint("merge"), ["part", "value"]).select("query", "code", "n").distinct()
-               .withColumn("distance", F.bit_count(F.col("query").bitwiseXOR(F.col("code")))))
-        known = new if found is None else new.union(found.join(active, "query", "left_semi")).distinct()
-        found = cut_lineage(_nearest_so_far(known, k))
+                  .withColumn("value", _segment(F.col("query"), F.col("part")).bitwiseXOR(F.col("mask"))).drop("mask"))
+        distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
+        new = (probes.join(index.hint("merge"), (probes["part"] == index["part"]) & (probes["value"] == index["value"])
+                           & (distance <= F.col("within")) & _met_first(radius, probes["part"]))
+               .select("query", "code", "n", distance.alias("distance")))
+        known = new if found is None else new.union(found.select(new.columns))
+        found = cut_lineage(_nearest_so_far(known, wanted))
         covered = SEGMENTS * (radius + 1) - 1
-        within = found.where(F.col("distance") <= covered)
-        done = cut_lineage(within.groupBy("query").agg(F.sum("n").alias("n"))
-                           .where(F.col("n") >= min(k + 1, total)).select("query"))
-        finished.append(within.join(done, "query", "left_semi"))
-        active = cut_lineage(active.join(done, "query", "left_anti"))
+        finished.append(found.where(F.col("within") <= covered).select(new.columns))
+        found = found.where(F.col("within") > covered)
+        active = cut_lineage(found.select("query", "within").distinct())
     if not finished:
         return queries.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("neighbour_id"),
                               F.lit(0).alias("distance")).where("false")

@@ -32,63 +32,42 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     The fixed point of r(v) = (1-d)/N + d * (sum over u->v of r(u) w(u,v) / W(u)
     + sum over nodes u without out-edges of r(u)/N), ranks summing to 1.
 
-    The mass of nodes without out-edges is routed through one extra "spread" node:
-    each such node passes its whole rank to it, and it passes d/N of what it holds
-    to every node in the next round. Every round is then one join of per-edge
-    factors with the ranks and one sum per destination, with no value fetched by
-    the driver, so ``rounds_per_pass`` rounds run as one job; the driver only sees
-    the L1 change of each pass's last round, and stops when it falls below ``tol``
-    (which bounds every rank's error by about ``tol * d / (1 - d)``). The same fixed
-    point holds because at rest the spread node holds exactly the missing mass.
+    Nodes without out-edges give every node the same share, so they only add to the
+    constant term, and the fixed point is that of the same rule without them, scaled to
+    sum to 1. Every round is then one join of per-edge factors with the ranks and one sum
+    per destination. ``rounds_per_pass`` rounds run as one job; only the sum and the L1
+    change of each pass's last round come to the driver, and the passes end when the
+    change falls below ``tol`` of the sum.
 
     Rounds join on the edge source with a shuffle: broadcasting each round's ranks
     would start one extra job per round inside the chained pass.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
+    shared_dir(edges.sparkSession)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    marked = cut_lineage(
-        nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_sink")), "node", "left")
-        .select(F.lit(0).alias("_k"), "node", F.coalesce("_sink", F.lit(True)).alias("_sink")))
-    n = marked.count()
+    nodes = cut_lineage(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct())
+    n = nodes.count()
     if n == 0:
-        return marked.select("node", F.lit(0.0).alias("rank"))
-    # The spread node is keyed (1, some real node) so keys never collide with real ones.
-    anchor = marked.agg(F.min("node")).collect()[0][0]
-    spread_key = [F.lit(1).alias("_k"), F.lit(anchor).alias("node")]
-    follow = (edges.groupBy("src", "dst").agg(F.sum("weight").alias("_e")).join(out_w, "src")
-              .select(F.lit(0).alias("_sk"), "src", F.lit(0).alias("_dk"), "dst",
-                      (F.lit(damping) * F.col("_e") / F.col("_w")).alias("_q")))
-    into_spread = marked.where("_sink").select(F.lit(0).alias("_sk"), F.col("node").alias("src"),
-                                               F.lit(1).alias("_dk"), F.lit(anchor).alias("dst"), F.lit(1.0).alias("_q"))
-    from_spread = marked.select(F.lit(1).alias("_sk"), F.lit(anchor).alias("src"), F.lit(0).alias("_dk"),
-                                F.col("node").alias("dst"), F.lit(damping / n).alias("_q"))
-    moves = cut_lineage(follow.unionByName(into_spread).unionByName(from_spread))
-    keys = cut_lineage(marked.select("_k", "node", F.lit((1.0 - damping) / n).alias("_base")).unionByName(
-        spark.range(1).select(*spread_key, F.lit(0.0).alias("_base"))))
-    ranks = keys.select("_k", "node", F.when(F.col("_k") == 0, F.lit(1.0 / n)).otherwise(0.0).alias("rank"))
-
-    def step(current: DataFrame, keep_old: bool = False) -> DataFrame:
-        held = current.select(F.col("_k").alias("_sk"), F.col("node").alias("src"), "rank")
-        flow = (moves.join(held, ["_sk", "src"])
-                .groupBy(F.col("_dk").alias("_k"), F.col("dst").alias("node"))
-                .agg(F.sum(F.col("rank") * F.col("_q")).alias("_in")))
-        base = current.join(keys, ["_k", "node"]) if keep_old else keys
-        out = base.join(flow, ["_k", "node"], "left").withColumn(
-            "_new", F.col("_base") + F.coalesce("_in", F.lit(0.0)))
-        cols = ["_k", "node", F.col("_new").alias("rank")]
-        return out.select(*cols, F.col("rank").alias("_old")) if keep_old else out.select(*cols)
+        return nodes.select("node", F.lit(0.0).alias("rank"))
+    moves = cut_lineage(edges.groupBy("src", "dst").agg(F.sum("weight").alias("_e")).join(out_w, "src")
+                        .select("src", F.col("dst").alias("node"), (F.lit(damping) * F.col("_e") / F.col("_w")).alias("_q")))
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
+
+    def step(current: DataFrame) -> DataFrame:
+        flow = (moves.join(current.select(F.col("node").alias("src"), "rank"), "src")
+                .groupBy("node").agg(F.sum(F.col("rank") * F.col("_q")).alias("_in")))
+        return nodes.join(flow, "node", "left").select(
+            "node", (F.lit((1.0 - damping) / n) + F.coalesce("_in", F.lit(0.0))).alias("rank"))
 
     while True:
         for _ in range(rounds_per_pass - 1):
             ranks = step(ranks)
-        last = cut_lineage(step(ranks, keep_old=True))
-        delta = last.where(F.col("_k") == 0).agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).collect()[0][0]
-        ranks = last.drop("_old")
-        if delta < tol:
-            break
-    return ranks.where(F.col("_k") == 0).select("node", "rank")
+        before = cut_lineage(ranks)
+        ranks = cut_lineage(step(before))
+        change = F.sum(F.abs(F.col("rank") - F.col("_old")))
+        total, delta = (ranks.join(before.select("node", F.col("rank").alias("_old")), "node")
+                        .agg(F.sum("rank"), change).collect()[0])
+        if delta < tol * total:
+            return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -32,13 +32,15 @@ def flight_feed_file_audit(flight_feed: DataFrame) -> DataFrame:
     feed, ordered by (received_at, feed_file, line_no). Lines are parsed once and
     counted per (file, text, kind), so a text delivered millions of times is one row
     per file; the first delivery of each text is found over those rows, and one
-    aggregate per file gives every count. (Equal texts always have the same kind.)
+    aggregate per file gives every count. (Equal texts always have the same kind.) Texts
+    are shuffled and sorted as their SHA-256 digests.
     """
-    classified = classify_lines(flight_feed, FLIGHT_LINE)
-    counted = classified.groupBy("feed_file", "line", "kind").agg(
+    classified = (classify_lines(flight_feed, FLIGHT_LINE)
+                  .select("feed_file", "received_at", "line_no", "kind", F.sha2("line", 256).alias("text")))
+    counted = classified.groupBy("feed_file", "text", "kind").agg(
         F.count(F.lit(1)).alias("_n"), F.max("received_at").alias("_received"),
         F.min(F.struct("received_at", "feed_file", "line_no")).alias("_first_here"))
-    first_anywhere = F.min("_first_here").over(Window.partitionBy("line"))
+    first_anywhere = F.min("_first_here").over(Window.partitionBy("text"))
     later = F.col("_n") - F.col("_first_here").eqNullSafe(F.col("_first")).cast("bigint")
 
     def of_kind(kind: str):

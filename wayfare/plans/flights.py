@@ -150,10 +150,15 @@ GROUP BY ROLLUP (carrier, season)
 # --- routes ---------------------------------------------------------------------------
 
 def fastest_carrier_per_route_month(flights: DataFrame) -> DataFrame:
-    """Per (origin, dest, month): the smallest duration and the smallest code that flew it."""
+    """Per (origin, dest, month): the smallest duration and the smallest code that flew it.
+
+    The minimum per carrier comes first: a hash aggregate that leaves few rows to sort.
+    """
     rows = require_all(flights.select("origin", "dest", "month", "carrier", "actual_elapsed_min"),
                        ["origin", "dest", "month", "carrier", "actual_elapsed_min"])
-    best = argmin_by(rows, ["origin", "dest", "month"], "actual_elapsed_min", ["carrier"])
+    per_carrier = (rows.groupBy("origin", "dest", "month", "carrier")
+                   .agg(F.min("actual_elapsed_min").alias("actual_elapsed_min")))
+    best = argmin_by(per_carrier, ["origin", "dest", "month"], "actual_elapsed_min", ["carrier"])
     return best.select("origin", "dest", "month", "carrier", F.col("actual_elapsed_min").alias("minutes"))
 
 

@@ -200,3 +200,27 @@ def test_quarantine_and_bad_share(spark, tmp_path):
     with pytest.raises(ValueError, match="malformed lines exceed"):
         cli.run(spark, cli._parser().parse_args(base + ["--output", str(tmp_path / "out2"), "--max-bad-share", "0.3"]))
     cli.run(spark, cli._parser().parse_args(base + ["--output", str(tmp_path / "out3"), "--max-bad-share", "0.5"]))
+    with pytest.raises(Exception, match="malformed line in"):
+        cli.run(spark, cli._parser().parse_args(base + ["--output", str(tmp_path / "out4")]))
+
+
+def test_feed_jobs_read_delivered_files(spark, tmp_path):
+    # Made-up deliveries: two files of one name in two folders.
+    for folder, trip in zip(("jan", "feb"), TRIPS):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "t.csv").write_text(f"{TRIP_HEADER}\n{trip}\n")
+    files = ["--trips-csv", str(tmp_path / "jan"), "--trips-csv", str(tmp_path / "feb")]
+
+    def result(name, *options):
+        cli.run(spark, cli._parser().parse_args([name, *files, "--output", str(tmp_path / name), *options]))
+        return tmp_path / name
+
+    assert spark.read.parquet(str(result("ingest_trip_feed"))).count() == 2
+    assert {r.lines for r in spark.read.parquet(str(result("trip_feed_file_audit"))).collect()} == {2}
+    assert len(read_lines(result("station_hourly_report_lines"))) > 0
+
+
+def test_backslash_before_a_quote(spark):
+    from wayfare.functions.columns import csv_fields
+    line = spark.createDataFrame([(r'1,"say \"a, b\" and ""c""",x\y,',)], "line string")
+    assert line.select(csv_fields("line", backslash_quotes=True)).collect()[0][0] == ["1", 'say "a, b" and "c"', "x\\y", None]

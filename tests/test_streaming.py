@@ -113,6 +113,25 @@ def test_restart_neither_loses_nor_repeats(spark):
     assert rejected == {r.line_id: r.reason for r in jobs.quarantine_trip_lines(spark, root).collect()}
 
 
+def test_new_run_on_kept_state_adds_only_new_files(spark):
+    feed = read_table(spark, data_dir("odd"), "trip_feed")
+    # A made-up last delivery that holds nothing but a header line.
+    header = feed.where("line_no = 1").orderBy(F.desc("received_at")).limit(1).select(
+        (F.col("line_id") + 10**9).alias("line_id"), F.lit("zz_header_only.csv").alias("feed_file"), "line_no",
+        (F.col("received_at") + F.expr("interval 1 day")).alias("received_at"), F.lit("Trip ID,Duration").alias("line"))
+    feed = feed.union(header.select(feed.columns))
+    files = [r.feed_file for r in feed.groupBy("feed_file").agg(F.min("received_at").alias("at"))
+             .orderBy("at", "feed_file").collect()]
+    state = scratch_path(spark, "t-kept")
+    st.WatermarkedTrips(spark, feed.where(F.col("feed_file").isin(files[:2])), state)
+    later = st.WatermarkedTrips(spark, feed, state)
+    once = st.WatermarkedTrips(spark, feed, scratch_path(spark, "t-once"))
+    assert later.job.n_steps == once.job.n_steps == len(files)
+    for result in ("station_hourly_counts", "late_trips_per_file"):
+        assert_same_rows(rows_of_spark(getattr(later, result)()), rows_of_spark(getattr(once, result)()))
+    assert {r.feed_file: r.lines for r in later.late_trips_per_file().collect()}["zz_header_only.csv"] == 0
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_bike_sessions(spark, folder):
     root = data_dir(folder)

@@ -6,8 +6,10 @@ Inputs are a folder of Parquet tables (``--tables``), and/or delivered CSV files
 that replace a table: ``--flights-csv`` and ``--trips-csv`` take on-time and trip
 extracts (files or folders, merged into one input, headers dropped anywhere),
 ``--carriers-csv``, ``--reasons-csv`` and ``--stations-csv`` take lookup files.
-Malformed delivered lines go to ``--quarantine`` when given; ``--max-bad-share``
-fails the load when a file has more malformed lines than that share.
+They also replace the feed tables. A malformed delivered line fails the load, unless
+malformed lines are set aside in ``--quarantine`` or ``--max-bad-share`` allows them; the
+latter fails when a file has more malformed lines than that share. Both options also
+apply to the feed tables of ``--tables`` when a feed is ingested or audited.
 
 The result is written to ``--output`` as report text when the analysis has a report
 layout, else as Parquet (``--format`` overrides). The output path must not exist,
@@ -17,6 +19,8 @@ Chained analyses also write their intermediate result to ``--intermediate`` and
 compute the final answer from what was written; ``flights_per_month_city`` can also
 write one folder per month to ``--bins``; ``upsert_trip_corrections --target`` merges
 the delivered trip lines into a versioned trips table instead of writing ``--output``.
+``compact_flight_extracts --files N`` writes the merged lines as N files. The continuous
+jobs take ``--state``: run again on the same folder, they process only new files.
 """
 
 from __future__ import annotations
@@ -49,6 +53,14 @@ CHAINS = {
     "top_destinations_per_month": ("flights_per_month_city", fl.top_destinations_per_month),
 }
 
+# Analyses of a feed table whose malformed lines can be checked: name -> (table, layout).
+FEED_CHECKS = {
+    "ingest_flight_feed": ("flight_feed", FLIGHT_LINE),
+    "flight_feed_file_audit": ("flight_feed", FLIGHT_LINE),
+    "ingest_trip_feed": ("trip_feed", TRIP_LINE),
+    "trip_feed_file_audit": ("trip_feed", TRIP_LINE),
+}
+
 CARRIER_JOINS = {"flights_per_carrier", "flights_per_carrier_keep_unknown", "carrier_performance_summary"}
 
 
@@ -70,28 +82,40 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--quarantine", help="write malformed delivered lines here")
     p.add_argument("--max-bad-share", type=float, help="fail when a file's malformed share exceeds this")
     p.add_argument("--target", help="upsert_trip_corrections: versioned trips table to merge the deliveries into")
+    p.add_argument("--files", type=int, help="compact_flight_extracts: number of files to write")
+    p.add_argument("--state", help="continuous jobs: folder that keeps their progress from run to run")
     p.add_argument("--master", help="Spark master, when not set by spark-submit")
     return p
 
 
-def _typed_input(spark: SparkSession, paths: list[str], layout, table: str, args) -> DataFrame:
-    feed = sf.read_delivered_files(spark, paths)
-    classified = sf.classify_lines(feed, layout)
+def _check_lines(classified: DataFrame, table: str, args) -> None:
+    """Apply ``--max-bad-share`` and ``--quarantine`` to the lines of one feed."""
     if args.max_bad_share is not None:
         audit = classified.groupBy("feed_file").agg(
             F.count(F.lit(1)).alias("lines"), F.count_if(F.col("kind") == sf.BAD).alias("bad_n"))
         fd.enforce_bad_share(audit, args.max_bad_share)
     if args.quarantine:
         sf.rejects(classified).write.mode("append").parquet(f"{args.quarantine.rstrip('/')}/{table}")
-    return sf.good_rows(classified).select(*[name for name, _ in layout.columns])
+
+
+def _typed_input(feed: DataFrame, layout, table: str, args) -> DataFrame:
+    classified = sf.classify_lines(feed, layout)
+    _check_lines(classified, table, args)
+    good = F.col("kind") == sf.GOOD
+    if not args.quarantine and args.max_bad_share is None:
+        message = F.concat(F.lit("malformed line in "), "feed_file", F.lit(": "), "line")
+        good = F.when(F.col("kind") == sf.BAD, F.raise_error(message).cast("boolean")).otherwise(good)
+    return classified.where(good).select(*[name for name, _ in layout.columns])
 
 
 def build_catalog(spark: SparkSession, args) -> Catalog:
     overrides: dict[str, DataFrame] = {}
     if args.flights_csv:
-        overrides["flight_records"] = _typed_input(spark, args.flights_csv, FLIGHT_LINE, "flight_records", args)
+        overrides["flight_feed"] = sf.read_delivered_files(spark, args.flights_csv)
+        overrides["flight_records"] = _typed_input(overrides["flight_feed"], FLIGHT_LINE, "flight_records", args)
     if args.trips_csv:
-        overrides["bike_trips"] = _typed_input(spark, args.trips_csv, TRIP_LINE, "bike_trips", args)
+        overrides["trip_feed"] = sf.read_delivered_files(spark, args.trips_csv)
+        overrides["bike_trips"] = _typed_input(overrides["trip_feed"], TRIP_LINE, "bike_trips", args)
     if args.carriers_csv:
         overrides["carrier_codes"] = read_lookup_file(spark, args.carriers_csv, ["carrier", "carrier_name"])
     if args.reasons_csv:
@@ -104,7 +128,9 @@ def build_catalog(spark: SparkSession, args) -> Catalog:
 
 
 def _write(df: DataFrame, path: str, name: str, fmt: str | None, append: bool = False) -> None:
-    if (fmt or ("parquet" if append or name not in rp.LAYOUTS else "report")) == "report":
+    if df.columns == ["line"] and fmt != "parquet" and not append:  # a report already laid out
+        df.write.mode("errorifexists").text(path)
+    elif (fmt or ("parquet" if append or name not in rp.LAYOUTS else "report")) == "report":
         if append:
             raise SystemExit("reports are never appended to; write them to a new path")
         rp.write_report(df, path, name)
@@ -120,11 +146,13 @@ def run(spark: SparkSession, args) -> None:
         for row in unknown.collect():
             print(f"unknown carrier code {row.carrier!r}: {row.n} flights", file=sys.stderr)
     if name == "upsert_trip_corrections" and args.target:
-        feed = (sf.read_delivered_files(spark, args.trips_csv) if args.trips_csv
-                else catalog.table(spark, "trip_feed"))
-        version = fd.merge_into_trips_table(spark, args.target, fd.trip_versions(feed))
+        versions = fd.trip_versions(catalog.table(spark, "trip_feed"))
+        version = fd.merge_into_trips_table(spark, args.target, versions)
         print(f"trips table {args.target} is now at version {version}", file=sys.stderr)
         return
+    if name in FEED_CHECKS and FEED_CHECKS[name][0] not in catalog.overrides:
+        table, layout = FEED_CHECKS[name]
+        _check_lines(sf.classify_lines(catalog.table(spark, table), layout), table, args)
     if name in CHAINS:
         first, step = CHAINS[name]
         if not args.intermediate:
@@ -134,12 +162,17 @@ def run(spark: SparkSession, args) -> None:
     else:
         if not hasattr(jobs, name):
             raise SystemExit(f"unknown analysis {name}")
-        result = getattr(jobs, name)(spark, catalog)
+        if args.state and not name.startswith(("streaming_", "resume_")):
+            raise SystemExit(f"{name} keeps no --state")
+        result = getattr(jobs, name)(spark, catalog, **({"state": args.state} if args.state else {}))
     if name == "flights_per_month_city" and args.bins:
         for row in rp.write_binned(result, args.bins, "month", name).orderBy("month").collect():
             print(f"bin month={row.month}: {row.n} rows", file=sys.stderr)
     if not args.output:
         raise SystemExit("--output is required")
+    if name == "compact_flight_extracts" and args.files:
+        fd.write_compacted(result, args.output, args.files, "parquet" if args.format == "parquet" else "text")
+        return
     _write(result, args.output, name, args.format, args.append)
 
 

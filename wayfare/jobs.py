@@ -330,41 +330,42 @@ def delay_report_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- continuous jobs ------------------------------------------------------------------
-# Each run replays the delivered files one per step with its own state folder under
-# the shared checkpoint folder, and returns the final state.
+# Each run replays the delivered files one per step and returns the final state. With a
+# ``state`` folder kept from an earlier run, only files that are new since then are
+# processed; without one, a new folder under the shared checkpoint folder is taken.
 
-def resume_trip_ingest_after_stop(spark: SparkSession, root: str) -> DataFrame:
+def resume_trip_ingest_after_stop(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Ingests the trip files, stopping midway and restarting from the checkpoint."""
     return st.resume_trip_ingest(spark, load(spark, root, "trip_feed"),
-                                 scratch_path(spark, "resume-trip-ingest"), stop_midway=True)
+                                 state or scratch_path(spark, "resume-trip-ingest"), stop_midway=True)
 
 
-def streaming_station_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    run = st.WatermarkedTrips(spark, load(spark, root, "trip_feed"), scratch_path(spark, "station-hourly"))
+def streaming_station_hourly_counts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    run = st.WatermarkedTrips(spark, load(spark, root, "trip_feed"), state or scratch_path(spark, "station-hourly"))
     return run.station_hourly_counts()
 
 
-def streaming_late_trips_per_file(spark: SparkSession, root: str) -> DataFrame:
-    run = st.WatermarkedTrips(spark, load(spark, root, "trip_feed"), scratch_path(spark, "late-trips"))
+def streaming_late_trips_per_file(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    run = st.WatermarkedTrips(spark, load(spark, root, "trip_feed"), state or scratch_path(spark, "late-trips"))
     return run.late_trips_per_file()
 
 
-def streaming_dedup_trip_counts(spark: SparkSession, root: str) -> DataFrame:
-    return st.dedup_trip_counts(spark, load(spark, root, "trip_feed"), scratch_path(spark, "dedup-trips"))
+def streaming_dedup_trip_counts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    return st.dedup_trip_counts(spark, load(spark, root, "trip_feed"), state or scratch_path(spark, "dedup-trips"))
 
 
-def streaming_flight_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+def streaming_flight_daily_counts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     return st.streaming_flight_daily_counts(spark, load(spark, root, "flight_feed"),
-                                            scratch_path(spark, "flight-daily"))
+                                            state or scratch_path(spark, "flight-daily"))
 
 
-def streaming_peak_hours(spark: SparkSession, root: str) -> DataFrame:
-    return st.streaming_peak_hours(spark, load(spark, root, "trip_feed"), scratch_path(spark, "peak-hours"))
+def streaming_peak_hours(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    return st.streaming_peak_hours(spark, load(spark, root, "trip_feed"), state or scratch_path(spark, "peak-hours"))
 
 
-def streaming_bike_sessions(spark: SparkSession, root: str) -> DataFrame:
+def streaming_bike_sessions(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     folder = root.root if isinstance(root, Catalog) else root
-    return ss.streaming_bike_sessions(spark, table_path(folder, "bike_trips"), scratch_path(spark, "bike-sessions"))
+    return ss.streaming_bike_sessions(spark, table_path(folder, "bike_trips"), state or scratch_path(spark, "bike-sessions"))
 
 
 # --- networks -------------------------------------------------------------------------

@@ -68,13 +68,15 @@ class LineLayout:
     ``columns`` are the typed fields by position; ``header_marker`` is the text of
     field 0 on a header line (compared trimmed and ignoring case); ``datetime`` says
     how date-time fields are written: ``"iso_date"`` for yyyy-MM-dd dates or
-    ``"mdy_hm"`` for M/d/yyyy H:mm wall-clock times.
+    ``"mdy_hm"`` for M/d/yyyy H:mm wall-clock times. With ``backslash_quotes``, a
+    quote inside a quoted field may be written with a backslash before it.
     """
 
     name: str
     columns: tuple[tuple[str, str], ...]
     header_marker: str
     datetime: str
+    backslash_quotes: bool = False
 
     @property
     def width(self) -> int:

@@ -37,7 +37,7 @@ def classify_lines(feed: DataFrame, layout: LineLayout) -> DataFrame:
     cannot be pushed through; otherwise the optimizer would substitute the whole
     split-and-parse expression into every later filter and run it once per use.
     """
-    split = feed.select(*feed.columns, F.explode(F.array(csv_fields("line"))).alias("_fields"))
+    split = feed.select(*feed.columns, F.explode(F.array(csv_fields("line", layout.backslash_quotes))).alias("_fields"))
     raw = [F.get(F.col("_fields"), i) for i in range(layout.width)]
     typed = F.struct(F.size("_fields").alias("_width"),
                      *[parse_field(r, kind, layout.datetime).alias(name) for r, (name, kind) in zip(raw, layout.columns)])
@@ -55,7 +55,7 @@ def classify_lines(feed: DataFrame, layout: LineLayout) -> DataFrame:
 
 def is_header_line(line: Column, layout: LineLayout) -> Column:
     """True for a header line: only field 0 is looked at."""
-    return is_header(F.get(csv_fields(line), 0), layout.header_marker)
+    return is_header(F.get(csv_fields(line, layout.backslash_quotes), 0), layout.header_marker)
 
 
 def good_rows(classified: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def ingest_trip_lines(feed: DataFrame) -> DataFrame:
 def read_delivered_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw lines of delivered text files as a feed table.
 
-    ``feed_file`` is the file's name and ``received_at`` its modification time;
+    ``feed_file`` is the file's full path and ``received_at`` its modification time;
     ``line_id`` is unique but not dense. ``line_no`` is not known without reading
     each file in one task, so it is left null. A byte-order mark opening a file is
     removed, so the header behind it is still recognised.
@@ -90,7 +90,7 @@ def read_delivered_files(spark: SparkSession, paths: str | list[str]) -> DataFra
     lines = spark.read.text(paths if isinstance(paths, list) else [paths])
     return lines.select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("feed_file"),
+        F.col("_metadata.file_path").alias("feed_file"),
         F.lit(None).cast("int").alias("line_no"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.regexp_replace("value", "^\ufeff", "").alias("line"))

@@ -136,13 +136,13 @@ def watermarked_trip_step(job: FileStreamJob, delay: dt.timedelta, window: dt.ti
     def step_fn(step: int, lines: DataFrame) -> None:
         latest = latest_before(step)
         mark = latest - delay if latest is not None else None
-        classified = classify_lines(lines, TRIP_LINE).where(F.col("kind") != HEADER).cache()
+        classified = classify_lines(lines, TRIP_LINE).cache()
         late = F.col("start_ts").isNull()
         if mark is not None:
             late = late | (F.col("start_ts") < wall_clock(mark))
         good = F.col("kind") == GOOD
         audit = classified.groupBy("feed_file").agg(
-            F.count(F.lit(1)).alias("lines"), F.count_if(F.col("kind") == BAD).alias("bad_n"),
+            F.count_if(F.col("kind") != HEADER).alias("lines"), F.count_if(F.col("kind") == BAD).alias("bad_n"),
             F.count_if(good & late).alias("late_n"), F.max(F.when(good, F.col("start_ts"))).alias("_step_max"))
         facts = audit.collect()
         step_max = max([r["_step_max"] for r in facts if r["_step_max"] is not None], default=None)

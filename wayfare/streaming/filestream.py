@@ -12,14 +12,14 @@ the job's state folder, so a stopped job restarts after the last committed file.
 A step function must write its outputs idempotently, replacing ``.../step=k``, so
 a step that ran but was not committed is simply redone. Clock values beyond the
 staged files are never committed: the batch stops the query before committing,
-so files staged later are picked up by the next run.
+so files that a later run stages on the same state folder are picked up by that run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,20 +32,28 @@ class _Stop(Exception):
 
 
 def stage_by_arrival(feed: DataFrame, path: str) -> int:
-    """Write ``feed`` into ``path`` as one partition per delivered file, numbered in arrival
-    order; returns the number of files.
+    """Add the files of ``feed`` that ``path`` lacks, one partition per delivered file, numbered
+    in arrival order after those already there; returns the number of files in ``path``.
 
     The numbering sorts one row per delivered file. Lines are written from whatever
     tasks read them, so a large file is spread over many tasks and files.
     """
-    files = (feed.groupBy("feed_file").agg(F.min("received_at").alias("_arrived"))
-             .withColumn("step", (F.row_number().over(Window.orderBy("_arrived", "feed_file")) - 1).cast("int")))
-    files = files.select("feed_file", "step").cache()
-    n = files.count()
-    staged = feed.join(files, "feed_file")
-    staged.write.mode("errorifexists").partitionBy("step").parquet(path)
+    files = feed.groupBy("feed_file").agg(F.min("received_at").alias("_arrived"))
+    done = 0
+    try:
+        staged = feed.sparkSession.read.parquet(path).select("feed_file", "step")
+    except AnalysisException:  # nothing staged yet
+        staged = None
+    if staged is not None:
+        done = staged.agg(F.coalesce(F.max("step") + 1, F.lit(0))).collect()[0][0]
+        files = files.join(staged.select("feed_file").distinct(), "feed_file", "left_anti")
+    place = F.row_number().over(Window.orderBy("_arrived", "feed_file")) - 1 + done
+    files = files.select("feed_file", place.cast("int").alias("step")).cache()
+    new = files.count()
+    if new or not done:
+        feed.join(files, "feed_file").write.mode("append").partitionBy("step").parquet(path)
     files.unpersist()
-    return n
+    return done + new
 
 
 def step_path(base: str, name: str, step: int) -> str:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["flight_records", "flight_feed", "carrier_codes", "cancel_reasons", "bike_trips",
-          "trip_feed", "bike_stations"]
+          "trip_feed", "bike_stations", "flight_legs"]
 
 
 def data_dir(name: str) -> str:

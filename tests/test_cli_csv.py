@@ -222,5 +222,41 @@ def test_feed_jobs_read_delivered_files(spark, tmp_path):
 
 def test_backslash_before_a_quote(spark):
     from wayfare.functions.columns import csv_fields
-    line = spark.createDataFrame([(r'1,"say \"a, b\" and ""c""",x\y,',)], "line string")
-    assert line.select(csv_fields("line", backslash_quotes=True)).collect()[0][0] == ["1", 'say "a, b" and "c"', "x\\y", None]
+    line = spark.createDataFrame([(r'1,"say \"a, b\" and ""c""",x\y,"d\\",',)], "line string")
+    assert line.select(csv_fields("line", backslash_quotes=True)).collect()[0][0] == ["1", 'say "a, b" and "c"', "x\\y", "d\\", None]
+
+
+def test_flights_are_stored_once(spark, delivered, tmp_path):
+    # Loading the same made-up files again, or one of them first, leaves the same table.
+    def load(out, *files):
+        options = [x for f in files for x in ("--flights-csv", str(delivered / "flights" / f))]
+        cli.run(spark, cli._parser().parse_args(["load_flight_partitions", *options, "--target", str(tmp_path / "table"),
+                                                 "--output", str(tmp_path / out)]))
+        return {(r.year, r.month): (r.files, r.lines, r.flights) for r in spark.read.parquet(str(tmp_path / out)).collect()}
+
+    assert load("one", "ontime_2.csv") == {(2016, m): (1, 1, 1) for m in (5, 8, 9, 12, 13)}
+    both = load("two", "ontime_1.csv", "ontime_2.csv")
+    assert both == {(2016, m): (1, 1, 1) for m in (4, 5, 8, 9, 12, 13)} | {(2016, 1): (1, 3, 3)}
+    assert load("three", "ontime_1.csv", "ontime_2.csv") == both
+
+
+def test_lines_are_numbered_across_file_splits(spark, tmp_path):
+    from wayfare.sources.feeds import read_delivered_files
+    for name, n in (("a.csv", 3000), ("b.csv", 10)):
+        (tmp_path / name).write_text("".join(f"{i}\n" for i in range(1, n + 1)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        lines = read_delivered_files(spark, str(tmp_path), numbered=True).cache()
+        assert lines.count() == 3010 and lines.where("line_no <> line").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_station_lists_from_files(spark, tmp_path):
+    (tmp_path / "list.csv").write_text("station_id,name,lat,long,docks,city,since\n1,Elm,1,2,9,Northtown,1/1/2013\n"
+                                       "1,Elm,1,2,11,Northtown,1/1/2013\n2,Oak\n")
+    cli.run(spark, cli._parser().parse_args(["load_station_history", "--station-lists-csv", str(tmp_path / "list.csv"),
+                                             "--output", str(tmp_path / "out"), "--quarantine", str(tmp_path / "q")]))
+    assert [(r.station_id, r.dock_count) for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [(1, 11)]
+    assert [r.line for r in spark.read.parquet(str(tmp_path / "q" / "station_lists")).collect()] == ["2,Oak"]

@@ -54,6 +54,20 @@ def test_delay_quantiles(spark, folder):
         check_quantile(vals, 0.95, got[o].p95)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_route_delay_percentiles(spark, folder):
+    groups = defaultdict(list)
+    for r in table(folder, "flight_records", ["origin", "dest", "month", "dep_delay_new"]):
+        if None not in r.values():
+            groups[r["origin"], r["dest"], r["month"]].append(r["dep_delay_new"])
+    got = {(r.origin, r.dest, r.month): r for r in jobs.route_delay_percentiles(spark, data_dir(folder)).collect()}
+    assert set(got) == set(groups)
+    for key, vals in groups.items():
+        assert got[key].n == len(vals)
+        check_quantile(vals, 0.5, got[key].p50)
+        check_quantile(vals, 0.95, got[key].p95)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_distinct_estimates(spark, folder):
     bikes = defaultdict(set)

@@ -84,3 +84,27 @@ def test_clusters_assign_nearest_center(spark):
         d = {c: math.dist((r.lat, r.long), xy) for c, xy in centers.items()}
         assert d[r.cluster] <= min(d.values()) + 1e-9
     assert all(isinstance(r.trips, int) for r in rows)
+
+
+def test_delays_of_a_later_year_beat_a_constant(spark):
+    root = data_dir("sf0.1")
+    legs = read_table(spark, root, "flight_legs").where("dep_delay_new IS NOT NULL")
+    rate = legs.where("fl_date < '2023-01-01'").agg(F.avg((F.col("dep_delay_new") > 15).cast("double"))).collect()[0][0]
+    scored = jobs.flight_delay_holdout(spark, root)
+    late = F.col("late").cast("double")
+    r = scored.agg(F.count("p_late").alias("n"), F.avg((F.col("p_late") - late) ** 2).alias("model"),
+                   F.avg((F.lit(rate) - late) ** 2).alias("constant")).collect()[0]
+    assert r.n == legs.where("fl_date >= '2023-01-01'").count()
+    assert r.model <= 0.95 * r.constant, r
+
+
+def test_durations_of_later_trips_beat_the_median(spark):
+    root = data_dir("sf0.1")
+    trips = read_table(spark, root, "timed_rides").where("start_ts IS NOT NULL AND duration_s > 0")
+    start = F.lit("2022-09-01 00:00:00").cast("timestamp_ntz")
+    median = trips.where(F.col("start_ts") < start).agg(F.median("duration_s")).collect()[0][0]
+    scored = jobs.trip_duration_holdout(spark, root)
+    r = scored.agg(F.count("predicted_s").alias("n"), F.avg(F.abs(F.col("predicted_s") - F.col("duration_s"))).alias("model"),
+                   F.avg(F.abs(F.lit(median) - F.col("duration_s"))).alias("constant")).collect()[0]
+    assert r.n == trips.where(F.col("start_ts") >= start).count()
+    assert r.model <= 0.9 * r.constant, r

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 from wayfare import jobs
 from wayfare.plans import flights as fl
+from wayfare.plans import stations as sn
 from wayfare.plans import trips as tr
 from wayfare.sources import lookups as lk
 
@@ -67,6 +68,9 @@ CASES = {
     "station_hourly_report_lines": tr.STATION_HOURLY_REPORT_LINES_SQL,
     "delay_report_round_trip": fl.DELAYS_PER_AIRPORT_MONTH_SQL,
     "carrier_on_time_share_by_hour": fl.CARRIER_ON_TIME_SHARE_BY_HOUR_SQL,
+    "late_aircraft_delays": fl.LATE_AIRCRAFT_DELAYS_SQL,
+    "one_stop_connections": fl.ONE_STOP_CONNECTIONS_SQL,
+    "station_dock_pressure": sn.STATION_DOCK_PRESSURE_SQL,
 }
 
 

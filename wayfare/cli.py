@@ -18,7 +18,9 @@ table fed by ``ingest_trip_feed``).
 Chained analyses also write their intermediate result to ``--intermediate`` and
 compute the final answer from what was written; ``flights_per_month_city`` can also
 write one folder per month to ``--bins``; ``upsert_trip_corrections --target`` merges
-the delivered trip lines into a versioned trips table instead of writing ``--output``.
+the delivered trip lines into a versioned trips table instead of writing ``--output``, and
+``load_flight_partitions --target`` adds delivered flights to a table kept by month.
+``--station-lists-csv`` takes the station lists delivered over time, for the station history.
 ``compact_flight_extracts --files N`` writes the merged lines as N files. The continuous
 jobs take ``--state``: run again on the same folder, they process only new files.
 """
@@ -35,7 +37,7 @@ from wayfare import jobs
 from wayfare.plans import feeds as fd
 from wayfare.plans import flights as fl
 from wayfare.plans import trips as tr
-from wayfare.schemas import FLIGHT_LINE, TRIP_LINE
+from wayfare.schemas import FLIGHT_LINE, STATION_LINE, TRIP_LINE
 from wayfare.session import build_session
 from wayfare.sinks import reports as rp
 from wayfare.sources import feeds as sf
@@ -59,6 +61,8 @@ FEED_CHECKS = {
     "flight_feed_file_audit": ("flight_feed", FLIGHT_LINE),
     "ingest_trip_feed": ("trip_feed", TRIP_LINE),
     "trip_feed_file_audit": ("trip_feed", TRIP_LINE),
+    "load_flight_partitions": ("flight_feed", FLIGHT_LINE),
+    "load_station_history": ("station_lists", STATION_LINE),
 }
 
 CARRIER_JOINS = {"flights_per_carrier", "flights_per_carrier_keep_unknown", "carrier_performance_summary"}
@@ -70,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--tables", help="folder of Parquet tables")
     p.add_argument("--flights-csv", action="append", default=[], help="delivered on-time CSV files or folders")
     p.add_argument("--trips-csv", action="append", default=[], help="delivered trip CSV files or folders")
+    p.add_argument("--station-lists-csv", action="append", default=[], help="station lists delivered over time")
     p.add_argument("--carriers-csv", help="carrier lookup file (Code, Description)")
     p.add_argument("--reasons-csv", help="cancellation reason file (Code, Description)")
     p.add_argument("--stations-csv", help="station file (id, name, lat, long, docks, city, installed)")
@@ -81,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--bins", help="flights_per_month_city: also write one folder per month here")
     p.add_argument("--quarantine", help="write malformed delivered lines here")
     p.add_argument("--max-bad-share", type=float, help="fail when a file's malformed share exceeds this")
-    p.add_argument("--target", help="upsert_trip_corrections: versioned trips table to merge the deliveries into")
+    p.add_argument("--target", help="upsert_trip_corrections, load_flight_partitions: table to add the deliveries to")
     p.add_argument("--files", type=int, help="compact_flight_extracts: number of files to write")
     p.add_argument("--state", help="continuous jobs: folder that keeps their progress from run to run")
     p.add_argument("--master", help="Spark master, when not set by spark-submit")
@@ -111,11 +116,14 @@ def _typed_input(feed: DataFrame, layout, table: str, args) -> DataFrame:
 def build_catalog(spark: SparkSession, args) -> Catalog:
     overrides: dict[str, DataFrame] = {}
     if args.flights_csv:
-        overrides["flight_feed"] = sf.read_delivered_files(spark, args.flights_csv)
-        overrides["flight_records"] = _typed_input(overrides["flight_feed"], FLIGHT_LINE, "flight_records", args)
+        overrides["flight_feed"] = sf.read_delivered_files(spark, args.flights_csv, numbered=True)
+        overrides["flight_records"] = _typed_input(sf.read_delivered_files(spark, args.flights_csv), FLIGHT_LINE, "flight_records", args)
     if args.trips_csv:
-        overrides["trip_feed"] = sf.read_delivered_files(spark, args.trips_csv)
-        overrides["bike_trips"] = _typed_input(overrides["trip_feed"], TRIP_LINE, "bike_trips", args)
+        overrides["trip_feed"] = sf.read_delivered_files(spark, args.trips_csv, numbered=True)
+        overrides["bike_trips"] = _typed_input(sf.read_delivered_files(spark, args.trips_csv), TRIP_LINE, "bike_trips", args)
+    if args.station_lists_csv:
+        overrides["station_lists"] = sf.read_delivered_files(spark, args.station_lists_csv, numbered=True)
+        _check_lines(sf.classify_lines(overrides["station_lists"], STATION_LINE), "station_lists", args)
     if args.carriers_csv:
         overrides["carrier_codes"] = read_lookup_file(spark, args.carriers_csv, ["carrier", "carrier_name"])
     if args.reasons_csv:
@@ -164,7 +172,10 @@ def run(spark: SparkSession, args) -> None:
             raise SystemExit(f"unknown analysis {name}")
         if args.state and not name.startswith(("streaming_", "resume_")):
             raise SystemExit(f"{name} keeps no --state")
-        result = getattr(jobs, name)(spark, catalog, **({"state": args.state} if args.state else {}))
+        kept = {"state": args.state} if args.state else {}
+        if name == "load_flight_partitions" and args.target:
+            kept = {"target": args.target}
+        result = getattr(jobs, name)(spark, catalog, **kept)
     if name == "flights_per_month_city" and args.bins:
         for row in rp.write_binned(result, args.bins, "month", name).orderBy("month").collect():
             print(f"bin month={row.month}: {row.n} rows", file=sys.stderr)

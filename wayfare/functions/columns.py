@@ -49,23 +49,23 @@ def label_equality(a: Column | str, b: Column | str, same: str, different: str)
 # is followed by a separator or the end, or else any run of non-separators. The
 # possessive quantifiers keep the matcher from recursing, so fields may be of any length.
 _FIELD_PATTERN = ',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
-_BACKSLASH_FIELD_PATTERN = r',("[^"\\]*+(?:(?:""|\\"?)[^"\\]*+)*+"(?=,|$)|[^,]*)'
+_BACKSLASH_FIELD_PATTERN = r',("[^"\\]*+(?:(?:""|\\["\\]?+)[^"\\]*+)*+"(?=,|$)|[^,]*)'
 
 
 def csv_fields(line: Column | str, backslash_quotes: bool = False) -> Column:
     """Split a comma-separated line into its fields, as array<string>.
 
     Quotes around a field are removed and ``""`` inside becomes ``"``; text is kept
-    exactly, spaces included. With ``backslash_quotes``, a backslash and a quote inside stand
-    for a quote too. An empty field (``,,`` or ``""``) becomes null. The array holds every
+    exactly, spaces included. With ``backslash_quotes``, a backslash before a quote or another
+    backslash inside goes too. An empty field (``,,`` or ``""``) becomes null. The array holds every
     field, so its size is the line's field count.
     """
-    pattern, quote = (_BACKSLASH_FIELD_PATTERN, r'""|\\"') if backslash_quotes else (_FIELD_PATTERN, '""')
+    pattern, escaped = (_BACKSLASH_FIELD_PATTERN, r'["\\](["\\])') if backslash_quotes else (_FIELD_PATTERN, '"(")')
     raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(pattern), 1)
 
     def unquote(x: Column) -> Column:
         quoted = (F.length(x) >= 2) & x.startswith('"') & x.endswith('"')
-        inner = F.regexp_replace(x.substr(F.lit(2), F.length(x) - F.lit(2)), quote, '"')
+        inner = F.regexp_replace(x.substr(F.lit(2), F.length(x) - F.lit(2)), escaped, "$1")
         return (F.when(x == "", F.lit(None).cast("string"))
                 .when(quoted, F.when(inner == "", F.lit(None).cast("string")).otherwise(inner))
                 .otherwise(x))

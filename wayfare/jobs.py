@@ -17,6 +17,7 @@ from wayfare.plans import feeds as fd
 from wayfare.plans import flights as fl
 from wayfare.plans import graphs as gr
 from wayfare.plans import models as md
+from wayfare.plans import stations as sn
 from wayfare.plans import trips as tr
 from wayfare.session import scratch_path
 from wayfare.sinks import reports as rp
@@ -312,6 +313,35 @@ def carrier_on_time_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return fl.carrier_on_time_share_by_hour(_flights(spark, root))
 
 
+def route_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return fl.route_delay_percentiles(_flights(spark, root))
+
+
+def late_aircraft_delays(spark: SparkSession, root: str) -> DataFrame:
+    return fl.late_aircraft_delays(load(spark, root, "flight_legs"))
+
+
+def one_stop_connections(spark: SparkSession, root: str) -> DataFrame:
+    return fl.one_stop_connections(_flights(spark, root))
+
+
+def load_flight_partitions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Adds the delivered flights to the table at ``target``, or to a new one under the shared folder."""
+    return fd.load_flight_partitions(load(spark, root, "flight_feed"), target or scratch_path(spark, "flights"))
+
+
+def load_station_history(spark: SparkSession, root: str) -> DataFrame:
+    return sn.station_history(load(spark, root, "station_lists"))
+
+
+def departures_per_station_version(spark: SparkSession, root: str) -> DataFrame:
+    return sn.departures_per_station_version(_trips(spark, root), load(spark, root, "station_lists"))
+
+
+def station_dock_pressure(spark: SparkSession, root: str) -> DataFrame:
+    return sn.station_dock_pressure(_trips(spark, root), load(spark, root, "bike_stations"))
+
+
 def unknown_carrier_codes(spark: SparkSession, root: str) -> DataFrame:
     return fd.unknown_carrier_codes(load(spark, root, "flight_feed"), load(spark, root, "carrier_codes"))
 
@@ -396,6 +426,14 @@ def trip_duration_regressor(spark: SparkSession, root: str) -> DataFrame:
     return md.trip_duration_regressor(_trips(spark, root))
 
 
+def flight_delay_holdout(spark: SparkSession, root: str) -> DataFrame:
+    return md.flight_delay_holdout(load(spark, root, "flight_legs"))
+
+
+def trip_duration_holdout(spark: SparkSession, root: str) -> DataFrame:
+    return md.trip_duration_holdout(load(spark, root, "timed_rides"))
+
+
 def station_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return md.station_demand_forecast(_trips(spark, root))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.operators.aggregates import latest_per_key
-from wayfare.schemas import FLIGHT_LINE, TRIP_COLUMNS, TRIP_LINE, LineLayout
+from wayfare.schemas import FLIGHT_LINE, TABLE_SCHEMAS, TRIP_COLUMNS, TRIP_LINE, LineLayout
 from wayfare.sources.feeds import (BAD, GOOD, HEADER, classify_lines, good_rows, is_header_line, read_delivered_files,
                                    rejects)
 from wayfare.sources.lookups import carrier_lookup
@@ -200,6 +200,45 @@ def trip_feed_file_audit(trip_feed: DataFrame) -> DataFrame:
                     F.coalesce("corrected_n", F.lit(0)).cast("bigint").alias("corrected_n")))
 
 
+FLIGHT_FIELDS = [name for name, _ in FLIGHT_LINE.columns]
+
+
+def add_to_flight_table(flight_feed: DataFrame, path: str) -> DataFrame:
+    """Add delivered flights to the table at ``path``, which has one folder per year and month.
+
+    Flights equal in all values are stored once, however often and in whichever files they
+    are delivered; loading a file again adds nothing. Only stored years that the delivery
+    touches are read. Returns the stored table.
+    """
+    spark = flight_feed.sparkSession
+    delivered = good_rows(classify_lines(flight_feed, FLIGHT_LINE)).select(*FLIGHT_FIELDS)
+
+    def stored() -> DataFrame:
+        return spark.read.schema(TABLE_SCHEMAS["flight_records"]).parquet(path).select(*FLIGHT_FIELDS)
+
+    try:
+        current = stored()
+    except AnalysisException:  # nothing stored yet
+        new = delivered.distinct()
+    else:
+        first, last = delivered.agg(F.min("year"), F.max("year")).collect()[0]
+        new = delivered.subtract(current.where(F.col("year").isNull() | F.col("year").between(first, last)))
+    new.write.mode("append").partitionBy("year", "month").parquet(path)
+    return stored()
+
+
+def load_flight_partitions(flight_feed: DataFrame, path: str) -> DataFrame:
+    """Load the feed into the flight table at ``path``; per year and month, the files and
+    well-formed lines of this delivery and all flights stored."""
+    stored = add_to_flight_table(flight_feed, path).groupBy("year", "month").agg(F.count(F.lit(1)).alias("flights"))
+    lines = (good_rows(classify_lines(flight_feed, FLIGHT_LINE)).groupBy("year", "month", "feed_file")
+             .agg(F.count(F.lit(1)).alias("lines")))
+    none = F.lit(0).cast("bigint")
+    both = (lines.select("year", "month", F.lit(1).cast("bigint").alias("files"), "lines", none.alias("flights"))
+            .unionByName(stored.select("year", "month", none.alias("files"), none.alias("lines"), "flights")))
+    return both.groupBy("year", "month").agg(*[F.sum(c).alias(c) for c in ("files", "lines", "flights")])
+
+
 def unknown_carrier_codes(flight_feed: DataFrame, carrier_codes: DataFrame) -> DataFrame:
     """Carrier codes of well-formed delivered lines that the carrier lookup lacks, with row counts."""
     rows = good_rows(classify_lines(flight_feed, FLIGHT_LINE)).where(F.col("carrier").isNotNull())

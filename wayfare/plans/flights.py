@@ -13,7 +13,7 @@ label wins a tie and a score is the group's maximum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.columns import safe_ratio, season_of_month
@@ -367,6 +367,94 @@ def approx_delay_quantiles_per_origin(flights: DataFrame, accuracy: int = 10000)
         "origin", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
+def route_delay_percentiles(flights: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per directed route and month, years pooled: exact count and approximate median and
+    95th percentile of dep_delay_new."""
+    keys = ["origin", "dest", "month"]
+    rows = require_all(flights.select(*keys, "dep_delay_new"), [*keys, "dep_delay_new"])
+    q = F.percentile_approx("dep_delay_new", [0.5, 0.95], accuracy)
+    return rows.groupBy(*keys).agg(n_rows(), q.alias("_q")).select(
+        *keys, "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+
+
+def late_aircraft_delays(legs: DataFrame) -> DataFrame:
+    """Per carrier: departure delay, and the part passed on by the aircraft's late arrival.
+
+    An aircraft's flight inherits delay from the one before it on the same day, if that
+    one ended where this one starts. Flights without a tail number inherit none; each is
+    a window group of its own, so they do not meet in one task.
+    """
+    alone = F.when(F.col("tail_num").isNull(), F.col("flight_id"))
+    turn = Window.partitionBy("tail_num", "fl_date", alone).orderBy("crs_dep_time", "flight_id")
+    late = F.col("dep_delay") + F.col("actual_elapsed_min") - F.col("crs_elapsed_min")
+    inbound = F.when(F.lag("dest").over(turn) == F.col("origin"), F.greatest(F.lag(late).over(turn), F.lit(0.0)))
+    rows = (legs.withColumn("_inbound", F.coalesce(inbound, F.lit(0.0))).where(F.col("dep_delay_new").isNotNull()))
+    sums = rows.groupBy("carrier").agg(
+        n_rows(), F.sum("dep_delay_new").alias("delay_min"),
+        F.sum(F.least("_inbound", "dep_delay_new")).alias("inherited_min"))
+    return sums.withColumn("share", safe_ratio(F.col("inherited_min"), F.col("delay_min")))
+
+
+LATE_AIRCRAFT_DELAYS_SQL = """
+WITH seq AS (
+  SELECT *, dep_delay + actual_elapsed_min - crs_elapsed_min AS late FROM flight_legs),
+turn AS (
+  SELECT carrier, tail_num, origin, dep_delay_new, lag(dest) OVER w AS came_to, lag(late) OVER w AS came_late
+  FROM seq WINDOW w AS (PARTITION BY tail_num, fl_date ORDER BY crs_dep_time NULLS FIRST, flight_id)),
+own AS (
+  SELECT carrier, dep_delay_new,
+         CASE WHEN tail_num IS NOT NULL AND came_to = origin AND came_late > 0 THEN came_late ELSE 0 END AS inbound
+  FROM turn WHERE dep_delay_new IS NOT NULL)
+SELECT carrier, count(*)::BIGINT AS n, sum(dep_delay_new) AS delay_min,
+       sum(least(inbound, dep_delay_new)) AS inherited_min,
+       sum(least(inbound, dep_delay_new)) / nullif(sum(dep_delay_new), 0) AS share
+FROM own GROUP BY carrier
+"""
+
+
+def one_stop_connections(flights: DataFrame, change_min: int = 45) -> DataFrame:
+    """The quickest scheduled connection with one stop, for airports without a nonstop flight.
+
+    Of flights that reach the airport of change at the same minute only the last to leave
+    counts, of those that leave it at the same minute only the first to arrive. So the
+    rows that meet at an airport on a day are bounded by its routes and minutes, however
+    many flights there are.
+    """
+    clock = F.col("crs_dep_time")
+    leaves = F.substring(clock, 1, 2).try_cast("int") * 60 + F.substring(clock, 3, 2).try_cast("int")
+    legs = (require_all(flights.select("fl_date", "origin", "dest", "crs_dep_time", "crs_elapsed_min"),
+                        ["fl_date", "origin", "dest", "crs_elapsed_min"])
+            .where(clock.rlike("^([01][0-9]|2[0-3])[0-5][0-9]$"))
+            .select("fl_date", "origin", "dest", leaves.alias("leaves"), (leaves + F.col("crs_elapsed_min")).alias("arrives")))
+    first = (legs.groupBy("fl_date", "origin", F.col("dest").alias("via"), F.col("arrives").alias("reached"))
+             .agg(F.max("leaves").alias("started")))
+    second = (legs.groupBy("fl_date", F.col("origin").alias("via"), "dest", "leaves")
+              .agg(F.min("arrives").alias("arrives")))
+    quickest = (first.join(second, ["fl_date", "via"])
+                .where((F.col("leaves") >= F.col("reached") + change_min) & (F.col("origin") != F.col("dest")))
+                .select("origin", "dest", "via", (F.col("arrives") - F.col("started")).alias("minutes")))
+    nonstop = flights.select("origin", "dest").distinct()
+    return (argmin_by(quickest, ["origin", "dest"], "minutes", ["via"]).join(nonstop, ["origin", "dest"], "left_anti")
+            .select("origin", "dest", "via", "minutes"))
+
+
+ONE_STOP_CONNECTIONS_SQL = """
+WITH legs AS (
+  SELECT fl_date, origin, dest, substr(crs_dep_time, 1, 2)::INT * 60 + substr(crs_dep_time, 3, 2)::INT AS dep,
+         crs_elapsed_min AS took
+  FROM flight_records
+  WHERE origin IS NOT NULL AND dest IS NOT NULL AND crs_elapsed_min IS NOT NULL
+    AND regexp_full_match(crs_dep_time, '([01][0-9]|2[0-3])[0-5][0-9]')),
+pairs AS (
+  SELECT a.origin, b.dest, a.dest AS via, b.dep + b.took - a.dep AS minutes
+  FROM legs a JOIN legs b ON a.fl_date = b.fl_date AND a.dest = b.origin
+  WHERE b.dep >= a.dep + a.took + 45 AND a.origin <> b.dest)
+SELECT origin, dest, arg_min(via, (minutes, via)) AS via, min(minutes) AS minutes
+FROM pairs p WHERE NOT EXISTS (SELECT 1 FROM flight_records f WHERE f.origin = p.origin AND f.dest = p.dest)
+GROUP BY origin, dest
+"""
+
+
 def approx_distinct_destinations_per_origin(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per origin: a HyperLogLog++ estimate of its distinct destinations."""
     rows = require_all(flights.select("origin", "dest"), ["origin", "dest"])

@@ -9,16 +9,19 @@ partitioning and reruns give the same sets), which is where the model is evaluat
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def held_out(*cols: str, share_pct: int = 20) -> Column:
     """True for about ``share_pct`` percent of rows, chosen by a hash of ``cols``."""
@@ -87,6 +90,70 @@ def trip_duration_regressor(trips: DataFrame) -> DataFrame:
                          F.exp("prediction").alias("predicted_s"), "held_out")
 
 
+def _report(what: str, scored: DataFrame, model, constant) -> None:
+    """Log a model's mean error on later rows beside that of a constant."""
+    row = scored.agg(F.avg(model).alias("model"), F.avg(constant).alias("constant")).collect()[0]
+    if row["model"] is not None:
+        log.warning("%s: mean error %.5f, of a constant %.5f", what, row["model"], row["constant"])
+
+
+def flight_delay_holdout(legs: DataFrame, since: dt.date = dt.date(2023, 1, 1), threshold_min: float = 15.0) -> DataFrame:
+    """Probability of a late departure for flights from ``since`` on, learned from earlier ones.
+
+    Only what is known before the day is used: carrier, airports, month, weekday, hour, and
+    how many flights the aircraft is scheduled for earlier that day, as delays pass on from
+    leg to leg. The squared error is logged beside that of the earlier share of late flights.
+    """
+    alone = F.when(F.col("tail_num").isNull(), F.col("flight_id"))
+    turn = Window.partitionBy("tail_num", "fl_date", alone).orderBy("crs_dep_time", "flight_id")
+    rows = (legs.withColumn("leg", F.row_number().over(turn))
+            .where(F.col("dep_delay_new").isNotNull() & F.col("fl_date").isNotNull())
+            .select("flight_id", "fl_date", (F.col("dep_delay_new") > threshold_min).alias("late"),
+                    *[F.coalesce(F.col(c).cast("string"), F.lit("?")).alias(c)
+                      for c in ("carrier", "origin", "dest", "month", "day_of_week", "leg")],
+                    F.coalesce(F.substring("crs_dep_time", 1, 2), F.lit("?")).alias("hour"))
+            .withColumn("label", F.col("late").cast("double")))
+    known = ["carrier", "origin", "dest", "month", "day_of_week", "hour", "leg"]
+    start = F.lit(since.isoformat()).cast("date")
+    train, later = rows.where(F.col("fl_date") < start), rows.where(F.col("fl_date") >= start)
+    rate = train.agg(F.avg("label")).collect()[0][0]
+    if rate is None or rate in (0.0, 1.0):  # nothing to tell apart
+        return later.select("flight_id", "late", F.lit(rate or 0.0).alias("p_late"))
+    model = Pipeline(stages=_categorical(known) + [
+        VectorAssembler(inputCols=[f"{c}_oh" for c in known], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)]).fit(train)
+    scored = model.transform(later).select("flight_id", "late", vector_to_array("probability")[1].alias("p_late"))
+    label = F.col("late").cast("double")
+    _report("late departures", scored, (F.col("p_late") - label) ** 2, (F.lit(rate) - label) ** 2)
+    return scored
+
+
+def trip_duration_holdout(trips: DataFrame, since: dt.datetime = dt.datetime(2022, 9, 1)) -> DataFrame:
+    """Predicted seconds of trips that start from ``since`` on, learned from earlier ones.
+
+    A linear model of the log duration from both stations, rider type and hour, robust to
+    the few very long trips. The absolute error is logged beside that of the earlier median.
+    """
+    known = ["start_terminal", "end_terminal", "rider_type", "hour"]
+    rows = (trips.where(F.col("start_ts").isNotNull() & (F.col("duration_s") > 0))
+            .withColumn("hour", F.hour("start_ts"))
+            .select("trip_id", "start_ts", "duration_s", F.log("duration_s").alias("label"),
+                    (F.col("start_terminal").eqNullSafe(F.col("end_terminal"))).cast("double").alias("round_trip"),
+                    *[F.coalesce(F.col(c).cast("string"), F.lit("?")).alias(c) for c in known]))
+    start = F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
+    train, later = rows.where(F.col("start_ts") < start), rows.where(F.col("start_ts") >= start)
+    median = train.agg(F.percentile_approx("duration_s", 0.5, 10000)).collect()[0][0]
+    if median is None:
+        return later.select("trip_id", "duration_s", F.lit(1.0).alias("predicted_s"))
+    model = Pipeline(stages=_categorical(known) + [
+        VectorAssembler(inputCols=[*[f"{c}_oh" for c in known], "round_trip"], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", loss="huber", regParam=0.001, maxIter=100)]).fit(train)
+    scored = model.transform(later).select("trip_id", "duration_s", F.exp("prediction").alias("predicted_s"))
+    _report("trip durations", scored, F.abs(F.col("predicted_s") - F.col("duration_s")),
+            F.abs(F.lit(median) - F.col("duration_s")))
+    return scored
+
+
 def station_demand_forecast(trips: DataFrame, recent_days: int = 28) -> DataFrame:
     """Departures per start station and hour expected on the day after the last trip day.
 

@@ -46,6 +46,17 @@ TRIP_COLUMNS: list[tuple[str, str]] = [
 FEED_COLUMNS = [("line_id", "bigint"), ("feed_file", "string"), ("line_no", "int"),
                 ("received_at", "timestamp_ntz"), ("line", "string")]
 
+
+def _retyped(columns: list[tuple[str, str]], kind: str, *names: str) -> list[tuple[str, str]]:
+    return [(name, kind if name in names else old) for name, old in columns]
+
+
+# Station list line, in the order of the fields of a delivered line.
+STATION_COLUMNS: list[tuple[str, str]] = [
+    ("station_id", "int"), ("name", "string"), ("lat", "double"), ("long", "double"),
+    ("dock_count", "int"), ("city", "string"), ("installation", "string"),
+]
+
 TABLE_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "flight_records": FLIGHT_COLUMNS,
     "bike_trips": TRIP_COLUMNS,
@@ -56,6 +67,9 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "bike_stations": [("line_no", "bigint"), ("station_id", "int"), ("name", "string"),
                       ("lat", "double"), ("long", "double"), ("dock_count", "int"),
                       ("city", "string"), ("installation", "string")],
+    "station_lists": FEED_COLUMNS,
+    "flight_legs": [("flight_id", "bigint"), *_retyped(FLIGHT_COLUMNS, "bigint", "fl_num", "dest_airport_id")],
+    "timed_rides": _retyped(TRIP_COLUMNS, "bigint", "start_terminal", "end_terminal", "bike_id"),
 }
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {name: struct(cols) for name, cols in TABLE_COLUMNS.items()}
@@ -69,7 +83,8 @@ class LineLayout:
     field 0 on a header line (compared trimmed and ignoring case); ``datetime`` says
     how date-time fields are written: ``"iso_date"`` for yyyy-MM-dd dates or
     ``"mdy_hm"`` for M/d/yyyy H:mm wall-clock times. With ``backslash_quotes``, a
-    quote inside a quoted field may be written with a backslash before it.
+    quote or backslash inside a quoted field may be written with a backslash before it.
+    A line without a value in one of the ``required`` columns is malformed.
     """
 
     name: str
@@ -77,6 +92,7 @@ class LineLayout:
     header_marker: str
     datetime: str
     backslash_quotes: bool = False
+    required: tuple[str, ...] = ()
 
     @property
     def width(self) -> int:
@@ -85,3 +101,5 @@ class LineLayout:
 
 FLIGHT_LINE = LineLayout("flight", tuple(FLIGHT_COLUMNS), "year", "iso_date")
 TRIP_LINE = LineLayout("trip", tuple(TRIP_COLUMNS), "trip id", "mdy_hm")
+STATION_LINE = LineLayout("station", tuple(STATION_COLUMNS), "station_id", "", backslash_quotes=True,
+                          required=("station_id",))

@@ -11,7 +11,8 @@ Rules:
   Headers may occur anywhere and are dropped.
 * A data line is malformed (``bad``) when it has fewer fields than the layout, or
   when a non-empty field at a typed position does not parse as its type; the
-  reason is ``too_few_fields`` or ``bad_value``.
+  reason is ``too_few_fields`` or ``bad_value``. So is one without a value that the layout
+  requires (``missing_value``).
 * Other lines are ``good`` and become one typed row each; an empty field is null.
 """
 
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.columns import csv_fields, parse_field
@@ -46,9 +47,11 @@ def classify_lines(feed: DataFrame, layout: LineLayout) -> DataFrame:
                for i, (name, kind) in enumerate(layout.columns) if kind != "string"]
     too_few = F.col("_width") < layout.width
     bad_value = reduce(lambda a, b: a | b, invalid)
+    missing = reduce(lambda a, b: a | b, [F.col(name).isNull() for name in layout.required], F.lit(False))
     header = is_header(F.get(F.col("_fields"), 0), layout.header_marker)
-    kind = F.when(header, HEADER).when(too_few | bad_value, BAD).otherwise(GOOD)
-    reason = F.when(header, None).when(too_few, "too_few_fields").when(bad_value, "bad_value")
+    kind = F.when(header, HEADER).when(too_few | bad_value | missing, BAD).otherwise(GOOD)
+    reason = (F.when(header, None).when(too_few, "too_few_fields").when(bad_value, "bad_value")
+              .when(missing, "missing_value"))
     names = [name for name, _ in layout.columns]
     return parsed.select(*feed.columns, kind.alias("kind"), reason.alias("reason"), *names)
 
@@ -79,21 +82,29 @@ def ingest_trip_lines(feed: DataFrame) -> DataFrame:
     return good_rows(classified).select("line_id", "received_at", *[name for name, _ in TRIP_LINE.columns])
 
 
-def read_delivered_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_delivered_files(spark: SparkSession, paths: str | list[str], numbered: bool = False) -> DataFrame:
     """Raw lines of delivered text files as a feed table.
 
     ``feed_file`` is the file's full path and ``received_at`` its modification time;
-    ``line_id`` is unique but not dense. ``line_no`` is not known without reading
-    each file in one task, so it is left null. A byte-order mark opening a file is
-    removed, so the header behind it is still recognised.
+    ``line_id`` is unique but not dense. ``line_no`` is null unless ``numbered``, which
+    reads the files once more: lines are counted per file split, so a large file is still
+    read by many tasks. A byte-order mark opening a file is removed, so the header behind
+    it is still recognised.
     """
-    lines = spark.read.text(paths if isinstance(paths, list) else [paths])
-    return lines.select(
+    lines = spark.read.text(paths if isinstance(paths, list) else [paths]).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("feed_file"),
-        F.lit(None).cast("int").alias("line_no"),
+        F.col("_metadata.file_block_start").alias("_split"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.regexp_replace("value", "^\ufeff", "").alias("line"))
+    line_no = F.lit(None)
+    if numbered:
+        earlier = Window.partitionBy("feed_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+        splits = (lines.groupBy("feed_file", "_split").agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+                  .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+        lines = lines.join(splits, ["feed_file", "_split"])
+        line_no = F.col("line_id") - F.col("_first") + F.col("_before") + 1
+    return lines.select("line_id", "feed_file", line_no.cast("int").alias("line_no"), "received_at", "line")
 
 
 def split_malformed(feed: DataFrame, layout: LineLayout) -> tuple[DataFrame, DataFrame]:

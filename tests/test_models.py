@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -86,8 +87,9 @@ def test_clusters_assign_nearest_center(spark):
     assert all(isinstance(r.trips, int) for r in rows)
 
 
-def test_delays_of_a_later_year_beat_a_constant(spark):
-    root = data_dir("sf0.1")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_delays_of_a_later_year_beat_a_constant(spark, folder):
+    root = data_dir(folder)
     legs = read_table(spark, root, "flight_legs").where("dep_delay_new IS NOT NULL")
     rate = legs.where("fl_date < '2023-01-01'").agg(F.avg((F.col("dep_delay_new") > 15).cast("double"))).collect()[0][0]
     scored = jobs.flight_delay_holdout(spark, root)
@@ -98,8 +100,9 @@ def test_delays_of_a_later_year_beat_a_constant(spark):
     assert r.model <= 0.95 * r.constant, r
 
 
-def test_durations_of_later_trips_beat_the_median(spark):
-    root = data_dir("sf0.1")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_durations_of_later_trips_beat_the_median(spark, folder):
+    root = data_dir(folder)
     trips = read_table(spark, root, "timed_rides").where("start_ts IS NOT NULL AND duration_s > 0")
     start = F.lit("2022-09-01 00:00:00").cast("timestamp_ntz")
     median = trips.where(F.col("start_ts") < start).agg(F.median("duration_s")).collect()[0][0]

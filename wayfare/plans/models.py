@@ -97,12 +97,14 @@ def _report(what: str, scored: DataFrame, model, constant) -> None:
         log.warning("%s: mean error %.5f, of a constant %.5f", what, row["model"], row["constant"])
 
 
-def flight_delay_holdout(legs: DataFrame, since: dt.date = dt.date(2023, 1, 1), threshold_min: float = 15.0) -> DataFrame:
+def flight_delay_holdout(legs: DataFrame, since: dt.date = dt.date(2023, 1, 1), threshold_min: float = 15.0,
+                         effect_variance: float = 0.1) -> DataFrame:
     """Probability of a late departure for flights from ``since`` on, learned from earlier ones.
 
-    Only what is known before the day is used: carrier, airports, month, weekday, hour, and
-    how many flights the aircraft is scheduled for earlier that day, as delays pass on from
-    leg to leg. The squared error is logged beside that of the earlier share of late flights.
+    Only what is known before the day is used: carrier, airports, month, hour, and how many flights
+    the aircraft is scheduled for earlier that day, as delays pass on from leg to leg. Effects
+    are held back by a normal prior of variance ``effect_variance``, so that few flights do not
+    mislead. The squared error is logged beside that of the earlier share of late flights.
     """
     alone = F.when(F.col("tail_num").isNull(), F.col("flight_id"))
     turn = Window.partitionBy("tail_num", "fl_date", alone).orderBy("crs_dep_time", "flight_id")
@@ -110,18 +112,19 @@ def flight_delay_holdout(legs: DataFrame, since: dt.date = dt.date(2023, 1, 1),
             .where(F.col("dep_delay_new").isNotNull() & F.col("fl_date").isNotNull())
             .select("flight_id", "fl_date", (F.col("dep_delay_new") > threshold_min).alias("late"),
                     *[F.coalesce(F.col(c).cast("string"), F.lit("?")).alias(c)
-                      for c in ("carrier", "origin", "dest", "month", "day_of_week", "leg")],
+                      for c in ("carrier", "origin", "dest", "month", "leg")],
                     F.coalesce(F.substring("crs_dep_time", 1, 2), F.lit("?")).alias("hour"))
             .withColumn("label", F.col("late").cast("double")))
-    known = ["carrier", "origin", "dest", "month", "day_of_week", "hour", "leg"]
+    known = ["carrier", "origin", "dest", "month", "hour", "leg"]
     start = F.lit(since.isoformat()).cast("date")
     train, later = rows.where(F.col("fl_date") < start), rows.where(F.col("fl_date") >= start)
-    rate = train.agg(F.avg("label")).collect()[0][0]
+    rate, n = train.agg(F.avg("label"), F.count("label")).collect()[0]
     if rate is None or rate in (0.0, 1.0):  # nothing to tell apart
         return later.select("flight_id", "late", F.lit(rate or 0.0).alias("p_late"))
     model = Pipeline(stages=_categorical(known) + [
         VectorAssembler(inputCols=[f"{c}_oh" for c in known], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)]).fit(train)
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, standardization=False,
+                           regParam=1 / (n * effect_variance))]).fit(train)
     scored = model.transform(later).select("flight_id", "late", vector_to_array("probability")[1].alias("p_late"))
     label = F.col("late").cast("double")
     _report("late departures", scored, (F.col("p_late") - label) ** 2, (F.lit(rate) - label) ** 2)

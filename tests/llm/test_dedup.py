@@ -104,3 +104,17 @@ def test_repeated_passages_are_found_and_measured(make_docs):
     for r in found:
         assert r.start_word <= 20 + r.doc_id and r.end_word >= 80 + r.doc_id and r.equal_words >= 60
     assert repeated_passages(make_docs([])).count() == 0
+
+
+def test_repeated_passages_may_have_added_and_missing_words(make_docs):
+    rng = random.Random(5)
+    short, long = made_up_text(rng, 60).split(), made_up_text(rng, 400).split()
+    added = short[:30] + ["added"] + short[30:]
+    uneven = [w for i, word in enumerate(long) for w in ([word, "more"] if i % 90 == 44 else [] if i % 90 == 89 else [word])]
+    rows = [(i, f"{made_up_text(rng, 40)} {' '.join(words)} {made_up_text(rng, 40)}")
+            for i, words in enumerate((short, added, long, uneven), 1)]
+    found = {(r.doc_id, r.same_as_id): r for r in repeated_passages(make_docs(rows)).collect()}
+    assert set(found) == {(2, 1), (4, 3)}
+    one, many = found[2, 1], found[4, 3]
+    assert (one.start_word, one.end_word, one.same_as_start, one.same_as_end, one.equal_words) == (40, 101, 40, 100, 60)
+    assert (many.start_word, many.end_word, many.same_as_start, many.same_as_end) == (40, 40 + len(uneven), 40, 440)

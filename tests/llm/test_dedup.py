@@ -118,3 +118,14 @@ def test_repeated_passages_may_have_added_and_missing_words(make_docs):
     one, many = found[2, 1], found[4, 3]
     assert (one.start_word, one.end_word, one.same_as_start, one.same_as_end, one.equal_words) == (40, 101, 40, 100, 60)
     assert (many.start_word, many.end_word, many.same_as_start, many.same_as_end) == (40, 40 + len(uneven), 40, 440)
+
+
+def test_passages_are_found_around_phrases_of_earlier_documents(make_docs):
+    rng = random.Random(11)
+    rows, want = [], set()
+    for group in range(0, 400, 10):
+        phrase, others = made_up_text(rng, 40), made_up_text(rng, 20)
+        rows += [(group + i, f"{made_up_text(rng, 30)} {phrase} {made_up_text(rng, 30)}") for i in (1, 2)]
+        rows += [(group + i, f"{made_up_text(rng, 30)} {phrase} {others} {made_up_text(rng, 30)}") for i in (5, 9)]
+        want.add((group + 9, group + 5))
+    assert {(r.doc_id, r.same_as_id) for r in repeated_passages(make_docs(rows)).collect()} == want

@@ -72,7 +72,7 @@ def test_languages_of_unseen_texts(make_docs, spark, tokenizer_dir):
 def test_scores_are_probabilities_and_need_no_frequent_entries(make_docs, spark):
     rows = [(i, text) for i, text in enumerate(["the cat sat", "the dog sat on the mat", None, "", "A zebra ran", "The cat ran"])]
     docs = make_docs(rows)
-    some, none = (score_texts(docs, F.col("doc_id") < 4, kind_col="source", frequent=n).orderBy("doc_id").collect()
+    some, none = (score_texts(docs, F.col("doc_id") < 4, frequent=n).orderBy("doc_id").collect()
                   for n in (1000, 0))
     for a, b in zip(some, none):
         assert a.score == pytest.approx(b.score) and a.base_score == pytest.approx(b.base_score) and a.score < 0
@@ -85,6 +85,42 @@ def test_scores_are_probabilities_and_need_no_frequent_entries(make_docs, spark)
     assert first.agg(F.sum(F.pow(F.lit(10.0), "v0"))).collect()[0][0] == pytest.approx(1.0)
 
 
+def test_scores_follow_the_running_text(make_docs):
+    def plain(texts, scored):
+        """The same model by the book, one byte at a time."""
+        follows = defaultdict(lambda: defaultdict(int))
+        for text in texts:
+            data = b"\0\0\0 " + text.encode() + b"\xff"
+            for at in range(4, len(data)):
+                for order in range(5):
+                    follows[data[at - order:at]][data[at]] += 1
+        total, data = 0.0, b"\0\0\0 " + scored.encode() + b"\xff"
+        for at in range(4, len(data)):
+            chance, gone = 1.0, set()
+            for order in range(4, -1, -1):
+                offered = {b: n for b, n in follows[data[at - order:at]].items() if b not in gone}
+                if not offered:
+                    continue
+                weight = sum(offered.values()) + len(follows[data[at - order:at]].keys() - gone)
+                if data[at] in offered:
+                    chance *= offered[data[at]] / weight
+                    break
+                chance *= len(offered) / weight
+                gone |= offered.keys()
+            else:
+                chance /= 256 - len(gone)
+            total += math.log10(chance)
+        return total
+
+    known = ["red fox, red fox, red hen", "a red fox ran"]
+    scored = ["red fox", "fox red", "Red  zebra"]
+    docs = make_docs(list(enumerate(known + scored)))
+    got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 2).collect()}
+    assert got[2] > got[3] + 0.5
+    for i, text in enumerate(scored, 2):
+        assert got[i] == pytest.approx(plain(known, text))
+
+
 def test_licenses_are_found_despite_changes(make_docs):
     rows = [(1, "é intro.\nReleased under the MIT License. Code"), (2, "Licensed under the new Apache License Version 2.0"),
             (3, "released a license under the sea"), (4, None), (5, "")]

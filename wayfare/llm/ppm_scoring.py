@@ -1,19 +1,15 @@
-"""Text scoring by prediction by partial matching, from whole words down to bytes.
-
-The model is pretrained on a set of documents. A word is first predicted as a whole: from
-the words of its kind of document (its language, say), then from all words. What the known
-words leave over is the escape to spelling it out: a trie of byte contexts predicts each
-byte from the longest context of up to four bytes in which it was seen. Reaching a shorter
-context costs an escape, estimated from how many different bytes followed the longer one,
-and bytes that the longer context already offered are excluded from the shorter one. In
-every context the probabilities add up to 1. The kind of a scored document is not given:
-its probability is the sum over all kinds.
-
-Byte contexts begin at the space before a word, so each distinct word of the corpus is
-worked out once. A text is its words, each closed by a space, and an end mark.
-
-The trie and the vocabulary grow with the corpus and stay distributed. Only the most
-frequent entries, up to a fixed number, go to every worker; the others are joined.
+"""Text scoring by prediction by partial matching over byte contexts.
+
+The model is pretrained on a set of documents: a trie counts which bytes follow every
+context of up to four bytes in their running text, across word limits. Each byte of a text
+is predicted from the longest context that was seen. Reaching a shorter context costs an
+escape, estimated from how many different bytes followed the longer one, and bytes that
+the longer context already offered are excluded from the shorter one. In every context the
+probabilities add up to 1. A text begins after a space and is closed by an end mark.
+
+The trie and the vocabulary of the base model grow with the corpus and stay distributed.
+Only the most frequent entries, up to a fixed number, go to every worker; the others are
+joined.
 """
 
 from __future__ import annotations
@@ -31,49 +27,38 @@ from wayfare.llm.words import Words, find_words, small_slices, spread
 from wayfare.session import cut_lineage
 
 ORDER = 4
-FREQUENT_ENTRIES = 300_000
-DISCOUNT = 0.75
-MOST_KINDS = 8
+FREQUENT_ENTRIES = 1_000_000
 _SPACE, _END = 32, 255
 _END_KEY = -1
 
 
-def _count_words(docs: DataFrame, kinds: int) -> DataFrame:
-    """``key``, ``word``, ``seen`` (occurrences in all texts) and ``trained_0, ...`` (in the
-    training texts of each kind), the end mark included. ``kind`` is -1 for other texts."""
-    names = ["seen", *[f"trained_{k}" for k in range(kinds)]]
+def _count_words(docs: DataFrame) -> DataFrame:
+    """``key``, ``seen`` (occurrences in all texts) and ``trained`` (in those to learn from) of
+    every word, the end mark included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_slices(batch, "text"):
-                words = find_words(part.column("text"))
-                kind = np.asarray(part.column("kind"))
-                keys, first, back = np.unique(words.hashes, return_index=True, return_inverse=True)
-                cell = back * (kinds + 1) + np.repeat(kind, np.diff(words.bounds)) + 1
-                counts = np.bincount(cell, minlength=len(keys) * (kinds + 1)).reshape(-1, kinds + 1)
-                ends = np.bincount(kind + 1, minlength=kinds + 1)
-                counts = np.concatenate([counts, ends[None]])
-                lengths = words.ends[first] - words.starts[first]
-                offsets = np.concatenate([[0], np.cumsum(np.append(lengths, 1))]).astype(np.int32)
-                data = np.append(words.data[spread(words.starts[first], lengths)], np.uint8(_END))
-                text = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+                keys, bounds = _word_keys(part.column("text"))
+                keys, back = np.unique(keys, return_inverse=True)
+                trained = np.repeat(np.asarray(part.column("trained")), np.diff(bounds))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(keys.view(np.int64), _END_KEY)), text, pa.array(counts.sum(axis=1)),
-                     *(pa.array(c) for c in counts.T[1:])], names=["key", "word", *names])
+                    [pa.array(keys), pa.array(np.bincount(back, minlength=len(keys))),
+                     pa.array(np.bincount(back, trained, minlength=len(keys)).astype(np.int64))],
+                    names=["key", "seen", "trained"])
 
-    schema = ", ".join(["key long, word binary", *[f"{n} long" for n in names]])
-    return (docs.select("text", "kind").mapInArrow(count, schema)
-            .groupBy("key", "word").agg(*[F.sum(n).alias(n) for n in names]))
+    return (docs.select("text", "trained").mapInArrow(count, "key long, seen long, trained long")
+            .groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained")))
 
 
-def _transitions(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every word and its closing space, the four bytes before it and
-    itself as one integer; and where each word begins."""
+def _transitions(words: pa.Array, end: int = _END) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of every row and the ``end`` that closes it, the four bytes before it
+    and itself as one integer; and where each row begins."""
     words = words.cast(pa.large_binary())
     ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
     lengths = np.diff(ends)
     bounds = np.concatenate([[0], np.cumsum(lengths + 1)])
-    data = np.full(bounds[-1], _SPACE, np.uint64)
+    data = np.full(bounds[-1], end, np.uint64)
     data[spread(bounds[:-1], lengths)] = np.frombuffer(words.buffers()[2], np.uint8)[ends[0]:ends[-1]]
     place = np.arange(len(data)) - np.repeat(bounds[:-1], lengths + 1)
     code = data.copy()
@@ -88,22 +73,24 @@ def _context(order: int) -> Column:
     return F.col("context").bitwiseAND(F.lit((1 << (8 * order)) - 1))
 
 
-def byte_probabilities(words: DataFrame) -> DataFrame:
+def byte_probabilities(words: DataFrame, end: int = _SPACE) -> DataFrame:
     """``key`` (a context and the byte that follows), ``seen`` and ``v0``, the log10 probability.
 
-    Every distinct training word counts once: spelling is for words that are not known yet.
+    ``word`` holds the bytes of a word or a whole text, which the byte ``end`` closes, and
+    ``trained`` how often it counts; those that count 0 times only have their keys listed.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, bounds = _transitions(batch.column("word"))
-            keys, back = np.unique(codes, return_inverse=True)
-            known = np.repeat(np.asarray(batch.column("known")), np.diff(bounds))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(np.bincount(back, known, minlength=len(keys)).astype(np.int64)),
-                 pa.array(np.bincount(back, minlength=len(keys)))], names=["key", "n", "seen"])
-
-    top = (words.select("word", (F.col("trained") > 0).cast("int").alias("known")).mapInArrow(count, "key long, n long, seen long").groupBy("key")
+            for part in small_slices(batch, "word"):
+                codes, bounds = _transitions(part.column("word"), end)
+                keys, back = np.unique(codes, return_inverse=True)
+                trained = np.repeat(np.asarray(part.column("trained")), np.diff(bounds))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), pa.array(np.bincount(back, trained, minlength=len(keys)).astype(np.int64)),
+                     pa.array(np.bincount(back, minlength=len(keys)))], names=["key", "n", "seen"])
+
+    top = (words.select("word", "trained").mapInArrow(count, "key long, n long, seen long").groupBy("key")
            .agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
            .select("key", F.shiftright("key", 8).alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("byte"),
                    "n", "seen"))
@@ -192,76 +179,38 @@ def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys, bounds
 
 
-def _kinds(docs: DataFrame, train: Column, kind_col: str | None) -> list:
-    """The most frequent kinds of training documents; all others, and none, form one more."""
-    if kind_col is None:
-        return []
-    counts = docs.where(train & F.col(kind_col).isNotNull()).groupBy(F.col(kind_col).alias("kind")).count()
-    return [r["kind"] for r in counts.orderBy(F.desc("count"), "kind").limit(MOST_KINDS - 1).collect()]
-
-
-def _word_chances(words: DataFrame, kinds: int) -> list[Column]:
-    """log10 probability of a word in each kind of document; ``spelled`` is that of its bytes."""
-    columns = ["trained", *[f"trained_{k}" for k in range(kinds)]]
-    totals = words.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns],
-                       *[F.count_if(F.col(c) > 0).alias(f"{c}_words") for c in columns]).collect()[0]
-
-    def blend(column: str, rest: Column) -> Column:
-        if not totals[column]:
-            return rest
-        known = F.greatest(F.col(column) - F.lit(DISCOUNT), F.lit(0.0)) / totals[column]
-        return known + rest * (DISCOUNT * totals[f"{column}_words"] / totals[column])
-
-    overall = blend("trained", F.pow(F.lit(10.0), F.greatest("spelled", F.lit(-290.0))))
-    # A word too long for a double is spelled out in every kind alike.
-    return [F.when(F.col("spelled") < -290, F.col("spelled")).otherwise(F.log10(blend(c, overall))) for c in columns[1:]]
-
-
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text",
-                kind_col: str | None = None, frequent: int = FREQUENT_ENTRIES) -> DataFrame:
+                frequent: int = FREQUENT_ENTRIES) -> DataFrame:
     """The log10 probability of every whole text, learned from the rows where ``train`` holds.
 
     One row per row of ``docs``: ``doc_id``, ``trained_on``, ``n_tokens`` (words and the end
     mark), ``n_known`` (those seen in training), ``train_tokens``, ``base_score`` (single
-    words with one added to every count) and ``score`` (this model). ``kind_col`` names what
-    tells kinds of training documents apart; it is not read for the scored ones.
+    words with one added to every count) and ``score`` (this model, over all bytes of the
+    text and the end mark).
 
-    ASCII capitals count as small letters. A null text is an empty one, a null ``train``
-    means no, a null kind is one of the rest; repeated rows are scored separately. An empty
-    table gives no rows. Words are told apart by 64-bit hashes.
+    For words, ASCII capitals count as small letters; bytes are taken as they are. A null
+    text is an empty one, a null ``train`` means no; repeated rows are scored separately. An
+    empty table gives no rows. Words are told apart by 64-bit hashes.
     """
-    names = _kinds(docs, train, kind_col)
-    kind = F.lit(len(names))
-    for k, name in enumerate(names):
-        kind = F.when(F.col(kind_col) == name, k).otherwise(kind)
-    kinds = len(names) + 1
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-                              F.when(train, kind).otherwise(-1).alias("kind"), F.col(text_col).alias("text")), "texts")
-    trained = sum((F.col(f"trained_{k}") for k in range(kinds)), F.lit(0))
-    words = stored(_count_words(rows, kinds).withColumn("trained", trained)
-                   .withColumn("row", F.monotonically_increasing_id()), "words")
+                              F.when(train, 1).otherwise(0).alias("trained"), F.col(text_col).alias("text")), "texts")
+    words = stored(_count_words(rows), "words")
     tokens, distinct = words.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("trained") > 0)).collect()[0]
-    chances = cut_lineage(byte_probabilities(words))
-    spelled = sum_values(words, chances, "word", _transitions, frequent).select("row", F.col("v0").alias("spelled"))
-    values = stored(words.join(spelled, "row").select(
-        "key", "seen", (F.col("trained") > 0).cast("double").alias("v0"),
-        F.log10((F.col("trained") + 1) / F.lit(float(tokens + distinct + 1))).alias("v1"),
-        *[c.alias(f"v{k + 2}") for k, c in enumerate(_word_chances(words, kinds))]), "word-scores")
-    sums = sum_values(rows, values, "text", _word_keys, frequent)
-
-    shares = {r["kind"]: r["count"] for r in rows.where("kind >= 0").groupBy("kind").count().collect()}
-    likely = [F.col(f"v{k + 2}") + float(np.log10(n / sum(shares.values()))) for k, n in sorted(shares.items())]
-    likely = likely or [F.col("v2")]
-    best = F.greatest(*likely) if len(likely) > 1 else likely[0]
-    score = best + F.log10(sum((F.pow(F.lit(10.0), one - best) for one in likely), F.lit(0.0)))
-    return (rows.select("row", "doc_id", "kind").join(sums, "row")
-            .select("doc_id", (F.col("kind") >= 0).alias("trained_on"), F.col("items").alias("n_tokens"),
+    values = words.select("key", "seen", (F.col("trained") > 0).cast("double").alias("v0"),
+                          F.log10((F.col("trained") + 1) / F.lit(float(tokens + distinct + 1))).alias("v1"))
+    base = sum_values(rows, values, "text", _word_keys, frequent)
+
+    texts = rows.select("row", "trained", F.coalesce("text", F.lit("")).cast("binary").alias("word"))
+    chances = stored(byte_probabilities(texts, _END), "byte-scores")
+    score = sum_values(texts, chances, "word", _transitions, frequent).select("row", F.col("v0").alias("score"))
+    return (rows.select("row", "doc_id", "trained").join(base, "row").join(score, "row")
+            .select("doc_id", (F.col("trained") > 0).alias("trained_on"), F.col("items").alias("n_tokens"),
                     F.round("v0").cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-                    F.col("v1").alias("base_score"), score.alias("score")))
+                    F.col("v1").alias("base_score"), "score"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all documents by a model of six sevenths of them; the others are held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    scores = score_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), ~held_out, kind_col="lang")
+    scores = score_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

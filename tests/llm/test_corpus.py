@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wayfare.llm.hamming_search import binary_codes, nearest_codes
 from wayfare.llm.language_id import fit_languages, identify_languages
-from wayfare.llm.license_scan import scan_licenses
+from wayfare.llm.license_scan import full_texts, scan_licenses
 from wayfare.llm.packing import pack_documents
 from wayfare.llm.ppm_scoring import byte_probabilities, score_texts
 from wayfare.llm.source_mixing import mix_sources
@@ -129,6 +129,20 @@ def test_licenses_are_found_despite_changes(make_docs):
                    (2, "Apache-2.0"): "Licensed under the new Apache License Version 2.0"}
 
 
+def test_usual_notices_and_full_texts_are_licenses(make_docs):
+    mpl = full_texts()["MPL-2.0-text"]
+    rows = [(1, "x Released under MIT License."), (2, "Licensed under CC BY-SA 4.0"), (3, "Licensed under CC BY-NC 4.0"),
+            (4, "Licensed under CC BY 4.0"), (5, f"Intro. {mpl} More."), (6, "Released under the ISC License"),
+            (7, "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                "Affero General Public License as published by the Free Software Foundation")]
+    got = defaultdict(dict)
+    for r in scan_licenses(make_docs(rows)).collect():
+        got[r.doc_id][r.license] = r.coverage
+    assert got.pop(5)["MPL-2.0-text"] == 1
+    assert got == {1: {"MIT": 0.8}, 2: {"CC-BY-SA-4.0": 1}, 3: {"CC-BY-NC-4.0": 1}, 4: {"CC-BY-4.0": 1}, 6: {"ISC": 1},
+                   7: {"AGPL-notice": 1}}
+
+
 def test_nearest_codes_match_a_full_scan(spark):
     rng = random.Random(1)
     codes = {i: 7 if i % 3 == 0 else rng.getrandbits(63) & rng.getrandbits(63) for i in range(120)}

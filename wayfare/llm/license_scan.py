@@ -1,16 +1,17 @@
-"""License notices in documents, by winnowed fingerprints and banded alignment.
+"""License notices and full license texts in documents.
 
-The templates' runs of three words are fingerprinted, and of every two neighbouring runs
-the one with the smaller hash is kept, in texts and templates alike; a shared passage of
-four words always shares a fingerprint. The fingerprints form an inverted index from hash
-to template and place. Where a text hits it, its words around the hit are aligned with the
-template's, within a band, which tolerates changed, missing and added words.
+A passage that has 80 % of a template's words in order has as many words of the template's
+vocabulary within a window little longer than the template. Only windows that do are
+compared with it, by the longest common subsequence, which tolerates changed, missing and
+added words; so no passage above the threshold is passed over.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator
+from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm.words import find_words, mix, small_slices
+from wayfare.llm.words import find_words, small_slices
 
 # Notices as their licenses recommend them or as they are commonly written.
 TEMPLATES = {
@@ -32,54 +33,94 @@ TEMPLATES = {
                  "provided that the following conditions are met",
     "GPL-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                   "General Public License as published by the Free Software Foundation",
+    "LGPL-notice": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                   "Lesser General Public License as published by the Free Software Foundation",
+    "AGPL-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                   "Affero General Public License as published by the Free Software Foundation",
+    "MPL-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0",
+    "ISC": "Released under the ISC License",
+    "ISC-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+                 "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                 "copies",
+    "BSD": "Released under the BSD License",
+    "CC-BY-4.0": "Licensed under CC BY 4.0",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
+    "CC-BY-long": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "CC-BY-SA-long": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "CC-BY-NC-long": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
 }
-RUN_WORDS = 3
+LEAST_WORDS = 3
 LEAST_COVERAGE = 0.8
 SCHEMA = "doc_id long, license string, coverage double, start_byte long, end_byte long, passage string"
 
 
-def fingerprints(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Places of the kept three-word runs, of all rows. A row with one run keeps it."""
-    runs = len(hashes) - RUN_WORDS + 1
-    if runs <= 0:
-        return np.zeros(0, np.int64)
-    value = hashes[:runs]
-    for j in range(1, RUN_WORDS):
-        value = mix(value + hashes[j:runs + j])
-    row = np.searchsorted(bounds, np.arange(len(hashes)), side="right")
-    whole = row[:runs] == row[RUN_WORDS - 1:]
-    value = np.where(whole, value, ~np.uint64(0))
-    next_smaller = np.append(value[1:] < value[:-1], False)
-    keep = np.zeros(runs, bool)
-    at = np.flatnonzero(whole)
-    keep[np.where(next_smaller[at] & np.append(whole[1:], False)[at], at + 1, at)] = True
-    return np.flatnonzero(keep)
-
-
-def run_hash(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    value = hashes[at]
-    for j in range(1, RUN_WORDS):
-        value = mix(value + hashes[at + j])
-    return value
-
-
-def align(template: np.ndarray, text: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
-    """Matched template words, and the first and last-plus-one text word they match.
-
-    Word ``i`` of the template may match words ``i + shift - band`` to ``i + shift + band``
-    of the text; both sides may skip words.
-    """
-    best = {shift + d: (0, 0, 0) for d in range(-band - 1, band + 1)}  # by the last text word used
-    for i, word in enumerate(template):
-        row: dict[int, tuple[int, int, int]] = {}
-        for j in range(i + shift - band, i + shift + band + 1):
-            choices = [best.get(j, (0, 0, 0)), row.get(j - 1, (0, 0, 0))]
-            if 0 <= j < len(text) and text[j] == word:
-                matched, start, _ = best.get(j - 1, (0, 0, 0))
-                choices.append((matched + 1, start if matched else j, j + 1))
-            row[j] = max(choices, key=lambda c: (c[0], c[1] - c[2]))
-        best = row
-    return max(best.values(), key=lambda c: (c[0], c[1] - c[2]))
+@cache
+def full_texts() -> dict[str, str]:
+    """The whole texts of common licenses, without their copyright lines."""
+    return {f"{path.stem}-text": path.read_text("utf-8") for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+
+
+class Template:
+    """The words of a template as numbers, and where each of them occurs as a bit mask."""
+
+    def __init__(self, words: np.ndarray, least_coverage: float):
+        self.size = len(words)
+        self.least = max(1, math.ceil(least_coverage * self.size - 1e-9))
+        self.window = self.size + 2 * max(2, self.size // 5)
+        self.counts = np.bincount(words)
+        self.masks: tuple[dict[int, int], dict[int, int]] = ({}, {})
+        for masks, order in zip(self.masks, (words, words[::-1])):
+            for i, word in enumerate(order.tolist()):
+                masks[word] = masks.get(word, 0) | 1 << i
+
+    def common(self, text: list[int], backwards: bool = False) -> tuple[int, int]:
+        """Length of the longest common subsequence, and after how many words it is reached."""
+        masks, full = self.masks[backwards], (1 << self.size) - 1
+        free, fewest, end = full, self.size, 0
+        for i, word in enumerate(text, 1):
+            if mask := masks.get(word):
+                used = free & mask
+                free = ((free + used) | (free - used)) & full
+                if (left := free.bit_count()) < fewest:
+                    fewest, end = left, i
+        return self.size - fewest, end
+
+    def may_match(self, text: np.ndarray) -> bool:
+        found = np.bincount(text, minlength=len(self.counts))[:len(self.counts)]
+        return int(np.minimum(found, self.counts).sum()) >= self.least and self.common(text.tolist())[0] >= self.least
+
+    def matches(self, text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Matched words, start and end of each passage that begins at one of ``starts`` or later."""
+        k = 0
+        while k < len(starts):
+            at = int(starts[k])
+            if not self.may_match(text[at:at + self.size + self.window]):
+                k = int(np.searchsorted(starts, at + self.size))
+                continue
+            for _ in range(2):  # the first window may begin before the passage and cut its end
+                part = text[at:at + self.window].tolist()
+                matched, end = self.common(part)
+                if matched < self.least:
+                    break
+                start = end - self.common(part[:end][::-1], backwards=True)[1]
+                found = matched, at + start, at + end
+                at += start
+            else:
+                yield found
+                k = int(np.searchsorted(starts, found[2]))
+                continue
+            k += 1
+
+
+def most_specific(found: list[tuple[int, int, int, int]], known: list[Template]) -> list[tuple[int, int, int, int]]:
+    """``found`` (template, matched words, start, end) without those that another template of
+    similar length fits better: a CC BY-NC notice also has all words of a CC BY notice."""
+    def beaten(one: tuple[int, int, int, int]) -> bool:
+        return any(two[2] < one[3] and one[2] < two[3] and two[1] < 2 * one[1]
+                   and (one[1], -known[one[0]].size) < (two[1], -known[two[0]].size) for two in found)
+
+    return [one for one in found if not beaten(one)]
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, id_col: str = "doc_id",
@@ -88,52 +129,52 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, id_c
 
     ``coverage`` is the share of the template's words found in order; ``start_byte`` and
     ``end_byte`` delimit the ``passage`` in the UTF-8 text. Case and punctuation don't
-    count. A null or empty text has no match; null ids stay null; a repeated row gives its
-    matches again. Templates of fewer than three words are an error. They travel with the
-    query, so they should be a license list, not a corpus.
+    count. Where templates of similar length match the same words, the one with the most
+    matched words stays, or the shorter one. A null or empty text has no match; null ids stay null; a repeated
+    row gives its matches again. Templates of fewer than three words are an error. They
+    travel with the query, so they should be a license list, not a corpus.
     """
-    templates = TEMPLATES if templates is None else templates
+    templates = TEMPLATES | full_texts() if templates is None else templates
     names = list(templates)
     found = find_words(pa.array(list(templates.values()), pa.string()), letters_only=True)
-    words = [found.hashes[a:b] for a, b in zip(found.bounds, found.bounds[1:])]
-    if any(len(w) < RUN_WORDS for w in words):
-        raise ValueError(f"a template needs at least {RUN_WORDS} words")
-    index: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for number, own in enumerate(words):
-        for at in range(len(own) - RUN_WORDS + 1):
-            index[int(run_hash(own, np.array([at]))[0])].append((number, at))
-    keys = np.array(sorted(index), dtype=np.uint64)
-
-    def matches(text: np.ndarray, hits: list[int]) -> Iterator[tuple[int, float, int, int]]:
-        reached: dict[int, int] = {}
-        for at in hits:
-            for number, place in index[int(run_hash(text, np.array([at]))[0])]:
-                own = words[number]
-                if at < reached.get(number, 0):
-                    continue
-                band = max(2, len(own) // 5)
-                low = max(0, at - place - band)
-                part = text[low:at - place + len(own) + band]
-                matched, start, end = align(own, part, at - place - low, band)
-                if matched >= least_coverage * len(own):
-                    reached[number] = low + end
-                    yield number, matched / len(own), low + start, low + end
+    if len(names) and np.diff(found.bounds).min() < LEAST_WORDS:
+        raise ValueError(f"a template needs at least {LEAST_WORDS} words")
+    keys, numbers = np.unique(found.hashes, return_inverse=True)
+    known = [Template(numbers[a:b], least_coverage) for a, b in zip(found.bounds, found.bounds[1:])]
+    # One more column for words that no template has.
+    member = np.zeros((len(names), len(keys) + 1), bool)
+    member[np.repeat(np.arange(len(names)), np.diff(found.bounds)), numbers] = True
+
+    def matches(codes: np.ndarray, bounds: np.ndarray) -> dict[int, list[tuple[int, int, int, int]]]:
+        """By row: template, matched words, start and end."""
+        out: dict[int, list[tuple[int, int, int, int]]] = {}
+        stop = np.repeat(bounds[1:], np.diff(bounds))
+        for number, template in enumerate(known):
+            inside = member[number][codes]
+            total = np.concatenate([[0], np.cumsum(inside)])
+            at = np.flatnonzero(inside)
+            at = at[total[np.minimum(at + template.window, stop[at])] - total[at] >= template.least]
+            row_of = np.searchsorted(bounds, at, side="right") - 1
+            for row in np.unique(row_of):
+                first, last = bounds[row], bounds[row + 1]
+                starts = at[np.searchsorted(row_of, row):np.searchsorted(row_of, row, side="right")] - first
+                for match in template.matches(codes[first:last], starts):
+                    out.setdefault(int(row), []).append((number, *match))
+        return out
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_slices(batch, "text"):
                 text = find_words(part.column("text"), letters_only=True)
-                kept = fingerprints(text.hashes, text.bounds)
-                kept = kept[np.isin(run_hash(text.hashes, kept), keys)]
-                row_of = np.searchsorted(text.bounds, kept, side="right") - 1
-                rows = []
-                for row in np.unique(row_of):
-                    first, last = text.bounds[row], text.bounds[row + 1]
-                    raw = part.column("text")[int(row)].as_py().encode()
-                    origin = row_starts(part.column("text"))[row]
-                    for number, share, start, end in matches(text.hashes[first:last], (kept[row_of == row] - first).tolist()):
+                codes = np.searchsorted(keys, text.hashes)
+                codes[keys[np.minimum(codes, len(keys) - 1)] != text.hashes] = len(keys)
+                origins, rows = row_starts(part.column("text")), []
+                for row, passages in sorted(matches(codes, text.bounds).items()):
+                    first, origin = text.bounds[row], origins[row]
+                    raw = part.column("text")[row].as_py().encode()
+                    for number, matched, start, end in most_specific(passages, known):
                         a, b = int(text.starts[first + start] - origin), int(text.ends[first + end - 1] - origin)
-                        rows.append((part.column("doc_id")[int(row)].as_py(), names[number], share, a, b,
+                        rows.append((part.column("doc_id")[row].as_py(), names[number], matched / known[number].size, a, b,
                                      raw[a:b].decode("utf-8", "replace")))
                 columns = list(zip(*rows)) or [[]] * 6
                 kinds = [pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.string()]

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayfare.llm.hamming_search import binary_codes, nearest_codes
-from wayfare.llm.language_id import fit_languages, identify_languages
+from wayfare.llm.language_id import fit_languages, identify_languages, in_known_language
 from wayfare.llm.license_scan import full_texts, scan_licenses
 from wayfare.llm.packing import pack_documents
 from wayfare.llm.ppm_scoring import byte_probabilities, score_texts
@@ -69,6 +69,21 @@ def test_languages_of_unseen_texts(make_docs, spark, tokenizer_dir):
     assert {r.lang_pred for r in identify_languages(tests, empty).collect()} == {"und"}
 
 
+def test_only_learned_languages_stay(spark, tokenizer_dir):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    model = fit_languages(docs, os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))
+    rng = random.Random(1)
+    # Letter noise made up for the test, and Finnish, Hungarian and Russian, which no label teaches.
+    noise = " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(60))
+    others = [noise, "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+              "Minden emberi lény szabadon születik és egyenlő méltósága és joga van.",
+              "Все люди рождаются свободными и равными в своем достоинстве и правах.", "12 $"]
+    rows = docs.union(spark.createDataFrame([(-i, text, None) for i, text in enumerate(others, 1)], docs.schema))
+    kept = {r.doc_id for r in in_known_language(rows, docs, model).select("doc_id").collect()}
+    assert not {i for i in kept if i < 0}
+    assert {r.doc_id for r in docs.select("doc_id").collect()} == kept
+
+
 def test_scores_are_probabilities_and_need_no_frequent_entries(make_docs, spark):
     rows = [(i, text) for i, text in enumerate(["the cat sat", "the dog sat on the mat", None, "", "A zebra ran", "The cat ran"])]
     docs = make_docs(rows)

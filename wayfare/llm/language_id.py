@@ -34,6 +34,7 @@ ROWS_PER_LANGUAGE = 2000
 ROUNDS = 3
 SMOOTHING = 0.05
 UNKNOWN = "und"
+MARGIN, SHORT_TEXT = 0.5, 20
 _SPACE = 32
 
 
@@ -240,17 +241,19 @@ def _has_letter(words: Words, texts: pa.Array) -> np.ndarray:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
-                       label: str = "lang_pred", score: str = "score") -> DataFrame:
+                       label: str = "lang_pred", score: str = "score", fit: str | None = None) -> DataFrame:
     """``docs`` with the most likely language of each whole text and its posterior probability.
 
     A null text and a text without any letter get ``und`` and a score of 0, as does every
     text when the model knows no language; ties go to the language first in the alphabet.
     Other columns, of any names but the two new ones, pass through; columns that have
-    those names are replaced.
+    those names are replaced. ``fit`` names one more column for the natural log probability
+    per byte in that language.
     """
-    kept = docs.drop(label, score)
+    added = [score] if fit is None else [score, fit]
+    kept = docs.drop(label, *added)
     schema = T.StructType([*kept.schema.fields, T.StructField(label, T.StringType()),
-                           T.StructField(score, T.DoubleType())])
+                           *(T.StructField(name, T.DoubleType()) for name in added)])
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one number per piece and language
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,22 +263,44 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                 texts = part.column(text_col)
                 words = find_words(texts, lower=False)
                 known = _has_letter(words, texts)
-                best, sure = np.zeros(len(part), np.int64), np.zeros(len(part))
+                best, sure, fits = np.zeros(len(part), np.int64), np.zeros(len(part)), np.zeros(len(part))
                 if own.languages:
                     total = own.score_texts(words)
                     best = total.argmax(axis=1)
                     sure = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+                    size = np.concatenate([[0], np.cumsum(words.ends - words.starts + 1)])[words.bounds]
+                    fits = (total.max(axis=1) - np.log(own.priors)[best]) / np.maximum(np.diff(size), 1)
                 else:
                     known[:] = False
                 names = np.array([*own.languages, UNKNOWN], dtype=object)
                 labels = names[np.where(known, best, len(own.languages))]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(labels, pa.string()),
-                                                  pa.array(np.where(known, sure, 0.0))],
-                                                 names=[*part.schema.names, label, score])
+                numbers = [pa.array(np.where(known, values, 0.0)) for values in (sure, fits)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(labels, pa.string()), *numbers[:len(added)]],
+                                                 names=[*part.schema.names, label, *added])
 
     return kept.mapInArrow(predict, schema)
 
 
+def in_known_language(docs: DataFrame, labelled: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` is in a language that ``model`` has learned.
+
+    A text goes if it has no letter, or if its log probability per character lies by more
+    than ``MARGIN`` below that of 99 % of the ``labelled`` texts of the most likely language.
+    The margin is wider for texts of a few words, where one rare name weighs much.
+    """
+    examples = _sample(labelled.where("lang is not null and text is not null and doc_id is not null"), ROWS_PER_LANGUAGE)
+    size = F.greatest(F.length("text"), F.lit(1))
+    fit = F.col("_fit") * F.octet_length("text") / size
+    usual = (identify_languages(examples, model, label="_language", score="_certainty", fit="_fit")
+             .where("_language = lang").groupBy("lang").agg(F.percentile_approx(fit, 0.01, 10000).alias("low")).collect())
+    least = F.lit(float("-inf"))
+    for row in usual:
+        least = F.when(F.col("_language") == row["lang"], F.lit(row["low"]) - MARGIN * (1 + SHORT_TEXT / size)).otherwise(least)
+    found = identify_languages(docs, model, label="_language", score="_certainty", fit="_fit")
+    return (found.where((F.col("_language") != UNKNOWN) & (fit >= least))
+            .drop("_language", "_certainty", "_fit"))
+
+
 def default_pieces() -> str:
     """The many-language byte-level vocabulary in the folder named by ``TOKENIZER_DIR``."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from wayfare import jobs
 
 FOLDERS = ["sf0.01", "odd"]

@@ -9,7 +9,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from wayfare import jobs
 from wayfare.schemas import FLIGHT_LINE, TRIP_LINE
 

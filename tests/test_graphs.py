@@ -7,7 +7,7 @@ from collections import defaultdict, deque
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from wayfare import jobs
 
 FOLDERS = ["sf0.001", "odd"]

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from wayfare import jobs
 from wayfare.plans import models as md
 from wayfare.sources.tables import read_table

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
+from support import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 from wayfare import jobs
 from wayfare.plans import flights as fl
 from wayfare.plans import stations as sn

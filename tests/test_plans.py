@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from wayfare import jobs
 
 BATCH = ["flights_per_carrier", "carrier_performance_summary", "fastest_carrier_per_route_month",

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
+from support import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 from test_feeds import expected
 from wayfare import jobs
 from wayfare.schemas import FLIGHT_LINE, TRIP_LINE

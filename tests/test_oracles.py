@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 from wayfare import jobs
 from wayfare.plans import flights as fl
+from wayfare.plans import graphs as gr
 from wayfare.plans import stations as sn
 from wayfare.plans import trips as tr
 from wayfare.sources import lookups as lk
@@ -70,6 +71,9 @@ CASES = {
     "carrier_on_time_share_by_hour": fl.CARRIER_ON_TIME_SHARE_BY_HOUR_SQL,
     "late_aircraft_delays": fl.LATE_AIRCRAFT_DELAYS_SQL,
     "one_stop_connections": fl.ONE_STOP_CONNECTIONS_SQL,
+    "airport_delay_before_departure": fl.AIRPORT_DELAY_BEFORE_DEPARTURE_SQL,
+    "airport_clustering": gr.AIRPORT_CLUSTERING_SQL,
+    "peak_bikes_in_use": tr.PEAK_BIKES_IN_USE_SQL,
     "station_dock_pressure": sn.STATION_DOCK_PRESSURE_SQL,
 }
 

@@ -126,6 +126,24 @@ def parse_field(text: Column, kind: str, datetime: str) -> Column:
     raise ValueError(f"unsupported field type {kind}")
 
 
+HHMM_PATTERN = "^([01][0-9]|2[0-3])[0-5][0-9]$"
+
+
+def seconds_at(date: Column | str, hhmm: Column | str) -> Column:
+    """Seconds from 1970 to a wall-clock time written HHMM on ``date``; null if not a real time."""
+    text = _col(hhmm)
+    of_day = F.substring(text, 1, 2).try_cast("int") * 3600 + F.substring(text, 3, 2).try_cast("int") * 60
+    return F.when(text.rlike(HHMM_PATTERN), F.unix_date(_col(date)).cast("bigint") * 86400 + of_day)
+
+
+def wall_clock(micros: Column) -> Column:
+    """The wall-clock time that lies ``micros`` microseconds after the start of 1970."""
+    start = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    day = 86_400_000_000
+    return start + F.make_dt_interval(days=F.floor(micros / day).cast("int"),
+                                      secs=(F.pmod(micros, F.lit(day)) / F.lit(1_000_000)).cast("decimal(18,6)"))
+
+
 def season_of_month(month: Column | str) -> Column:
     """Spring for months 1-4, Summer for 5-8, Fall for 9-12; null otherwise."""
     return label_ranges(month, [4, 8, 12], ["Spring", "Summer", "Fall"], lower=1)

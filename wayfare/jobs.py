@@ -13,11 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfare.plans import chains as ch
+from wayfare.plans import demand as dm
 from wayfare.plans import feeds as fd
 from wayfare.plans import flights as fl
 from wayfare.plans import graphs as gr
+from wayfare.plans import layout as ly
 from wayfare.plans import models as md
 from wayfare.plans import stations as sn
+from wayfare.plans import totals as tt
 from wayfare.plans import trips as tr
 from wayfare.session import scratch_path
 from wayfare.sinks import reports as rp
@@ -32,6 +36,10 @@ def _flights(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "flight_records")
 
 
+def _legs(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "flight_legs")
+
+
 def _trips(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "bike_trips")
 
@@ -359,6 +367,41 @@ def delay_report_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return rp.read_report(spark, path, "delays_per_airport_month")
 
 
+# --- over time ------------------------------------------------------------------------
+
+def airport_delay_before_departure(spark: SparkSession, root: str) -> DataFrame:
+    return fl.airport_delay_before_departure(_legs(spark, root))
+
+
+def peak_bikes_in_use(spark: SparkSession, root: str) -> DataFrame:
+    return tr.peak_bikes_in_use(_trips(spark, root), load(spark, root, "bike_stations"))
+
+
+def station_demand_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return dm.station_demand_shifts(_trips(spark, root))
+
+
+def active_bikes_last_30_days(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Stores the daily summaries, at ``target`` if given, and answers from them."""
+    path = target or scratch_path(spark, "daily-bikes")
+    dm.daily_bike_summaries(_trips(spark, root)).write.parquet(path)
+    return dm.active_bikes(spark.read.parquet(path))
+
+
+def frequent_station_chains(spark: SparkSession, root: str) -> DataFrame:
+    return ch.frequent_station_chains(_trips(spark, root))
+
+
+def monthly_trip_totals_per_delivery(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Loads the delivered files that are new to the totals at ``target``, or to new ones."""
+    return tt.monthly_trip_totals_per_delivery(load(spark, root, "trip_feed"), target or scratch_path(spark, "trip-totals"))
+
+
+def trips_by_place_and_time(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return ly.trips_by_place_and_time(load(spark, root, "timed_rides"), load(spark, root, "bike_stations"),
+                                      target or scratch_path(spark, "trips-by-place"))
+
+
 # --- continuous jobs ------------------------------------------------------------------
 # Each run replays the delivered files one per step and returns the final state. With a
 # ``state`` folder kept from an earlier run, only files that are new since then are
@@ -412,6 +455,14 @@ def hops_from_hub(spark: SparkSession, root: str) -> DataFrame:
     return gr.hops_from_hub(_flights(spark, root))
 
 
+def airport_clustering(spark: SparkSession, root: str) -> DataFrame:
+    return gr.airport_clustering(_flights(spark, root))
+
+
+def earliest_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return gr.earliest_arrivals(_legs(spark, root))
+
+
 def station_flow_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return gr.station_flow_pagerank(_trips(spark, root))
 

@@ -120,3 +120,59 @@ def hops_from(edges: DataFrame, source) -> DataFrame:
         reached = _cut(spark, reached, round_no)
         frontier = nxt
     return reached.select("node", F.col("hops").cast("int").alias("hops"))
+
+
+def triangles_per_node(edges: DataFrame) -> DataFrame:
+    """Per node of the undirected graph ``(src, dst)``: ``neighbours`` and ``triangles``, the
+    pairs of its neighbours that are linked with each other. Loops and repeated edges don't count.
+
+    Every edge points from the node with fewer neighbours to the one with more. A node then
+    points to at most about sqrt(2 * edges) others however many neighbours it has, which
+    bounds the pairs to look up: a hub's many neighbours are never paired with one another.
+    """
+    links = cut_lineage(edges.where("src <> dst")
+                        .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("neighbours"))
+    ranked = (links.join(degrees.toDF("a", "of_a"), "a").join(degrees.toDF("b", "of_b"), "b")
+              .select(F.struct(F.col("of_a").alias("n"), F.col("a").alias("node")).alias("a"),
+                      F.struct(F.col("of_b").alias("n"), F.col("b").alias("node")).alias("b")))
+    points = cut_lineage(ranked.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")))
+    pairs = (points.join(points.toDF("low", "top"), "low").where("high < top")
+             .join(points.toDF("high", "top"), ["high", "top"]))
+    corners = (pairs.select(F.explode(F.array("low.node", "high.node", "top.node")).alias("node"))
+               .groupBy("node").agg(F.count("*").alias("triangles")))
+    return degrees.join(corners, "node", "left").select("node", "neighbours", F.coalesce("triangles", F.lit(0)).alias("triangles"))
+
+
+def earliest_reached(legs: DataFrame, source, start: int, change: int) -> DataFrame:
+    """The earliest arrival at every node by timed ``legs`` from ``source``: ``(node, arrives, id)``.
+
+    ``legs`` has ``src``, ``dst``, ``leaves``, ``arrives`` (integer times, arrival later) and
+    ``id``. The first leg leaves at ``start`` or later, each further one at least ``change``
+    after the arrival before it. ``id`` is the smallest of the last legs that arrive then.
+
+    A round follows the legs from the nodes that were reached earlier than known so far and
+    ends with one arrival per node; the rounds end when none improves. A leg is looked at
+    only while its source is among those.
+    """
+    legs = cut_lineage(legs.where(F.col("leaves") >= start))
+    spark = legs.sparkSession
+    kind = legs.schema["src"].dataType.simpleString()
+    # The first leg needs no time to change.
+    reached = spark.createDataFrame([(source, start - change)], f"node {kind}, arrives long")
+    improved = reached
+
+    def onward(nodes: DataFrame) -> DataFrame:
+        ready = nodes.select(F.col("node").alias("src"), (F.col("arrives") + change).alias("ready"))
+        return legs.join(ready, "src").where("leaves >= ready")
+
+    while True:
+        arrivals = onward(improved).groupBy(F.col("dst").alias("node")).agg(F.min("arrives").alias("new"))
+        known = arrivals.join(reached, "node", "left")
+        improved = cut_lineage(known.where("arrives is null or new < arrives").select("node", F.col("new").alias("arrives")))
+        if improved.isEmpty():
+            break
+        reached = cut_lineage(reached.union(improved).groupBy("node").agg(F.min("arrives").alias("arrives")))
+    last = (onward(reached).select(F.col("dst").alias("node"), "arrives", "id")
+            .join(reached, ["node", "arrives"]).groupBy("node", "arrives").agg(F.min("id").alias("id")))
+    return last.where(F.col("node") != F.lit(source))

@@ -16,12 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfare.functions.columns import safe_ratio, season_of_month
+from wayfare.functions.columns import safe_ratio, season_of_month, seconds_at, wall_clock
 from wayfare.operators.aggregates import argmin_by, best_per_label, count_by, mean_count_per_period, n_rows
 from wayfare.operators.filters import filter_above, filter_in, require_all, require_any
 from wayfare.operators.joins import join_inner, lookup_left, lookup_strict
 from wayfare.operators.ranking import top_k, top_k_distinct_scores, top_k_per_group
 from wayfare.operators.sets import drop_exact_repeats
+from wayfare.operators.timelines import latest_before
 from wayfare.sources.lookups import cancel_reason_lines, carrier_lookup
 
 
@@ -455,6 +456,45 @@ GROUP BY origin, dest
 """
 
 
+HOUR_US = 3_600_000_000
+
+
+def airport_delay_before_departure(legs: DataFrame) -> DataFrame:
+    """For each flight, the latest delay already known at its airport when it was due to leave.
+
+    That is the delay of the last other flight to leave the airport strictly before. A flight
+    leaves ``dep_delay`` minutes after it is due; with an unknown delay it never leaves.
+    """
+    due = (require_all(legs.select("flight_id", "origin", "fl_date", "crs_dep_time", "dep_delay"), ["origin"])
+           .select("origin", F.col("flight_id").alias("id"), (seconds_at("fl_date", "crs_dep_time") * 1_000_000).alias("at"),
+                   F.col("dep_delay").alias("value"))
+           .where("at is not null"))
+    left = (due.where("value is not null")
+            .withColumn("at", F.col("at") + F.round(F.col("value") * 60_000_000).cast("bigint")))
+    return latest_before(left, due, "origin", HOUR_US).select(
+        F.col("id").alias("flight_id"), "origin", wall_clock(F.col("at")).alias("due_at"),
+        F.col("latest.id").alias("last_flight_id"), wall_clock(F.col("latest.at")).alias("last_left_at"),
+        F.col("latest.value").alias("last_delay"))
+
+
+AIRPORT_DELAY_BEFORE_DEPARTURE_SQL = """
+WITH due AS (
+  SELECT flight_id, origin, dep_delay, fl_date::TIMESTAMP + to_hours(substr(crs_dep_time, 1, 2)::INT)
+         + to_minutes(substr(crs_dep_time, 3, 2)::INT) AS due_at
+  FROM flight_legs
+  WHERE origin IS NOT NULL AND regexp_full_match(crs_dep_time, '([01][0-9]|2[0-3])[0-5][0-9]')),
+gone AS (
+  SELECT origin, flight_id, dep_delay, due_at + to_microseconds((dep_delay * 60000000)::BIGINT) AS left_at
+  FROM due WHERE dep_delay IS NOT NULL),
+latest AS (
+  SELECT d.flight_id, max({'at': g.left_at, 'id': g.flight_id, 'delay': g.dep_delay}) AS top
+  FROM due d JOIN gone g ON d.origin = g.origin AND g.left_at < d.due_at AND g.flight_id <> d.flight_id
+  GROUP BY d.flight_id)
+SELECT d.flight_id, d.origin, d.due_at, top.id AS last_flight_id, top.at AS last_left_at, top.delay AS last_delay
+FROM due d LEFT JOIN latest USING (flight_id)
+"""
+
+
 def approx_distinct_destinations_per_origin(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per origin: a HyperLogLog++ estimate of its distinct destinations."""
     rows = require_all(flights.select("origin", "dest"), ["origin", "dest"])

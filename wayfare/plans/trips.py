@@ -18,6 +18,7 @@ from wayfare.operators.aggregates import count_by, lower_median_by, mean_count_p
 from wayfare.operators.filters import require_all
 from wayfare.operators.joins import lookup_left
 from wayfare.operators.ranking import top_k, top_k_distinct_scores
+from wayfare.operators.timelines import most_at_once
 from wayfare.schemas import TRIP_COLUMNS
 from wayfare.sources.lookups import station_lookup
 
@@ -429,6 +430,34 @@ FROM seq GROUP BY bike_id
 """
 
 
+def peak_bikes_in_use(trips: DataFrame, bike_stations: DataFrame) -> DataFrame:
+    """Per city and day: the most bikes on the road at once, and the first moment of that.
+
+    A trip counts once, from its start to just before its end, in the city of its start
+    station; trips from stations that aren't listed share a null city.
+    """
+    one = (one_row_per_trip(trips, ["start_ts", "end_ts", "start_station"]).where("end_ts > start_ts")
+           .select(F.col("start_station").alias("station"), F.col("start_ts").alias("start"), F.col("end_ts").alias("end")))
+    lookup = station_lookup(bike_stations).select(F.col("name").alias("station"), "city")
+    return most_at_once(lookup_left(one, lookup, "station"), "city")
+
+
+PEAK_BIKES_IN_USE_SQL = f"""
+WITH {_STATION_LOOKUP_CTE},
+one AS (SELECT DISTINCT ON (trip_id) * FROM bike_trips
+        ORDER BY trip_id, start_ts NULLS FIRST, end_ts NULLS FIRST, start_station NULLS FIRST),
+ride AS (SELECT coalesce('=' || l.city, '') AS place, o.start_ts, o.end_ts FROM one o
+         LEFT JOIN lookup l ON o.start_station = l.name WHERE o.end_ts > o.start_ts),
+days AS (SELECT DISTINCT place, unnest(range(start_ts::DATE::TIMESTAMP, end_ts, INTERVAL 1 DAY)) AS moment FROM ride),
+moments AS (SELECT place, moment FROM days UNION SELECT place, start_ts FROM ride),
+busy AS (SELECT m.place, m.moment, count(*) AS n FROM moments m
+         JOIN ride r ON m.place = r.place AND r.start_ts <= m.moment AND m.moment < r.end_ts GROUP BY ALL)
+SELECT CASE WHEN place <> '' THEN substr(place, 2) END AS city, moment::DATE AS day, max(n)::BIGINT AS peak,
+       arg_max(moment, (n, -epoch_us(moment))) AS peak_at
+FROM busy GROUP BY place, moment::DATE
+"""
+
+
 def sample_trips_per_rider_type(trips: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each row kept independently with probability ``fraction``: a stratified sample of
     about that share of every rider type (null included). The same seed and input

@@ -96,7 +96,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
 
     Both tables have ``id`` (an integer) and ``vector``. One row per query and neighbour:
     ``query_id``, ``rank`` (from 1), ``id`` and ``distance``, measured in double precision on
-    the vectors as given. About a share ``recall`` of the true neighbours is found.
+    the vectors as given. About a share ``recall`` of the true neighbours is found; with 1,
+    every list is read.
 
     Vectors that are null or zero, hold a null or non-finite component or differ in length
     from most take no part, neither do null ids. A query's own id is never its neighbour;
@@ -112,8 +113,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     if not len(sample):
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, id long, distance double")
     centres = fit_centres(sample, min(MOST_LISTS, len(sample), int(np.sqrt(count))))
-    # Few rows are read whole, so that none of them is missed.
-    probes = len(centres) if count <= 100 * k else lists_needed(sample, centres, k, recall)
+    probes = len(centres) if recall >= 1 else lists_needed(sample, centres, k, recall)
     size = sample.shape[1]
     rotation = np.linalg.qr(np.random.default_rng(_SEED).standard_normal((size, size)))[0]
     most_pairs = max(1, (1 << 23) // size)

@@ -86,7 +86,7 @@ def test_near_duplicates_match_all_pairs(make_docs):
 def test_windows_cover_each_long_passage_once():
     rng = np.random.default_rng(3)
     values = rng.integers(0, 2**63, 60, dtype=np.uint64)
-    windows = list(zip(*compact_windows(values, np.array([0, 25, 25, 60]), 6)))
+    windows = list(zip(*compact_windows(values, np.array([0, 25, 25]), np.array([25, 25, 60]), 6)))
     for low, high in ((0, 25), (25, 60)):
         for i in range(low, high):
             for j in range(i + 6, high + 1):

@@ -1,13 +1,10 @@
 """Text scoring by prediction by partial matching over byte contexts.
 
 The model is pretrained on a set of documents: a trie counts which bytes follow every
-context in their running text. A context reaches back to the beginning of the word, or four
-bytes across its limit where that is longer; the shorter contexts are its last four bytes,
-three and so on. Each byte of a text is predicted from the longest context that was seen. Reaching a shorter context costs an
-escape, and bytes that the longer context already offered are excluded from the shorter one.
-How likely an escape is follows from the training texts themselves: contexts of one length
-that were followed by about as many bytes, and as many different ones, share the rate at
-which leaving out one occurrence makes its byte a new one. In every context the
+context of up to four bytes in their running text, across word limits. Each byte of a text
+is predicted from the longest context that was seen. Reaching a shorter context costs an
+escape, estimated from how many different bytes followed the longer one, and bytes that
+the longer context already offered are excluded from the shorter one. In every context the
 probabilities add up to 1. A text begins after a space and is closed by an end mark.
 
 The trie and the vocabulary of the base model grow with the corpus and stay distributed.
@@ -26,18 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wayfare.llm.tables import stored
-from wayfare.llm.words import Words, find_words, mix, small_slices, spread
+from wayfare.llm.words import Words, find_words, small_slices, spread
 from wayfare.session import cut_lineage
 
 ORDER = 4
-#: Inside longer words only the last four bytes count.
-LONGEST_PREFIX = 24
-FREQUENT_ENTRIES = 500_000
-_PIECE_BYTES = 1 << 19
-_SIZES = 40
-_LONG = np.uint64(1 << 62)
-_FACTOR = 0x9E3779B97F4A7C15
-_BACK = pow(_FACTOR, -1, 1 << 64)
+FREQUENT_ENTRIES = 300_000
+_PIECE_BYTES = 1 << 20
 _SPACE, _END = 32, 255
 _END_KEY = -1
 
@@ -61,46 +52,25 @@ def _count_words(docs: DataFrame) -> DataFrame:
             .groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained")))
 
 
-def _prefixes(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the letters between the beginning of the word and each of the ``places`` in ``data``, and their number."""
-    base = max(0, int(places[0]) - LONGEST_PREFIX - 2)
-    near = data[base:int(places[-1]) + 1]
-    at = places - base
-    power = np.cumprod(np.full(len(near), _FACTOR, np.uint64))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(near.astype(np.uint64) + np.uint64(1)) * power)])
-    apart = (near <= _SPACE) | (near == _END)
-    begin = np.maximum.accumulate(np.where(apart, np.arange(1, len(near) + 1), 0))[at - 1]
-    back = np.cumprod(np.full(len(near), _BACK, np.uint64))
-    return (sums[at] - sums[begin]) * back[begin], at - begin
-
-
-def _transitions(words: pa.Array, end: int = _END) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """A key for every byte of every row, and the ``end`` that closes it, after its longest context.
+def _transitions(words: pa.Array, end: int = _END) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For every byte of every row and the ``end`` that closes it, the four bytes before it and itself as one integer.
 
     They come in pieces of bounded size, also within one row: the first row of each, the
-    keys, where in them each row begins and ends, the contexts, and the codes of the four bytes
-    before each byte and itself. Where these make up the longest context, key and code are equal.
+    integers, and where in them each row begins and ends.
     """
     words = words.cast(pa.large_binary())
     ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
-    before = bytes(7 - 1) + bytes([_SPACE])
-    raw = memoryview(words.buffers()[2] or b"")
-    data = np.frombuffer(b"".join(part for a, b in zip(ends, ends[1:]) for part in (before, raw[a:b], bytes([end]))), np.uint8)
+    before, raw = bytes([0] * 6 + [_SPACE]), memoryview(words.buffers()[2] or b"")
+    data = b"".join(part for a, b in zip(ends, ends[1:]) for part in (before, raw[a:b], bytes([end])))
     # Eight bytes that end at each place, the last one lowest.
     eights = np.ndarray((max(0, len(data) - 7),), ">u8", buffer=data, strides=(1,))
     limits = ends - ends[0] + np.arange(len(ends))
     for start in range(0, int(limits[-1]), _PIECE_BYTES):
         stop = min(start + _PIECE_BYTES, int(limits[-1]))
-        first = int(np.searchsorted(limits, start, side="right")) - 1
-        last = int(np.searchsorted(limits, stop))
+        first, last = int(np.searchsorted(limits, start, side="right")) - 1, int(np.searchsorted(limits, stop))
         bounds = np.clip(limits[first:last + 1], start, stop) - start
         places = np.arange(start, stop) + np.repeat(7 * np.arange(first, last), np.diff(bounds))
-        codes = eights[places].astype(np.uint64) & np.uint64((1 << (8 * ORDER + 8)) - 1)
-        prefix, letters = _prefixes(data, places + 7)
-        long = (letters > ORDER) & (letters <= LONGEST_PREFIX)
-        keys = np.where(long, mix(prefix ^ mix(data[places + 7] + np.uint64(1))) | _LONG, codes)
-        contexts = np.where(long, prefix | _LONG, codes >> np.uint64(8))
-        yield first, keys.view(np.int64), bounds, contexts.view(np.int64), codes.view(np.int64)
+        yield first, (eights[places].astype(np.uint64) & np.uint64((1 << (8 * ORDER + 8)) - 1)).view(np.int64), bounds
 
 
 def _context(order: int) -> Column:
@@ -118,76 +88,40 @@ def byte_probabilities(words: DataFrame, end: int = _SPACE) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_slices(batch, "word"):
-                for first, keys, bounds, contexts, codes in _transitions(part.column("word"), end):
-                    keys, at, back = np.unique(keys, return_index=True, return_inverse=True)
+                for first, codes, bounds in _transitions(part.column("word"), end):
+                    keys, back = np.unique(codes, return_inverse=True)
                     trained = np.repeat(np.asarray(part.column("trained"))[first:first + len(bounds) - 1], np.diff(bounds))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys), pa.array(contexts[at]), pa.array(codes[at]),
-                         pa.array(np.bincount(back, trained, minlength=len(keys)).astype(np.int64)),
-                         pa.array(np.bincount(back, minlength=len(keys)))], names=["key", "context", "code", "n", "seen"])
-
-    top = cut_lineage(words.select("word", "trained").mapInArrow(count, "key long, context long, code long, n long, seen long")
-                      .groupBy("key", "context", "code").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")))
-    byte = F.col("code").bitwiseAND(F.lit(255)).alias("byte")
-    levels = [cut_lineage(top.groupBy("code").agg(F.sum("n").alias("n"))
-                          .select(F.shiftright("code", 8).alias("context"), byte, "n"))]
+                        [pa.array(keys), pa.array(np.bincount(back, trained, minlength=len(keys)).astype(np.int64)),
+                         pa.array(np.bincount(back, minlength=len(keys)))], names=["key", "n", "seen"])
+
+    top = (words.select("word", "trained").mapInArrow(count, "key long, n long, seen long").groupBy("key")
+           .agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+           .select("key", F.shiftright("key", 8).alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("byte"),
+                   "n", "seen"))
+    levels = [cut_lineage(top)]
     for order in reversed(range(ORDER)):
         levels.append(cut_lineage(levels[-1].groupBy(_context(order).alias("context"), "byte").agg(F.sum("n").alias("n"))))
 
     same = Window.partitionBy("context")
     total, kinds = F.sum("n").over(same), F.count_if(F.col("n") > 0).over(same)
     root = levels.pop().withColumns({"all": total, "kinds": kinds})
-    known = cut_lineage(root.withColumn("escaped", 1.0 / F.greatest(256 - F.col("kinds"), F.lit(1))))
-
-    def longer(level: DataFrame, known: DataFrame) -> DataFrame:
-        """``level`` of longer contexts, each with its ``short`` one, with what ``known`` says of the bytes escaped to."""
+    known = root.withColumn("escaped", 1.0 / F.greatest(256 - F.col("kinds"), F.lit(1)))
+    for order in range(1, ORDER + 1):
         shorter = known.select(F.col("context").alias("short"), "byte", F.col("n").alias("n_s"), F.col("all").alias("all_s"),
                                F.col("kinds").alias("kinds_s"), F.col("escaped").alias("escaped_s"))
-        joined = (level.join(shorter, ["short", "byte"])
+        joined = (levels.pop().withColumn("short", _context(order - 1)).join(shorter, ["short", "byte"])
                   .withColumns({"all": total, "kinds": kinds,
                                 "taken": F.sum(F.when(F.col("n") > 0, F.col("n_s")).otherwise(0)).over(same)}))
-        # What the shorter context offers once the bytes of the longer one are excluded.
-        escaped = _chance(F.col("n_s"), F.col("all_s") - F.col("taken"), F.col("kinds_s") - F.col("kinds"),
-                          F.col("escaped_s"), _escape_rates(known))
-        return cut_lineage(joined.withColumn("escaped", escaped)
-                           .drop("short", "n_s", "all_s", "kinds_s", "escaped_s", "taken"))
-
-    def scored(known: DataFrame) -> DataFrame:
-        chance = _chance(F.col("n"), F.col("all"), F.col("kinds"), F.col("escaped"), _escape_rates(known))
-        return known.withColumn("v0", F.log10(chance))
-
-    for order in range(1, ORDER + 1):
-        known = longer(levels.pop().withColumn("short", _context(order - 1)), known)
-    in_words = longer(top.where("key <> code").select("key", "context", byte, "n", "seen", F.shiftright("code", 8).alias("short")), known)
-    short = top.where("key = code").select("key", "seen", F.shiftright("code", 8).alias("context"), byte)
-    return (scored(known).join(short, ["context", "byte"]).select("key", "seen", "v0")
-            .union(scored(in_words).select("key", "seen", "v0")))
-
-
-def _size_class(total: Column, kinds: Column) -> Column:
-    """Number of the class of contexts followed by about ``total`` bytes, of ``kinds`` different ones."""
-    def size(n: Column) -> Column:
-        return F.least(F.floor(2 * F.log2(F.greatest(n, F.lit(1)))).cast("int"), F.lit(_SIZES - 1))
-    return size(total) * _SIZES + size(kinds)
-
-
-def _escape_rates(level: DataFrame) -> list[float]:
-    """For each class, how often a byte would be new to its context if it were left out of the training once."""
-    new = F.col("n") == 1
-    rest = F.col("all") - 1
-    counts = (level.where("n > 0 and all > 1").groupBy(_size_class(rest, F.col("kinds") - new.cast("int")).alias("class"))
-              .agg(F.count_if(new).alias("new"), F.sum("n").alias("n")).collect())  # one row per class
-    rates = [0.5] * (_SIZES * _SIZES)
-    for row in counts:
-        rates[row["class"]] = (row["new"] + 1) / (row["n"] + 2)
-    return rates
-
-
-def _chance(n: Column, total: Column, kinds: Column, escaped: Column, rates: list[float]) -> Column:
-    """Probability of a byte that followed ``n`` of ``total`` times, or of one reached by an escape."""
-    escape = F.get(F.lit(rates), _size_class(total, kinds))
-    return (F.when(total == 0, escaped).when(n > 0, (1 - escape) * (n - 0.5) / (total - 0.5 * kinds))
-            .otherwise(escape * escaped))
+        others, left = F.col("kinds_s") - F.col("kinds"), F.col("all_s") - F.col("taken")
+        escaped = (F.when(others + left == 0, F.col("escaped_s")).when(F.col("n_s") > 0, F.col("n_s") / (others + left))
+                   .otherwise(others / (others + left) * F.col("escaped_s")))
+        known = cut_lineage(joined.withColumn("escaped", escaped)
+                            .drop("short", "n_s", "all_s", "kinds_s", "escaped_s", "taken"))
+    weight = F.col("all") + F.col("kinds")
+    chance = (F.when(weight == 0, F.col("escaped")).when(F.col("n") > 0, F.col("n") / weight)
+              .otherwise(F.col("kinds") / weight * F.col("escaped")))
+    return known.select("key", "seen", F.log10(chance).alias("v0"))
 
 
 def _frequent(values: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -221,7 +155,7 @@ def sum_values(rows: DataFrame, values: DataFrame, column: str, items: Callable,
         own, table = shared.value
         for batch in batches:
             for part in small_slices(batch, column):
-                for first, keys, bounds, *_ in items(part.column(column)):
+                for first, keys, bounds in items(part.column(column)):
                     at = np.searchsorted(own, keys)
                     at[at == len(own)] = 0
                     found = own[at] == keys if len(own) else np.zeros(len(keys), bool)

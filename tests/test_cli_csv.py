@@ -260,3 +260,14 @@ def test_station_lists_from_files(spark, tmp_path):
                                              "--output", str(tmp_path / "out"), "--quarantine", str(tmp_path / "q")]))
     assert [(r.station_id, r.dock_count) for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [(1, 11)]
     assert [r.line for r in spark.read.parquet(str(tmp_path / "q" / "station_lists")).collect()] == ["2,Oak"]
+
+
+def test_malformed_line_fails_a_typed_read_unless_set_aside(spark, tmp_path):
+    from wayfare.schemas import TRIP_LINE
+    from wayfare.sources.feeds import read_delivered_files, read_positional_csv, split_malformed
+    good = "7,60,3/9/2022 2:30,A,1,3/9/2022 2:31,B,2,5,Subscriber,94107"
+    (tmp_path / "t.csv").write_text(f"Trip ID,Duration\n{good}\n8,abc,cut short\n")  # the last line is made wrong for the test
+    with pytest.raises(Exception, match="malformed line"):
+        read_positional_csv(spark, str(tmp_path / "t.csv"), TRIP_LINE).collect()
+    typed, rejected = split_malformed(read_delivered_files(spark, str(tmp_path / "t.csv")), TRIP_LINE)
+    assert [r.trip_id for r in typed.collect()] == [7] and rejected.count() == 1

@@ -153,3 +153,25 @@ def test_sessions_gap_rule(spark):
         (3, t(2022, 1, 2, 1, 4, 59), t(2022, 1, 2, 1, 34, 59), 2),
         (3, t(2022, 1, 2, 3, 0), t(2022, 1, 2, 3, 30), 1),
     ]
+
+
+def test_mean_count_is_exact_beyond_double_precision(spark):
+    from wayfare.operators.aggregates import mean_count_per_period
+    n = 2 ** 53 + 1
+    counts = spark.createDataFrame([("a", n), ("b", n), ("b", n + 1)], "k string, n long")
+    assert {r.k: r.avg_n for r in mean_count_per_period(counts, ["k"]).collect()} == {"a": n, "b": n}
+
+
+def test_large_bin_is_written_to_several_files(spark, tmp_out):
+    import glob
+    from wayfare.sinks.reports import write_binned
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100KB")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 50 = 0, id div 50 % 4, 9) AS bin", "uuid() AS text")
+        got = {r.bin: r.n for r in write_binned(rows, f"{tmp_out}/bins", "bin").collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert got == {0: 1000, 1: 1000, 2: 1000, 3: 1000, 9: 196_000}
+    assert len(glob.glob(f"{tmp_out}/bins/bin=9/*.parquet")) > 1

@@ -28,9 +28,7 @@ def mean_count_per_period(counts: DataFrame, keys: Sequence[str], n_col: str = "
 
     Periods without rows do not exist in ``counts`` and therefore do not count as zero.
     """
-    total = F.sum(n_col).cast("bigint")
-    periods = F.count(F.lit(1))
-    return counts.groupBy(*keys).agg(F.floor(total / periods).cast("bigint").alias(out))
+    return counts.groupBy(*keys).agg(F.expr(f"sum(`{n_col}`) div count(1)").cast("bigint").alias(out))
 
 
 def argmin_by(df: DataFrame, keys: Sequence[str], measure: str, payload: Sequence[str]) -> DataFrame:

@@ -109,11 +109,12 @@ def write_report(df: DataFrame, path: str, name: str) -> None:
 def write_binned(df: DataFrame, path: str, by: str, name: str | None = None) -> DataFrame:
     """Write rows into one folder per value of ``by`` (``by=value/``); fails if ``path`` exists.
 
-    With ``name`` the files hold report lines, otherwise Parquet rows. Returns the
-    number of rows written per bin, read back from the folders.
+    With ``name`` the files hold report lines, otherwise Parquet rows. A bin larger than the
+    session's advisory partition size is written by several tasks, small ones share a task.
+    Returns the number of rows written per bin, read back from the folders.
     """
     spark = df.sparkSession
-    binned = df.repartition(by)
+    binned = df.hint("rebalance", F.col(by))
     if name:
         lines = binned.select(by, LAYOUTS[name].line().alias("line"))
         lines.sortWithinPartitions(by, "line").write.mode("errorifexists").partitionBy(by).text(path)

@@ -116,6 +116,11 @@ def split_malformed(feed: DataFrame, layout: LineLayout) -> tuple[DataFrame, Dat
 
 def read_positional_csv(spark: SparkSession, paths: str | list[str], layout: LineLayout) -> DataFrame:
     """Typed rows of delivered CSV files (files or folders, read as one input), with
-    headers dropped wherever they occur and malformed lines left out."""
-    typed, _ = split_malformed(read_delivered_files(spark, paths), layout)
-    return typed.drop("line_id")
+    headers dropped wherever they occur.
+
+    A malformed line fails the job when its row is read; ``split_malformed`` sets such lines aside.
+    """
+    classified = classify_lines(read_delivered_files(spark, paths), layout)
+    message = F.concat(F.lit("malformed line ("), "reason", F.lit(") in "), "feed_file", F.lit(": "), "line")
+    checked = classified.where(F.when(F.col("kind") == BAD, F.raise_error(message)).otherwise(F.col("kind") == GOOD))
+    return checked.select(*[name for name, _ in layout.columns])

@@ -32,7 +32,8 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, kind: type = float) -> np.ndarra
     """Lists of equal length as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return np.asarray(vectors.flatten()).astype(kind).reshape(len(vectors), -1)
+    values = np.asarray(vectors.flatten()).astype(kind)
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
 def query_blocks(queries: DataFrame, size: int = QUERY_BLOCK) -> Iterator[pa.Table]:

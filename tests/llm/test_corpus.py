@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import base64
 import math
 import os
 import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from wayfare.llm.hamming_search import binary_codes, nearest_codes
-from wayfare.llm.language_id import fit_languages, identify_languages, in_known_language
+from wayfare.llm.language_id import (
+    expected_counts,
+    fit_languages,
+    identify_languages,
+    in_known_language,
+    piece_key,
+    read_pieces,
+    word_scores,
+)
 from wayfare.llm.license_scan import full_texts, scan_licenses
 from wayfare.llm.packing import pack_documents
 from wayfare.llm.ppm_scoring import byte_probabilities, score_texts
 from wayfare.llm.source_mixing import mix_sources
 from wayfare.llm.url_templates import filter_urls
+from wayfare.llm.words import find_words
 
 # Made-up texts with accents, digits, special-token strings and odd white space.
 TEXTS = [(1, "Don't stop: it's 42 days!"), (2, None), (3, ""), (4, "É un test <|endoftext|> ΟΔΟΣ\tx"),
@@ -69,6 +80,42 @@ def test_languages_of_unseen_texts(make_docs, spark, tokenizer_dir):
     assert {r.lang_pred for r in identify_languages(tests, empty).collect()} == {"und"}
 
 
+def test_words_sum_over_all_segmentations(tmp_path):
+    vocabulary = [b" a", b"ab", b"bc", b"abcabcabca", b" abcabcabcabc", b"cab", b"in side", b"bcabcabcabcab"]
+    (tmp_path / "ranks").write_bytes(b"".join(base64.b64encode(p) + b" %d\n" % i for i, p in enumerate(vocabulary)))
+    pieces = read_pieces(str(tmp_path / "ranks"))
+    probs = np.random.default_rng(1).dirichlet(np.ones(pieces.size), 2).T
+    long_run = "".join(random.Random(3).choices(["abc", "ab", "x", "cabcabcabcabc"], k=700))
+    texts = ["a", "abcabcabcabc", "xbcabcabcabcaby", "é" * 30, "abc" * 40, long_run]
+    words = find_words(pa.array(texts))
+
+    def number(piece):
+        length = len(piece)
+        return pieces.numbers[length][np.searchsorted(pieces.keys[length], np.uint64(piece_key(piece)))]
+
+    known = {p: probs[number(p)] for p in [*vocabulary, *(bytes([b]) for b in range(256))] if p != b"in side"}
+
+    def plain(word):
+        """Log probabilities by the book; every step is scaled so that nothing vanishes."""
+        data, reach, scale = b" " + word.encode(), [np.ones(2)], np.zeros(2)
+        for end in range(1, len(data) + 1):
+            total = sum(reach[-n] * known[data[end - n:end]] for n in range(1, min(end, 13) + 1) if data[end - n:end] in known)
+            reach = [r / total for r in [*reach[-13:], total]]
+            scale += np.log(total)
+        return scale
+
+    got = word_scores(words, np.arange(len(texts)), pieces, probs)
+    assert np.allclose(got, [plain(t) for t in texts], rtol=1e-9)
+    # The expected pieces of a word cover each of its bytes once.
+    sizes = np.zeros(pieces.size)
+    for length, numbers in pieces.numbers.items():
+        sizes[numbers] = length
+    for i, text in enumerate(texts):
+        weights = (np.arange(len(texts)) == i).astype(float)
+        covered = expected_counts(words, weights, pieces, probs[:, 0]) @ sizes
+        assert covered == pytest.approx(len(text.encode()) + 1, rel=0.01 if i == 5 else 1e-9)
+
+
 def test_only_learned_languages_stay(spark, tokenizer_dir):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
     model = fit_languages(docs, os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))
@@ -79,7 +126,10 @@ def test_only_learned_languages_stay(spark, tokenizer_dir):
               "Minden emberi lény szabadon születik és egyenlő méltósága és joga van.",
               "Все люди рождаются свободными и равными в своем достоинстве и правах.", "12 $"]
     rows = docs.union(spark.createDataFrame([(-i, text, None) for i, text in enumerate(others, 1)], docs.schema))
-    kept = {r.doc_id for r in in_known_language(rows, docs, model).select("doc_id").collect()}
+    rows = rows.withColumns({"_fit": F.lit(1), "_found": F.lit("x")})
+    found = in_known_language(rows, docs, model)
+    assert found.schema == rows.schema
+    kept = {r.doc_id for r in found.select("doc_id").collect()}
     assert not {i for i in kept if i < 0}
     assert {r.doc_id for r in docs.select("doc_id").collect()} == kept
 
@@ -158,6 +208,48 @@ def test_usual_notices_and_full_texts_are_licenses(make_docs):
                    7: {"AGPL-notice": 1}}
 
 
+def test_license_spans_equal_a_full_alignment(make_docs):
+    template = "a b c d e f g h i j"
+    rng = random.Random(5)
+    rows = []
+    for i in range(300):
+        # Copies of the template with words changed, dropped or added, among other words.
+        middle = []
+        for word in template.split():
+            kind = rng.random()
+            middle += [] if kind < 0.08 else ["x"] if kind < 0.12 else [word, "y"] if kind < 0.16 else [word]
+        rows.append((i, " ".join([*rng.choices("pqrst", k=rng.randrange(6)), *middle, *rng.choices("pqrst", k=4)])))
+
+    def most_in_order(text):
+        row = [0] * (len(text) + 1)
+        for word in template.split():
+            new = [0]
+            for k, other in enumerate(text):
+                new.append(max(row[k + 1], new[k], row[k] + (word == other)))
+            row = new
+        return row[-1]
+
+    want = {i: most_in_order(t.split()) / 10 for i, t in rows}
+    got = {r.doc_id: r for r in scan_licenses(make_docs(rows), {"made-up": template}).collect()}
+    assert {i: r.coverage for i, r in got.items()} == {i: c for i, c in want.items() if c >= 0.8}
+    for i, r in got.items():
+        text = dict(rows)[i]
+        words = r.passage.split()
+        assert text[r.start_byte:r.end_byte] == r.passage and most_in_order(words) == r.coverage * 10
+        assert most_in_order(words[1:]) < r.coverage * 10 > most_in_order(words[:-1])
+
+
+def test_license_scan_of_odd_texts(make_docs):
+    gpl = full_texts()["GPL-3.0-text"]
+    # A near miss made up for the test: two words added after every second one.
+    near_miss = " ".join(word + " the of" * (i % 2) for i, word in enumerate(gpl.split()))
+    notice = "Released under the MIT License"
+    rows = [(1, near_miss), (2, f"{notice} {notice}"), (2, notice), (None, notice), (3, "the of " * 50_000), (4, "under the")]
+    got = sorted((str(r.doc_id), r.license, r.start_byte) for r in scan_licenses(make_docs(rows)).collect())
+    assert got == [("2", "MIT", 0), ("2", "MIT", 0), ("2", "MIT", 31), ("None", "MIT", 0)]
+    assert scan_licenses(make_docs([])).count() == 0 and scan_licenses(make_docs(rows), {}).count() == 0
+
+
 def test_nearest_codes_match_a_full_scan(spark):
     rng = random.Random(1)
     codes = {i: 7 if i % 3 == 0 else rng.getrandbits(63) & rng.getrandbits(63) for i in range(120)}
@@ -183,3 +275,12 @@ def test_urls_by_rule_and_by_template(spark):
         ("x.org", "/news/1", "allow"), ("", "", "allow"), ("", "", "allow"), ("h", "", "allow"),
         ("x.org", "/spam/a-good", "allow")]
     assert math.isclose(got[91].block_share, 0.25) and filter_urls(pages.limit(0)).count() == 0
+
+
+def test_urls_differ_beyond_their_sixth_segment(spark):
+    # Made-up hosts: the eighth segment tells blocked pages from others.
+    rules = (("block", "x.org", "/a/b/c/d/e/f/g/ads/x"), ("allow", "x.org", "/a/b/c/d/e/f/g/news/x"))
+    urls = [f"http://x.org/a/b/c/d/e/f/g/{kind}/{name}{i}" for kind in ("ads", "news") for name in "xy" for i in range(30)]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://x.org/" + "q/" * 300])), "page_id long, url string")
+    got = {r.page_id: (r.rule is None, r.verdict) for r in filter_urls(pages, rules).collect()}
+    assert {got[i] for i in range(30, 60)} == {(True, "block")} and {got[i] for i in range(90, 121)} == {(True, "allow")}

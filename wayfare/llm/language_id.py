@@ -7,8 +7,10 @@ piece probabilities are fitted by expectation maximisation, whose expected piece
 come from the same forward pass and its mirror image.
 
 A word begins with a space, and pieces never cross words, so a text's score is a sum over
-its words and each distinct word is worked out once per worker. Runs of more than 32
-bytes without white space are scored in parts of 32 bytes.
+its words and each distinct word is worked out once per worker. Runs of more than 512
+bytes without white space are worked out in overlapping windows. How likely a stretch is
+after what comes before no longer depends on where a window began 128 bytes earlier, so
+their parts add up to the sum over all segmentations of the run.
 """
 
 from __future__ import annotations
@@ -28,102 +30,160 @@ from pyspark.sql.window import Window
 from wayfare.llm.words import WordMemo, Words, find_words, small_slices
 from wayfare.session import cut_lineage
 
-PIECE_BYTES = 8
-PART_BYTES = 32
+SHORT_PIECE = 8
+SHORT_WORD = 40
+WINDOW_BYTES, LEAD_BYTES = 512, 128
+CELLS = 1 << 19
 ROWS_PER_LANGUAGE = 2000
 ROUNDS = 3
 SMOOTHING = 0.05
 UNKNOWN = "und"
 MARGIN, SHORT_TEXT = 0.5, 20
 _SPACE = 32
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 @dataclass
 class Pieces:
-    """The vocabulary's pieces of up to 8 bytes: per length the sorted byte strings as
-    integers, and the number of each piece."""
+    """The vocabulary: per length the sorted keys of its pieces and their numbers.
 
-    keys: list[np.ndarray]
-    numbers: list[np.ndarray]
+    A piece of up to eight bytes is its own key, as an integer; a longer one has a 64-bit
+    hash, and ``tails`` holds the last eight bytes of all of those.
+    """
+
+    keys: dict[int, np.ndarray]
+    numbers: dict[int, np.ndarray]
+    tails: np.ndarray
     size: int
 
 
+def piece_key(piece: bytes) -> int:
+    """The piece's last eight bytes as an integer, hashed with the bytes before them if there are any."""
+    key = int.from_bytes(piece[-SHORT_PIECE:], "little")
+    for byte in reversed(piece[:-SHORT_PIECE]):
+        key = (key * _FACTOR + byte) % (1 << 64)
+    return key
+
+
 def read_pieces(rank_file: str) -> Pieces:
     """Pieces of a byte-level vocabulary file (a base64 piece and a rank per line); every
-    single byte is a piece, so every text has a segmentation."""
+    single byte is a piece, so every text has a segmentation. Pieces with white space after
+    their first byte are in no word and only take up their numbers."""
     with open(rank_file, "rb") as lines:
         pieces = {base64.b64decode(line.split()[0]) for line in lines if line.strip()}
     pieces |= {bytes([b]) for b in range(256)}
-    keys, numbers, size = [], [], 0
-    for length in range(1, PIECE_BYTES + 1):
-        own = np.array(sorted(int.from_bytes(p, "little") for p in pieces if len(p) == length), dtype=np.uint64)
-        keys.append(own)
-        numbers.append(np.arange(size, size + len(own)))
+    by_length: dict[int, list[int]] = {}
+    for piece in pieces:
+        if len(piece) == 1 or len(piece[1:].split()) == 1 and not piece[1:2].isspace() and not piece[-1:].isspace():
+            by_length.setdefault(len(piece), []).append(piece_key(piece))
+    keys, numbers, size = {}, {}, 0
+    for length, own in sorted(by_length.items()):
+        keys[length] = np.array(sorted(own), np.uint64)
+        numbers[length] = np.arange(size, size + len(own))
         size += len(own)
-    return Pieces(keys, numbers, size)
+    tails = {piece_key(piece[-SHORT_PIECE:]) for piece in pieces if len(piece) > SHORT_PIECE}
+    return Pieces(keys, numbers, np.array(sorted(tails), np.uint64), len(pieces))
 
 
-def _grid(words: Words, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Parts of the chosen words as byte rows of one width each, with the index into
-    ``chosen`` each row belongs to. The first part of a word begins with a space."""
-    starts, lengths = words.starts[chosen], (words.ends - words.starts)[chosen] + 1
-    parts = -(-lengths // PART_BYTES)
+@dataclass
+class Windows:
+    """Byte rows of one width: the word each belongs to, the columns between which it counts,
+    and the column where its bytes end."""
+
+    grid: np.ndarray
+    of: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    end: np.ndarray
+
+    def zeros(self, *more: int) -> np.ndarray:
+        """Room for one number per column border and row. Products over many bytes need a wider exponent."""
+        n, width = self.grid.shape
+        return np.zeros((width + 1, n, *more), float if width <= SHORT_WORD else np.longdouble)
+
+
+def _windows(words: Words, chosen: np.ndarray) -> Iterator[Windows]:
+    """The chosen words, each after a space. Long ones are dealt over windows that overlap."""
+    starts, lengths = words.starts[chosen] - 1, (words.ends - words.starts)[chosen] + 1
+    core = WINDOW_BYTES - 2 * LEAD_BYTES
+    parts = np.where(lengths <= WINDOW_BYTES, 1, -(-lengths // core))
     of = np.repeat(np.arange(len(chosen)), parts)
-    nth = np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts)
-    begin = starts[of] - 1 + nth * PART_BYTES
-    width = np.minimum(lengths[of] - nth * PART_BYTES, PART_BYTES)
+    first = (np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts)) * core
+    last = np.where(parts[of] == 1, lengths[of], np.minimum(first + core, lengths[of]))
+    begin, end = np.maximum(first - LEAD_BYTES, 0), np.minimum(last + LEAD_BYTES, lengths[of])
+    width = np.where(end - begin <= SHORT_WORD, end - begin, -(-(end - begin) // 32) * 32)
     for w in np.unique(width):
-        rows = np.flatnonzero(width == w)
-        at = begin[rows, None] + np.arange(w)
-        grid = words.data[np.maximum(at, 0)]
-        grid[nth[rows] == 0, 0] = _SPACE
-        yield grid, of[rows]
+        same = np.flatnonzero(width == w)
+        for k in range(0, len(same), max(1, CELLS // int(w))):
+            rows = same[k:k + max(1, CELLS // int(w))]
+            at = (starts[of[rows]] + begin[rows])[:, None] + np.arange(w)
+            grid = words.data[np.clip(at, 0, len(words.data) - 1)] if len(words.data) else np.zeros(at.shape, np.uint8)
+            grid[begin[rows] == 0, 0] = _SPACE
+            yield Windows(grid, of[rows], (first - begin)[rows], (last - begin)[rows], (end - begin)[rows])
+
+
+def _find(sorted_keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values are among the keys, and where."""
+    if not len(sorted_keys):
+        return (np.zeros(0, np.int64),) * 2
+    at = np.searchsorted(sorted_keys, values)
+    at[at == len(sorted_keys)] = 0
+    found = np.flatnonzero(sorted_keys[at] == values)
+    return found, at[found]
 
 
 def _spans(grid: np.ndarray, pieces: Pieces) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For each end and length, the rows with a vocabulary piece there and its number."""
     n, width = grid.shape
-    wide = grid.astype(np.uint64)
+    columns = np.ascontiguousarray(grid.T).astype(np.uint64)
+    longest = max(pieces.keys)
     for end in range(1, width + 1):
-        value = np.zeros(n, np.uint64)
-        for length in range(1, min(end, PIECE_BYTES) + 1):
-            value = (value << np.uint64(8)) | wide[:, end - length]
-            own = pieces.keys[length - 1]
-            at = np.searchsorted(own, value)
-            at[at == len(own)] = 0
-            rows = np.flatnonzero(own[at] == value) if len(own) else np.zeros(0, np.int64)
-            if len(rows):
-                yield end, length, rows, pieces.numbers[length - 1][at[rows]]
+        value, alive = np.zeros(n, np.uint64), None
+        for length in range(1, min(end, longest) + 1):
+            if length <= SHORT_PIECE:
+                value = (value << np.uint64(8)) | columns[end - length]
+            else:
+                if alive is None:  # few rows end like a long piece
+                    alive, _ = _find(pieces.tails, value)
+                    value = value[alive]
+                if not len(alive):
+                    break
+                value = value * np.uint64(_FACTOR) + columns[end - length][alive]
+            if length in pieces.keys:
+                rows, at = _find(pieces.keys[length], value)
+                if len(rows):
+                    yield end, length, rows if alive is None else alive[rows], pieces.numbers[length][at]
 
 
 def word_scores(words: Words, chosen: np.ndarray, pieces: Pieces, probs: np.ndarray) -> np.ndarray:
     """Natural log probability of each chosen word (rows) in each language (columns)."""
     out = np.zeros((len(chosen), probs.shape[1]))
-    for grid, of in _grid(words, chosen):
-        forward = np.zeros((grid.shape[1] + 1, len(grid), probs.shape[1]))
+    for part in _windows(words, chosen):
+        forward = part.zeros(probs.shape[1])
         forward[0] = 1.0
-        for end, length, rows, piece in _spans(grid, pieces):
+        for end, length, rows, piece in _spans(part.grid, pieces):
             forward[end, rows] += forward[end - length, rows] * probs[piece]
-        np.add.at(out, of, np.log(forward[-1]))
+        row = np.arange(len(part.of))
+        np.add.at(out, part.of, (np.log(forward[part.last, row]) - np.log(forward[part.first, row])).astype(float))
     return out
 
 
 def expected_counts(words: Words, weights: np.ndarray, pieces: Pieces, probs: np.ndarray) -> np.ndarray:
     """Expected number of uses of each piece, over all segmentations of the weighted words."""
     counts = np.zeros(pieces.size)
-    for grid, of in _grid(words, np.arange(len(words.starts))):
-        n, width = grid.shape
-        spans = list(_spans(grid, pieces))
-        forward, backward = np.zeros((width + 1, n)), np.zeros((width + 1, n))
-        forward[0] = backward[width] = 1.0
+    for part in _windows(words, np.arange(len(words.starts))):
+        spans, row = list(_spans(part.grid, pieces)), np.arange(len(part.of))
+        forward, backward = part.zeros(), part.zeros()
+        forward[0] = backward[part.end, row] = 1.0
         for end, length, rows, piece in spans:
             forward[end, rows] += forward[end - length, rows] * probs[piece]
         for end, length, rows, piece in reversed(spans):
             backward[end - length, rows] += backward[end, rows] * probs[piece]
-        share = weights[of] / forward[width]
+        share = weights[part.of] / forward[part.end, row]
         for end, length, rows, piece in spans:
             uses = forward[end - length, rows] * probs[piece] * backward[end, rows] * share[rows]
-            counts += np.bincount(piece, uses, minlength=pieces.size)
+            uses[(end <= part.first[rows]) | (end > part.last[rows])] = 0
+            counts += np.bincount(piece, uses.astype(float), minlength=pieces.size)
     return counts
 
 
@@ -289,16 +349,18 @@ def in_known_language(docs: DataFrame, labelled: DataFrame, model: LanguageModel
     The margin is wider for texts of a few words, where one rare name weighs much.
     """
     examples = _sample(labelled.where("lang is not null and text is not null and doc_id is not null"), ROWS_PER_LANGUAGE)
-    size = F.greatest(F.length("text"), F.lit(1))
-    fit = F.col("_fit") * F.octet_length("text") / size
-    usual = (identify_languages(examples, model, label="_language", score="_certainty", fit="_fit")
-             .where("_language = lang").groupBy("lang").agg(F.percentile_approx(fit, 0.01, 10000).alias("low")).collect())
+    mark = "_found"
+    while any(name.lower().startswith(mark) for name in docs.columns + labelled.columns):
+        mark += "_"
+    names = {"label": f"{mark}language", "score": f"{mark}certainty", "fit": f"{mark}fit"}
+    language, size = F.col(names["label"]), F.greatest(F.length("text"), F.lit(1))
+    fit = F.col(names["fit"]) * F.octet_length("text") / size
+    usual = (identify_languages(examples, model, **names).where(language == F.col("lang"))
+             .groupBy("lang").agg(F.percentile_approx(fit, 0.01, 10000).alias("low")).collect())
     least = F.lit(float("-inf"))
     for row in usual:
-        least = F.when(F.col("_language") == row["lang"], F.lit(row["low"]) - MARGIN * (1 + SHORT_TEXT / size)).otherwise(least)
-    found = identify_languages(docs, model, label="_language", score="_certainty", fit="_fit")
-    return (found.where((F.col("_language") != UNKNOWN) & (fit >= least))
-            .drop("_language", "_certainty", "_fit"))
+        least = F.when(language == row["lang"], F.lit(row["low"]) - MARGIN * (1 + SHORT_TEXT / size)).otherwise(least)
+    return identify_languages(docs, model, **names).where((language != UNKNOWN) & (fit >= least)).drop(*names.values())
 
 
 def default_pieces() -> str:

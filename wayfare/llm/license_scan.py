@@ -1,15 +1,16 @@
 """License notices and full license texts in documents.
 
-A passage that has 80 % of a template's words in order has as many words of the template's
-vocabulary within a window little longer than the template. Only windows that do are
-compared with it, by the longest common subsequence, which tolerates changed, missing and
-added words; so no passage above the threshold is passed over.
+Templates are indexed by winnowed fingerprints: hashes of short runs of words, of which the
+smallest in every few neighbours are kept. Fingerprints that a text shares with a template
+and that agree on where the template would begin make a candidate. A banded alignment then
+finds the template's words in the text, in order, and with them the coverage and the span.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
 
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm.words import find_words, small_slices
+from wayfare.llm.words import Words, find_words, mix, small_slices, spread
 
 # Notices as their licenses recommend them or as they are commonly written.
 TEMPLATES = {
@@ -50,8 +51,11 @@ TEMPLATES = {
     "CC-BY-SA-long": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "CC-BY-NC-long": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
 }
-LEAST_WORDS = 3
+LEAST_WORDS, MOST_WORDS = 3, 1_000_000
 LEAST_COVERAGE = 0.8
+SHORT_TEMPLATE = 40
+MOST_REPEATS = 8
+ALIGNED_AT_ONCE = 1 << 20
 SCHEMA = "doc_id long, license string, coverage double, start_byte long, end_byte long, passage string"
 
 
@@ -61,66 +65,135 @@ def full_texts() -> dict[str, str]:
     return {f"{path.stem}-text": path.read_text("utf-8") for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
 
 
+def run_hashes(hashes: np.ndarray, run: int) -> np.ndarray:
+    """A hash of every ``run`` consecutive words."""
+    out = np.zeros(max(len(hashes) - run + 1, 0), np.uint64)
+    for k in range(run):
+        out = mix(out + hashes[k:k + len(out)])
+    return out
+
+
+def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Places of the smallest hash in each ``window`` neighbours, each place once."""
+    if window == 1 or len(hashes) < window:
+        return np.arange(len(hashes))
+    smallest = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1)
+    return np.unique(smallest + np.arange(len(smallest)))
+
+
+@dataclass
 class Template:
-    """The words of a template as numbers, and where each of them occurs as a bit mask."""
-
-    def __init__(self, words: np.ndarray, least_coverage: float):
-        self.size = len(words)
-        self.least = max(1, math.ceil(least_coverage * self.size - 1e-9))
-        self.window = self.size + 2 * max(2, self.size // 5)
-        self.counts = np.bincount(words)
-        self.masks: tuple[dict[int, int], dict[int, int]] = ({}, {})
-        for masks, order in zip(self.masks, (words, words[::-1])):
-            for i, word in enumerate(order.tolist()):
-                masks[word] = masks.get(word, 0) | 1 << i
-
-    def common(self, text: list[int], backwards: bool = False) -> tuple[int, int]:
-        """Length of the longest common subsequence, and after how many words it is reached."""
-        masks, full = self.masks[backwards], (1 << self.size) - 1
-        free, fewest, end = full, self.size, 0
-        for i, word in enumerate(text, 1):
-            if mask := masks.get(word):
-                used = free & mask
-                free = ((free + used) | (free - used)) & full
-                if (left := free.bit_count()) < fewest:
-                    fewest, end = left, i
-        return self.size - fewest, end
-
-    def may_match(self, text: np.ndarray) -> bool:
-        found = np.bincount(text, minlength=len(self.counts))[:len(self.counts)]
-        return int(np.minimum(found, self.counts).sum()) >= self.least and self.common(text.tolist())[0] >= self.least
-
-    def matches(self, text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Matched words, start and end of each passage that begins at one of ``starts`` or later."""
-        k = 0
-        while k < len(starts):
-            at = int(starts[k])
-            if not self.may_match(text[at:at + self.size + self.window]):
-                k = int(np.searchsorted(starts, at + self.size))
-                continue
-            for _ in range(2):  # the first window may begin before the passage and cut its end
-                part = text[at:at + self.window].tolist()
-                matched, end = self.common(part)
-                if matched < self.least:
-                    break
-                start = end - self.common(part[:end][::-1], backwards=True)[1]
-                found = matched, at + start, at + end
-                at += start
-            else:
-                yield found
-                k = int(np.searchsorted(starts, found[2]))
-                continue
-            k += 1
+    """A template's words as numbers; ``slack`` words may be added or missing before it is lost.
+
+    A passage with ``least`` of the words, broken in one place more than words are missing,
+    shares at least ``shared`` fingerprints with the template.
+    """
+
+    words: np.ndarray
+    least: int
+    slack: int
+    shared: int = 1
+
+
+class FingerprintIndex:
+    """From the fingerprints of runs of ``run`` words to the templates and places that have them."""
+
+    def __init__(self, run: int, window: int, templates: dict[int, Template], hashes: dict[int, np.ndarray]):
+        self.run, self.window = run, window
+        keys, owners, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for number, template in templates.items():
+            own = run_hashes(hashes[number], run)
+            at = winnow(own, window)
+            _, of, repeats = np.unique(own[at], return_inverse=True, return_counts=True)
+            telling = at[repeats[of] <= MOST_REPEATS]  # phrases that a long license repeats all over say little
+            breaks = len(template.words) - template.least + 2
+            surely = math.ceil((template.least - breaks * (run + window - 2)) / window)
+            template.shared = max(1, surely - (len(at) - len(telling)))
+            keys.append(own[telling])
+            owners.append(np.full(len(telling), number))
+            places.append(telling)
+        keys, owners, places = map(np.concatenate, (keys, owners, places))
+        order = np.argsort(keys, kind="stable")
+        self.owners, self.places = owners[order], places[order]
+        self.keys, self.first, self.size = np.unique(keys[order], return_index=True, return_counts=True)
+
+    def hits(self, text: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Template, place in it and place in the text of every shared fingerprint."""
+        own = run_hashes(text.hashes, self.run)
+        at = winnow(own, self.window)
+        if not len(self.keys) or not len(at):
+            return (np.zeros(0, np.int64),) * 3
+        key = np.minimum(np.searchsorted(self.keys, own[at]), len(self.keys) - 1)
+        found = self.keys[key] == own[at]
+        at, key = at[found], key[found]
+        postings = spread(self.first[key], self.size[key])
+        return self.owners[postings], self.places[postings], np.repeat(at, self.size[key])
+
+
+def candidate_starts(begins: np.ndarray, template: Template) -> np.ndarray:
+    """Places near which the template may begin: those that enough of the sorted ``begins``
+    agree on, one for each stretch of ``slack`` words."""
+    enough = np.searchsorted(begins, begins + template.slack, side="right") - np.arange(len(begins)) >= template.shared
+    begins, out = np.unique(begins[enough]), []
+    k = 0
+    while k < len(begins):
+        out.append(begins[k])
+        k = int(np.searchsorted(begins, begins[k] + template.slack, side="right"))
+    return np.array(out, np.int64)
+
+
+def align(template: Template, codes: np.ndarray, starts: np.ndarray, first: np.ndarray,
+          last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Matched words, start and end of the template's best alignment near each of ``starts``.
+
+    The alignment keeps the most words in order, then begins latest and ends earliest. It
+    stays in a band three times as wide as the slack, within the text ``first`` to ``last``.
+    A cell holds matched words, start and end in one number, so that the larger is better.
+    """
+    size, width = len(template.words), 3 * template.slack + 1
+    base = starts - template.slack
+    at = base[:, None] + np.arange(size + width)
+    inside = (at >= first[:, None]) & (at < last[:, None])
+    text = np.where(inside, codes[np.clip(at, 0, len(codes) - 1)], -1)
+    one, field = 1 << 42, (1 << 21) - 1
+    best = np.zeros((len(starts), width + 1), np.int64)  # the last column is the band's edge
+    for row, word in enumerate(template.words.tolist()):
+        place = row + np.arange(width)
+        before = best[:, :-1]
+        grown = np.where(before > 0, (before | field) + one, one + (place << 21) + field) - place
+        kept = np.where(text[:, row:row + width] == word, grown, 0)
+        best[:, :-1] = np.maximum.accumulate(np.maximum(kept, best[:, 1:]), axis=1)
+    best = best[:, -2]
+    return best >> 42, base + (best >> 21 & field), base + field - (best & field) + 1
+
+
+def without_overlaps(found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Of (start, end, matched words) that overlap, the one with the most matched words."""
+    out: list[tuple[int, int, int]] = []
+    for one in sorted(found):
+        if not out or one[0] >= out[-1][1]:
+            out.append(one)
+        elif one[2] > out[-1][2]:
+            out[-1] = one
+    return out
 
 
 def most_specific(found: list[tuple[int, int, int, int]], known: list[Template]) -> list[tuple[int, int, int, int]]:
-    """``found`` (template, matched words, start, end) without those that another template of
+    """``found`` (start, end, matched words, template) without those that another template of
     similar length fits better: a CC BY-NC notice also has all words of a CC BY notice."""
-    def beaten(one: tuple[int, int, int, int]) -> bool:
-        return any(two[2] < one[3] and one[2] < two[3] and two[1] < 2 * one[1]
-                   and (one[1], -known[one[0]].size) < (two[1], -known[two[0]].size) for two in found)
+    def beaten(one: tuple[int, int, int, int], others: list[tuple[int, int, int, int]]) -> bool:
+        return any(two[0] < one[1] and one[0] < two[1] and two[2] < 2 * one[2]
+                   and (one[2], -len(known[one[3]].words)) < (two[2], -len(known[two[3]].words)) for two in others)
 
-    return [one for one in found if not beaten(one)]
+    out, group, end = [], [], 0
+    for one in [*sorted(found), None]:
+        if group and (one is None or one[0] >= end):  # nothing reaches past here
+            out += [own for own in group if not beaten(own, group)]
+            group = []
+        if one is not None:
+            group.append(one)
+            end = max(end, one[1]) if len(group) > 1 else one[1]
+    return out
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, id_col: str = "doc_id",
@@ -129,53 +202,67 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, id_c
 
     ``coverage`` is the share of the template's words found in order; ``start_byte`` and
     ``end_byte`` delimit the ``passage`` in the UTF-8 text. Case and punctuation don't
-    count. Where templates of similar length match the same words, the one with the most
-    matched words stays, or the shorter one. A null or empty text has no match; null ids stay null; a repeated
-    row gives its matches again. Templates of fewer than three words are an error. They
-    travel with the query, so they should be a license list, not a corpus.
+    count. A passage is surely found if at most a fifth of the words is changed, missing or
+    added; one with more words added may be. Where templates of similar length match the same
+    words, the one with the most matched words stays, or the shorter one. A null or empty text
+    has no match; null ids stay null; a repeated row gives its matches again. Templates of fewer
+    than three words or more than a million are an error. They travel with the query, so they
+    should be a license list, not a corpus.
     """
     templates = TEMPLATES | full_texts() if templates is None else templates
     names = list(templates)
     found = find_words(pa.array(list(templates.values()), pa.string()), letters_only=True)
-    if len(names) and np.diff(found.bounds).min() < LEAST_WORDS:
-        raise ValueError(f"a template needs at least {LEAST_WORDS} words")
+    sizes = np.diff(found.bounds)
+    if len(names) and not LEAST_WORDS <= sizes.min() <= sizes.max() <= MOST_WORDS:
+        raise ValueError(f"a template needs {LEAST_WORDS} to {MOST_WORDS} words")
     keys, numbers = np.unique(found.hashes, return_inverse=True)
-    known = [Template(numbers[a:b], least_coverage) for a, b in zip(found.bounds, found.bounds[1:])]
-    # One more column for words that no template has.
-    member = np.zeros((len(names), len(keys) + 1), bool)
-    member[np.repeat(np.arange(len(names)), np.diff(found.bounds)), numbers] = True
+    known = [Template(numbers[a:b], math.ceil(least_coverage * (b - a) - 1e-9), max(1, int(b - a) // 5))
+             for a, b in zip(found.bounds, found.bounds[1:])]
+    hashes = {k: found.hashes[a:b] for k, (a, b) in enumerate(zip(found.bounds, found.bounds[1:]))}
+    # Few words leave only short runs whole, so each of them counts; longer templates need fewer.
+    indexes = [FingerprintIndex(2, 1, {k: t for k, t in enumerate(known) if len(t.words) <= SHORT_TEMPLATE}, hashes),
+               FingerprintIndex(3, 2, {k: t for k, t in enumerate(known) if len(t.words) > SHORT_TEMPLATE}, hashes)]
+    apart = 4 * int(sizes.max(initial=0))
 
-    def matches(codes: np.ndarray, bounds: np.ndarray) -> dict[int, list[tuple[int, int, int, int]]]:
-        """By row: template, matched words, start and end."""
+    def matches(text: Words) -> dict[int, list[tuple[int, int, int, int]]]:
+        """By row: start, end, matched words and template."""
         out: dict[int, list[tuple[int, int, int, int]]] = {}
-        stop = np.repeat(bounds[1:], np.diff(bounds))
-        for number, template in enumerate(known):
-            inside = member[number][codes]
-            total = np.concatenate([[0], np.cumsum(inside)])
-            at = np.flatnonzero(inside)
-            at = at[total[np.minimum(at + template.window, stop[at])] - total[at] >= template.least]
-            row_of = np.searchsorted(bounds, at, side="right") - 1
-            for row in np.unique(row_of):
-                first, last = bounds[row], bounds[row + 1]
-                starts = at[np.searchsorted(row_of, row):np.searchsorted(row_of, row, side="right")] - first
-                for match in template.matches(codes[first:last], starts):
-                    out.setdefault(int(row), []).append((number, *match))
+        codes = np.minimum(np.searchsorted(keys, text.hashes), len(keys) - 1)
+        codes[keys[codes] != text.hashes] = -2
+        for index in indexes:
+            owner, place, at = index.hits(text)
+            row = np.searchsorted(text.bounds, at, side="right") - 1
+            begins = at - place + row * apart  # rows lie too far apart to meet
+            order = np.lexsort((begins, owner))
+            owner, begins, row = owner[order], begins[order], row[order]
+            for number in np.unique(owner):
+                template, own = known[number], slice(*np.searchsorted(owner, [number, number + 1]))
+                starts = candidate_starts(begins[own], template)
+                rows = row[own][np.searchsorted(begins[own], starts)]
+                starts = starts - rows * apart
+                spans: dict[int, list[tuple[int, int, int]]] = {}
+                step = max(1, ALIGNED_AT_ONCE // (len(template.words) + 3 * template.slack))
+                for k in range(0, len(starts), step):
+                    of = rows[k:k + step]
+                    matched, start, end = align(template, codes, starts[k:k + step], text.bounds[of], text.bounds[of + 1])
+                    for i in np.flatnonzero(matched >= template.least):
+                        spans.setdefault(int(of[i]), []).append((int(start[i]), int(end[i]), int(matched[i])))
+                for one, passages in spans.items():
+                    out.setdefault(one, []).extend((*span, int(number)) for span in without_overlaps(passages))
         return out
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_slices(batch, "text"):
                 text = find_words(part.column("text"), letters_only=True)
-                codes = np.searchsorted(keys, text.hashes)
-                codes[keys[np.minimum(codes, len(keys) - 1)] != text.hashes] = len(keys)
                 origins, rows = row_starts(part.column("text")), []
-                for row, passages in sorted(matches(codes, text.bounds).items()):
-                    first, origin = text.bounds[row], origins[row]
+                for row, passages in sorted(matches(text).items() if names else ()):
+                    origin = origins[row]
                     raw = part.column("text")[row].as_py().encode()
-                    for number, matched, start, end in most_specific(passages, known):
-                        a, b = int(text.starts[first + start] - origin), int(text.ends[first + end - 1] - origin)
-                        rows.append((part.column("doc_id")[row].as_py(), names[number], matched / known[number].size, a, b,
-                                     raw[a:b].decode("utf-8", "replace")))
+                    for start, end, matched, number in most_specific(passages, known):
+                        a, b = int(text.starts[start] - origin), int(text.ends[end - 1] - origin)
+                        rows.append((part.column("doc_id")[row].as_py(), names[number], matched / len(known[number].words),
+                                     a, b, raw[a:b].decode("utf-8", "replace")))
                 columns = list(zip(*rows)) or [[]] * 6
                 kinds = [pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.string()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],

@@ -12,6 +12,8 @@ labels that the templates learn from.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,7 +24,6 @@ from wayfare.session import cut_lineage
 RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
          ("block", "net", "/es/"), ("block", "net", "/fr/"))
 
-LEVELS = 6
 MANY_CHILDREN = 20
 RARE_SHARE = 0.05
 PRIOR_BLOCKED, PRIOR_ALLOWED = 1.0, 3.0
@@ -64,22 +65,30 @@ def segment_shape(segment: Column) -> Column:
 
 
 def _grow_tree(paths: DataFrame) -> DataFrame:
-    """``paths (host, shapes, n, ...)`` with a ``template``, level by level from the root."""
-    deepest = paths.agg(F.max(F.size("shapes"))).collect()[0][0] or 0
-    tree = paths.withColumn("template", F.array().cast("array<string>"))
-    for level in range(min(deepest, LEVELS)):
-        here = tree.withColumn("segment", F.coalesce(F.get("shapes", F.lit(level)), F.lit("")))
-        children = here.groupBy("host", "template", "segment").agg(F.sum("n").alias("own"))
-        parents = children.groupBy("host", "template").agg(F.count("*").alias("children"), F.sum("own").alias("all"))
+    """``paths (host, shapes, n, ...)``, all different, with a ``template``, level by level from the root.
+
+    A branch with too few paths for a wildcard keeps the rest of them as they are, so the
+    tree ends where branches get thin, however long single paths are.
+    """
+    growing, grown, level = paths.withColumn("template", F.array().cast("array<string>")), [], 0
+    while not grown or not growing.isEmpty():
+        here = growing.withColumn("segment", F.coalesce(F.get("shapes", F.lit(level)), F.lit("")))
+        children = here.groupBy("host", "template", "segment").agg(F.sum("n").alias("own"), F.count("*").alias("paths"))
+        parents = children.groupBy("host", "template").agg(F.count("*").alias("children"), F.sum("own").alias("all"),
+                                                           (F.sum("paths") < MANY_CHILDREN).alias("thin"))
         general = (children.join(parents, ["host", "template"])
-                   .select("host", "template", "segment",
+                   .select("host", "template", "segment", "thin",
                            F.when((F.col("children") >= MANY_CHILDREN) & (F.col("own") < RARE_SHARE * F.col("all"))
                                   & (F.col("segment") != ""), "*").otherwise(F.col("segment")).alias("general")))
-        tree = cut_lineage(here.join(general, ["host", "template", "segment"])
-                           .withColumn("template", F.when(F.size("shapes") > level,
-                                                          F.concat("template", F.array("general")))
-                                       .otherwise(F.col("template"))).drop("segment", "general"))
-    return tree
+        ended = F.size("shapes") <= level
+        rest = F.slice("shapes", F.lit(level + 1), F.greatest(F.size("shapes"), F.lit(1)))
+        added = F.when(F.col("thin"), rest).when(ended, F.array().cast("array<string>")).otherwise(F.array("general"))
+        step = cut_lineage(here.join(general, ["host", "template", "segment"])
+                           .select(*paths.columns, F.concat("template", added).alias("template"),
+                                   (ended | F.col("thin")).alias("done")))
+        grown.append(step.where("done").drop("done"))
+        growing, level = step.where("not done").drop("done"), level + 1
+    return reduce(DataFrame.union, grown)
 
 
 def _judge(templates: DataFrame) -> DataFrame:
@@ -109,15 +118,13 @@ def filter_urls(pages: DataFrame, rules: tuple = RULES, id_col: str = "page_id",
     One row per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule`` (the one that
     decided, else null), ``verdict`` (``allow`` or ``block``), ``template`` and
     ``block_share``. A null url, or one without ``://``, has an empty host and path and is
-    allowed; so is a template without labelled pages. Paths are told apart by their first
-    six segments. Repeated rows and null ids are judged like any others; other columns are
+    allowed; so is a template without labelled pages. Repeated rows and null ids are judged like any others; other columns are
     not read. ``rules`` become part of the query plan, so they should number hundreds at most.
     """
     host, path = url_host(F.col(url_col)), url_path(F.col(url_col))
     urls = (pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
             .withColumn("by_rule", longest_rule(F.col("host"), F.col("path"), rules))
-            .withColumn("shapes", F.transform(F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, LEVELS),
-                                              segment_shape)))
+            .withColumn("shapes", F.transform(F.filter(F.split("path", "/"), lambda s: s != ""), segment_shape)))
     verdict = F.col("by_rule.verdict")
     paths = urls.groupBy("host", "shapes").agg(F.count("*").alias("n"), F.count_if(verdict == "block").alias("blocked"),
                                                F.count_if(verdict == "allow").alias("allowed"))

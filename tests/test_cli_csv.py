@@ -271,3 +271,21 @@ def test_malformed_line_fails_a_typed_read_unless_set_aside(spark, tmp_path):
         read_positional_csv(spark, str(tmp_path / "t.csv"), TRIP_LINE).collect()
     typed, rejected = split_malformed(read_delivered_files(spark, str(tmp_path / "t.csv")), TRIP_LINE)
     assert [r.trip_id for r in typed.collect()] == [7] and rejected.count() == 1
+
+
+def test_trip_files_with_another_header(spark, delivered, tmp_path):
+    (tmp_path / "t.csv").write_text("\n".join(["id,duration", *TRIPS, "ID"]) + "\n")
+    args = ["x", "--trips-csv", str(tmp_path / "t.csv")]
+    with pytest.raises(Exception, match="malformed line"):
+        cli.build_catalog(spark, cli._parser().parse_args(args)).table(spark, "bike_trips").collect()
+    cat = cli.build_catalog(spark, cli._parser().parse_args([*args, "--trip-header", "id"]))
+    assert cat.table(spark, "bike_trips").count() == cat.table(spark, "trip_feed").count() == len(TRIPS)
+
+
+def test_bike_sessions_of_delivered_trips(spark, delivered):
+    from wayfare.streaming.sessions import bike_sessions
+    cat = catalog(spark, delivered)
+    got = jobs.streaming_bike_sessions(spark, cat).collect()
+    assert got and sorted(map(repr, got)) == sorted(map(repr, bike_sessions(cat.table(spark, "bike_trips")).collect()))
+    with pytest.raises(ValueError, match="state"):
+        jobs.streaming_bike_sessions(spark, cat, "unused")

@@ -154,6 +154,6 @@ def test_bike_sessions_merge_across_batches(spark, tmp_out):
         rows.coalesce(1).write.mode("append").parquet(folder)
     state = scratch_path(spark, "t-sessions")
     got = streaming_bike_sessions(spark, folder, state, max_files_per_trigger=1)
-    assert spark.read.parquet(f"{state}/state").select("step").distinct().count() == 3
+    assert spark.read.parquet(f"{state}/intervals").select("step").distinct().count() == 3
     cols, want = rows_of_duck(duck(root), BIKE_SESSIONS_SQL)
     assert_same_rows(rows_of_spark(got), want)

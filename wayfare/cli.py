@@ -6,6 +6,7 @@ Inputs are a folder of Parquet tables (``--tables``), and/or delivered CSV files
 that replace a table: ``--flights-csv`` and ``--trips-csv`` take on-time and trip
 extracts (files or folders, merged into one input, headers dropped anywhere),
 ``--carriers-csv``, ``--reasons-csv`` and ``--stations-csv`` take lookup files.
+``--trip-header id`` drops the header lines of trip files whose first field is ``id``.
 They also replace the feed tables. A malformed delivered line fails the load, unless
 malformed lines are set aside in ``--quarantine`` or ``--max-bad-share`` allows them; the
 latter fails when a file has more malformed lines than that share. Both options also
@@ -29,6 +30,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--tables", help="folder of Parquet tables")
     p.add_argument("--flights-csv", action="append", default=[], help="delivered on-time CSV files or folders")
     p.add_argument("--trips-csv", action="append", default=[], help="delivered trip CSV files or folders")
+    p.add_argument("--trip-header", help="first field of the header lines in --trips-csv (default: trip id)")
     p.add_argument("--station-lists-csv", action="append", default=[], help="station lists delivered over time")
     p.add_argument("--carriers-csv", help="carrier lookup file (Code, Description)")
     p.add_argument("--reasons-csv", help="cancellation reason file (Code, Description)")
@@ -113,14 +116,22 @@ def _typed_input(feed: DataFrame, layout, table: str, args) -> DataFrame:
     return classified.where(good).select(*[name for name, _ in layout.columns])
 
 
+def _trip_lines(spark: SparkSession, args, numbered: bool = False) -> DataFrame:
+    lines = sf.read_delivered_files(spark, args.trips_csv, numbered)
+    if args.trip_header:
+        layout = replace(TRIP_LINE, header_marker=args.trip_header.lower())
+        lines = lines.where(~F.coalesce(sf.is_header_line("line", layout), F.lit(False)))
+    return lines
+
+
 def build_catalog(spark: SparkSession, args) -> Catalog:
     overrides: dict[str, DataFrame] = {}
     if args.flights_csv:
         overrides["flight_feed"] = sf.read_delivered_files(spark, args.flights_csv, numbered=True)
         overrides["flight_records"] = _typed_input(sf.read_delivered_files(spark, args.flights_csv), FLIGHT_LINE, "flight_records", args)
     if args.trips_csv:
-        overrides["trip_feed"] = sf.read_delivered_files(spark, args.trips_csv, numbered=True)
-        overrides["bike_trips"] = _typed_input(sf.read_delivered_files(spark, args.trips_csv), TRIP_LINE, "bike_trips", args)
+        overrides["trip_feed"] = _trip_lines(spark, args, numbered=True)
+        overrides["bike_trips"] = _typed_input(_trip_lines(spark, args), TRIP_LINE, "bike_trips", args)
     if args.station_lists_csv:
         overrides["station_lists"] = sf.read_delivered_files(spark, args.station_lists_csv, numbered=True)
         _check_lines(sf.classify_lines(overrides["station_lists"], STATION_LINE), "station_lists", args)

@@ -437,8 +437,16 @@ def streaming_peak_hours(spark: SparkSession, root: str, state: str | None = Non
 
 
 def streaming_bike_sessions(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    folder = root.root if isinstance(root, Catalog) else root
-    return ss.streaming_bike_sessions(spark, table_path(folder, "bike_trips"), state or scratch_path(spark, "bike-sessions"))
+    """Streams the trips table. Trips that replace it are stored as files first; as those are
+    new on every run, no ``state`` can be kept for them."""
+    if isinstance(root, Catalog) and "bike_trips" in root.overrides:
+        if state:
+            raise ValueError("bike sessions keep state for a trips table only, not for delivered files")
+        path = scratch_path(spark, "replaced-trips")
+        root.table(spark, "bike_trips").write.parquet(path)
+    else:
+        path = table_path(root.root if isinstance(root, Catalog) else root, "bike_trips")
+    return ss.streaming_bike_sessions(spark, path, state or scratch_path(spark, "bike-sessions"))
 
 
 # --- networks -------------------------------------------------------------------------

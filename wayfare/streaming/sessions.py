@@ -84,46 +84,28 @@ def streaming_bike_sessions(spark: SparkSession, trips_path: str, state_dir: str
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Sessions over a stream of trip files, with the session state checkpointed per batch.
 
-    Each batch's rows become intervals, which are merged with the current state of
-    the bikes they touch; the new state replaces ``state/step=<batch>``, and the
-    query's checkpoint records which files are done, so a restart resumes cleanly.
+    Each batch's rows become intervals, which are added as ``intervals/step=<batch>``; no
+    batch reads or rewrites what earlier ones left. Intervals of different batches merge
+    exactly, so that is done once, when the sessions are read. The query's checkpoint
+    records which files are done, so a restart resumes cleanly.
     """
     state = state_dir.rstrip("/")
     reader = spark.readStream.schema(TABLE_SCHEMAS["bike_trips"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # A glob, so the source accepts both a single Parquet file and a folder of them.
-    stream = reader.parquet(trips_path.rstrip("/") + "*")
-    last = {"batch": None}
+    # The source takes a folder or a pattern; this pattern fits the one name, be it a file or a folder.
+    path = trips_path.rstrip("/")
+    stream = reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = session_intervals(batch, gap)
-        previous = _latest_state(spark, state, batch_id)
-        touched = fresh.select("bike_id").distinct()
-        keep = previous.join(touched, "bike_id", "left_anti")
-        redo = previous.join(touched, "bike_id", "left_semi")
-        merged = merge_intervals(redo.unionByName(fresh), gap)
-        keep.unionByName(merged.select(*INTERVAL_SCHEMA.fieldNames())).write.mode("overwrite").parquet(
-            step_path(state, "state", batch_id))
-        last["batch"] = batch_id
+        session_intervals(batch, gap).select(*INTERVAL_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+            step_path(state, "intervals", batch_id))
 
     query = (stream.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", f"{state}/_progress").trigger(availableNow=True).start())
     query.awaitTermination()
-    final = _latest_state(spark, state, None)
-    return as_sessions(final, gap)
-
-
-def _latest_state(spark: SparkSession, state: str, before: int | None) -> DataFrame:
-    """The session state written by the latest batch (before batch ``before``), or empty."""
     try:
-        parts = spark.read.parquet(f"{state}/state")
-    except AnalysisException:
-        return spark.createDataFrame([], INTERVAL_SCHEMA)
-    steps = parts.select("step").distinct()
-    if before is not None:
-        steps = steps.where(F.col("step") < before)
-    top = steps.agg(F.max("step")).collect()[0][0]
-    if top is None:
-        return spark.createDataFrame([], INTERVAL_SCHEMA)
-    return spark.read.parquet(step_path(state, "state", top))
+        intervals = spark.read.schema(INTERVAL_SCHEMA).parquet(f"{state}/intervals")
+    except AnalysisException:  # no file has come yet
+        intervals = spark.createDataFrame([], INTERVAL_SCHEMA)
+    return as_sessions(merge_intervals(intervals.select(*INTERVAL_SCHEMA.fieldNames()), gap), gap)

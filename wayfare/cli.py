@@ -22,6 +22,8 @@ write one folder per month to ``--bins``; ``upsert_trip_corrections --target`` m
 the delivered trip lines into a versioned trips table instead of writing ``--output``, and
 ``load_flight_partitions --target`` adds delivered flights to a table kept by month.
 ``--station-lists-csv`` takes the station lists delivered over time, for the station history.
+``publish_trip_reports`` and ``publish_flight_reports`` write all reports over the delivered
+files, each to a folder of its own in ``--output``.
 ``compact_flight_extracts --files N`` writes the merged lines as N files. The continuous
 jobs take ``--state``: run again on the same folder, they process only new files.
 """
@@ -38,6 +40,7 @@ from pyspark.sql import functions as F
 from wayfare import jobs
 from wayfare.plans import feeds as fd
 from wayfare.plans import flights as fl
+from wayfare.plans import publishing as pb
 from wayfare.plans import trips as tr
 from wayfare.schemas import FLIGHT_LINE, STATION_LINE, TRIP_LINE
 from wayfare.session import build_session
@@ -65,8 +68,13 @@ FEED_CHECKS = {
     "trip_feed_file_audit": ("trip_feed", TRIP_LINE),
     "load_flight_partitions": ("flight_feed", FLIGHT_LINE),
     "load_station_history": ("station_lists", STATION_LINE),
+    "publish_flight_reports": ("flight_feed", FLIGHT_LINE),
+    "publish_trip_reports": ("trip_feed", TRIP_LINE),
 }
 
+# Runs that write several reports, each under its own path in --output.
+PUBLISHERS = {"publish_flight_reports": jobs.flight_reports, "publish_trip_reports": jobs.trip_reports}
+
 CARRIER_JOINS = {"flights_per_carrier", "flights_per_carrier_keep_unknown", "carrier_performance_summary"}
 
 
@@ -106,14 +114,16 @@ def _check_lines(classified: DataFrame, table: str, args) -> None:
         sf.rejects(classified).write.mode("append").parquet(f"{args.quarantine.rstrip('/')}/{table}")
 
 
+def _strict(args) -> bool:
+    """Malformed lines fail the run unless they are set aside or a share of them is allowed."""
+    return not args.quarantine and args.max_bad_share is None
+
+
 def _typed_input(feed: DataFrame, layout, table: str, args) -> DataFrame:
     classified = sf.classify_lines(feed, layout)
     _check_lines(classified, table, args)
-    good = F.col("kind") == sf.GOOD
-    if not args.quarantine and args.max_bad_share is None:
-        message = F.concat(F.lit("malformed line in "), "feed_file", F.lit(": "), "line")
-        good = F.when(F.col("kind") == sf.BAD, F.raise_error(message).cast("boolean")).otherwise(good)
-    return classified.where(good).select(*[name for name, _ in layout.columns])
+    rows = sf.checked_rows(classified) if _strict(args) else sf.good_rows(classified)
+    return rows.select(*[name for name, _ in layout.columns])
 
 
 def _trip_lines(spark: SparkSession, args, numbered: bool = False) -> DataFrame:
@@ -158,8 +168,14 @@ def _write(df: DataFrame, path: str, name: str, fmt: str | None, append: bool =
 
 
 def run(spark: SparkSession, args) -> None:
-    catalog = build_catalog(spark, args)
     name = args.name
+    if name in PUBLISHERS:
+        if not args.output:
+            raise SystemExit("--output is required")
+        pb.refuse_existing(spark, args.output)
+        if name == "publish_trip_reports":
+            args.trip_header = args.trip_header or "id"
+    catalog = build_catalog(spark, args)
     if name in CARRIER_JOINS:
         unknown = fl.unknown_carriers(catalog.table(spark, "flight_records"), catalog.table(spark, "carrier_codes"))
         for row in unknown.collect():
@@ -172,6 +188,9 @@ def run(spark: SparkSession, args) -> None:
     if name in FEED_CHECKS and FEED_CHECKS[name][0] not in catalog.overrides:
         table, layout = FEED_CHECKS[name]
         _check_lines(sf.classify_lines(catalog.table(spark, table), layout), table, args)
+    if name in PUBLISHERS:
+        pb.write_reports(PUBLISHERS[name](spark, catalog, _strict(args)), args.output)
+        return
     if name in CHAINS:
         first, step = CHAINS[name]
         if not args.intermediate:

@@ -20,6 +20,8 @@ from wayfare.plans import flights as fl
 from wayfare.plans import graphs as gr
 from wayfare.plans import layout as ly
 from wayfare.plans import models as md
+from wayfare.plans import publishing as pb
+from wayfare.plans import rebalancing as rb
 from wayfare.plans import stations as sn
 from wayfare.plans import totals as tt
 from wayfare.plans import trips as tr
@@ -360,6 +362,26 @@ def station_hourly_report_lines(spark: SparkSession, root: str) -> DataFrame:
     return rp.report_lines(tr.station_hourly_traffic(_trips(spark, root)), "station_hourly_traffic")
 
 
+def trip_reports(spark: SparkSession, root: str, strict: bool = False) -> dict[str, DataFrame]:
+    """The bike reports over all delivered trips, by name."""
+    return pb.trip_reports(load(spark, root, "trip_feed"), load(spark, root, "bike_stations"),
+                           scratch_path(spark, "published-trips"), strict)
+
+
+def flight_reports(spark: SparkSession, root: str, strict: bool = False) -> dict[str, DataFrame]:
+    """The airline reports over all delivered flights, by name."""
+    return pb.flight_reports(load(spark, root, "flight_feed"), load(spark, root, "carrier_codes"),
+                             load(spark, root, "cancel_reasons"), scratch_path(spark, "published-flights"), strict)
+
+
+def publish_trip_reports(spark: SparkSession, root: str) -> DataFrame:
+    return pb.report_table(trip_reports(spark, root))
+
+
+def publish_flight_reports(spark: SparkSession, root: str) -> DataFrame:
+    return pb.report_table(flight_reports(spark, root))
+
+
 def delay_report_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Writes the delay counts as report text under the shared folder, then reads them back."""
     path = scratch_path(spark, "delay-report")
@@ -377,6 +399,10 @@ def peak_bikes_in_use(spark: SparkSession, root: str) -> DataFrame:
     return tr.peak_bikes_in_use(_trips(spark, root), load(spark, root, "bike_stations"))
 
 
+def plan_bike_moves(spark: SparkSession, root: str) -> DataFrame:
+    return rb.plan_bike_moves(tr.station_net_flow_daily(_trips(spark, root)), load(spark, root, "bike_stations"))
+
+
 def station_demand_shifts(spark: SparkSession, root: str) -> DataFrame:
     return dm.station_demand_shifts(_trips(spark, root))
 

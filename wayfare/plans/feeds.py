@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from wayfare.operators.aggregates import latest_per_key
 from wayfare.schemas import FLIGHT_LINE, TABLE_SCHEMAS, TRIP_COLUMNS, TRIP_LINE, LineLayout
-from wayfare.sources.feeds import (BAD, GOOD, HEADER, classify_lines, good_rows, is_header_line, read_delivered_files,
-                                   rejects)
+from wayfare.sources.feeds import (BAD, GOOD, HEADER, checked_rows, classify_lines, good_rows, is_header_line,
+                                   read_delivered_files, rejects)
 from wayfare.sources.lookups import carrier_lookup
 
 TRIP_FIELDS = [name for name, _ in TRIP_COLUMNS]
@@ -96,9 +96,11 @@ def compact_files(spark: SparkSession, src: str | list[str], dst: str, layout: L
     write_compacted(lines, dst, n_files, fmt)
 
 
-def trip_versions(trip_feed: DataFrame) -> DataFrame:
-    """Well-formed trip rows with a trip_id and the columns that order their deliveries."""
-    rows = good_rows(classify_lines(trip_feed, TRIP_LINE)).where(F.col("trip_id").isNotNull())
+def trip_versions(trip_feed: DataFrame, strict: bool = False) -> DataFrame:
+    """Well-formed trip rows with a trip_id and the columns that order their deliveries.
+    With ``strict`` a malformed line fails the job."""
+    classified = classify_lines(trip_feed, TRIP_LINE)
+    rows = (checked_rows(classified) if strict else good_rows(classified)).where(F.col("trip_id").isNotNull())
     return rows.select("received_at", "feed_file", "line_no", *TRIP_FIELDS)
 
 
@@ -150,9 +152,9 @@ def merge_into_trips_table(spark: SparkSession, target: str, deliveries: DataFra
     return version + 1
 
 
-def upsert_trip_corrections(trip_feed: DataFrame) -> DataFrame:
+def upsert_trip_corrections(trip_feed: DataFrame, strict: bool = False) -> DataFrame:
     """The latest version of every delivered trip, as the 11 trip columns."""
-    return merge_trip_versions(None, trip_versions(trip_feed)).select(*TRIP_FIELDS)
+    return merge_trip_versions(None, trip_versions(trip_feed, strict)).select(*TRIP_FIELDS)
 
 
 def trip_correction_audit(trip_feed: DataFrame) -> DataFrame:

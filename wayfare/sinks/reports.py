@@ -19,6 +19,11 @@ def _txt(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def _minutes() -> Column:
+    """Minutes with one decimal, never in scientific notation."""
+    return F.coalesce(F.col("minutes").cast("decimal(20,1)").cast("string"), F.lit(""))
+
+
 @dataclass(frozen=True)
 class ReportLayout:
     """``key`` renders the part a line is ordered by, ``line`` the whole line; ``ranked``
@@ -53,7 +58,7 @@ LAYOUTS: dict[str, ReportLayout] = {
     "fastest_carrier_per_route_month": ReportLayout(
         _joined(["origin", "dest", "month"], ","),
         lambda: F.concat(_joined(["origin", "dest", "month"], ",")(), F.lit("\t"), _txt("carrier"), F.lit(" "),
-                         _txt("minutes"))),
+                         _minutes())),
     "delays_per_airport_month": ReportLayout(
         _joined(["origin", "month"], ","),
         lambda: F.concat(_joined(["origin", "month"], ",")(), F.lit("\t"), _txt("n"))),
@@ -63,7 +68,7 @@ LAYOUTS: dict[str, ReportLayout] = {
     "top_destination_cities": ReportLayout(
         None, lambda: F.concat(_txt("n"), F.lit("::"), _txt("dest_city")), ranked=True),
     "longest_routes": ReportLayout(
-        None, lambda: F.concat(_txt("origin"), F.lit("--"), _txt("dest"), F.lit(" "), _txt("minutes"),
+        None, lambda: F.concat(_txt("origin"), F.lit("--"), _txt("dest"), F.lit(" "), _minutes(),
                                F.lit(" minutes")), ranked=True),
     "cancelled_flights_with_reason": ReportLayout(
         lambda: F.concat(_txt("origin"), F.lit("::"), _txt("dest")),

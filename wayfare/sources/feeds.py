@@ -65,6 +65,13 @@ def good_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == GOOD)
 
 
+def checked_rows(classified: DataFrame) -> DataFrame:
+    """The well-formed rows; a malformed line fails the job when its row is read."""
+    message = F.concat(F.lit("malformed line in "), "feed_file", F.lit(" ("), "reason", F.lit("): "), "line")
+    return classified.where(F.when(F.col("kind") == BAD, F.raise_error(message).cast("boolean"))
+                            .otherwise(F.col("kind") == GOOD))
+
+
 def rejects(classified: DataFrame) -> DataFrame:
     """Malformed lines as received, with the reason."""
     return classified.where(F.col("kind") == BAD).select("line_id", "feed_file", "line_no", "line", "reason")
@@ -121,6 +128,4 @@ def read_positional_csv(spark: SparkSession, paths: str | list[str], layout: Lin
     A malformed line fails the job when its row is read; ``split_malformed`` sets such lines aside.
     """
     classified = classify_lines(read_delivered_files(spark, paths), layout)
-    message = F.concat(F.lit("malformed line ("), "reason", F.lit(") in "), "feed_file", F.lit(": "), "line")
-    checked = classified.where(F.when(F.col("kind") == BAD, F.raise_error(message)).otherwise(F.col("kind") == GOOD))
-    return checked.select(*[name for name, _ in layout.columns])
+    return checked_rows(classified).select(*[name for name, _ in layout.columns])

@@ -203,7 +203,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                   .agg(F.min(F.struct("doc_id", "left", "right")).alias("first"))
                   .select(*same, "first.*"), "distinct-sets")
-    keys = (sets.select("doc_id", "right", F.posexplode("left").alias("i", "a"))
+    # A document gives a hundred keys; a stated number of partitions keeps the tasks that write them small.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = (sets.select("doc_id", "left", "right").repartition(tasks, "doc_id")
+            .select("doc_id", "right", F.posexplode("left").alias("i", "a"))
             .select("doc_id", "i", "a", F.posexplode("right").alias("j", "b"))
             .select(F.xxhash64("i", "j", "a", "b").alias("key"), "i", "j", "doc_id"))
     crowded = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")

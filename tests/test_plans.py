@@ -18,10 +18,10 @@ BATCH = ["flights_per_carrier", "carrier_performance_summary", "fastest_carrier_
          "upsert_trip_corrections", "approx_delay_quantiles_per_origin", "trips_per_city"]
 
 
-def plan(df) -> str:
+def plan(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -63,3 +63,9 @@ def test_scan_reads_only_needed_columns(spark):
 def test_counts_aggregate_before_the_shuffle(spark):
     text = plan(jobs.flights_per_month_city(spark, data_dir("sf0.001")))
     assert "HashAggregate" in text and "partial_count" in text
+
+
+def test_pairs_with_a_nonstop_flight_go_before_flights_meet(spark):
+    text = plan(jobs.one_stop_connections(spark, data_dir("sf0.001")), "simple")
+    meeting = min(i for i, line in enumerate(text.splitlines()) if "Join" in line and "fl_date" in line)
+    assert all(i > meeting for i, line in enumerate(text.splitlines()) if "LeftAnti" in line) and "LeftAnti" in text

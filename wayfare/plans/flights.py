@@ -417,9 +417,9 @@ def one_stop_connections(flights: DataFrame, change_min: int = 45) -> DataFrame:
     """The quickest scheduled connection with one stop, for airports without a nonstop flight.
 
     Of flights that reach the airport of change at the same minute only the last to leave
-    counts, of those that leave it at the same minute only the first to arrive. So the
-    rows that meet at an airport on a day are bounded by its routes and minutes, however
-    many flights there are.
+    counts, of those that leave it at the same minute only the first to arrive. The search
+    starts from the pairs without a nonstop flight, at most all pairs of airports, and follows
+    each from its airport with fewer flights. So busy airports do not meet one another.
     """
     clock = F.col("crs_dep_time")
     leaves = F.substring(clock, 1, 2).try_cast("int") * 60 + F.substring(clock, 3, 2).try_cast("int")
@@ -431,12 +431,20 @@ def one_stop_connections(flights: DataFrame, change_min: int = 45) -> DataFrame:
              .agg(F.max("leaves").alias("started")))
     second = (legs.groupBy("fl_date", F.col("origin").alias("via"), "dest", "leaves")
               .agg(F.min("arrives").alias("arrives")))
-    quickest = (first.join(second, ["fl_date", "via"])
-                .where((F.col("leaves") >= F.col("reached") + change_min) & (F.col("origin") != F.col("dest")))
-                .select("origin", "dest", "via", (F.col("arrives") - F.col("started")).alias("minutes")))
-    nonstop = flights.select("origin", "dest").distinct()
-    return (argmin_by(quickest, ["origin", "dest"], "minutes", ["via"]).join(nonstop, ["origin", "dest"], "left_anti")
-            .select("origin", "dest", "via", "minutes"))
+    starts = first.groupBy("origin").agg(F.count("*").alias("n_first"))
+    ends = second.groupBy("dest").agg(F.count("*").alias("n_second"))
+    pairs = (starts.join(F.broadcast(ends), F.col("origin") != F.col("dest"))
+             .join(flights.select("origin", "dest").distinct(), ["origin", "dest"], "left_anti"))
+    fewer_first = F.col("n_first") <= F.col("n_second")
+    from_start = (first.join(F.broadcast(pairs.where(fewer_first).select("origin", "dest")), "origin")
+                  .join(F.broadcast(second.select("via", "dest").distinct()), ["via", "dest"], "left_semi")
+                  .join(second, ["fl_date", "via", "dest"]))
+    from_end = (second.join(F.broadcast(pairs.where(~fewer_first).select("origin", "dest")), "dest")
+                .join(F.broadcast(first.select("via", "origin").distinct()), ["via", "origin"], "left_semi")
+                .join(first, ["fl_date", "via", "origin"]))
+    quickest = (from_start.unionByName(from_end).where(F.col("leaves") >= F.col("reached") + change_min)
+                .groupBy("origin", "dest", "via").agg(F.min(F.col("arrives") - F.col("started")).alias("minutes")))
+    return argmin_by(quickest, ["origin", "dest"], "minutes", ["via"]).select("origin", "dest", "via", "minutes")
 
 
 ONE_STOP_CONNECTIONS_SQL = """

@@ -20,6 +20,7 @@ from wayfare.streaming.sessions import BIKE_SESSIONS_SQL
 
 FOLDERS = ["sf0.001", "odd"]
 NAMES = [n for n, _ in TRIP_LINE.columns]
+BACKLOG_JOBS = ["resume_trip_ingest_after_stop"]
 
 
 def files_in_order(folder, table, layout):
@@ -132,6 +133,26 @@ def test_new_run_on_kept_state_adds_only_new_files(spark):
     assert {r.feed_file: r.lines for r in later.late_trips_per_file().collect()}["zz_header_only.csv"] == 0
 
 
+def test_backlog_takes_few_batches(spark):
+    """A first file, then all others at once; the ranking still follows every file."""
+    feed, state = read_table(spark, data_dir("odd"), "trip_feed"), scratch_path(spark, "t-backlog")
+    st.streaming_peak_hours(spark, feed, state)
+    written = spark.read.parquet(f"{state}/out").where("kind = 'ranking'")
+    assert {r.step for r in written.select("step").distinct().collect()} == {0, 1}
+    hours, want = Counter(), {}
+    for number, (_, lines) in enumerate(files_in_order("odd", "trip_feed", TRIP_LINE)):
+        hours.update(v[2].hour for _, kind, v in lines if kind == "good" and v[2] is not None)
+        want.update({(number, i): top for i, top in enumerate(sorted(hours.items(), key=lambda x: (-x[1], x[0]))[:5], 1)})
+    assert {(r.file, r["rank"]): (r.hour, r.n) for r in written.collect()} == want
+
+
+@pytest.mark.parametrize("name", BACKLOG_JOBS)
+def test_many_files_take_few_writes(spark, name):
+    state = scratch_path(spark, "t-few")
+    getattr(jobs, name)(spark, data_dir("sf0.1"), state)
+    assert spark.read.parquet(f"{state}/out").select("step").distinct().count() <= 4
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_bike_sessions(spark, folder):
     root = data_dir(folder)

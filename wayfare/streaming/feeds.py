@@ -1,12 +1,13 @@
-"""Continuous jobs over delivered trip and on-time files, one file per step.
+"""Continuous jobs over delivered trip and on-time files, in arrival order.
 
-Each step writes all it produces in one write: ``out/step=k/kind=.../``, where
-``kind`` names the part (typed rows, rejects, window counts, the file's audit
-row, ...). A rerun of a step replaces its folder, and later steps read only what
-earlier steps wrote, so a stop and restart neither loses nor repeats a file.
-Running values that a step needs from the previous one (such as the latest start
-time seen) are carried in the job between steps and read back from the last
-written step after a restart.
+A step takes the files from ``first`` to ``last``: one that arrived alone, or many of a
+backlog. It writes all it produces in one write, ``out/step=first/kind=.../``, where
+``kind`` names the part (typed rows, rejects, window counts, the files' audit rows, ...).
+A rerun of a step replaces its folder, and later steps read only what earlier steps wrote,
+so a stop and restart neither loses nor repeats a file. Running values that a step needs
+from the previous one (such as the latest start time seen) are read from what that one
+wrote. What depends on the order of the files, such as the watermark before each, is
+worked out for each file, so the results do not depend on how many files a step takes.
 
 Event-time rules follow the files' arrival: the watermark before a file is the
 latest start time among all earlier files' well-formed rows minus the allowed
@@ -18,10 +19,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfare.operators.ranking import top_k
+from wayfare.operators.ranking import top_k_per_group
 from wayfare.schemas import FLIGHT_LINE, TRIP_LINE, struct
 from wayfare.sources.feeds import BAD, GOOD, HEADER, classify_lines
 from wayfare.streaming.filestream import run_file_stream, stage_by_arrival, step_path
@@ -50,14 +51,12 @@ class FileStreamJob:
         return run_file_stream(self.spark, self.staged, self.n_steps, self.state, step_fn, stop_after)
 
     def put(self, df: DataFrame, step: int) -> None:
-        """The one write of ``step``: its parts, by ``kind``; replaces an earlier run of the step."""
+        """The one write of the step that begins at file ``step``: its parts, by ``kind``; replaces an earlier run of it."""
         df.write.mode("overwrite").partitionBy("kind").parquet(step_path(self.state, "out", step))
 
-    def part(self, kind: str, step: int | None = None, before: int | None = None) -> DataFrame | None:
-        """Rows of part ``kind``: of one step, of all steps before ``before``, or of all steps."""
+    def part(self, kind: str, before: int | None = None) -> DataFrame | None:
+        """Rows of part ``kind`` of all steps, or of those that began before file ``before``."""
         try:
-            if step is not None:
-                return self.spark.read.parquet(f"{step_path(self.state, 'out', step)}/kind={kind}")
             rows = self.spark.read.parquet(f"{self.state}/out").where(F.col("kind") == kind)
         except AnalysisException:
             return None
@@ -65,6 +64,17 @@ class FileStreamJob:
             rows = rows.where(F.col("step") < before)
         return rows.drop("kind", "step")
 
+    def last_part(self, kind: str, before: int | None = None) -> DataFrame | None:
+        """Rows of part ``kind`` of the last step, or of the last that began before file ``before``."""
+        try:
+            rows = self.spark.read.parquet(f"{self.state}/out")
+        except AnalysisException:
+            return None
+        if before is not None:
+            rows = rows.where(F.col("step") < before)
+        last = rows.agg(F.max("step")).collect()[0][0]
+        return None if last is None else rows.where((F.col("step") == last) & (F.col("kind") == kind)).drop("kind", "step")
+
     def rows(self, kind: str, schema) -> DataFrame:
         found = self.part(kind)
         return found if found is not None else self.spark.createDataFrame([], schema)
@@ -73,10 +83,10 @@ class FileStreamJob:
 # --- ingestion that survives restarts --------------------------------------------------
 
 def ingest_trip_step(job: FileStreamJob):
-    """Per file: its typed rows (``good``) and malformed lines (``bad``) in one write."""
-    def step_fn(step: int, lines: DataFrame) -> None:
+    """Per step: the files' typed rows (``good``) and malformed lines (``bad``) in one write."""
+    def step_fn(first: int, last: int, lines: DataFrame) -> None:
         classified = classify_lines(lines, TRIP_LINE).where(F.col("kind") != HEADER)
-        job.put(classified.select("kind", *TRIP_OUT, *[c for c in REJECT_COLUMNS if c not in TRIP_OUT]), step)
+        job.put(classified.select("kind", *TRIP_OUT, *[c for c in REJECT_COLUMNS if c not in TRIP_OUT]), first)
     return step_fn
 
 
@@ -115,58 +125,47 @@ AUDIT_SCHEMA = struct([("feed_file", "string"), ("lines", "bigint"), ("bad_n", "
 
 
 def watermarked_trip_step(job: FileStreamJob, delay: dt.timedelta, window: dt.timedelta):
-    """Per file: audit its lines, drop late rows, add the rest to the open windows, and
-    close the windows the new watermark has passed.
+    """Per step: audit each file's lines, drop its late rows, add the rest to the open windows,
+    and close the windows the new watermark has passed.
 
-    Parts per step: ``audit`` (the file's line counts and the latest start time so
-    far), ``emitted`` (windows closed at this step) and ``open`` (windows still open).
+    Parts per step: ``audit`` (each file's line counts and the latest start time up to it),
+    ``emitted`` (windows closed at this step) and ``open`` (windows still open). A window
+    gets no more rows once the watermark has passed its end, as these are late, so windows
+    close with the same counts whichever file of the step closed them.
     """
-    spark = job.spark
     window_s = int(window.total_seconds())
-    carried = {"step": None, "latest": None}
 
-    def latest_before(step: int):
-        if step == 0:
-            return None
-        if carried["step"] == step - 1:
-            return carried["latest"]
-        audit = job.part("audit", step=step - 1)
-        return audit.select("latest_start").collect()[0][0] if audit is not None else None
-
-    def step_fn(step: int, lines: DataFrame) -> None:
-        latest = latest_before(step)
-        mark = latest - delay if latest is not None else None
+    def step_fn(first: int, last: int, lines: DataFrame) -> None:
+        audited = job.last_part("audit", before=first)
+        latest = audited.agg(F.max("latest_start")).collect()[0][0] if audited is not None else None
+        known = F.lit(None).cast("timestamp_ntz") if latest is None else wall_clock(latest)
         classified = classify_lines(lines, TRIP_LINE).cache()
-        late = F.col("start_ts").isNull()
-        if mark is not None:
-            late = late | (F.col("start_ts") < wall_clock(mark))
         good = F.col("kind") == GOOD
-        audit = classified.groupBy("feed_file").agg(
+        files = classified.groupBy("step").agg(F.max(F.when(good, F.col("start_ts"))).alias("newest")).cache()
+        order = Window.orderBy("step")  # one row per file of the step
+        earlier = F.max("newest").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        marks = files.select("step", (F.greatest(known, earlier) - F.lit(delay)).alias("mark"),
+                             F.greatest(known, F.max("newest").over(order)).alias("latest_start"))
+        late = F.col("start_ts").isNull() | F.coalesce(F.col("start_ts") < F.col("mark"), F.lit(False))
+        marked = classified.join(F.broadcast(marks), "step").withColumn("late", late)
+        audit = marked.groupBy("step", "feed_file").agg(
             F.count_if(F.col("kind") != HEADER).alias("lines"), F.count_if(F.col("kind") == BAD).alias("bad_n"),
-            F.count_if(good & late).alias("late_n"), F.max(F.when(good, F.col("start_ts"))).alias("_step_max"))
-        facts = audit.collect()
-        step_max = max([r["_step_max"] for r in facts if r["_step_max"] is not None], default=None)
-        new_latest = max([t for t in (latest, step_max) if t is not None], default=None)
+            F.count_if(good & F.col("late")).alias("late_n"), F.first("latest_start").alias("latest_start"))
         start = F.window("start_ts", f"{window_s} seconds").start
-        fresh = (classified.where(good & ~late)
-                 .groupBy(start.alias("window_start"), F.col("start_station").alias("station"))
-                 .agg(F.count(F.lit(1)).alias("n")))
-        before = job.part("open", step=step - 1) if step > 0 else None
+        totals = (marked.where(good & ~F.col("late"))
+                  .groupBy(start.alias("window_start"), F.col("start_station").alias("station"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+        before = job.last_part("open", before=first)
         if before is not None:
-            fresh = before.select("window_start", "station", "n").unionByName(fresh)
-        totals = fresh.groupBy("window_start", "station").agg(F.sum("n").cast("bigint").alias("n"))
-        new_mark = new_latest - delay if new_latest is not None else None
-        if new_mark is None:
-            closed = F.lit(False)
-        else:
-            closed = (F.col("window_start") + F.make_dt_interval(secs=F.lit(window_s))) <= wall_clock(new_mark)
+            totals = (before.select("window_start", "station", "n").unionByName(totals)
+                      .groupBy("window_start", "station").agg(F.sum("n").cast("bigint").alias("n")))
+        newest = files.agg(F.greatest(known, F.max("newest"))).collect()[0][0]
+        closed = F.lit(False) if newest is None else (
+            F.col("window_start") + F.make_dt_interval(secs=F.lit(window_s)) <= wall_clock(newest - delay))
         windows = totals.select(F.when(closed, "emitted").otherwise("open").alias("kind"), "*")
-        audit_rows = spark.createDataFrame(
-            [("audit", r["feed_file"], r["lines"], r["bad_n"], r["late_n"], new_latest) for r in facts],
-            "kind string, feed_file string, lines bigint, bad_n bigint, late_n bigint, latest_start timestamp_ntz")
-        job.put(windows.unionByName(audit_rows, allowMissingColumns=True), step)
+        job.put(windows.unionByName(audit.drop("step").withColumn("kind", F.lit("audit")), allowMissingColumns=True), first)
+        files.unpersist()
         classified.unpersist()
-        carried.update(step=step, latest=new_latest)
     return step_fn
 
 
@@ -181,8 +180,7 @@ class WatermarkedTrips:
     def station_hourly_counts(self) -> DataFrame:
         """Final state: every emitted window plus those still open after the last file."""
         emitted = self.job.rows("emitted", COUNT_SCHEMA).select("window_start", "station", "n")
-        last = self.job.n_steps - 1
-        still_open = self.job.part("open", step=last) if last >= 0 else None
+        still_open = self.job.last_part("open")
         if still_open is None:
             return emitted
         return emitted.unionByName(still_open.select("window_start", "station", "n"))
@@ -197,19 +195,20 @@ DAY_COUNT_SCHEMA = struct([("day", "date"), ("n", "bigint")])
 
 
 def dedup_trip_step(job: FileStreamJob):
-    """Per file: keep each trip id's first line unless an earlier file had the id; write the
-    new ids (``seen``) and the kept trips per start day (``days``) together."""
-    def step_fn(step: int, lines: DataFrame) -> None:
+    """Per step: keep each trip id's first line, by file and line, unless an earlier step had the
+    id; write the new ids (``seen``) and the kept trips per start day (``days``) together."""
+    def step_fn(first: int, last: int, lines: DataFrame) -> None:
         good = classify_lines(lines, TRIP_LINE).where((F.col("kind") == GOOD) & F.col("trip_id").isNotNull())
-        first = (good.groupBy("trip_id").agg(F.min(F.struct("line_no", "start_ts")).alias("_f"))
-                 .select("trip_id", F.col("_f.start_ts").alias("start_ts")))
-        seen = job.part("seen", before=step) if step > 0 else None
-        kept = first.join(seen.select("trip_id"), "trip_id", "left_anti") if seen is not None else first
+        kept = (good.groupBy("trip_id").agg(F.min(F.struct("step", "line_no", "start_ts")).alias("_f"))
+                .select("trip_id", F.col("_f.start_ts").alias("start_ts")))
+        seen = job.part("seen", before=first)
+        if seen is not None:
+            kept = kept.join(seen.select("trip_id"), "trip_id", "left_anti")
         kept = kept.cache()
         ids = kept.select(F.lit("seen").alias("kind"), "trip_id")
         days = (kept.where(F.col("start_ts").isNotNull()).groupBy(F.to_date("start_ts").alias("day"))
                 .agg(F.count(F.lit(1)).alias("n")).select(F.lit("days").alias("kind"), "day", "n"))
-        job.put(ids.unionByName(days, allowMissingColumns=True), step)
+        job.put(ids.unionByName(days, allowMissingColumns=True), first)
         kept.unpersist()
     return step_fn
 
@@ -228,21 +227,24 @@ RANK_SCHEMA = struct([("rank", "int"), ("hour", "int"), ("n", "bigint")])
 
 
 def peak_hour_step(job: FileStreamJob, k: int):
-    """Per file: add its starts to the per-hour totals (``hours``) and write the current
-    top k (``ranking``)."""
+    """Per step: add each file's starts to the per-hour totals and write the top k after every
+    file (``ranking``, with the file's number) and the totals after the last (``hours``)."""
     spark = job.spark
 
-    def step_fn(step: int, lines: DataFrame) -> None:
+    def step_fn(first: int, last: int, lines: DataFrame) -> None:
         good = classify_lines(lines, TRIP_LINE).where((F.col("kind") == GOOD) & F.col("start_ts").isNotNull())
-        fresh = good.groupBy(F.hour("start_ts").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
-        before = job.part("hours", step=step - 1) if step > 0 else None
+        fresh = good.groupBy(F.col("step").alias("file"), F.hour("start_ts").alias("hour")).agg(F.count(F.lit(1)).alias("fresh"))
+        before = job.last_part("hours", before=first)
         if before is None:
             before = spark.createDataFrame([], HOUR_COUNT_SCHEMA)
-        totals = before.select("hour", "n").unionByName(fresh).groupBy("hour").agg(
-            F.sum("n").cast("bigint").alias("n")).cache()
-        ranking = top_k(totals, [F.col("n").desc(), F.col("hour")], k)
-        job.put(totals.select(F.lit("hours").alias("kind"), "hour", "n").unionByName(
-            ranking.select(F.lit("ranking").alias("kind"), "rank", "hour", "n"), allowMissingColumns=True), step)
+        every = (spark.range(first, last + 1).select(F.col("id").cast("int").alias("file"))
+                 .crossJoin(spark.range(24).select(F.col("id").cast("int").alias("hour"))))
+        so_far = F.coalesce(F.sum("fresh").over(Window.partitionBy("hour").orderBy("file")), F.lit(0))
+        totals = (every.join(fresh, ["file", "hour"], "left").join(before.select("hour", "n"), "hour", "left")
+                  .select("file", "hour", (so_far + F.coalesce("n", F.lit(0))).alias("n")).where("n > 0").cache())
+        ranking = top_k_per_group(totals, ["file"], [F.col("n").desc(), F.col("hour")], k)
+        job.put(totals.where(F.col("file") == last).select(F.lit("hours").alias("kind"), "hour", "n").unionByName(
+            ranking.select(F.lit("ranking").alias("kind"), "file", "rank", "hour", "n"), allowMissingColumns=True), first)
         totals.unpersist()
     return step_fn
 
@@ -250,25 +252,25 @@ def peak_hour_step(job: FileStreamJob, k: int):
 def streaming_peak_hours(spark: SparkSession, trip_feed: DataFrame, state_dir: str, k: int = 5) -> DataFrame:
     job = FileStreamJob(spark, trip_feed, state_dir)
     job.run(peak_hour_step(job, k))
-    last = job.part("ranking", step=job.n_steps - 1) if job.n_steps else None
+    last = job.last_part("ranking")
     if last is None:
         return spark.createDataFrame([], RANK_SCHEMA)
-    return last.select(F.col("rank").cast("int").alias("rank"), "hour", "n")
+    return last.where(F.col("file") == job.n_steps - 1).select(F.col("rank").cast("int").alias("rank"), "hour", "n")
 
 
 FLIGHT_DAY_SCHEMA = struct([("fl_date", "date"), ("carrier", "string"), ("n", "bigint")])
 
 
 def flight_daily_step(job: FileStreamJob):
-    """Per on-time file: well-formed rows per flight date and carrier (``days``) and the
-    malformed lines (``bad``), in one write."""
-    def step_fn(step: int, lines: DataFrame) -> None:
+    """Per step: well-formed rows per flight date and carrier (``days``) and the malformed lines
+    (``bad``) of its on-time files, in one write."""
+    def step_fn(first: int, last: int, lines: DataFrame) -> None:
         classified = classify_lines(lines, FLIGHT_LINE)
         counts = (classified.where((F.col("kind") == GOOD) & F.col("fl_date").isNotNull())
                   .groupBy("fl_date", "carrier").agg(F.count(F.lit(1)).alias("n"))
                   .select(F.lit("days").alias("kind"), "fl_date", "carrier", "n"))
         bad = classified.where(F.col("kind") == BAD).select("kind", *REJECT_COLUMNS)
-        job.put(counts.unionByName(bad, allowMissingColumns=True), step)
+        job.put(counts.unionByName(bad, allowMissingColumns=True), first)
     return step_fn
 
 

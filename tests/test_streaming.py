@@ -21,7 +21,8 @@ from wayfare.streaming.sessions import BIKE_SESSIONS_SQL
 FOLDERS = ["sf0.001", "odd"]
 NAMES = [n for n, _ in TRIP_LINE.columns]
 BACKLOG_JOBS = ["resume_trip_ingest_after_stop", "streaming_flight_daily_counts",
-                "streaming_dedup_trip_counts", "streaming_late_trips_per_file", "streaming_peak_hours"]
+                "streaming_dedup_trip_counts", "streaming_late_trips_per_file", "streaming_peak_hours",
+                "streaming_station_hourly_counts"]
 
 
 def files_in_order(folder, table, layout):

@@ -21,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Documents whose text is in a language that the labelled ones teach; other languages, noise
     and text without letters go."""
     labelled = docs.select("doc_id", "text", "lang")
-    return in_known_language(docs, labelled, fit_languages(labelled, default_pieces()))
+    return in_known_language(docs, labelled, fit_languages(labelled, default_pieces(), rows_per_language=None))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+import corpus_pipeline
 from wayfare.llm.hamming_search import binary_codes, nearest_codes
 from wayfare.llm.language_id import (
     expected_counts,
@@ -134,6 +136,14 @@ def test_only_learned_languages_stay(spark, tokenizer_dir):
     assert {r.doc_id for r in docs.select("doc_id").collect()} == kept
 
 
+def test_languages_are_learned_from_all_documents(spark):
+    # Made-up texts: those of the last tenth, by hash of the id, have words of their own.
+    docs = spark.range(2200).withColumn("place", F.row_number().over(Window.orderBy(F.xxhash64("id"), "id"))).select(
+        F.col("id").alias("doc_id"), F.when(F.col("place") <= 2000, "mora bado kilu tesu mora bado kilu tesu")
+        .otherwise("qxzvk wqjzx vvkqz xjqwz qxzvk wqjzx vvkqz xjqwz").alias("text"), F.lit("aa").alias("lang"))
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 2200
+
+
 def test_scores_are_probabilities_and_need_no_frequent_entries(make_docs, spark):
     rows = [(i, text) for i, text in enumerate(["the cat sat", "the dog sat on the mat", None, "", "A zebra ran", "The cat ran"])]
     docs = make_docs(rows)

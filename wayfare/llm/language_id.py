@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from wayfare.llm.words import WordMemo, Words, find_words, small_slices
+from wayfare.llm.words import WordMemo, Words, find_words, mix, small_slices
 from wayfare.session import cut_lineage
 
 SHORT_PIECE = 8
@@ -36,6 +36,7 @@ WINDOW_BYTES, LEAD_BYTES = 512, 128
 CELLS = 1 << 19
 ROWS_PER_LANGUAGE = 2000
 ROUNDS = 3
+BATCH_WORDS = 1 << 17
 SMOOTHING = 0.05
 UNKNOWN = "und"
 MARGIN, SHORT_TEXT = 0.5, 20
@@ -220,13 +221,26 @@ def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     return labelled.join(chosen, ["doc_id", "lang"], "left_semi")
 
 
-def fit_languages(labelled: DataFrame, rank_file: str, rows_per_language: int = ROWS_PER_LANGUAGE,
+def _large_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables of some ``BATCH_WORDS``; most of the work on a few words does not depend on their number."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= BATCH_WORDS:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def fit_languages(labelled: DataFrame, rank_file: str, rows_per_language: int | None = ROWS_PER_LANGUAGE,
                   rounds: int = ROUNDS) -> LanguageModel:
     """Fit piece probabilities to rows ``doc_id``, ``text``, ``lang``.
 
     Rows without text or language are left out. Of each language at most
-    ``rows_per_language`` documents are read, whole; what comes back to this process is
-    one number per vocabulary piece and language.
+    ``rows_per_language`` documents are read, whole, or all with None; what comes back to
+    this process is one number per vocabulary piece and language.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
     shares = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -243,28 +257,31 @@ def fit_languages(labelled: DataFrame, rank_file: str, rows_per_language: int =
                 words = find_words(part.column("text"), lower=False)
                 of = np.searchsorted(words.bounds, np.arange(len(words.starts)), side="right") - 1
                 lang = np.asarray(part.column("number"))[of]
-                key = np.stack([lang.astype(np.uint64), words.hashes], axis=1)
-                _, first, n = np.unique(key, axis=0, return_index=True, return_counts=True)
+                key = words.hashes ^ mix(np.arange(len(languages), dtype=np.uint64))[lang]
+                _, first, n = np.unique(key, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(lang[first], pa.int32()), pa.array([words.text(i) for i in first], pa.binary()),
                      pa.array(n, pa.int64())], names=["number", "word", "n"])
 
     numbers = F.create_map(*[x for i, k in enumerate(languages) for x in (F.lit(k), F.lit(i))])
-    words = (_sample(labelled, rows_per_language).select("text", numbers[F.col("lang")].alias("number"))
+    read = labelled if rows_per_language is None else _sample(labelled, rows_per_language)
+    words = (read.select("text", numbers[F.col("lang")].alias("number"))
              .mapInArrow(count_words, "number int, word binary, n long")
              .groupBy("number", "word").agg(F.sum("n").alias("n")))
     words = cut_lineage(words)
+    # Few words cost a task almost as much as many.
+    words = words.coalesce(max(labelled.sparkSession.sparkContext.defaultParallelism, words.count() // BATCH_WORDS))
 
     for _ in range(rounds):
         current = probs
 
         def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(current)
-            for batch in batches:
+            for batch in _large_batches(batches):
                 number = np.asarray(batch.column("number"))
                 for k in np.unique(number):
-                    own = batch.filter(pa.array(number == k))
-                    found = _as_words(own.column("word"))
+                    own = batch.filter(pa.array(number == k)).combine_chunks()
+                    found = _as_words(own.column("word").chunk(0))
                     total[:, k] += expected_counts(found, np.asarray(own.column("n")).astype(float), pieces,
                                                    current[:, k])
             piece, number = np.nonzero(total)
@@ -345,10 +362,10 @@ def in_known_language(docs: DataFrame, labelled: DataFrame, model: LanguageModel
     """The rows of ``docs`` whose ``text`` is in a language that ``model`` has learned.
 
     A text goes if it has no letter, or if its log probability per character lies by more
-    than ``MARGIN`` below that of 99 % of the ``labelled`` texts of the most likely language.
+    than ``MARGIN`` below that of 99 % of all ``labelled`` texts of the most likely language.
     The margin is wider for texts of a few words, where one rare name weighs much.
     """
-    examples = _sample(labelled.where("lang is not null and text is not null and doc_id is not null"), ROWS_PER_LANGUAGE)
+    examples = labelled.where("lang is not null and text is not null and doc_id is not null")
     mark = "_found"
     while any(name.lower().startswith(mark) for name in docs.columns + labelled.columns):
         mark += "_"

@@ -155,6 +155,18 @@ def test_many_files_take_few_writes(spark, name):
     assert spark.read.parquet(f"{state}/out").select("step").distinct().count() <= 4
 
 
+@pytest.mark.parametrize("table, run", [
+    ("flight_feed", st.streaming_flight_daily_counts),
+])
+def test_hundreds_of_waiting_files_take_one_batch(spark, table, run):
+    """600 made-up files that all hold the same line: the first, then all others at once."""
+    line = read_table(spark, data_dir("sf0.001"), table).where("line_no = 2").limit(1).drop("line_id", "feed_file")
+    feed = line.crossJoin(spark.range(600).select(F.col("id").alias("line_id"), F.col("id").cast("string").alias("feed_file")))
+    state = scratch_path(spark, "t-hundreds")
+    assert run(spark, feed, state).count() > 0
+    assert {r.step for r in spark.read.parquet(f"{state}/out").select("step").distinct().collect()} <= {0, 1}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_bike_sessions(spark, folder):
     root = data_dir(folder)

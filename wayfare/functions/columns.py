@@ -60,23 +60,22 @@ def csv_fields(line: Column | str, backslash_quotes: bool = False) -> Column:
     backslash inside goes too. An empty field (``,,`` or ``""``) becomes null. The array holds every
     field, so its size is the line's field count.
     """
-    pattern, escaped = (_BACKSLASH_FIELD_PATTERN, r'["\\](["\\])') if backslash_quotes else (_FIELD_PATTERN, '"(")')
+    pattern = _BACKSLASH_FIELD_PATTERN if backslash_quotes else _FIELD_PATTERN
     raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(pattern), 1)
 
     def unquote(x: Column) -> Column:
         quoted = (F.length(x) >= 2) & x.startswith('"') & x.endswith('"')
-        inner = F.regexp_replace(x.substr(F.lit(2), F.length(x) - F.lit(2)), escaped, "$1")
-        return (F.when(x == "", F.lit(None).cast("string"))
-                .when(quoted, F.when(inner == "", F.lit(None).cast("string")).otherwise(inner))
-                .otherwise(x))
+        inner = x.substr(F.lit(2), F.length(x) - F.lit(2))
+        inner = F.regexp_replace(inner, r'["\\](["\\])', "$1") if backslash_quotes else F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(x.isin("", '""'), F.lit(None).cast("string")).when(quoted, inner).otherwise(x)
 
     return F.transform(raw, unquote)
 
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-MDY_HM_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+MDY_HM_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 
 
 def parse_integer(text: Column, kind: str = "int") -> Column:
@@ -91,9 +90,9 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """A real calendar date written yyyy-MM-dd; else null."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_DATE_PATTERN, i).try_cast("int")
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), F.lit(0), F.lit(0), F.lit(0))
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).try_cast("int")
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), F.lit(0), F.lit(0), F.lit(0))
     return F.when(text.rlike(ISO_DATE_PATTERN), ts.cast("date"))
 
 
@@ -103,9 +102,10 @@ def parse_mdy_hm(text: Column) -> Column:
     Built from its parts, so no session time zone or daylight-saving gap applies:
     '3/9/2022 2:30' is 02:30 on 9 March 2022 in every session.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, MDY_HM_PATTERN, i).try_cast("int")
-    ts = F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0))
+    month_day, rest = F.substring_index(text, "/", 2), F.substring_index(text, "/", -1)
+    parts = (F.substring(rest, 1, 4), F.substring_index(month_day, "/", 1), F.substring_index(month_day, "/", -1),
+             F.substring_index(F.substring(rest, 6, 2), ":", 1), F.substring(F.substring_index(rest, ":", -1), 1, 2))
+    ts = F.try_make_timestamp_ntz(*[part.try_cast("int") for part in parts], F.lit(0))
     return F.when(text.rlike(MDY_HM_PATTERN), ts)
 
 

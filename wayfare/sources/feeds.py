@@ -28,32 +28,35 @@ from wayfare.operators.filters import is_header
 from wayfare.schemas import FLIGHT_LINE, TRIP_LINE, LineLayout
 
 HEADER, GOOD, BAD = "header", "good", "bad"
+FIELDS_A_STEP = 8
 
 
 def classify_lines(feed: DataFrame, layout: LineLayout) -> DataFrame:
     """Feed rows plus ``kind`` (header/good/bad), ``reason`` and the typed fields.
 
-    The line is split once and each field parsed once. Both steps sit behind a
-    one-element generator (``explode`` / ``inline``), which filters on the result
+    The line is split once and each field parsed once. The steps sit behind
+    one-element generators (``explode`` / ``inline``), which filters on the result
     cannot be pushed through; otherwise the optimizer would substitute the whole
     split-and-parse expression into every later filter and run it once per use.
+    A step parses a few fields only: the JVM does not compile very long methods, and a
+    step for all fields would run several times slower.
     """
-    split = feed.select(*feed.columns, F.explode(F.array(csv_fields("line", layout.backslash_quotes))).alias("_fields"))
+    def step(rows: DataFrame, *columns: Column) -> DataFrame:
+        return rows.select("*", F.inline(F.array(F.struct(*columns))))
+
+    parsed = feed.select(*feed.columns, F.explode(F.array(csv_fields("line", layout.backslash_quotes))).alias("_fields"))
     raw = [F.get(F.col("_fields"), i) for i in range(layout.width)]
-    typed = F.struct(F.size("_fields").alias("_width"),
-                     *[parse_field(r, kind, layout.datetime).alias(name) for r, (name, kind) in zip(raw, layout.columns)])
-    parsed = split.select("*", F.inline(F.array(typed)))
-    invalid = [F.get(F.col("_fields"), i).isNotNull() & F.col(name).isNull()
-               for i, (name, kind) in enumerate(layout.columns) if kind != "string"]
-    too_few = F.col("_width") < layout.width
-    bad_value = reduce(lambda a, b: a | b, invalid)
+    fields = [parse_field(r, kind, layout.datetime).alias(name) for r, (name, kind) in zip(raw, layout.columns)]
+    for i in range(0, layout.width, FIELDS_A_STEP):
+        parsed = step(parsed, *fields[i:i + FIELDS_A_STEP])
+    invalid = [r.isNotNull() & F.col(name).isNull() for r, (name, kind) in zip(raw, layout.columns) if kind != "string"]
     missing = reduce(lambda a, b: a | b, [F.col(name).isNull() for name in layout.required], F.lit(False))
-    header = is_header(F.get(F.col("_fields"), 0), layout.header_marker)
-    kind = F.when(header, HEADER).when(too_few | bad_value | missing, BAD).otherwise(GOOD)
-    reason = (F.when(header, None).when(too_few, "too_few_fields").when(bad_value, "bad_value")
-              .when(missing, "missing_value"))
+    reason = (F.when(is_header(raw[0], layout.header_marker), HEADER).when(F.size("_fields") < layout.width, "too_few_fields")
+              .when(reduce(lambda a, b: a | b, invalid), "bad_value").when(missing, "missing_value"))
+    judged = step(parsed, reason.alias("_reason"))
+    kind = F.when(F.col("_reason").isNull(), GOOD).when(F.col("_reason") == HEADER, HEADER).otherwise(BAD)
     names = [name for name, _ in layout.columns]
-    return parsed.select(*feed.columns, kind.alias("kind"), reason.alias("reason"), *names)
+    return judged.select(*feed.columns, kind.alias("kind"), F.when(kind == BAD, F.col("_reason")).alias("reason"), *names)
 
 
 def is_header_line(line: Column, layout: LineLayout) -> Column:

@@ -160,6 +160,7 @@ def test_many_files_take_few_writes(spark, name):
     ("trip_feed", st.dedup_trip_counts),
     ("trip_feed", lambda *args: st.WatermarkedTrips(*args).late_trips_per_file()),
     ("trip_feed", st.streaming_peak_hours),
+    ("trip_feed", lambda *args: st.WatermarkedTrips(*args).station_hourly_counts()),
 ])
 def test_hundreds_of_waiting_files_take_one_batch(spark, table, run):
     """600 made-up files that all hold the same line: the first, then all others at once."""

@@ -129,3 +129,16 @@ def test_passages_are_found_around_phrases_of_earlier_documents(make_docs):
         rows += [(group + i, f"{made_up_text(rng, 30)} {phrase} {others} {made_up_text(rng, 30)}") for i in (5, 9)]
         want.add((group + 9, group + 5))
     assert {(r.doc_id, r.same_as_id) for r in repeated_passages(make_docs(rows)).collect()} == want
+
+
+def test_passages_with_a_changed_word_are_found_around_phrases_of_earlier_documents(make_docs):
+    rng = random.Random(12)
+    rows, want = [], set()
+    for group in range(0, 400, 10):
+        phrase, others = made_up_text(rng, 36), made_up_text(rng, 40).split()
+        changed = others[:6] + ["changed"] + others[7:]
+        rows += [(group + i, f"{made_up_text(rng, 30)} {phrase} {made_up_text(rng, 30)}") for i in (1, 2, 3)]
+        rows += [(group + i, f"{made_up_text(rng, 30)} {phrase} {' '.join(words[:22])} {made_up_text(rng, 30)}")
+                 for i, words in ((5, others), (9, changed))]
+        want.add((group + 9, group + 5))
+    assert {(r.doc_id, r.same_as_id) for r in repeated_passages(make_docs(rows)).collect()} == want

@@ -9,6 +9,7 @@ import pytest
 
 from support import data_dir
 from wayfare import jobs
+from wayfare.operators.graph import connected_components
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -91,3 +92,25 @@ def test_components_and_hops(spark, folder):
         hops = {}
     got = {r.airport: r.hops for r in jobs.hops_from_hub(spark, data_dir(folder)).collect()}
     assert got == hops
+
+
+def test_components_of_a_small_graph_take_few_tasks(spark):
+    """Small links are read by few tasks in every round, however many partitions a shuffle has."""
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    context = spark.sparkContext
+    try:
+        context.setJobGroup("small-components", "components of a short chain")
+        found = connected_components(spark.range(1, 9).selectExpr("id as src", "id + 1 as dst"))
+        assert {(r.node, r.component) for r in found.collect()} == {(n, 1) for n in range(1, 10)}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    tracker = context.statusTracker()
+    jobs_run = tracker.getJobIdsForGroup("small-components")
+    stages = {s for job in jobs_run for s in tracker.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s)))
+    assert 0 < tasks < 1500

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wayfare.session import cut_lineage
+from wayfare.session import cut_lineage, stored
 
 MAX_REPEATS = 2.0
 BLOCK_TOKENS = 1_000_000
@@ -52,7 +52,7 @@ def mixing_weights(totals: DataFrame, max_repeats: float = MAX_REPEATS, target_e
     ``passes`` within ``max_repeats``. A source without tokens has weight 0 and one pass.
     """
     tokens = totals.agg(F.sum("tokens")).collect()[0][0] or 1
-    totals = cut_lineage(totals.withColumn("share", F.col("tokens") / tokens))
+    totals = stored(totals.withColumn("share", F.col("tokens") / tokens), "source-shares")
 
     def flat_enough(exponent: float) -> bool:
         found = _measure(totals, exponent)

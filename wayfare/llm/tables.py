@@ -6,18 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wayfare.session import scratch_path
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once as Parquet under the shared folder and read back.
-
-    For results that are read several times or are costly to repeat after an executor
-    is lost. The files stay until the shared folder is cleared.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from wayfare.session import stored
 
 
 def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.session import cut_lineage, shared_dir
+from wayfare.session import cut_lineage, shared_dir, stored
 
 CHECKPOINT_EVERY = 8
 
@@ -81,22 +81,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     partial aggregation or joined. Runs until nothing changes.
     """
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    links = cut_lineage(edges.where("src <> dst")
-                        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low")).distinct())
+    links = stored(edges.where("src <> dst")
+                   .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low")).distinct(), "links")
     state = None
     while True:
         found = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).collect()[0]
         if found == state:
             break
         state = found
-        both = links.union(links.select("low", "node"))
+        both = links.select(F.explode(F.array(F.struct("node", "low"), F.struct(F.col("low").alias("node"), F.col("node").alias("low"))))
+                            .alias("link")).select("link.*")
         lowest = both.groupBy("node").agg(F.min("low").alias("min")).select("node", F.least("node", "min").alias("min"))
-        larger = (both.where(F.col("low") > F.col("node")).join(lowest, "node")
-                  .select(F.col("low").alias("node"), F.col("min").alias("low")).distinct())
-        larger = cut_lineage(larger)
+        larger = stored(links.toDF("larger", "node").join(lowest, "node").select("larger", "min").toDF("node", "low"), "links")
         roots = larger.groupBy("node").agg(F.min("low").alias("min"))
-        smaller = larger.join(roots, "node").where("low <> min").select(F.col("low").alias("node"), "min")
-        links = cut_lineage(smaller.union(roots.select("node", "min")).toDF("node", "low").distinct())
+        smaller = larger.join(roots, "node").select(F.explode(F.array("low", "node")).alias("node"), F.col("min").alias("low"))
+        links = stored(smaller.where("node <> low").distinct(), "links")
     return nodes.join(links, "node", "left").select("node", F.coalesce("low", "node").alias("component"))
 
 

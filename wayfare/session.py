@@ -64,3 +64,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/wayfare/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder and read back.
+
+    For results that are read several times or are costly to repeat after an executor
+    is lost. Small results are read by few tasks, however many wrote them, which suits
+    tables that many rounds go over. The files stay until the shared folder is cleared.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

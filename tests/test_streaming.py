@@ -171,6 +171,21 @@ def test_hundreds_of_waiting_files_take_one_batch(spark, table, run):
     assert {r.step for r in spark.read.parquet(f"{state}/out").select("step").distinct().collect()} <= {0, 1}
 
 
+TRIP_STREAMS = [st.dedup_trip_counts]
+
+
+@pytest.mark.parametrize("run", TRIP_STREAMS)
+def test_trip_lines_are_parsed_once(spark, run):
+    """They are staged parsed; a state folder that holds unparsed lines goes on with them."""
+    feed = read_table(spark, data_dir("odd"), "trip_feed")
+    state, unparsed = scratch_path(spark, "t-parsed"), scratch_path(spark, "t-unparsed")
+    want = rows_of_spark(run(spark, feed, state))
+    assert "line" not in spark.read.parquet(f"{state}/_staged").columns
+    first = feed.orderBy("received_at", "feed_file").first().feed_file
+    st.FileStreamJob(spark, feed.where(F.col("feed_file") == first), unparsed)
+    assert_same_rows(rows_of_spark(run(spark, feed, unparsed)), want)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_bike_sessions(spark, folder):
     root = data_dir(folder)

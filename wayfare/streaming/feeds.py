@@ -17,6 +17,7 @@ delay, and a row is late when its start time is missing or earlier than that.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,17 +39,34 @@ def wall_clock(value: dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def parsed_trips(*fields: str) -> Callable[[DataFrame], DataFrame]:
+    """What to stage of trip lines: their place and kind, and these typed fields."""
+    return lambda lines: classify_lines(lines, TRIP_LINE).select("step", "feed_file", "line_id", "line_no", "kind", *fields)
+
+
 class FileStreamJob:
-    """A feed staged by arrival plus a state folder; ``run`` processes the files not yet done."""
+    """A feed staged by arrival plus a state folder; ``run`` processes the files not yet done.
+
+    With ``parse``, steps get the lines as it returns them. A state folder that already holds
+    unparsed lines goes on with them, and they are parsed in each step.
+    """
 
-    def __init__(self, spark: SparkSession, feed: DataFrame, state_dir: str):
+    def __init__(self, spark: SparkSession, feed: DataFrame, state_dir: str,
+                 parse: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.state = state_dir.rstrip("/")
         self.staged = f"{self.state}/_staged"
-        self.n_steps = stage_by_arrival(feed, self.staged)
+        try:
+            unparsed = "line" in spark.read.parquet(self.staged).columns
+        except AnalysisException:  # nothing staged yet
+            unparsed = parse is None
+        self.parse = parse if unparsed else None
+        self.n_steps = stage_by_arrival(feed, self.staged, None if unparsed else parse)
 
     def run(self, step_fn, stop_after: int | None = None) -> int:
-        return run_file_stream(self.spark, self.staged, self.n_steps, self.state, step_fn, stop_after)
+        def parsed_step(first: int, last: int, lines: DataFrame) -> None:
+            step_fn(first, last, self.parse(lines) if self.parse else lines)
+        return run_file_stream(self.spark, self.staged, self.n_steps, self.state, parsed_step, stop_after)
 
     def put(self, df: DataFrame, step: int) -> None:
         """The one write of the step that begins at file ``step``: its parts, by ``kind``; replaces an earlier run of it."""
@@ -198,7 +216,7 @@ def dedup_trip_step(job: FileStreamJob):
     """Per step: keep each trip id's first line, by file and line, unless an earlier step had the
     id; write the new ids (``seen``) and the kept trips per start day (``days``) together."""
     def step_fn(first: int, last: int, lines: DataFrame) -> None:
-        good = classify_lines(lines, TRIP_LINE).where((F.col("kind") == GOOD) & F.col("trip_id").isNotNull())
+        good = lines.where((F.col("kind") == GOOD) & F.col("trip_id").isNotNull())
         kept = (good.groupBy("trip_id").agg(F.min(F.struct("step", "line_no", "start_ts")).alias("_f"))
                 .select("trip_id", F.col("_f.start_ts").alias("start_ts")))
         seen = job.part("seen", before=first)
@@ -214,7 +232,7 @@ def dedup_trip_step(job: FileStreamJob):
 
 
 def dedup_trip_counts(spark: SparkSession, trip_feed: DataFrame, state_dir: str) -> DataFrame:
-    job = FileStreamJob(spark, trip_feed, state_dir)
+    job = FileStreamJob(spark, trip_feed, state_dir, parsed_trips("trip_id", "start_ts"))
     job.run(dedup_trip_step(job))
     return (job.rows("days", DAY_COUNT_SCHEMA).groupBy("day")
             .agg(F.sum("n").cast("bigint").alias("n")))

@@ -171,7 +171,8 @@ def test_hundreds_of_waiting_files_take_one_batch(spark, table, run):
     assert {r.step for r in spark.read.parquet(f"{state}/out").select("step").distinct().collect()} <= {0, 1}
 
 
-TRIP_STREAMS = [st.dedup_trip_counts]
+TRIP_STREAMS = [st.dedup_trip_counts,
+                lambda *args: st.WatermarkedTrips(*args).late_trips_per_file()]
 
 
 @pytest.mark.parametrize("run", TRIP_STREAMS)

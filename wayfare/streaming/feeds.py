@@ -157,15 +157,14 @@ def watermarked_trip_step(job: FileStreamJob, delay: dt.timedelta, window: dt.ti
         audited = job.last_part("audit", before=first)
         latest = audited.agg(F.max("latest_start")).collect()[0][0] if audited is not None else None
         known = F.lit(None).cast("timestamp_ntz") if latest is None else wall_clock(latest)
-        classified = classify_lines(lines, TRIP_LINE).cache()
         good = F.col("kind") == GOOD
-        files = classified.groupBy("step").agg(F.max(F.when(good, F.col("start_ts"))).alias("newest")).cache()
+        files = lines.groupBy("step").agg(F.max(F.when(good, F.col("start_ts"))).alias("newest")).cache()
         order = Window.orderBy("step")  # one row per file of the step
         earlier = F.max("newest").over(order.rowsBetween(Window.unboundedPreceding, -1))
         marks = files.select("step", (F.greatest(known, earlier) - F.lit(delay)).alias("mark"),
                              F.greatest(known, F.max("newest").over(order)).alias("latest_start"))
         late = F.col("start_ts").isNull() | F.coalesce(F.col("start_ts") < F.col("mark"), F.lit(False))
-        marked = classified.join(F.broadcast(marks), "step").withColumn("late", late)
+        marked = lines.join(F.broadcast(marks), "step").withColumn("late", late)
         audit = marked.groupBy("step", "feed_file").agg(
             F.count_if(F.col("kind") != HEADER).alias("lines"), F.count_if(F.col("kind") == BAD).alias("bad_n"),
             F.count_if(good & F.col("late")).alias("late_n"), F.first("latest_start").alias("latest_start"))
@@ -183,7 +182,6 @@ def watermarked_trip_step(job: FileStreamJob, delay: dt.timedelta, window: dt.ti
         windows = totals.select(F.when(closed, "emitted").otherwise("open").alias("kind"), "*")
         job.put(windows.unionByName(audit.drop("step").withColumn("kind", F.lit("audit")), allowMissingColumns=True), first)
         files.unpersist()
-        classified.unpersist()
     return step_fn
 
 
@@ -192,7 +190,7 @@ class WatermarkedTrips:
 
     def __init__(self, spark: SparkSession, trip_feed: DataFrame, state_dir: str,
                  delay: dt.timedelta = dt.timedelta(hours=2), window: dt.timedelta = dt.timedelta(hours=1)):
-        self.job = FileStreamJob(spark, trip_feed, state_dir)
+        self.job = FileStreamJob(spark, trip_feed, state_dir, parsed_trips("start_ts", "start_station"))
         self.job.run(watermarked_trip_step(self.job, delay, window))
 
     def station_hourly_counts(self) -> DataFrame:

@@ -23,7 +23,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfare.operators.ranking import top_k_per_group
 from wayfare.schemas import FLIGHT_LINE, TRIP_LINE, struct
 from wayfare.sources.feeds import BAD, GOOD, HEADER, classify_lines
 from wayfare.streaming.filestream import run_file_stream, stage_by_arrival, step_path
@@ -238,35 +237,33 @@ def dedup_trip_counts(spark: SparkSession, trip_feed: DataFrame, state_dir: str)
 
 # --- running rankings and counts ------------------------------------------------------
 
-HOUR_COUNT_SCHEMA = struct([("hour", "int"), ("n", "bigint")])
 RANK_SCHEMA = struct([("rank", "int"), ("hour", "int"), ("n", "bigint")])
 
 
 def peak_hour_step(job: FileStreamJob, k: int):
     """Per step: add each file's starts to the per-hour totals and write the top k after every
     file (``ranking``, with the file's number) and the totals after the last (``hours``)."""
-    spark = job.spark
-
     def step_fn(first: int, last: int, lines: DataFrame) -> None:
-        good = classify_lines(lines, TRIP_LINE).where((F.col("kind") == GOOD) & F.col("start_ts").isNotNull())
-        fresh = good.groupBy(F.col("step").alias("file"), F.hour("start_ts").alias("hour")).agg(F.count(F.lit(1)).alias("fresh"))
         before = job.last_part("hours", before=first)
-        if before is None:
-            before = spark.createDataFrame([], HOUR_COUNT_SCHEMA)
-        every = (spark.range(first, last + 1).select(F.col("id").cast("int").alias("file"))
-                 .crossJoin(spark.range(24).select(F.col("id").cast("int").alias("hour"))))
-        so_far = F.coalesce(F.sum("fresh").over(Window.partitionBy("hour").orderBy("file")), F.lit(0))
-        totals = (every.join(fresh, ["file", "hour"], "left").join(before.select("hour", "n"), "hour", "left")
-                  .select("file", "hour", (so_far + F.coalesce("n", F.lit(0))).alias("n")).where("n > 0").cache())
-        ranking = top_k_per_group(totals, ["file"], [F.col("n").desc(), F.col("hour")], k)
+        known = {r.hour: r.n for r in before.collect()} if before is not None else {}  # 24 rows at most
+        starts = lines.select("step", F.when(F.col("kind") == GOOD, F.hour("start_ts")).alias("hour"))
+        files = starts.groupBy("step").agg(*[F.count_if(F.col("hour") == h).alias(f"starts_{h}") for h in range(24)])
+        so_far = Window.orderBy("step")  # one row per file of the step
+        hours = [F.struct((F.sum(f"starts_{h}").over(so_far) + known.get(h, 0)).alias("n"), F.lit(-h).alias("early"))
+                 for h in range(24)]
+        totals = files.select(F.col("step").alias("file"), F.sort_array(F.array(*hours), asc=False).alias("hours"))
+        totals = (totals.select("file", F.posexplode("hours").alias("place", "of"))
+                  .select("file", (F.col("place") + 1).alias("rank"), (-F.col("of.early")).alias("hour"), "of.n")
+                  .where("n > 0").cache())
         job.put(totals.where(F.col("file") == last).select(F.lit("hours").alias("kind"), "hour", "n").unionByName(
-            ranking.select(F.lit("ranking").alias("kind"), "file", "rank", "hour", "n"), allowMissingColumns=True), first)
+            totals.where(F.col("rank") <= k).select(F.lit("ranking").alias("kind"), "file", "rank", "hour", "n"),
+            allowMissingColumns=True), first)
         totals.unpersist()
     return step_fn
 
 
 def streaming_peak_hours(spark: SparkSession, trip_feed: DataFrame, state_dir: str, k: int = 5) -> DataFrame:
-    job = FileStreamJob(spark, trip_feed, state_dir)
+    job = FileStreamJob(spark, trip_feed, state_dir, parsed_trips("start_ts"))
     job.run(peak_hour_step(job, k))
     last = job.last_part("ranking")
     if last is None:

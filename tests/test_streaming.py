@@ -173,7 +173,8 @@ def test_hundreds_of_waiting_files_take_one_batch(spark, table, run):
 
 TRIP_STREAMS = [st.dedup_trip_counts,
                 st.streaming_peak_hours,
-                lambda *args: st.WatermarkedTrips(*args).late_trips_per_file()]
+                lambda *args: st.WatermarkedTrips(*args).late_trips_per_file(),
+                lambda *args: st.WatermarkedTrips(*args).station_hourly_counts()]
 
 
 @pytest.mark.parametrize("run", TRIP_STREAMS)

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 import corpus_pipeline
 from wayfare.llm.hamming_search import binary_codes, nearest_codes
 from wayfare.llm.language_id import (
+    _sample,
     expected_counts,
     fit_languages,
     identify_languages,
@@ -82,6 +83,26 @@ def test_languages_of_unseen_texts(make_docs, spark, tokenizer_dir):
     assert {r.lang_pred for r in identify_languages(tests, empty).collect()} == {"und"}
 
 
+def test_language_sample_is_picked_by_id_and_moves_no_text(spark):
+    # Made-up rows; ids 0 to 9 come twice, with other texts.
+    rows = [(i, f"text {i}", "aa" if i % 5 else "bb", 0) for i in range(60)] + [(i, "again", "aa" if i % 5 else "bb", 0) for i in range(10)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string, _last int")
+    hashes = {r.doc_id: r.h for r in labelled.select("doc_id", F.xxhash64("doc_id").alias("h")).collect()}
+    want = []
+    for lang in ("aa", "bb"):
+        own = sorted((r for r in rows if r[2] == lang), key=lambda r: hashes[r[0]])
+        chosen = {r[0] for r in own[:7]}
+        want += [r[:3] for r in own if r[0] in chosen]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = _sample(labelled, 7).select("doc_id", "text", "lang")
+        assert sorted(map(tuple, found.collect())) == sorted(want)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_words_sum_over_all_segmentations(tmp_path):
     vocabulary = [b" a", b"ab", b"bc", b"abcabcabca", b" abcabcabcabc", b"cab", b"in side", b"bcabcabcabcab"]
     (tmp_path / "ranks").write_bytes(b"".join(base64.b64encode(p) + b" %d\n" % i for i, p in enumerate(vocabulary)))

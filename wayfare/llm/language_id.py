op9_language_id: pick the language sample without moving texts

Symptom: choosing at most 2000 labelled documents per language shuffled the texts of all labelled documents.
Evidence: on 0.51 GB of documents one stage wrote 378 of the 413 MB shuffled, to join texts to the ids of the sample.
Fix: only ids are sorted; texts are filtered where they are read, by the last sampled place of their language. One row per language is broadcast.
Effect: at 0.6 GB of input CPU 451 -> 477 s, shuffle 0.49 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 72 -> 71 MB; at 6 GB of input CPU 2489 -> 2583 s, shuffle 4.64 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 24.19 -> 24.19 GB, longest task 46 -> 49 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 280 -> 300 s, shuffle 0.15 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -214,11 +214,17 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
-    """For each language, the labelled rows whose id hashes are smallest."""
+    """For each language, the labelled rows whose id hashes are smallest.
+
+    Only ids are sorted. The texts stay where they are read and meet one row per language:
+    the last place that is still in the sample.
+    """
+    place = F.struct(F.xxhash64("doc_id").alias("hash"), F.col("doc_id").alias("id"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("doc_id", "lang").withColumn("_place", F.row_number().over(order))
-              .where(F.col("_place") <= rows_per_language).select("doc_id", "lang"))
-    return labelled.join(chosen, ["doc_id", "lang"], "left_semi")
+    last = (labelled.select("doc_id", "lang").withColumn("_place", F.row_number().over(order))
+            .where(F.col("_place") <= rows_per_language).groupBy("lang").agg(F.max(place).alias("_last")))
+    return (labelled.select("doc_id", "text", "lang").join(F.broadcast(last), "lang")
+            .where(place <= F.col("_last")).drop("_last"))
 
 
 def _large_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

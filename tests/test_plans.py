@@ -69,3 +69,13 @@ def test_pairs_with_a_nonstop_flight_go_before_flights_meet(spark):
     text = plan(jobs.one_stop_connections(spark, data_dir("sf0.001")), "simple")
     meeting = min(i for i, line in enumerate(text.splitlines()) if "Join" in line and "fl_date" in line)
     assert all(i > meeting for i, line in enumerate(text.splitlines()) if "LeftAnti" in line) and "LeftAnti" in text
+
+
+def test_flights_are_dealt_by_day_only_to_meet(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(jobs.one_stop_connections(spark, data_dir("sf0.001")), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert text.count("Exchange hashpartitioning(fl_date") == 4  # two joins with two sides each

@@ -19,6 +19,7 @@ from wayfare.operators.timelines import latest_before, most_at_once
 from wayfare.plans import demand, layout, totals
 from wayfare.plans.chains import frequent_chains
 from wayfare.plans.feeds import upsert_trip_corrections
+from wayfare.plans.flights import one_stop_connections
 from wayfare.sources.tables import read_table
 
 
@@ -55,6 +56,27 @@ def test_most_at_once_counts_minute_by_minute(spark):
     assert {(r.city, r.day): (r.peak, r.peak_at) for r in most_at_once(df, "city").collect()} == want
 
 
+def test_one_stop_connections_equal_all_meetings(spark):
+    # Made-up flights: some come twice, lack a place, a duration or a proper time, or arrive after the last departure.
+    rng = random.Random(5)
+    airports = [*"HHHHIIABCDEFGJKLM", None]
+    rows = [(dt.date(2022, 3, rng.randrange(1, 8)), rng.choice(airports), rng.choice(airports),
+             rng.choice(["2400", "0960", "", None, *(f"{rng.randrange(24):02}{rng.choice([0, 15, 30, 45]):02}" for _ in range(40))]),
+             rng.choice([None, *range(30, 400, 15)])) for _ in range(130)]
+    rows += rows[::7]
+    legs = [(day, a, b, int(at[:2]) * 60 + int(at[2:]), took) for day, a, b, at, took in rows
+            if a and b and took and at and at < "2400" and at[2:] < "60"]
+    nonstop, want = {(a, b) for _, a, b, _, _ in rows}, {}
+    for day, a, via, leaves, took in legs:
+        for same_day, change, b, onward, then in legs:
+            if (same_day, change) == (day, via) and onward >= leaves + took + 45 and a != b and (a, b) not in nonstop:
+                want[a, b] = min(want.get((a, b), (9999, "")), (onward + then - leaves, via))
+    flights = spark.createDataFrame(rows, "fl_date date, origin string, dest string, crs_dep_time string, crs_elapsed_min int")
+    found = one_stop_connections(flights.withColumn("crs_elapsed_min", F.col("crs_elapsed_min").cast("double"))).collect()
+    assert len(want) > 10 and {(r.origin, r.dest): (r.minutes, r.via) for r in found} == want
+    assert len(found) == len(want) and one_stop_connections(flights.limit(0)).count() == 0
+
+
 def test_earliest_reached_equals_dijkstra(spark):
     rng = random.Random(4)
     legs = [(rng.choice("SABCDEFG"), rng.choice("SABCDEFG"), leaves := rng.randrange(2000), leaves + rng.randrange(20, 200), i)

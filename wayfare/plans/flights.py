one_stop_connections: move each flight less often

Symptom: the search for connections shuffled about 8 times the size of flight_records.
Evidence: on 0.06 GB, 465 MB were written. All flights were grouped by minute in four shuffles, only to count them or to drop rare repeats, then dealt out again for the joins; flights were also followed over routes whose last departure they could not reach.
Fix: flights are counted per airport before the shuffle and go to the joins directly. A flight is followed over a route only if the route has a departure, on any day, that it can reach.
Effect: at 1 GB of input CPU 660 -> 445 s, shuffle 2.60 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.99 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 306 -> 273 MB; at 6 GB of input CPU 2585 -> 1463 s, shuffle 15.13 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 5.92 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 440 -> 340 MB; with hot keys, at 1 GB of input CPU 654 -> 425 s, shuffle 2.60 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.99 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 306 -> 273 MB.

@@ -416,10 +416,10 @@ FROM own GROUP BY carrier
 def one_stop_connections(flights: DataFrame, change_min: int = 45) -> DataFrame:
     """The quickest scheduled connection with one stop, for airports without a nonstop flight.
 
-    Of flights that reach the airport of change at the same minute only the last to leave
-    counts, of those that leave it at the same minute only the first to arrive. The search
-    starts from the pairs without a nonstop flight, at most all pairs of airports, and follows
-    each from its airport with fewer flights. So busy airports do not meet one another.
+    The search starts from the pairs without a nonstop flight, at most all pairs of airports,
+    and follows each from its airport with fewer flights. So busy airports do not meet one
+    another. A flight is followed only over routes that have, on any day, a flight at a time
+    that fits; the others would find no connection on their own day either.
     """
     clock = F.col("crs_dep_time")
     leaves = F.substring(clock, 1, 2).try_cast("int") * 60 + F.substring(clock, 3, 2).try_cast("int")
@@ -427,20 +427,22 @@ def one_stop_connections(flights: DataFrame, change_min: int = 45) -> DataFrame:
                         ["fl_date", "origin", "dest", "crs_elapsed_min"])
             .where(clock.rlike("^([01][0-9]|2[0-3])[0-5][0-9]$"))
             .select("fl_date", "origin", "dest", leaves.alias("leaves"), (leaves + F.col("crs_elapsed_min")).alias("arrives")))
-    first = (legs.groupBy("fl_date", "origin", F.col("dest").alias("via"), F.col("arrives").alias("reached"))
-             .agg(F.max("leaves").alias("started")))
-    second = (legs.groupBy("fl_date", F.col("origin").alias("via"), "dest", "leaves")
-              .agg(F.min("arrives").alias("arrives")))
+    first = legs.withColumnsRenamed({"dest": "via", "leaves": "started", "arrives": "reached"})
+    second = legs.withColumnRenamed("origin", "via")
     starts = first.groupBy("origin").agg(F.count("*").alias("n_first"))
     ends = second.groupBy("dest").agg(F.count("*").alias("n_second"))
     pairs = (starts.join(F.broadcast(ends), F.col("origin") != F.col("dest"))
              .join(flights.select("origin", "dest").distinct(), ["origin", "dest"], "left_anti"))
     fewer_first = F.col("n_first") <= F.col("n_second")
+    last_onward = second.groupBy("via", "dest").agg(F.max("leaves").alias("last_leaves"))
+    first_inbound = first.groupBy("via", "origin").agg(F.min("reached").alias("first_reached"))
     from_start = (first.join(F.broadcast(pairs.where(fewer_first).select("origin", "dest")), "origin")
-                  .join(F.broadcast(second.select("via", "dest").distinct()), ["via", "dest"], "left_semi")
+                  .join(F.broadcast(last_onward), ["via", "dest"])
+                  .where(F.col("last_leaves") >= F.col("reached") + change_min).drop("last_leaves")
                   .join(second, ["fl_date", "via", "dest"]))
     from_end = (second.join(F.broadcast(pairs.where(~fewer_first).select("origin", "dest")), "dest")
-                .join(F.broadcast(first.select("via", "origin").distinct()), ["via", "origin"], "left_semi")
+                .join(F.broadcast(first_inbound), ["via", "origin"])
+                .where(F.col("leaves") >= F.col("first_reached") + change_min).drop("first_reached")
                 .join(first, ["fl_date", "via", "origin"]))
     quickest = (from_start.unionByName(from_end).where(F.col("leaves") >= F.col("reached") + change_min)
                 .groupBy("origin", "dest", "via").agg(F.min(F.col("arrives") - F.col("started")).alias("minutes")))
